@@ -1 +1,238 @@
 """Building blocks from DataFrames to DataFrames. They know nothing of where their input is stored."""
+
+from reelrank.operators.als import Score, Setup, open_trainer
+from reelrank.operators.audit import audit_ratings
+from reelrank.operators.biases import fit_biases
+from reelrank.operators.catalogue import (
+    attach_rating_counts,
+    attach_titles,
+    catalogue_counts,
+    eligible_movies,
+    listed_movies,
+    movie_titles,
+    unrated_for_profile,
+    unrated_per_user,
+    user_movie_grid,
+    user_rating_stats,
+)
+from reelrank.operators.clustering import SEGMENTS, cluster_users
+from reelrank.operators.cooccurrence import rated_together
+from reelrank.operators.deliveries import (
+    accepted_folders,
+    accepted_rows,
+    check_deliveries,
+    files_ending_in,
+    files_named,
+    parse_movies,
+    parse_ratings,
+    require_complete,
+    with_row_key,
+    with_status,
+    without_headers,
+)
+from reelrank.operators.evaluation import (
+    actual_vs_predicted,
+    baseline_errors,
+    best_rank,
+    calibration,
+    cold_start_report,
+    error_quantiles,
+    list_overlap,
+    mark_best,
+    new_likes,
+    ranking_quality,
+    rmse,
+    rmse_by_support,
+    rmse_per_model,
+    rmse_with_repeats,
+)
+from reelrank.operators.events import (
+    LATEST_SCHEMA,
+    complete_events,
+    counted_events,
+    latest_events,
+    latest_stored_ratings,
+    superseding_events,
+)
+from reelrank.operators.graph import MIN_CORE_MOVIES, connected_components, rating_components, support_core
+from reelrank.operators.joins import join_lookup
+from reelrank.operators.model import FactorModel, ModelSet
+from reelrank.operators.ranking import first_per_group, number_lines, number_rows, top_overall, top_per_group
+from reelrank.operators.ratings import (
+    PAIR,
+    TRIPLE,
+    append_ratings,
+    approx_distinct_raters,
+    as_ratings,
+    distinct_users,
+    existing_users,
+    filter_min_support,
+    filter_users,
+    is_complete_rating,
+    movie_ids,
+    movie_rating_stats,
+    rated_movies_per_user,
+    rating_histories,
+    rating_pairs,
+    rating_stats,
+    rating_totals,
+    top_user_ids,
+    user_ids,
+)
+from reelrank.operators.recommending import (
+    ENTRY,
+    explain,
+    exposure,
+    list_changes,
+    preview_predictions,
+    recommend,
+    recommend_by_fold_in,
+    recommend_per_model,
+    recommend_with_fallback,
+    refreshed_lists,
+    score_catalogue,
+    score_unrated,
+    screen_profiles,
+    top_predictions,
+)
+from reelrank.operators.refitting import add_equations, refit, solve_equations, sum_equations
+from reelrank.operators.scoring import MATCH_SCHEMA, best_movies, best_users, nearly_best_movies, unit_vectors
+from reelrank.operators.similarity import similar_movies, similar_users
+from reelrank.operators.splits import split_number, split_ratings, with_split
+from reelrank.operators.tags import top_tags, unusable_tags, usable_tags
+from reelrank.operators.training import (
+    Candidate,
+    Sweep,
+    backtest,
+    cross_validate,
+    lowest_finite,
+    retrain_with_profile,
+    sweep_ranks,
+    train_als,
+    train_as_of,
+    warm_start,
+)
+
+__all__ = [
+    "ENTRY",
+    "LATEST_SCHEMA",
+    "MATCH_SCHEMA",
+    "MIN_CORE_MOVIES",
+    "PAIR",
+    "SEGMENTS",
+    "TRIPLE",
+    "Candidate",
+    "FactorModel",
+    "ModelSet",
+    "Score",
+    "Setup",
+    "Sweep",
+    "accepted_folders",
+    "accepted_rows",
+    "actual_vs_predicted",
+    "add_equations",
+    "append_ratings",
+    "approx_distinct_raters",
+    "as_ratings",
+    "attach_rating_counts",
+    "attach_titles",
+    "audit_ratings",
+    "backtest",
+    "baseline_errors",
+    "best_movies",
+    "best_rank",
+    "best_users",
+    "calibration",
+    "catalogue_counts",
+    "check_deliveries",
+    "cluster_users",
+    "cold_start_report",
+    "complete_events",
+    "connected_components",
+    "counted_events",
+    "cross_validate",
+    "distinct_users",
+    "eligible_movies",
+    "error_quantiles",
+    "existing_users",
+    "explain",
+    "exposure",
+    "files_ending_in",
+    "files_named",
+    "filter_min_support",
+    "filter_users",
+    "first_per_group",
+    "fit_biases",
+    "is_complete_rating",
+    "join_lookup",
+    "latest_events",
+    "latest_stored_ratings",
+    "list_changes",
+    "list_overlap",
+    "listed_movies",
+    "lowest_finite",
+    "mark_best",
+    "movie_ids",
+    "movie_rating_stats",
+    "movie_titles",
+    "nearly_best_movies",
+    "new_likes",
+    "number_lines",
+    "number_rows",
+    "open_trainer",
+    "parse_movies",
+    "parse_ratings",
+    "preview_predictions",
+    "ranking_quality",
+    "rated_movies_per_user",
+    "rated_together",
+    "rating_components",
+    "rating_histories",
+    "rating_pairs",
+    "rating_stats",
+    "rating_totals",
+    "recommend",
+    "recommend_by_fold_in",
+    "recommend_per_model",
+    "recommend_with_fallback",
+    "refit",
+    "refreshed_lists",
+    "require_complete",
+    "retrain_with_profile",
+    "rmse",
+    "rmse_by_support",
+    "rmse_per_model",
+    "rmse_with_repeats",
+    "score_catalogue",
+    "score_unrated",
+    "screen_profiles",
+    "similar_movies",
+    "similar_users",
+    "solve_equations",
+    "split_number",
+    "split_ratings",
+    "sum_equations",
+    "superseding_events",
+    "support_core",
+    "sweep_ranks",
+    "top_overall",
+    "top_per_group",
+    "top_predictions",
+    "top_tags",
+    "top_user_ids",
+    "train_als",
+    "train_as_of",
+    "unit_vectors",
+    "unrated_for_profile",
+    "unrated_per_user",
+    "unusable_tags",
+    "usable_tags",
+    "user_ids",
+    "user_movie_grid",
+    "user_rating_stats",
+    "warm_start",
+    "with_row_key",
+    "with_split",
+    "with_status",
+    "without_headers",
+]

@@ -9,7 +9,7 @@ from reelrank.operators.ratings import PAIR
 RATING_SCALE = [half_stars / 2 for half_stars in range(1, 11)]
 
 
-def audit(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Run eight checks in one pass over the ratings: ``(check_name, n_found, n_checked)``."""
     pairs = ratings.groupBy(*PAIR).agg(
         F.count("*").alias("n_rows"),

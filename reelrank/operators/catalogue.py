@@ -1,7 +1,5 @@
 """The movie catalogue, and which of its movies a user has not rated."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from reelrank.operators.joins import join_lookup
 from reelrank.operators.partitioning import each_of, pieces, task_count
 from reelrank.operators.ratings import (
     PAIR,
+    distinct_users,
     filter_min_support,
     filter_users,
     movie_ids,
@@ -27,9 +26,14 @@ PAGE_MOVIES = 1024
 TASK_PAIRS = (100_000, 20_000_000)
 
 
-def movie_titles(movies: DataFrame, load_order: Sequence[str] = ("row_key",)) -> DataFrame:
-    """One ``(movie_id, title)`` per movie. A movie listed repeatedly keeps the title loaded last."""
-    return movies.groupBy("movie_id").agg(F.max(F.struct(*load_order, "title")).title.alias("title"))
+def listed_movies(movies: DataFrame) -> DataFrame:
+    """Each ``movie_id`` of the catalogue, once."""
+    return movie_ids(movies).distinct()
+
+
+def movie_titles(movies: DataFrame) -> DataFrame:
+    """One ``(movie_id, title)`` per movie. A movie listed repeatedly keeps the title of its highest ``row_key``."""
+    return movies.groupBy("movie_id").agg(F.max(F.struct("row_key", "title"))["title"].alias("title"))
 
 
 def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
@@ -42,20 +46,20 @@ def attach_rating_counts(rows: DataFrame, stats: DataFrame) -> DataFrame:
     return join_lookup(rows, stats.select("movie_id", "n_ratings"), "movie_id")
 
 
-def eligible_movies(ratings: DataFrame, titles: DataFrame, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
-    """The movies that may be recommended: listed in ``titles``, with more than ``more_than`` ratings.
+def eligible_movies(ratings: DataFrame, movies: DataFrame, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
+    """The movies that may be recommended: in the catalogue, with more than ``more_than`` ratings.
 
     The result, ``(movie_id, title, n_ratings, avg_rating)``, is stored: it costs a pass over the
     ratings and most jobs use it several times.
     """
     supported = filter_min_support(movie_rating_stats(ratings), more_than)
-    return materialize(titles.join(supported, "movie_id"))
+    return materialize(movie_titles(movies).join(supported, "movie_id"))
 
 
 def catalogue_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The ``n_ratings`` of every catalogue movie, 0 for those that nobody rated."""
     counts = movie_rating_stats(ratings).select("movie_id", "n_ratings")
-    return movie_ids(movies).distinct().join(counts, "movie_id", "left").fillna(0, ["n_ratings"])
+    return listed_movies(movies).join(counts, "movie_id", "left").fillna(0, ["n_ratings"])
 
 
 def user_rating_stats(ratings: DataFrame, movies: DataFrame, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
@@ -77,43 +81,49 @@ def user_rating_stats(ratings: DataFrame, movies: DataFrame, more_than: int = SU
     )
 
 
-def unrated_for_profile(movies: DataFrame, profile: DataFrame, user_id: int = 0) -> DataFrame:
-    """Pair one user with each catalogue movie that is absent from their profile."""
-    unrated = movie_ids(movies).distinct().join(movie_ids(profile).distinct(), "movie_id", "left_anti")
-    return unrated.select(F.lit(user_id).cast("bigint").alias("user_id"), "movie_id")
-
-
 def user_movie_grid(users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Repeat each row of ``users`` for every catalogue movie, rated or not."""
+    """Pair every user with every movie, with the columns of both. Each side has one row per id."""
     pages, _ = _user_pages(users, movies)
-    return pages.select(*users.columns, F.explode("_movies").alias("movie_id"))
+    return _unfold(pages, users, movies)
 
 
 def unrated_per_user(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Repeat each row of ``users``, one per user, for every catalogue movie that they have not rated.
+    """Like :func:`user_movie_grid`, without the pairs that ``ratings`` holds.
 
     Rated movies are taken off a page before it is unfolded, so the pairs, which far outnumber the
-    input, are never shuffled.
+    input, need no shuffle.
     """
     pages, n_pages = _user_pages(users, movies)
     own_ratings = rating_pairs(filter_users(ratings, users))
     rated = (
-        join_lookup(own_ratings, movie_ids(movies).distinct(), "movie_id", "left_semi", skewed_like=ratings)
+        join_lookup(own_ratings, movie_ids(movies), "movie_id", "left_semi", skewed_like=ratings)
         .groupBy("user_id", hash_bucket("movie_id", n_pages).alias("_page"))
         .agg(F.collect_set("movie_id").alias("_rated"))
     )
     unrated = F.coalesce(F.array_except("_movies", "_rated"), "_movies")
-    return pages.join(rated, ["user_id", "_page"], "left").select(*users.columns, F.explode(unrated).alias("movie_id"))
+    return _unfold(pages.join(rated, ["user_id", "_page"], "left").withColumn("_movies", unrated), users, movies)
+
+
+def unrated_for_profile(movies: DataFrame, profile: DataFrame) -> DataFrame:
+    """Pair each user of ``profile`` with the movies, one row per id, that are absent from their rows."""
+    return unrated_per_user(distinct_users(profile), movies, profile)
 
 
 def _user_pages(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, int]:
     """Give each user every page of the catalogue, spread over enough tasks to unfold them."""
-    listed = movie_ids(movies).distinct()
-    n_movies = listed.count()
+    n_movies = movies.count()
     n_pages = pieces(n_movies, PAGE_MOVIES)
-    pages = listed.groupBy(hash_bucket("movie_id", n_pages).alias("_page")).agg(
+    pages = movies.groupBy(hash_bucket("movie_id", n_pages).alias("_page")).agg(
         F.collect_list("movie_id").alias("_movies")
     )
     tasks = task_count(users.sparkSession, users.count() * n_movies, *TASK_PAIRS)
-    user_pages = users.withColumn("_page", each_of(n_pages))
-    return join_lookup(user_pages, pages, "_page").repartition(tasks, "user_id", "_page"), n_pages
+    wanted = users.withColumn("_page", each_of(n_pages)).repartition(tasks, "user_id", "_page")
+    return join_lookup(wanted, pages, "_page"), n_pages
+
+
+def _unfold(pages: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    pairs = pages.select(*users.columns, F.explode("_movies").alias("movie_id"))
+    if movies.columns == ["movie_id"]:
+        return pairs
+    # Every movie occurs about equally often among the pairs, as it does in ``movies``.
+    return join_lookup(pairs, movies, "movie_id", skewed_like=movies).select(*users.columns, *movies.columns)

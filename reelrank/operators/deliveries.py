@@ -112,10 +112,14 @@ def require_complete(report: DataFrame) -> None:
     raise MalformedDeliveryError(f"Line {fault.first_bad_line} of {path} is malformed: {fault.first_bad_text!r}")
 
 
+def accepted_folders(report: DataFrame) -> DataFrame:
+    """The folders that a result of :func:`check_deliveries` accepts, each once."""
+    return files_named(report, RATINGS_FILE).where("folder_accepted").select("folder")
+
+
 def accepted_rows(lines: DataFrame, report: DataFrame, quoted: bool = True) -> tuple[DataFrame, DataFrame]:
     """Return the ratings and the movies of the folders that ``report`` accepts, keyed by line number."""
-    folders = files_named(report, RATINGS_FILE).where("folder_accepted").select("folder")
-    accepted = join_lookup(files_named(lines, *DELIVERY_FILES), folders, "folder", "left_semi")
+    accepted = join_lookup(files_named(lines, *DELIVERY_FILES), accepted_folders(report), "folder", "left_semi")
     ratings = parse_ratings(with_row_key(files_named(accepted, RATINGS_FILE)))
     movies = parse_movies(with_row_key(files_named(accepted, MOVIES_FILE)), quoted)
     return (

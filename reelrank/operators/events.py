@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import first_per_group
-from reelrank.operators.ratings import PAIR
+from reelrank.operators.ratings import PAIR, is_complete_rating
 
 LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, event_id bigint, effective_at timestamp"
 
@@ -17,8 +17,7 @@ def complete_events(feed: DataFrame) -> DataFrame:
 
     ``effective_at`` is the user's own clock, or the time of arrival where that is missing.
     """
-    complete = feed.where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL")
-    return complete.withColumn("effective_at", F.coalesce("rated_at", "received_at"))
+    return feed.where(is_complete_rating()).withColumn("effective_at", F.coalesce("rated_at", "received_at"))
 
 
 def counted_events(feed: DataFrame) -> DataFrame:

@@ -14,18 +14,18 @@ Order = Sequence[Column | str]
 BLOCK_BITS = 20
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
-    """Keep the first ``k`` rows of each group, numbered by ``list_position`` from 1.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "list_position") -> DataFrame:
+    """Keep the first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies the limit before the shuffle too, so a hot group sends ``k`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("list_position", position).where(F.col("list_position") <= k)
+    return rows.withColumn(name, position).where(F.col(name) <= k)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Keep the first row of each group."""
-    return top_per_group(rows, group, order, 1).drop("list_position")
+    return top_per_group(rows, group, order, 1, "_first").drop("_first")
 
 
 def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:

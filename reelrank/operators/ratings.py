@@ -5,16 +5,25 @@ Ratings are a bag. A user may rate a movie many times, and every row counts unle
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import top_overall
+from reelrank.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
 TRIPLE = ["user_id", "movie_id", "rating"]
 
+# A distinct-count sketch has 2**14 registers, for a standard error of 0.8%.
+SKETCH_BITS = 14
+
+
+def is_complete_rating() -> Column:
+    """Tell whether a row has a user, a movie and a rating."""
+    return F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
+
 
 def as_ratings(rows: DataFrame, user: str = "user_id", movie: str = "movie_id", rating: str = "rating") -> DataFrame:
     """Project any table to typed ratings, leaving out rows that lack one of the three values."""
@@ -22,7 +31,7 @@ def as_ratings(rows: DataFrame, user: str = "user_id", movie: str = "movie_id",
         F.col(user).cast("bigint").alias("user_id"),
         F.col(movie).cast("bigint").alias("movie_id"),
         F.col(rating).cast("double").alias("rating"),
-    ).where("user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL")
+    ).where(is_complete_rating())
 
 
 def append_ratings(ratings: DataFrame, more: DataFrame) -> DataFrame:
@@ -72,6 +81,14 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     return rating_stats(ratings, "movie_id")
 
 
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
+    """Each movie's exact ``n_ratings``, and its number of distinct users from a sketch of fixed size."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_ratings"), F.least(estimate, F.count("*")).alias("approx_users")
+    )
+
+
 def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     """The row count and rating sum of each group, which unlike means can be added up further."""
     return ratings.groupBy(*keys).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
@@ -102,5 +119,5 @@ def top_user_ids(ratings: DataFrame, k: int = 3, distinct: bool = False) -> Data
 
 
 def existing_users(rows: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The distinct users of ``rows`` who have at least one rating."""
-    return distinct_users(rows).join(distinct_users(ratings), "user_id")
+    """The distinct users of ``rows`` who have at least one rating; stored, as it costs a pass over the ratings."""
+    return materialize(distinct_users(filter_users(ratings, distinct_users(rows))))

@@ -1,5 +1,6 @@
 """The input tables of the recommender, read by name and with declared schemas."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.functions.lines import DELIVERY_FILES
 from reelrank.sources import files, filesystem
+from reelrank.sources.literals import literal_frame
 from reelrank.sources.tables import Store, Table
 
 SCHEMAS = {
@@ -66,6 +68,12 @@ class Dataset:
         # As a pattern, the path may be a single file as well as a folder.
         return reader.schema(SCHEMAS[name]).parquet(f"{self.location}/{{{name}.parquet}}")
 
+    def requested_users(self, user_ids: Iterable[int] | None = None) -> DataFrame:
+        """The distinct users to score: the given ids, or else everyone in ``score_requests``."""
+        if user_ids is not None:
+            return literal_frame(self.spark, [(user_id,) for user_id in set(user_ids)], "user_id bigint")
+        return self.table("score_requests").select("user_id").where("user_id IS NOT NULL").distinct()
+
     @property
     def ratings(self) -> DataFrame:
         return self.table("ratings")
@@ -82,10 +90,6 @@ class Dataset:
     def profiles(self) -> DataFrame:
         return self.table("new_user_ratings")
 
-    @property
-    def requests(self) -> DataFrame:
-        return self.table("score_requests")
-
     @property
     def tags(self) -> DataFrame:
         return self.table("movie_tags")

@@ -30,14 +30,15 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{_scope_folder.get() or shared_folder(spark)}/reelrank-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a new Parquet folder and return a scan of it.
+def materialize(rows: DataFrame, folder: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new Parquet folder and return a scan of it, in ``session`` if given.
 
     This cuts the lineage, survives the loss of executors, and shows the optimizer the true size.
     """
-    folder = folder or fresh_folder(rows.sparkSession)
+    spark = session or rows.sparkSession
+    folder = folder or fresh_folder(spark)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 @contextmanager
@@ -54,3 +55,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope_folder.reset(token)
         system, path = resolve(spark, folder)
         system.delete(path, True)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a block of work. Their lineage stays, so lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
