@@ -16,7 +16,7 @@ def pair_bucket(buckets: int, seed: int) -> Column:
 
 def hash_bucket(column: Column | str, buckets: int) -> Column:
     """Spread the values of a column evenly over ``0 .. buckets - 1``."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
 
 
 def uniform_draw(seed: int, *columns: Column | str) -> Column:

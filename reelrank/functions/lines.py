@@ -28,12 +28,10 @@ def rating_record(line: Column) -> Column:
 
     The rating is any finite decimal number, and may have spaces around it.
     """
-    fields = F.split(line, ",", 4)
-    user_id, movie_id = _id(F.get(fields, 0)), _id(F.get(fields, 1))
-    rating = F.get(fields, 2).try_cast("double")
+    user_id, movie_id, rating = _id(_field(line, 1)), _id(_field(line, 2)), _field(line, 3).try_cast("double")
     in_range = user_id.isNotNull() & movie_id.isNotNull() & (F.abs(rating) < float("inf"))
     record = F.struct(user_id.alias("user_id"), movie_id.alias("movie_id"), rating.alias("rating"))
-    return F.when(in_range & line.rlike(_RATING_LINE), record)
+    return F.when(line.rlike(_RATING_LINE) & in_range, record)
 
 
 def movie_record(line: Column, quoted: bool = True) -> Column:
@@ -43,8 +41,7 @@ def movie_record(line: Column, quoted: bool = True) -> Column:
     field of a plain comma split; with ``quoted=False`` quotes mean nothing and that is the title too.
     A title may be empty, but something besides commas must follow the id.
     """
-    fields = F.split(line, ",", 3)
-    movie_id, title_cut = _id(F.get(fields, 0)), F.get(fields, 1)
+    movie_id, title_cut = _id(_field(line, 1)), _field(line, 2)
     if quoted:
         well_formed = line.rlike(_PLAIN_MOVIE_LINE) | line.rlike(_QUOTED_MOVIE_LINE)
         unquoted = F.replace(F.regexp_extract(line, _QUOTED_MOVIE_LINE, 1), F.lit('""'), F.lit('"'))
@@ -52,17 +49,21 @@ def movie_record(line: Column, quoted: bool = True) -> Column:
     else:
         well_formed, title = line.rlike(rf"\A{_ID},++[^,]"), title_cut
     record = F.struct(movie_id.alias("movie_id"), title.alias("title"), title_cut.alias("title_cut"))
-    return F.when(movie_id.isNotNull() & well_formed, record)
+    return F.when(well_formed & movie_id.isNotNull(), record)
 
 
 def is_header(file_name: Column, line_number: Column, line: Column) -> Column:
     """Tell whether a line is the first of a delivered file and names that file's first column."""
-    first_field = F.substring_index(line, ",", 1)
     names_column = F.lit(False)
     for name, field in HEADER_FIELDS.items():
-        names_column |= (file_name == name) & (first_field == field)
+        names_column |= (file_name == name) & (_field(line, 1) == field)
     return (line_number == 1) & names_column
 
 
+def _field(line: Column, number: int) -> Column:
+    """A field, counted from 1, of a line that is known to have it."""
+    return F.substring_index(F.substring_index(line, ",", number), ",", -1)
+
+
 def _id(field: Column) -> Column:
     return field.try_cast("int").cast("bigint")

@@ -28,6 +28,27 @@ def list_entries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), lengths), pc.list_flatten(column).to_numpy()
 
 
+def concatenate_lists(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[dict[str, np.ndarray]]:
+    """Join consecutive rows of equally long lists into flat columns of about ``size`` values; no row is split."""
+
+    def flat(rows: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
+        table = pa.Table.from_batches(rows)
+        return {name: pc.list_flatten(table[name]).to_numpy() for name in table.column_names}
+
+    held, room = [], size
+    for batch in batches:
+        while len(batch):
+            filled = np.cumsum(pc.list_value_length(batch[0]).to_numpy())
+            taken = min(len(batch), np.searchsorted(filled, room) + 1)
+            held.append(batch.slice(0, taken))
+            batch, room = batch.slice(taken), room - filled[taken - 1]
+            if room <= 0:
+                yield flat(held)
+                held, room = [], size
+    if held:
+        yield flat(held)
+
+
 def sum_by_key(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], column: str, dtype: type
 ) -> Iterator[tuple[tuple, np.ndarray]]:

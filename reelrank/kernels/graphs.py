@@ -1,4 +1,4 @@
-"""Finishing steps for graphs that Spark has reduced to a checked number of edges."""
+"""Steps on a piece of the rating graph that Spark has cut down to a checked number of edges."""
 
 import numpy as np
 
@@ -12,3 +12,21 @@ def lowest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
         while (root != root[root]).any():
             root = root[root]
     return nodes, nodes[root]
+
+
+def falling_movies(
+    user_id: np.ndarray, movie_id: np.ndarray, user_movies: np.ndarray, more_than: int, min_movies: int
+) -> np.ndarray:
+    """Follow removals to any depth through all edges of some movies, and return the movies that lose their support.
+
+    ``user_movies`` is the number of movies of each edge's user, including movies outside this piece,
+    which are assumed to stay.
+    """
+    _, first_edge, user = np.unique(user_id, return_index=True, return_inverse=True)
+    movies, movie, n_users = np.unique(movie_id, return_inverse=True, return_counts=True)
+    n_movies = user_movies[first_edge]
+    while (lost := (n_users[movie] <= more_than) | (n_movies[user] < min_movies)).any():
+        np.subtract.at(n_users, movie[lost], 1)
+        np.subtract.at(n_movies, user[lost], 1)
+        user, movie = user[~lost], movie[~lost]
+    return movies[n_users <= more_than]

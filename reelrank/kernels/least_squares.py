@@ -7,28 +7,14 @@ Equations over different ratings simply add up, which lets many tasks share one
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Ratings are handled this many at a time, which keeps their vectors in the processor's cache.
-ROWS_PER_STEP = 8192
-
-# The arrays of a block, and the type that each is packed as.
-BLOCK_ARRAYS = {
-    "movie": np.int32,
-    "part": np.int16,
-    "n_ratings": np.float64,
-    "mean": np.float64,
-    "scatter": np.float64,
-    "user_ids": np.int64,
-    "user_sizes": np.int32,
-    "by_movie": np.int32,
-    "movies": np.int32,
-    "movie_sizes": np.int32,
-}
-BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
+# Entries are handled about this many at a time, which keeps their vectors in the processor's cache.
+ENTRIES_PER_STEP = 4096
 
 
 def equation_width(rank: int) -> int:
@@ -39,115 +25,121 @@ def equation_width(rank: int) -> int:
 def solve(equations: np.ndarray, rank: int, reg: float) -> np.ndarray:
     """Return the vector for each row of equations; zero for an id without ratings."""
     rows, columns = np.triu_indices(rank + 1)
-    full = np.empty((len(equations), rank + 1, rank + 1))
-    full[:, rows, columns] = full[:, columns, rows] = equations
-    return _ridge(full[:, :rank, :rank], full[:, :rank, rank:], reg * np.maximum(equations[:, -1], 1))[:, :, 0]
+    place = np.empty((rank + 1, rank + 1), int)
+    place[rows, columns] = place[columns, rows] = np.arange(len(rows))
+    products = equations.take(place[:rank], axis=1)
+    return _ridge(products[:, :, :rank], products[:, :, rank:], reg, equations[:, -1])[:, :, 0]
 
 
-class Block(NamedTuple):
-    """All ratings of some users, one entry per user, movie and part.
+class Side(NamedTuple):
+    """A block's entries ordered by one side's ids, and these by their number of entries.
 
-    Entries are ordered by user and users by their number of entries; ``by_movie`` orders them likewise
-    for movies. Ids with equally many entries are thus adjacent, and form one stack of equal-sized matrices.
+    Ids with equally many entries are thus adjacent, and form one stack of equal-sized matrices. ``other``
+    is each entry's row in the other side's vectors. An entry is one rating, except for those listed in
+    ``merged``, which stand for ``n_ratings`` repeats with that ``mean`` and squared ``scatter`` around it.
     """
 
-    movie: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+    other: np.ndarray
     part: np.ndarray
-    n_ratings: np.ndarray
     mean: np.ndarray
+    merged: np.ndarray
+    n_ratings: np.ndarray
     scatter: np.ndarray
-    user_ids: np.ndarray
-    user_sizes: np.ndarray
-    by_movie: np.ndarray
-    movies: np.ndarray
-    movie_sizes: np.ndarray
-
-    @classmethod
-    def from_entries(cls, entries: pa.Table, movie_ids: np.ndarray) -> "Block":
-        """Lay out a table of entries. A movie is known by its place in the sorted ``movie_ids``."""
-        movie = np.searchsorted(movie_ids, entries["movie_id"].to_numpy())
-        order, user_ids, user_sizes = _order_by_size(entries["user_id"].to_numpy(), movie)
-        values = (entries[name].to_numpy()[order] for name in ("part", "n_ratings", "mean", "scatter"))
-        movie = movie[order]
-        return cls(movie, *values, user_ids, user_sizes, *_order_by_size(movie, np.arange(len(movie))))
-
-    @classmethod
-    def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Block"]:
-        """Unpack rows made by :meth:`to_row`."""
-        for batch in batches:
-            for row in range(len(batch)):
-                cells = {name: batch[name][row].as_buffer() for name in BLOCK_ARRAYS}
-                yield cls(**{name: np.frombuffer(cells[name], kind) for name, kind in BLOCK_ARRAYS.items()})
-
-    def to_row(self) -> pa.Table:
-        """Pack the block into one row of binary columns, which Spark caches and hands back as they are."""
-        return pa.table({name: [getattr(self, name).astype(kind).tobytes()] for name, kind in BLOCK_ARRAYS.items()})
-
-    @property
-    def user(self) -> np.ndarray:
-        """Each entry's place in ``user_ids``."""
-        return np.repeat(np.arange(len(self.user_ids), dtype=np.int32), self.user_sizes)
-
-
-class TrainingRows:
-    """The entries of a block that lie in some parts; all others have no weight."""
-
-    def __init__(self, block: Block, parts: tuple[int, ...]):
-        self.block = block
-        weight = block.n_ratings * np.isin(block.part, parts)
-        self._scale = np.sqrt(weight)
-        self._target = self._scale * block.mean
-        self._user = block.user
-        self.user_counts = np.bincount(self._user, weight)
-        self._movie_counts = np.bincount(block.movie, weight)[block.movies]
-
-    def fit_users(self, movie_vectors: np.ndarray, reg: float) -> np.ndarray:
-        """Return the best vector of each user, given the movies' vectors."""
-        rank = movie_vectors.shape[1]
-        penalty = reg * np.maximum(self.user_counts, 1)
-        vectors = np.empty((len(penalty), rank, 1))
-        for users, rows, size in _stacks(self.block.user_sizes):
-            design = movie_vectors.take(self.block.movie[rows], axis=0)
-            design *= self._scale[rows, None]
-            design, target = design.reshape(-1, size, rank), self._target[rows].reshape(-1, size, 1)
-            if size < rank:
-                # Most users have fewer ratings than components, which makes the dual system the smaller one.
-                vectors[users] = design.mT @ _ridge(design @ design.mT, target, penalty[users])
+
+
+def lay_out(entries: dict[str, np.ndarray], movie_ids: np.ndarray) -> tuple[Side, Side]:
+    """Order a block's entries by user and by movie. A movie is known by its place in the sorted ``movie_ids``."""
+    user_ids, user_sizes, user = _number_by_size(entries["user_id"])
+    rated_ids, movie_sizes, movie = _number_by_size(entries["movie_id"])
+    places = np.searchsorted(movie_ids, rated_ids).astype(np.int32)
+    part, is_merged = entries["part"].astype(np.int16), entries["n_ratings"] > 1
+
+    def side(ids: np.ndarray, sizes: np.ndarray, own: np.ndarray, other: np.ndarray) -> Side:
+        order = np.sort(own.astype(np.int64) << 32 | np.arange(len(own))) & 0xFFFFFFFF
+        merged = np.flatnonzero(is_merged[order])
+        repeats = (entries[name][order[merged]] for name in ("n_ratings", "scatter"))
+        return Side(ids, sizes, other[order], part[order], entries["mean"][order], merged, *repeats)
+
+    return side(user_ids, user_sizes, user, places[movie]), side(places, movie_sizes, movie, user)
+
+
+class Regression:
+    """Fits the ids of one side to those of their entries that lie in some parts."""
+
+    def __init__(self, side: Side, parts: tuple[int, ...]):
+        self.side = side
+        chosen = np.isin(np.arange(side.part.max() + 1), parts)[side.part]
+        # Entries of other parts point past the last vector, at a row of zeros.
+        self._other = np.where(chosen, side.other, -1)
+        self._starts = np.concatenate([[0], np.cumsum(side.sizes)])
+        self.counts = np.add.reduceat(chosen, self._starts[:-1], dtype=np.int64)
+        owners = np.searchsorted(self._starts, side.merged, "right") - 1
+        np.add.at(self.counts, owners, (side.n_ratings - 1) * chosen[side.merged])
+
+    def fit(self, fixed: np.ndarray, reg: float) -> np.ndarray:
+        """Return each id's best vector, given the other side's. The block must hold all of the id's ratings."""
+        rank = fixed.shape[1]
+        n_light = np.searchsorted(self.side.sizes, rank)
+        vectors = np.empty((len(self.counts), rank, 1))
+        products = np.empty((len(self.counts) - n_light, rank, rank + 1))
+        for first, end, stack in self._stacks(fixed):
+            design, target = stack[:, :, :rank], stack[:, :, rank:]
+            if first < n_light:
+                # With fewer entries than components, as most users have, the dual system is the smaller one.
+                vectors[first:end] = design.mT @ _ridge(design @ design.mT, target, reg, self.counts[first:end])
             else:
-                vectors[users] = _ridge(design.mT @ design, design.mT @ target, penalty[users])
+                np.matmul(design.mT, stack, out=products[first - n_light : end - n_light])
+        vectors[n_light:] = _ridge(products[:, :, :rank], products[:, :, rank:], reg, self.counts[n_light:])
         return vectors[:, :, 0]
 
-    def movie_equations(self, user_vectors: np.ndarray) -> np.ndarray:
-        """Return this block's share of the equations of each of ``block.movies``."""
-        rank = user_vectors.shape[1]
-        full = np.empty((len(self.block.movies), rank + 1, rank + 1))
-        for movies, rows, size in _stacks(self.block.movie_sizes):
-            entries = self.block.by_movie[rows]
-            design = user_vectors.take(self._user.take(entries), axis=0)
-            design *= self._scale.take(entries)[:, None]
-            design = design.reshape(-1, size, rank)
-            full[movies, :rank, :rank] = design.mT @ design
-            full[movies, :rank, rank:] = design.mT @ self._target.take(entries).reshape(-1, size, 1)
-        full[:, rank, rank] = self._movie_counts
-        rows, columns = np.triu_indices(rank + 1)
-        return full[:, rows, columns]
-
-    def errors(self, user_vectors: np.ndarray, movie_vectors: np.ndarray, movie_known: np.ndarray) -> np.ndarray:
+    def equations(self, fixed: np.ndarray) -> np.ndarray:
+        """Return this block's share of each id's equations, given the other side's vectors."""
+        rank = fixed.shape[1]
+        products = np.empty((len(self.counts), rank, rank + 1))
+        for first, end, stack in self._stacks(fixed):
+            np.matmul(stack[:, :, :rank].mT, stack, out=products[first:end])
+        upper = np.flatnonzero(np.triu(np.ones((rank, rank + 1))))
+        return np.column_stack([products.reshape(len(products), -1).take(upper, axis=1), self.counts])
+
+    def errors(self, vectors: np.ndarray, fixed: np.ndarray, fixed_known: np.ndarray) -> np.ndarray:
         """Return a row for each part: its ratings, how many of them can be scored, and their squared error."""
-        block = self.block
-        miss = block.mean.copy()
-        for start in range(0, len(miss), ROWS_PER_STEP):
-            rows = slice(start, start + ROWS_PER_STEP)
-            miss[rows] -= np.einsum("ij,ij->i", user_vectors[self._user[rows]], movie_vectors[block.movie[rows]])
-        scored = (self.user_counts > 0)[self._user] & movie_known[block.movie]
-        squared = np.where(scored, block.n_ratings * miss * miss + block.scatter, 0)
-        sums = (np.bincount(block.part, values) for values in (block.n_ratings, block.n_ratings * scored, squared))
-        return np.column_stack(list(sums))
-
-
-def _ridge(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+        side = self.side
+        owner = np.repeat(np.arange(len(side.ids)), side.sizes)
+        miss = side.mean.copy()
+        for start in range(0, len(miss), ENTRIES_PER_STEP):
+            here = slice(start, start + ENTRIES_PER_STEP)
+            miss[here] -= np.einsum("ij,ij->i", vectors.take(owner[here], axis=0), fixed.take(side.other[here], axis=0))
+        weight = np.ones(len(miss))
+        weight[side.merged] = side.n_ratings
+        squared = weight * miss * miss
+        squared[side.merged] += side.scatter
+        scored = (self.counts > 0)[owner] & fixed_known[side.other]
+        sums = [np.bincount(side.part, values) for values in (weight, weight * scored, np.where(scored, squared, 0))]
+        return np.column_stack(sums)
+
+    def _stacks(self, fixed: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Yield runs of ids with equally many entries, each as a stack of matrices with rows ``[*y, rating]``."""
+        side, starts = self.side, self._starts
+        table = np.pad(fixed, (0, 1))
+        steps = _run_bounds(starts[:-1] // ENTRIES_PER_STEP)
+        runs = np.union1d(steps, _run_bounds(side.sizes))
+        for low, high in pairwise(np.searchsorted(runs, steps).tolist()):
+            start, stop = starts[runs[low]], starts[runs[high]]
+            rows = table.take(self._other[start:stop], axis=0)
+            rows[:, -1] = side.mean[start:stop]
+            if len(side.merged):
+                merged = slice(*np.searchsorted(side.merged, (start, stop)))
+                rows[side.merged[merged] - start] *= np.sqrt(side.n_ratings[merged, None])
+            for first, end in pairwise(runs[low : high + 1].tolist()):
+                stack = rows[starts[first] - start : starts[end] - start]
+                yield first, end, stack.reshape(end - first, -1, table.shape[1])
+
+
+def _ridge(gram: np.ndarray, target: np.ndarray, reg: float, counts: np.ndarray) -> np.ndarray:
     diagonal = np.einsum("ijj->ij", gram)
-    diagonal += penalty[:, None]
+    diagonal += reg * np.maximum(counts, 1)[:, None]
     try:
         return np.linalg.solve(gram, target)
     except np.linalg.LinAlgError:
@@ -155,22 +147,15 @@ def _ridge(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndar
         return np.linalg.pinv(np.nan_to_num(gram), hermitian=True) @ target
 
 
-def _order_by_size(keys: np.ndarray, tiebreak: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order rows by key and keys by their row count; return the order, the keys and the counts."""
-    values, inverse, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-    by_size = np.argsort(sizes, kind="stable")
-    place = np.argsort(by_size)[inverse]
-    return np.argsort(place * (tiebreak.max() + 1) + tiebreak), values[by_size], sizes[by_size]
-
-
-def _stacks(sizes: np.ndarray) -> Iterator[tuple[slice, slice, int]]:
-    """Cut ids ordered by size into runs of one size; yield each run's ids, its rows and the size."""
-    bounds = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
-    row = 0
-    for first, end in zip(bounds, bounds[1:], strict=False):
-        size = int(sizes[first])
-        step = max(1, ROWS_PER_STEP // size)
-        for start in range(first, end, step):
-            count = min(step, end - start)
-            yield slice(start, start + count), slice(row, row + count * size), size
-            row += count * size
+def _number_by_size(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys from the rarest up, their counts, and each element's place among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    codes = encoded.indices.to_numpy()
+    sizes = np.bincount(codes)
+    by_size = np.argsort(sizes)
+    return encoded.dictionary.to_numpy()[by_size], sizes[by_size], np.argsort(by_size).astype(np.int32)[codes]
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal, non-negative values starts, and where the last one ends."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-1))

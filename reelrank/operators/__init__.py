@@ -69,6 +69,7 @@ from reelrank.operators.ratings import (
     filter_min_support,
     filter_users,
     is_complete_rating,
+    merge_hot_repeats,
     movie_ids,
     movie_rating_stats,
     rated_movies_per_user,
@@ -76,6 +77,7 @@ from reelrank.operators.ratings import (
     rating_pairs,
     rating_stats,
     rating_totals,
+    split_hot_users,
     top_user_ids,
     user_ids,
 )
@@ -172,6 +174,7 @@ __all__ = [
     "listed_movies",
     "lowest_finite",
     "mark_best",
+    "merge_hot_repeats",
     "movie_ids",
     "movie_rating_stats",
     "movie_titles",
@@ -209,6 +212,7 @@ __all__ = [
     "similar_movies",
     "similar_users",
     "solve_equations",
+    "split_hot_users",
     "split_number",
     "split_ratings",
     "sum_equations",

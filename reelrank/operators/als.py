@@ -10,9 +10,10 @@ one by the size of the catalogue.
 """
 
 import math
+import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
@@ -20,26 +21,29 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import ITERATIONS, REGULARISATION, SEED
 from reelrank.functions.hashing import hash_bucket, uniform_draw
 from reelrank.functions.metrics import error
-from reelrank.kernels.arrays import sum_by_key, to_matrix, to_vector_column
-from reelrank.kernels.least_squares import BLOCK_SCHEMA, Block, TrainingRows, equation_width, solve
+from reelrank.kernels.arrays import concatenate_lists, sum_by_key, to_matrix, to_vector_column
+from reelrank.kernels.least_squares import Regression, Side, equation_width, lay_out, solve
 from reelrank.operators.model import FactorModel
 from reelrank.operators.partitioning import pieces, task_count
-from reelrank.operators.ratings import PAIR, TRIPLE
+from reelrank.operators.ratings import TRIPLE, merge_hot_repeats
 from reelrank.operators.refitting import refit
 from reelrank.sources.scratch import materialize
 
 # A task holds at most this many numbers (256 MB) for the equations of all movies.
 MAX_TASK_EQUATIONS = 1 << 25
 
-# The fewest ratings worth a task of their own, and the most in one block.
-BLOCK_RATINGS = (100_000, 2_000_000)
+# Ratings are shuffled in small bundles of whole users, which a task then joins into blocks.
+BUNDLE_RATINGS = 4096
+BLOCK_RATINGS = 2_000_000
+
+# The fewest ratings, times the models fitted to them, that are worth a task of their own.
+MIN_TASK_WORK = 50_000
 
 # A starting vector is 1 in its first component, and random within this width in the others.
 START_SPREAD = 0.4
@@ -75,10 +79,10 @@ class Score(NamedTuple):
 
 
 class Trainer(ABC):
-    """Trains models on one set of ratings. A *fit* is a trainer's own handle on a trained model."""
+    """Trains some setups on one set of ratings. A *fit* is a trainer's own handle on a trained model."""
 
     @abstractmethod
-    def iterate(self, setups: Sequence[Setup]) -> Iterator[list[Any]]:
+    def iterate(self) -> Iterator[list[Any]]:
         """Yield the fit of each setup after the first iteration, after the second, and so on."""
 
     @abstractmethod
@@ -93,38 +97,38 @@ class Trainer(ABC):
     def close(self) -> None:
         """Release the cached ratings."""
 
-    def fit(self, setups: Sequence[Setup], iterations: int = ITERATIONS) -> list[Any]:
+    def fit(self, iterations: int = ITERATIONS) -> list[Any]:
         """Return the fit of each setup after so many iterations."""
         if iterations < 1:
             raise ValueError("Training takes at least one iteration.")
-        return next(islice(self.iterate(setups), iterations - 1, None))
+        return next(islice(self.iterate(), iterations - 1, None))
 
 
 def open_trainer(
-    ratings: DataFrame, max_rank: int, seed: int = SEED, start: DataFrame | None = None
+    ratings: DataFrame, setups: Sequence[Setup], seed: int = SEED, start: DataFrame | None = None
 ) -> closing[Trainer]:
-    """Prepare ratings, all in part 0 unless they have a ``part`` column, for fits up to ``max_rank``.
+    """Prepare to fit ``setups`` to ratings, which are all in part 0 unless they have a ``part`` column.
 
     Movies start from seeded random vectors or, given ``start``, from its ``(movie_id, features)``
     and from zero where it has none.
     """
+    rank = max(setup.rank for setup in setups)
     ratings = ratings.select(*TRIPLE, "part" if "part" in ratings.columns else F.lit(0).alias("part"))
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
     if start is None:
-        components = F.sequence(F.lit(0), F.lit(max_rank - 1))
         features = F.transform(
-            components,
+            F.sequence(F.lit(0), F.lit(rank - 1)),
             lambda i: F.when(i == 0, 1.0).otherwise((uniform_draw(seed, i, "movie_id") - 0.5) * START_SPREAD),
         )
     else:
         movies = movies.join(start, "movie_id", "left")
-        features = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), max_rank))
+        features = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), rank))
     movies = movies.withColumn("features", features)
-    most_movies = MAX_TASK_EQUATIONS // equation_width(max_rank)
+    most_movies = MAX_TASK_EQUATIONS // equation_width(rank)
     catalogue = movies.orderBy("movie_id").limit(most_movies + 1).toArrow()
-    if 0 < len(catalogue) <= most_movies:
-        return closing(BlockTrainer(ratings, catalogue, max_rank))
-    return closing(JoinTrainer(ratings, movies.drop("n_ratings")))
+    if len(catalogue) <= most_movies:
+        return closing(BlockTrainer(ratings, setups, catalogue))
+    return closing(JoinTrainer(ratings, setups, movies.drop("n_ratings")))
 
 
 class JoinTrainer(Trainer):
@@ -133,12 +137,13 @@ class JoinTrainer(Trainer):
     It takes a catalogue of any size. Its fits are :class:`FactorModel` objects.
     """
 
-    def __init__(self, ratings: DataFrame, start: DataFrame):
+    def __init__(self, ratings: DataFrame, setups: Sequence[Setup], start: DataFrame):
         self._ratings = ratings.persist()
+        self._setups = setups
         self._start = materialize(start)
 
-    def iterate(self, setups: Sequence[Setup]) -> Iterator[list[FactorModel]]:
-        return map(list, zip(*map(self._models, setups), strict=True))
+    def iterate(self) -> Iterator[list[FactorModel]]:
+        return map(list, zip(*map(self._models, self._setups), strict=True))
 
     def scores(self, fits: Sequence[FactorModel]) -> list[dict[int, Score]]:
         return [self._scores(fit) for fit in fits]
@@ -158,18 +163,26 @@ class JoinTrainer(Trainer):
             yield FactorModel(users, movies, setup.rank)
 
     def _scores(self, model: FactorModel) -> dict[int, Score]:
-        squared_error = F.coalesce(F.sum(error() * error()), F.lit(0.0))
-        by_part = model.predict_all(self._ratings).groupBy("part").agg(F.count("*"), F.count("prediction"), squared_error)
-        return {part: Score(*sums) for part, *sums in by_part.collect()}
+        sums = F.count("*"), F.count("prediction"), F.coalesce(F.sum(error() * error()), F.lit(0.0))
+        by_part = model.predict_all(self._ratings).groupBy("part").agg(*sums)
+        return {part: Score(*totals) for part, *totals in by_part.collect()}
 
 
 class BlockFit(NamedTuple):
-    """The movie side of a fit. Users' vectors follow from ``previous``, and are recomputed where needed."""
+    """The movie side of a fit, with one row per movie of the catalogue.
+
+    The users' vectors are those that fit ``previous``; tasks recompute them where they are needed.
+    ``known`` marks the movies that have training ratings.
+    """
 
-    setup: Setup
+    parts: tuple[int, ...]
+    reg: float
     previous: np.ndarray
-    vectors: np.ndarray
-    known: np.ndarray
+    vectors: np.ndarray | None = None
+    known: np.ndarray | None = None
+
+
+Block = tuple[Side, Side]
 
 
 class BlockTrainer(Trainer):
@@ -177,114 +190,116 @@ class BlockTrainer(Trainer):
 
     In an iteration each task refits its own users and adds their ratings to its copy of the movies'
     equations; only these sums are shuffled. A movie with a third of all ratings is shared by all
-    tasks, and repeated ratings are merged first, so a user has at most one entry per movie and part.
-    As many setups as fit within ``MAX_TASK_EQUATIONS`` share a pass. Every pass starts from the
-    blocks, so the lineage never grows and a lost executor costs only its own blocks.
+    tasks, and a user with as many is first reduced to one entry per movie and part. As many setups as
+    fit within ``MAX_TASK_EQUATIONS`` share a pass. Every pass starts from the blocks, so the lineage
+    never grows and a lost executor costs only its own blocks.
     """
 
-    def __init__(self, ratings: DataFrame, catalogue: pa.Table, max_rank: int):
+    def __init__(self, ratings: DataFrame, setups: Sequence[Setup], catalogue: pa.Table):
+        rank = max(setup.rank for setup in setups)
+        start = to_matrix(catalogue["features"], rank)
+        n_ratings = int(catalogue["n_ratings"].to_numpy().sum())
         self._spark = ratings.sparkSession
         self._movie_ids = catalogue["movie_id"].to_numpy()
-        self._start = to_matrix(catalogue["features"], max_rank)
-        self._fits_per_pass = MAX_TASK_EQUATIONS // (len(catalogue) * equation_width(max_rank))
-        n_ratings = int(catalogue["n_ratings"].to_numpy().sum())
-        self._tasks = task_count(self._spark, n_ratings, *BLOCK_RATINGS)
-        n_blocks = self._tasks * pieces(n_ratings, self._tasks * max(BLOCK_RATINGS))
-        count, mean = F.count("*"), F.avg("rating")
-        entries = ratings.groupBy(*PAIR, "part").agg(
-            count.alias("n_ratings"), mean.alias("mean"), (count * F.var_pop("rating")).alias("scatter")
-        )
-        movie_ids = self._movie_ids
+        self._start = [BlockFit(setup.parts, setup.reg, start[:, : setup.rank]) for setup in setups]
+        self._fits_per_pass = MAX_TASK_EQUATIONS // max(1, len(catalogue) * equation_width(rank))
+        self._tasks = task_count(self._spark, n_ratings * len(setups), MIN_TASK_WORK, BLOCK_RATINGS * len(setups))
+        entries = merge_hot_repeats(ratings, "part")
         self._blocks = (
-            entries.withColumn("block", hash_bucket("user_id", n_blocks))
-            .repartitionById(self._tasks, "block")
-            .groupBy("block")
-            .applyInArrow(lambda rows: Block.from_entries(rows, movie_ids).to_row(), BLOCK_SCHEMA)
+            entries.groupBy(hash_bucket("user_id", pieces(n_ratings, BUNDLE_RATINGS)))
+            .agg(*(F.collect_list(name).alias(name) for name in entries.columns))
+            .select(*entries.columns)
+            .coalesce(self._tasks)
+            .mapInArrow(partial(_pack_blocks, self._movie_ids), "block binary")
             .persist()
         )
 
-    def iterate(self, setups: Sequence[Setup]) -> Iterator[list[BlockFit]]:
-        states = [(setup, self._start[:, : setup.rank].copy()) for setup in setups]
+    def iterate(self) -> Iterator[list[BlockFit]]:
+        pending = self._start
         while True:
-            fits = [fit for group in self._passes(states) for fit in self._refit(group)]
-            states = [(fit.setup, fit.vectors) for fit in fits]
+            fits = [fit for group in self._passes(pending) for fit in self._refit(group)]
+            pending = [BlockFit(fit.parts, fit.reg, previous=fit.vectors) for fit in fits]
             yield fits
 
     def scores(self, fits: Sequence[BlockFit]) -> list[dict[int, Score]]:
         return [scores for group in self._passes(fits) for scores in self._scores(group)]
 
     def model(self, fit: BlockFit) -> FactorModel:
-        shared = self._spark.sparkContext.broadcast([(fit.setup.parts, fit.setup.reg, fit.previous)])
-        users = materialize(self._blocks.mapInArrow(partial(_user_rows, shared), "user_id bigint, features array<double>"))
-        shared.destroy()
+        with self._over_blocks([fit], _user_vectors, "user_id bigint, features array<double>") as vectors:
+            users = materialize(vectors)
         movies = {"movie_id": self._movie_ids[fit.known], "features": to_vector_column(fit.vectors[fit.known])}
-        return FactorModel(users, self._spark.createDataFrame(pa.table(movies)), fit.setup.rank)
+        return FactorModel(users, self._spark.createDataFrame(pa.table(movies)), fit.vectors.shape[1])
 
     def close(self) -> None:
         self._blocks.unpersist()
 
-    def _passes(self, items: Sequence) -> list[Sequence]:
-        return [items[first : first + self._fits_per_pass] for first in range(0, len(items), self._fits_per_pass)]
-
-    def _refit(self, states: Sequence[tuple[Setup, np.ndarray]]) -> list[BlockFit]:
-        setups = [setup for setup, _ in states]
-        shared = self._spark.sparkContext.broadcast([(setup.parts, setup.reg, vectors) for setup, vectors in states])
-        stripe = pieces(len(self._movie_ids), self._tasks)
-        solved = (
-            self._blocks.mapInArrow(partial(_partial_equations, shared, stripe), "fit int, first int, equations binary")
-            .repartition("fit", "first")
-            .sortWithinPartitions("fit", "first")
-            .mapInArrow(partial(_solved_movies, setups), "fit int, first int, vectors binary, known binary")
-            .toArrow()
-            .sort_by("first")
-        )
-        shared.destroy()
-        fits = []
-        for index, (setup, previous) in enumerate(states):
-            stripes = solved.filter(solved["fit"].to_numpy() == index).to_pydict()
-            vectors = np.frombuffer(b"".join(stripes["vectors"])).reshape(previous.shape)
-            fits.append(BlockFit(setup, previous, vectors, np.frombuffer(b"".join(stripes["known"]), bool)))
-        return fits
+    def _passes(self, fits: Sequence[BlockFit]) -> list[Sequence[BlockFit]]:
+        return [fits[first : first + self._fits_per_pass] for first in range(0, len(fits), self._fits_per_pass)]
+
+    @contextmanager
+    def _over_blocks(self, fits: Sequence[BlockFit], step: Callable, schema: str) -> Iterator[DataFrame]:
+        """Apply ``step(fits, blocks)`` in each task. The result is valid while the fits stay broadcast."""
+        shared = self._spark.sparkContext.broadcast([tuple(fit) for fit in fits])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return step([BlockFit(*fit) for fit in shared.value], _unpack_blocks(batches))
+
+        try:
+            yield self._blocks.mapInArrow(run, schema)
+        finally:
+            shared.destroy()
+
+    def _refit(self, fits: Sequence[BlockFit]) -> Iterator[BlockFit]:
+        add_up = partial(_movie_equations, pieces(len(self._movie_ids), self._tasks))
+        solve_all = partial(_solve_stripes, [(fit.previous.shape[1], fit.reg) for fit in fits])
+        with self._over_blocks(fits, add_up, "fit int, first int, equations binary") as stripes:
+            grouped = stripes.repartition("fit", "first").sortWithinPartitions("fit", "first")
+            solved = grouped.mapInArrow(solve_all, "fit int, first int, vectors binary, known binary").toArrow()
+        for index, fit in enumerate(fits):
+            own = solved.filter(solved["fit"].to_numpy() == index).sort_by("first").to_pydict()
+            vectors = np.frombuffer(b"".join(own["vectors"])).reshape(fit.previous.shape)
+            yield fit._replace(vectors=vectors, known=np.frombuffer(b"".join(own["known"]), bool))
 
     def _scores(self, fits: Sequence[BlockFit]) -> list[dict[int, Score]]:
-        shared = self._spark.sparkContext.broadcast([(fit.setup.parts, fit.setup.reg, *fit[1:]) for fit in fits])
-        sums = ("n_ratings", "n_scored", "squared_error")
-        totals = (
-            self._blocks.mapInArrow(partial(_partial_errors, shared), "fit int, part int, sums array<double>")
-            .groupBy("fit", "part")
-            .agg(*(F.sum(F.col("sums")[i]).alias(name) for i, name in enumerate(sums)))
-            .collect()
-        )
-        shared.destroy()
+        with self._over_blocks(fits, _errors, "fit int, part int, sums array<double>") as errors:
+            totals = errors.groupBy("fit", "part").agg(*(F.sum(F.col("sums")[i]) for i in range(3))).collect()
         scores = [{} for _ in fits]
-        for row in totals:
-            scores[row.fit][row.part] = Score(int(row.n_ratings), int(row.n_scored), row.squared_error)
+        for index, part, n_ratings, n_scored, squared_error in totals:
+            scores[index][part] = Score(int(n_ratings), int(n_scored), squared_error)
         return scores
 
 
-def _fitted_users(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TrainingRows, np.ndarray]]:
-    """Fit each block's users to each broadcast ``(parts, reg, movie vectors)``."""
-    for block in Block.read(blocks):
-        for parts in {state[0] for state in shared.value}:
-            rows = TrainingRows(block, parts)
-            for index, (fit_parts, reg, movie_vectors, *_) in enumerate(shared.value):
-                if fit_parts == parts:
-                    yield index, rows, rows.fit_users(movie_vectors, reg)
+def _pack_blocks(movie_ids: np.ndarray, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lay out each block as one binary value, which Spark caches and hands back without converting it."""
+    for entries in concatenate_lists(bundles, BLOCK_RATINGS):
+        yield pa.record_batch({"block": [pickle.dumps([tuple(side) for side in lay_out(entries, movie_ids)], 5)]})
+
+
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for block in batch["block"]:
+            users, movies = pickle.loads(block.as_buffer())
+            yield Side(*users), Side(*movies)
 
 
-def _partial_equations(shared: Broadcast, stripe: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = [np.zeros((len(vectors), equation_width(vectors.shape[1]))) for _, _, vectors in shared.value]
-    for index, rows, user_vectors in _fitted_users(shared, blocks):
-        totals[index][rows.block.movies] += rows.movie_equations(user_vectors)
+def _movie_equations(stripe: int, fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    """Refit a task's users, and emit its share of the movies' equations in stripes of movies."""
+    totals = [np.zeros((len(fit.previous), equation_width(fit.previous.shape[1]))) for fit in fits]
+    for block in blocks:
+        for parts in {fit.parts for fit in fits}:
+            users, movies = (Regression(side, parts) for side in block)
+            for fit, total in zip(fits, totals, strict=True):
+                if fit.parts == parts:
+                    total[movies.side.ids] += movies.equations(users.fit(fit.previous, fit.reg))
     for index, total in enumerate(totals):
         firsts = np.arange(0, len(total), stripe, dtype=np.int32)
-        stripes = [total[first : first + stripe].tobytes() for first in firsts]
+        stripes = pa.array([total[first : first + stripe].tobytes() for first in firsts], pa.binary())
         yield pa.record_batch({"fit": np.full_like(firsts, index), "first": firsts, "equations": stripes})
 
 
-def _solved_movies(setups: list[Setup], partials: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (index, first), total in sum_by_key(partials, ["fit", "first"], "equations", np.float64):
-        rank, reg = setups[index].rank, setups[index].reg
+def _solve_stripes(settings: list[tuple[int, float]], stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (index, first), total in sum_by_key(stripes, ["fit", "first"], "equations", np.float64):
+        rank, reg = settings[index]
         equations = total.reshape(-1, equation_width(rank))
         yield pa.record_batch(
             {
@@ -296,15 +311,20 @@ def _solved_movies(setups: list[Setup], partials: Iterator[pa.RecordBatch]) -> I
         )
 
 
-def _partial_errors(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for index, rows, user_vectors in _fitted_users(shared, blocks):
-        *_, movie_vectors, movie_known = shared.value[index]
-        sums = rows.errors(user_vectors, movie_vectors, movie_known)
-        parts = np.arange(len(sums), dtype=np.int32)
-        yield pa.record_batch({"fit": np.full_like(parts, index), "part": parts, "sums": to_vector_column(sums)})
+def _errors(fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    for side, _ in blocks:
+        for index, fit in enumerate(fits):
+            users = Regression(side, fit.parts)
+            sums = users.errors(users.fit(fit.previous, fit.reg), fit.vectors, fit.known)
+            parts = np.flatnonzero(sums[:, 0]).astype(np.int32)
+            columns = {"fit": np.full_like(parts, index), "part": parts, "sums": to_vector_column(sums[parts])}
+            yield pa.record_batch(columns)
 
 
-def _user_rows(shared: Broadcast, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows, vectors in _fitted_users(shared, blocks):
-        known = rows.user_counts > 0
-        yield pa.record_batch({"user_id": rows.block.user_ids[known], "features": to_vector_column(vectors[known])})
+def _user_vectors(fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    (fit,) = fits
+    for side, _ in blocks:
+        users = Regression(side, fit.parts)
+        known = users.counts > 0
+        vectors = users.fit(fit.previous, fit.reg)[known]
+        yield pa.record_batch({"user_id": side.ids[known], "features": to_vector_column(vectors)})

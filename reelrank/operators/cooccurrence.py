@@ -80,7 +80,7 @@ def _shared_raters(histories: DataFrame, n_shards: int, width: int, tasks_per_ti
     task = tile * tasks_per_tile + hash_bucket("user_id", tasks_per_tile)
     stripe = pieces(width, max(MIN_STRIPES, tasks_per_tile))
     return (
-        sides.repartitionById(n_shards**2 * tasks_per_tile, task)
+        sides.repartitionById(n_shards**2 * tasks_per_tile, task.cast("int"))
         .mapInArrow(partial(_count_tile, width, stripe), STRIPE_SCHEMA)
         .repartition(*STRIPE)
         .sortWithinPartitions(*STRIPE)

@@ -1,6 +1,6 @@
 """Parsing and checking of delivered lines, given as ``(folder, file_name, byte_offset, line_text)``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.errors import MalformedDeliveryError
@@ -61,43 +61,38 @@ def check_deliveries(lines: DataFrame, quoted: bool = True) -> DataFrame:
     A file is ``ok``, ``missing`` or ``malformed``, and a folder is accepted unless one of its two is
     malformed. The first bad line is located by counting the lines up to it, so no line is shuffled.
     """
-    name, line, offset = F.col("file_name"), F.col("line_text"), F.col("byte_offset")
-    malformed = (
-        F.when(name == RATINGS_FILE, rating_record(line).isNull())
-        .when(name == MOVIES_FILE, movie_record(line, quoted).isNull())
-    )
+    line, offset = F.col("line_text"), F.col("byte_offset")
+    records = {RATINGS_FILE: rating_record(line), MOVIES_FILE: movie_record(line, quoted)}
+    malformed = F.coalesce(*(F.when(F.col("file_name") == name, record.isNull()) for name, record in records.items()))
+
+    def verdict(name: str) -> Column:
+        in_file = F.col("file_name") == name
+        bad_offset = F.when(in_file, F.col("bad_offset"))
+        return F.struct(
+            F.lit(name).alias("file_name"),
+            F.count_if(in_file).alias("n_lines"),
+            F.count(bad_offset).alias("n_malformed"),
+            F.min(bad_offset).alias("bad_offset"),
+        )
+
     files = materialize(
         lines.withColumn("bad_offset", F.when(malformed, offset))
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count("bad_offset").alias("n_malformed"),
-            F.min("bad_offset").alias("bad_offset"),
-        )
+        .groupBy("folder")
+        .agg(F.array(*map(verdict, records)).alias("files"), (F.count("bad_offset") == 0).alias("folder_accepted"))
+        .select("folder", "folder_accepted", F.inline("files"))
     )
     first_bad = (
-        join_lookup(files_named(lines, *DELIVERY_FILES), files.select(*FILE, "bad_offset").dropna(), FILE)
+        join_lookup(files_named(lines, *records), files.select(*FILE, "bad_offset").dropna(), FILE)
         .where(offset <= F.col("bad_offset"))
-        .groupBy(*FILE, F.when(offset == F.col("bad_offset"), line).alias("bad_text"))
-        .count()
         .groupBy(*FILE)
-        .agg(F.sum("count").alias("first_bad_line"), F.max("bad_text").alias("first_bad_text"))
+        .agg(
+            F.count("*").alias("first_bad_line"),
+            F.collect_list(F.when(offset == F.col("bad_offset"), line))[0].alias("first_bad_text"),
+        )
     )
-    expected = files.select("folder").distinct().withColumn("file_name", F.explode(F.lit(list(DELIVERY_FILES))))
     status = F.when(F.col("n_lines") == 0, "missing").when(F.col("n_malformed") > 0, "malformed").otherwise("ok")
-    return (
-        expected.join(files, FILE, "left")
-        .join(first_bad, FILE, "left")
-        .fillna(0, ["n_lines", "n_malformed"])
-        .select(
-            *FILE,
-            status.alias("status"),
-            "n_lines",
-            "n_malformed",
-            "first_bad_line",
-            "first_bad_text",
-            (F.sum("n_malformed").over(Window.partitionBy("folder")) == 0).alias("folder_accepted"),
-        )
+    return files.join(first_bad, FILE, "left").select(
+        *FILE, status.alias("status"), "n_lines", "n_malformed", "first_bad_line", "first_bad_text", "folder_accepted"
     )
 
 

@@ -11,12 +11,13 @@ from reelrank.defaults import LIKED_RATING, LIST_LENGTH, SUPPORT_THRESHOLD
 from reelrank.functions.metrics import coverage, error, root_mean_squared_error
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.model import FactorModel, ModelSet
-from reelrank.operators.ratings import PAIR, distinct_users, filter_users, rating_pairs, rating_stats
+from reelrank.operators.ratings import PAIR, TRIPLE, rating_pairs, rating_stats
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.scratch import materialize
 
 HELD_OUT = ("validation", "test")
 COVERAGES = ("scored", "cold_user", "cold_movie", "cold_both")
+PREDICTORS = ("global_mean", "user_mean", "movie_mean")
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -127,9 +128,8 @@ def rmse_by_support(
 
 def cold_start_report(split: DataFrame) -> DataFrame:
     """Count the held-out ratings, of rows with a ``split_name``, by whether training saw their user and movie."""
-    train, held_out = _train_and_held_out(split)
     known = coverage(F.col("user_count").isNotNull(), F.col("movie_count").isNotNull()).alias("coverage")
-    cells = _with_history(held_out, train, skewed_like=split).groupBy("split_name", known).agg(
+    cells = _held_out_with_history(split).groupBy("split_name", known).agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("movie_id").alias("n_movies"),
@@ -141,26 +141,26 @@ def cold_start_report(split: DataFrame) -> DataFrame:
 
 def baseline_errors(split: DataFrame) -> DataFrame:
     """The held-out error of predicting the train rows' overall mean, the user's mean or the movie's mean."""
-    train, held_out = _train_and_held_out(split)
-    rows = _with_history(held_out, train, skewed_like=split).withColumn("global_mean", train.agg(F.avg("rating")).scalar())
-    predictors = ("global_mean", "user_mean", "movie_mean")
-    means = rows.withColumn("fallback", F.col("global_mean")).unpivot(
-        ["split_name", "rating", "fallback"], list(predictors), "predictor", "mean"
-    )
-    cells = means.groupBy("predictor", "split_name").agg(
-        F.count("*").alias("n_ratings"),
-        F.count_if(F.col("mean").isNull() & (F.col("predictor") != "global_mean")).alias("n_fallback"),
-        root_mean_squared_error(F.coalesce("mean", "fallback")).alias("rmse"),
-    )
-    grid = literal_frame(split.sparkSession, product(predictors, HELD_OUT), "predictor string, split_name string")
+    results = [
+        F.struct(
+            F.lit(predictor).alias("predictor"),
+            F.count("*").alias("n_ratings"),
+            F.count_if(F.col(predictor).isNull() & F.lit(predictor != "global_mean")).alias("n_fallback"),
+            root_mean_squared_error(F.coalesce(predictor, "global_mean")).alias("rmse"),
+        )
+        for predictor in PREDICTORS
+    ]
+    by_split = _held_out_with_history(split).groupBy("split_name").agg(F.array(*results).alias("results"))
+    cells = by_split.select("split_name", F.inline("results"))
+    grid = literal_frame(split.sparkSession, product(PREDICTORS, HELD_OUT), "predictor string, split_name string")
     return grid.join(cells, grid.columns, "left").fillna(0, ["n_ratings", "n_fallback"])
 
 
 def new_likes(later: DataFrame, ratings: DataFrame, liked_from: float = LIKED_RATING) -> DataFrame:
     """The distinct pairs that ``later`` rates highly and ``ratings`` does not hold."""
-    likes = rating_pairs(later.where(F.col("rating") >= liked_from)).dropna().distinct()
-    earlier = rating_pairs(filter_users(ratings, distinct_users(likes))).distinct()
-    return likes.join(earlier, PAIR, "left_anti")
+    likes = materialize(rating_pairs(later.where(F.col("rating") >= liked_from)).dropna().distinct())
+    repeated = join_lookup(rating_pairs(ratings), likes, PAIR, "left_semi").distinct()
+    return likes.join(repeated, PAIR, "left_anti")
 
 
 def ranking_quality(
@@ -214,9 +214,13 @@ def list_overlap(lists: DataFrame, ranks: Sequence[int]) -> DataFrame:
     )
 
 
-def _train_and_held_out(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _held_out_with_history(split: DataFrame) -> DataFrame:
+    """The held-out rows, with what the train rows say of their user, their movie and the ``global_mean``."""
+    # Hashing a row into its split costs more than storing it, and the rows are read several times.
+    stored = materialize(split.select(*TRIPLE, "split_name"))
     is_train = F.col("split_name") == "train"
-    return split.where(is_train), split.where(~is_train)
+    global_mean = stored.where(is_train).agg(F.avg("rating")).scalar()
+    return _with_history(stored.where(~is_train), stored.where(is_train), stored).withColumn("global_mean", global_mean)
 
 
 def _with_history(rows: DataFrame, ratings: DataFrame, skewed_like: DataFrame) -> DataFrame:

@@ -14,9 +14,12 @@ from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_
 
 MIN_CORE_MOVIES = 10
 
-# A graph with at most this many edges is small enough to be finished in one task.
+# The most edges that one task works through by itself.
 TASK_EDGES = 1_000_000
 
+# Removals that go on for more passes than this are taken for a chain.
+PLAIN_PASSES = 2
+
 
 def support_core(ratings: DataFrame, more_than: int = SUPPORT_THRESHOLD, min_movies: int = MIN_CORE_MOVIES) -> DataFrame:
     """Keep the ratings within the largest set of users and movies in which each still has enough support.
@@ -26,18 +29,20 @@ def support_core(ratings: DataFrame, more_than: int = SUPPORT_THRESHOLD, min_mov
     each pass reads the cached pairs in user order and shuffles just a count per movie.
     """
     spark = ratings.sparkSession
-    folders = fresh_folder(spark), fresh_folder(spark)
-    pairs = _of_active_users(rating_pairs(ratings).distinct(), min_movies)
-    with scratch_scope(spark), cached(pairs) as by_user:
-        alive, n_before = by_user, None
-        while True:
-            movies = materialize(movie_ids(alive.groupBy("movie_id").count().where(F.col("count") > more_than)))
-            n_movies = movies.count()
-            if n_movies == n_before:
+    user_folder, movie_folder = fresh_folder(spark), fresh_folder(spark)
+    with scratch_scope(spark), cached(_of_active_users(rating_pairs(ratings).distinct(), min_movies)) as pairs:
+        alive = pairs
+        for done in count():
+            support = materialize(alive.groupBy("movie_id").agg(F.count("*").alias("n_users")))
+            if support.where(F.col("n_users") <= more_than).isEmpty():
                 break
-            alive, n_before = _of_active_users(join_lookup(by_user, movies, "movie_id", "left_semi"), min_movies), n_movies
-        users, movies = materialize(distinct_users(alive), folders[0]), materialize(movies, folders[1])
-    return filter_users(join_lookup(ratings, movies, "movie_id", "left_semi"), users).select(*ratings.columns)
+            movies = movie_ids(support.where(F.col("n_users") > more_than))
+            if done >= PLAIN_PASSES:
+                movies = materialize(movies.join(_cascade(alive, support, more_than, min_movies), "movie_id", "left_anti"))
+            alive = _of_active_users(join_lookup(pairs, movies, "movie_id", "left_semi"), min_movies)
+        users, movies = materialize(distinct_users(alive), user_folder), materialize(movie_ids(support), movie_folder)
+    in_core = join_lookup(filter_users(ratings, users), movies, "movie_id", "left_semi", skewed_like=ratings)
+    return in_core.select(*ratings.columns)
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -101,8 +106,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _of_active_users(pairs: DataFrame, min_movies: int) -> DataFrame:
-    n_movies = F.count("*").over(Window.partitionBy("user_id"))
-    return pairs.withColumn("_movies", n_movies).where(F.col("_movies") >= min_movies).drop("_movies")
+    counted = pairs.withColumn("n_movies", F.count("*").over(Window.partitionBy("user_id")))
+    return counted.where(F.col("n_movies") >= min_movies)
+
+
+def _cascade(alive: DataFrame, support: DataFrame, more_than: int, min_movies: int) -> DataFrame:
+    """Name movies that later passes would drop one after another, each taking the next one's last users along.
+
+    Such chains run through the weakest movies, so one task follows them through as many of those as
+    it can hold. That only saves passes; the next pass checks all movies again.
+    """
+    order = ["n_users", "movie_id"]
+    weakest = support.orderBy(*order).limit(TASK_EDGES // (more_than + 1) + 1)
+    fringe = weakest.withColumn("edges", F.sum("n_users").over(Window.orderBy(*order))).where(f"edges <= {TASK_EDGES}")
+
+    def follow(edges: pa.Table) -> pa.Table:
+        columns = (edges[name].to_numpy() for name in ("user_id", "movie_id", "n_movies"))
+        return pa.table({"movie_id": falling_movies(*columns, more_than, min_movies)})
+
+    return alive.join(F.broadcast(fringe), "movie_id", "left_semi").groupBy().applyInArrow(follow, "movie_id bigint")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one user, movie or folder holds a large share of the rows."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.partitioning import pieces
 
 # A key with more rows than this is hot, and is cut into slices of about this size.
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 MAX_SLICES = 4096
 
 # Hot keys are found in a sample. Beyond the hottest ones, Spark's adaptive skew join takes over.
@@ -17,20 +17,11 @@ SAMPLE_FRACTION = 0.002
 MAX_HOT_KEYS = 256
 
 
-class HotKeys(NamedTuple):
-    """The hot values of a join key, and the number of slices that each is cut into."""
-
-    values: list
-    slices: int
-
-
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Estimate which values of ``key`` are hot. A miss costs balance, never rows."""
+def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """Return the hottest values of ``key`` with their estimated row counts. A miss costs balance, never rows."""
     counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).dropna().groupBy(key).count()
     hot = counts.where(F.col("count") > SLICE_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
-    hottest = hot.limit(MAX_HOT_KEYS).collect()
-    largest = int(hottest[0]["count"] / SAMPLE_FRACTION) if hottest else 0
-    return HotKeys([row[key] for row in hottest], min(pieces(largest, SLICE_ROWS), MAX_SLICES))
+    return {value: int(count / SAMPLE_FRACTION) for value, count in hot.limit(MAX_HOT_KEYS).collect()}
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -57,9 +48,10 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(lookup, keys, how)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys[0])
-    if not hot.values:
+    if not hot:
         return rows.join(lookup, keys, how)
-    slices = F.when(F.col(keys[0]).isin(hot.values), hot.slices).otherwise(1)
+    n_slices = min(pieces(max(hot.values()), SLICE_ROWS), MAX_SLICES)
+    slices = F.when(F.col(keys[0]).isin(list(hot)), n_slices).otherwise(1)
     # The input partition picks the slice: it separates even identical rows, and a retry repeats it.
     dealt = rows.withColumn("_slice", F.spark_partition_id() % slices)
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))

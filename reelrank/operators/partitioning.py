@@ -22,4 +22,4 @@ def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
 
 def each_of(count: int) -> Column:
     """Repeat a row once for each number in ``0 .. count - 1``."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))

@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SUPPORT_THRESHOLD
-from reelrank.operators.joins import join_lookup
+from reelrank.operators.joins import MAX_HOT_KEYS, find_hot_keys, join_lookup
 from reelrank.operators.ranking import top_overall
 from reelrank.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
 TRIPLE = ["user_id", "movie_id", "rating"]
 
+# The most rows of one user that a task gathers without their repeats having been merged.
+MAX_GATHERED_ROWS = 500_000
+
 # A distinct-count sketch has 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -94,6 +97,30 @@ def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
     return ratings.groupBy(*keys).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
 
 
+def split_hot_users(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows of users who are small enough to be gathered as they are from the rows of hot users."""
+    hot = find_hot_keys(ratings, "user_id")
+    # With more huge users than can be listed, any user may be one.
+    unlisted_may_be_huge = len(hot) >= MAX_HOT_KEYS and min(hot.values()) > MAX_GATHERED_ROWS
+    is_hot = F.lit(True) if unlisted_may_be_huge else F.col("user_id").isin(list(hot))
+    return ratings.where(~is_hot), ratings.where(is_hot)
+
+
+def merge_hot_repeats(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Reduce each hot user to one row per movie and ``keys``, sparing everyone else that shuffle.
+
+    In place of ``rating``, a row has the ``n_ratings`` that it stands for, their ``mean``, and their
+    squared ``scatter`` around it.
+    """
+    ordinary, hot = split_hot_users(ratings)
+    merged = hot.groupBy(*PAIR, *keys).agg(
+        F.count("*").alias("n_ratings"),
+        F.avg("rating").alias("mean"),
+        (F.count("*") * F.var_pop("rating")).alias("scatter"),
+    )
+    return merged.union(ordinary.select(*PAIR, *keys, F.lit(1), "rating", F.lit(0.0)))
+
+
 def rating_histories(ratings: DataFrame) -> DataFrame:
     """Each user's movies as a sorted ``history`` of ``(movie_id, times)``.
 
@@ -107,10 +134,13 @@ def rating_histories(ratings: DataFrame) -> DataFrame:
 def rated_movies_per_user(ratings: DataFrame) -> DataFrame:
     """Each user's ``movie_ids`` in ascending order, once per rating.
 
-    Repeats cross the shuffle as counts, and are spelled out only in the result row.
+    A hot user's repeats cross the shuffle as counts and are spelled out only in the result row. Where
+    even that row would be too large, use :func:`rating_histories`.
     """
+    ordinary, hot = split_hot_users(ratings)
+    listed = ordinary.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
     runs = F.transform("history", lambda entry: F.array_repeat(entry.movie_id, entry.times.cast("int")))
-    return rating_histories(ratings).select("user_id", F.flatten(runs).alias("movie_ids"))
+    return listed.union(rating_histories(hot).select("user_id", F.flatten(runs)))
 
 
 def top_user_ids(ratings: DataFrame, k: int = 3, distinct: bool = False) -> DataFrame:

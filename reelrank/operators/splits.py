@@ -26,12 +26,12 @@ def split_number(
     if method == "hash":
         if any(weight != int(weight) for weight in weights):
             raise ValueError(f"A hash split needs whole weights, but got {weights}.")
-        point = pair_bucket(int(sum(weights)), seed)
-    elif method == "random":
+        split_of_bucket = F.concat(*(F.array_repeat(F.lit(split), int(n)) for split, n in enumerate(weights)))
+        return split_of_bucket[pair_bucket(int(sum(weights)), seed)]
+    if method == "random":
         point = uniform_draw(seed, *sorted(ratings.columns)) * sum(weights)
-    else:
-        raise ValueError(f"The split method is 'hash' or 'random', not {method!r}.")
-    return (point >= weights[TRAIN]).cast("int") + (point >= weights[TRAIN] + weights[VALIDATION]).cast("int")
+        return (point >= weights[TRAIN]).cast("int") + (point >= weights[TRAIN] + weights[VALIDATION]).cast("int")
+    raise ValueError(f"The split method is 'hash' or 'random', not {method!r}.")
 
 
 def with_split(

@@ -18,9 +18,10 @@ from reelrank.functions.times import period_start, utc_date
 from reelrank.operators.als import Score, Setup, open_trainer
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.model import FactorModel
-from reelrank.operators.ratings import TRIPLE, append_ratings, existing_users
+from reelrank.operators.ratings import PAIR, TRIPLE, append_ratings, existing_users
 from reelrank.operators.splits import TEST, TRAIN, VALIDATION, split_number
 from reelrank.sources.literals import literal_frame
+from reelrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +52,8 @@ def train_als(
     seed: int = SEED,
 ) -> tuple[FactorModel, Score]:
     """Fit one model to all ratings, and return it with its error on them."""
-    with open_trainer(ratings.select(*TRIPLE), rank, seed) as trainer:
-        fits = trainer.fit([Setup(rank, reg)], iterations)
+    with open_trainer(ratings.select(*TRIPLE), [Setup(rank, reg)], seed) as trainer:
+        fits = trainer.fit(iterations)
         score = Score.total(trainer.scores(fits)[0].values())
         log.info("Fitted rank %d to %d ratings with RMSE %s", rank, score.n_ratings, score.rmse)
         return trainer.model(fits[0]), score
@@ -89,8 +90,8 @@ def sweep_ranks(
     """
     setups = [Setup(rank, reg, (TRAIN,)) for rank, reg in product(ranks, regs)]
     split = ratings.withColumn("part", split_number(ratings, weights, seed, method))
-    with open_trainer(split, max(ranks), seed) as trainer:
-        fits = trainer.fit(setups, iterations)
+    with open_trainer(split, setups, seed) as trainer:
+        fits = trainer.fit(iterations)
         candidates = [
             Candidate(setup.rank, setup.reg, *(scores.get(part, Score()) for part in (TRAIN, VALIDATION, TEST)))
             for setup, scores in zip(setups, trainer.scores(fits), strict=True)
@@ -116,8 +117,8 @@ def cross_validate(
     """Measure each rank on each fold after fitting the others, and mark the rank with the lowest mean error."""
     cells = list(product(ranks, range(folds)))
     setups = [Setup(rank, reg, tuple(other for other in range(folds) if other != fold)) for rank, fold in cells]
-    with open_trainer(ratings.withColumn("part", pair_bucket(folds, seed)), max(ranks), seed) as trainer:
-        scores = trainer.scores(trainer.fit(setups, iterations))
+    with open_trainer(ratings.withColumn("part", pair_bucket(folds, seed)), setups, seed) as trainer:
+        scores = trainer.scores(trainer.fit(iterations))
     held_out = {(rank, fold): by_part.get(fold, Score()) for (rank, fold), by_part in zip(cells, scores, strict=True)}
     means = [_mean([held_out[rank, fold].rmse for fold in range(folds)]) for rank in ranks]
     winner = lowest_finite(means)
@@ -137,8 +138,9 @@ def warm_start(
     reg: float = REGULARISATION,
 ) -> tuple[FactorModel, DataFrame]:
     """Continue training on the train split from given movie vectors; return the model and each iteration's errors."""
-    with open_trainer(ratings.withColumn("part", split_number(ratings)), rank, start=movie_vectors) as trainer:
-        history = [fit for (fit,) in islice(trainer.iterate([Setup(rank, reg, (TRAIN,))]), iterations)]
+    split = ratings.withColumn("part", split_number(ratings))
+    with open_trainer(split, [Setup(rank, reg, (TRAIN,))], start=movie_vectors) as trainer:
+        history = [fit for (fit,) in islice(trainer.iterate(), iterations)]
         scores, model = trainer.scores(history), trainer.model(history[-1])
     rows = []
     for iteration, by_part in enumerate(scores, start=1):
@@ -158,8 +160,8 @@ def train_as_of(
 ) -> list[FactorModel]:
     """For each of some ascending UTC dates, fit the ratings plus the events received before it."""
     setups = [Setup(rank, reg, tuple(range(period + 1))) for period in range(len(cutoffs))]
-    with open_trainer(_by_arrival(ratings, events, cutoffs), rank) as trainer:
-        return [trainer.model(fit) for fit in trainer.fit(setups, iterations)]
+    with open_trainer(_by_arrival(ratings, events, cutoffs), setups) as trainer:
+        return [trainer.model(fit) for fit in trainer.fit(iterations)]
 
 
 def backtest(
@@ -174,19 +176,16 @@ def backtest(
     Adds ``period_start``, ``prediction`` and ``well_supported``, which says that both the user and the
     movie had more than ``more_than`` training rows. Events that their model cannot score drop out.
     """
-    dated = events.withColumn("period_start", period_start("received_at", interval))
+    dated = materialize(events.withColumn("period_start", period_start("received_at", interval)))
     starts = sorted(row.period_start for row in dated.select("period_start").distinct().collect())
     predicted = dated.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
     if not starts:
         return predicted.withColumn("well_supported", F.lit(False))
-    for start, model in zip(starts, train_as_of(ratings, events, starts, **training), strict=True):
+    for start, model in zip(starts, train_as_of(ratings, dated, starts, **training), strict=True):
         predicted = predicted.unionByName(model.predict(dated.where(F.col("period_start") == start)))
-    arrivals = _by_arrival(ratings, events, starts)
-    for key in ("user_id", "movie_id"):
-        so_far = F.sum("count").over(Window.partitionBy(key).orderBy("part"))
-        supported = arrivals.groupBy(key, "part").count().withColumn("so_far", so_far).where(F.col("so_far") > more_than)
-        since = supported.groupBy(key).agg(F.min("part").alias(f"_{key}_since"))
-        predicted = join_lookup(predicted, since, key, "left", skewed_like=events)
+    for key in PAIR:
+        since = _supported_since(_by_arrival(ratings, dated, starts), key, more_than).toDF(key, f"_{key}_since")
+        predicted = join_lookup(predicted, since, key, "left", skewed_like=dated)
     in_time = (F.col("_user_id_since") < _arrival_part(starts)) & (F.col("_movie_id_since") < _arrival_part(starts))
     return predicted.select(*dated.columns, "prediction", in_time.eqNullSafe(True).alias("well_supported"))
 
@@ -210,3 +209,10 @@ def _arrival_part(cutoffs: Sequence[date]) -> Column:
 def _by_arrival(ratings: DataFrame, events: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     later = events.select(*TRIPLE, _arrival_part(cutoffs).alias("part")).where(F.col("part") < len(cutoffs))
     return ratings.select(*TRIPLE, F.lit(0).alias("part")).unionByName(later)
+
+
+def _supported_since(arrivals: DataFrame, key: str, more_than: int) -> DataFrame:
+    """For each id that gets there, the part with which its row count first exceeds ``more_than``."""
+    so_far = F.sum("count").over(Window.partitionBy(key).orderBy("part"))
+    running = arrivals.groupBy(key, "part").count().withColumn("so_far", so_far)
+    return materialize(running.where(F.col("so_far") > more_than).groupBy(key).agg(F.min("part").alias("part")))

@@ -34,7 +34,7 @@ def best_rank(spark: SparkSession, data_dir: str, *, ranks: Sequence[int] = RANK
     """Name the one stored model with the lowest error on the validation split."""
     data = Dataset(spark, data_dir)
     _, validation, _ = ops.split_ratings(data.ratings)
-    return ops.best_rank(ops.rmse_per_model(ops.ModelSet(*data.factors, ranks), validation))
+    return ops.best_rank(ops.rmse_per_model(ops.ModelSet(*data.factors, ranks), materialize(validation)))
 
 
 def best_stored_rank(spark: SparkSession, data_dir: str, *, ranks: Sequence[int] = RANKS) -> DataFrame:

@@ -163,7 +163,8 @@ def train_and_score_users(
     data = Dataset(spark, data_dir)
     sweep = ops.sweep_ranks(data.ratings, sorted(ranks))
     Store(spark, output_dir).publish("sweep_report", _sweep_report(spark, sweep))
-    return ops.score_unrated(sweep.model, data.requested_users(users), data.movies, data.ratings)
+    scored = ops.score_unrated(sweep.model, data.requested_users(users), data.movies, data.ratings)
+    return scored.select(*ops.PAIR, F.lit(sweep.best.rank).alias("model_rank"), "prediction")
 
 
 def recommend_for_new_user(

@@ -1,12 +1,11 @@
 """The input tables of the recommender, read by name and with declared schemas."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelrank.functions.lines import DELIVERY_FILES
 from reelrank.sources import files, filesystem
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.tables import Store, Table
@@ -36,43 +35,39 @@ def scan_table(spark: SparkSession, name: str, format: str | None = None, **opti
 
 
 class Dataset:
-    """The tables at one location.
+    """The tables at one location, or at several, of which the first that has a table provides it.
 
-    The location is ``catalog:<database>`` or a folder. In a folder, a table is ``<name>/`` as this
+    A location is ``catalog:<database>`` or a folder. In a folder, a table is ``<name>/`` as this
     library's jobs store it, or else the Parquet file or folder ``<name>.parquet``. One job's output
     folder can therefore be the next job's input.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, locations: str | Sequence[str]):
         self.spark = spark
-        self.location = str(location).rstrip("/")
+        listed = locations if isinstance(locations, list | tuple) else [locations]
+        self.locations = [str(location).rstrip("/") for location in listed]
 
     def table(self, name: str, like: str | None = None) -> DataFrame:
         """Read the table ``name``, with the columns of the input table ``like`` if it is called otherwise."""
-        schema = SCHEMAS[like or name]
-        if self._database is not None:
-            rows = scan_table(self.spark, f"{self._database}.{name}")
-        elif self._is_stored(name):
-            rows = Table(self.spark, f"{self.location}/{name}").read()
-        else:
-            return self.spark.read.schema(schema).parquet(f"{self.location}/{name}.parquet")
+        schema, (kind, address) = SCHEMAS[like or name], self._require(name)
+        if kind == "parquet":
+            return self.spark.read.schema(schema).parquet(filesystem.escape_glob(address))
+        rows = scan_table(self.spark, address) if kind == "catalog" else Table(self.spark, address).read()
         return rows.to(StructType.fromDDL(schema))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table as a stream, which picks up the files added to it."""
+        """Read a Parquet or catalog table as a stream, which picks up the files added to it."""
+        schema, (kind, address) = SCHEMAS[name], self._require(name)
         reader = self.spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._database is not None:
-            return reader.table(f"{self._database}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
+        if kind == "catalog":
+            return reader.table(address).to(StructType.fromDDL(schema))
+        if kind == "stored":
+            raise ValueError(f"{address} is a job's own table, which cannot be read as a stream.")
         # As a pattern, the path may be a single file as well as a folder.
-        return reader.schema(SCHEMAS[name]).parquet(f"{self.location}/{{{name}.parquet}}")
-
-    def requested_users(self, user_ids: Iterable[int] | None = None) -> DataFrame:
-        """The distinct users to score: the given ids, or else everyone in ``score_requests``."""
-        if user_ids is not None:
-            return literal_frame(self.spark, [(user_id,) for user_id in set(user_ids)], "user_id bigint")
-        return self.table("score_requests").select("user_id").where("user_id IS NOT NULL").distinct()
+        folder, _, file_name = address.rpartition("/")
+        return reader.schema(schema).parquet(f"{filesystem.escape_glob(folder)}/{{{file_name}}}")
 
     @property
     def ratings(self) -> DataFrame:
@@ -97,41 +92,53 @@ class Dataset:
     @property
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """The user and the movie vectors of the stored models, always from the same save."""
-        if not self._is_stored("user_factors"):
+        kind, address = self._require("user_factors")
+        if kind != "stored":
             return self.table("user_factors"), self.table("movie_factors")
-        users = Table(self.spark, f"{self.location}/user_factors")
+        users = Table(self.spark, address)
         if not users.commits:
-            raise FileNotFoundError(f"No model has been saved completely in {self.location}.")
-        movies = Table(self.spark, f"{self.location}/movie_factors")
-        version = next(commit.label for commit in reversed(users.commits) if commit.label)
+            raise FileNotFoundError(f"No model has been saved completely in {address}.")
+        movies = Table(self.spark, address.removesuffix("user_factors") + "movie_factors")
+        version = next((commit.label for commit in reversed(users.commits) if commit.label), None)
         return users.read(), movies.read(as_of=version)
 
     @property
     def deliveries(self) -> DataFrame:
-        """The ``csv_lines`` table or, without one, the delivered files in the folder or folder pattern."""
-        if self._has("csv_lines"):
+        """The ``csv_lines`` table or, without one, the delivered files in the folders or folder patterns."""
+        if self._find("csv_lines"):
             return self.table("csv_lines")
-        return files.read_deliveries(self.spark, self.location, DELIVERY_FILES)
+        return files.read_deliveries(self.spark, self.locations)
 
     def lines(self, suffix: str) -> DataFrame:
         """Like :attr:`deliveries`, but of real folders it reads the files that end in ``suffix``."""
-        if self._has("csv_lines"):
+        if self._find("csv_lines"):
             return self.table("csv_lines")
-        return files.read_folders(self.spark, self.location, suffix)
+        return files.read_folders(self.spark, self.locations, suffix)
 
-    @property
-    def _database(self) -> str | None:
-        return self.location.removeprefix(CATALOG_PREFIX) if self.location.startswith(CATALOG_PREFIX) else None
-
-    def _is_stored(self, name: str) -> bool:
-        return self._database is None and Table.exists(self.spark, f"{self.location}/{name}")
-
-    def _has(self, name: str) -> bool:
-        return (
-            self._database is not None
-            or self._is_stored(name)
-            or filesystem.exists(self.spark, f"{self.location}/{name}.parquet")
-        )
+    def requested_users(self, user_ids: Iterable[int] | None = None) -> DataFrame:
+        """The distinct users to score: the given ids, or else everyone in ``score_requests``."""
+        if user_ids is not None:
+            return literal_frame(self.spark, [(user_id,) for user_id in set(user_ids)], "user_id bigint")
+        return self.table("score_requests").select("user_id").where("user_id IS NOT NULL").distinct()
+
+    def _find(self, name: str) -> tuple[str, str] | None:
+        """Say how a table is kept, as ``catalog``, ``stored`` or ``parquet``, and under which name or path."""
+        for location in self.locations:
+            if location.startswith(CATALOG_PREFIX):
+                qualified = f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+                if self.spark.catalog.tableExists(qualified):
+                    return "catalog", qualified
+            elif Table.exists(self.spark, f"{location}/{name}"):
+                return "stored", f"{location}/{name}"
+            elif filesystem.exists(self.spark, f"{location}/{name}.parquet"):
+                return "parquet", f"{location}/{name}.parquet"
+        return None
+
+    def _require(self, name: str) -> tuple[str, str]:
+        found = self._find(name)
+        if found is None:
+            raise FileNotFoundError(f"No table {name} in {', '.join(self.locations)}.")
+        return found
 
 
 def save_factors(store: Store, user_factors: DataFrame, movie_factors: DataFrame) -> None:

@@ -8,9 +8,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.lines import movie_record, rating_record
 from reelrank.sources.filesystem import Entry, escape_glob, glob, resolve
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.scratch import fresh_folder
@@ -40,32 +41,52 @@ def read_lines(spark: SparkSession, paths: list[str], name_pattern: str = "*") -
     return lines.select(*names, offset.alias("byte_offset"), "line_text")
 
 
-def read_folders(spark: SparkSession, pattern: str, suffix: str = "") -> DataFrame:
-    """Read the files that end in ``suffix`` and lie directly in the folders matching ``pattern``."""
-    folders = _list_folders(spark, pattern)
+def read_folders(spark: SparkSession, patterns: list[str], suffix: str = "") -> DataFrame:
+    """Read the files that end in ``suffix`` and lie directly in the folders matching ``patterns``."""
+    folders = _list_folders(spark, patterns)
     lines = read_lines(spark, [folder.path for folder in folders], f"*{escape_glob(suffix)}")
-    hidden = [
-        entry for entry in glob(spark, f"{pattern}/[._]*") if entry.name.endswith(suffix) and not entry.is_folder
-    ]
-    return lines.unionByName(_read_hidden(spark, hidden)) if hidden else lines
+    hidden = [entry for pattern in patterns for entry in glob(spark, f"{pattern}/[._]*")]
+    wanted = [entry for entry in hidden if entry.name.endswith(suffix) and not entry.is_folder]
+    return lines.unionByName(_read_hidden(spark, wanted)) if wanted else lines
 
 
-def read_deliveries(spark: SparkSession, pattern: str, file_names: tuple[str, ...]) -> DataFrame:
-    """Read the named files of every folder matching ``pattern``.
+def read_deliveries(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """Read the ratings file and the movies file of every folder matching ``patterns``.
 
-    Each folder also gets one row with an empty file name, so that a folder which holds none of the
-    files still shows up in load reports.
+    Each folder also gets one row with an empty file name, so that a folder which holds neither file
+    still shows up in load reports.
     """
-    folders = _list_folders(spark, pattern)
-    wanted = "{" + ",".join(map(escape_glob, file_names)) + "}"
-    present = literal_frame(spark, [(folder.name, "", 0, "") for folder in folders], LINES_SCHEMA)
-    return read_lines(spark, [folder.path for folder in folders], wanted).unionByName(present)
+    folders = _list_folders(spark, patterns)
+    lines = read_lines(spark, [folder.path for folder in folders], "{" + ",".join(DELIVERY_FILES) + "}")
+    return lines.unionByName(literal_frame(spark, [(folder.name, "", 0, "") for folder in folders], LINES_SCHEMA))
 
 
-def _list_folders(spark: SparkSession, pattern: str) -> list[Entry]:
-    folders = [entry for entry in glob(spark, pattern) if entry.is_folder]
-    if not folders:
-        raise FileNotFoundError(f"No folder matches {pattern}.")
+def read_ratings_file(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """Read a rating file as ``(user_id, movie_id, rating)``. A malformed line fails the job."""
+    return _read_records(spark, path, header, rating_record(F.col("line_text")))
+
+
+def read_movies_file(spark: SparkSession, path: str, header: bool = False, quoted: bool = True) -> DataFrame:
+    """Read a catalogue file as ``(movie_id, title)``. A malformed line fails the job."""
+    return _read_records(spark, path, header, movie_record(F.col("line_text"), quoted)).drop("title_cut")
+
+
+def _read_records(spark: SparkSession, path: str, header: bool, record: Column) -> DataFrame:
+    lines = read_lines(spark, [path])
+    skipped = F.col("byte_offset") == 0 if header else F.lit(False)
+    complaint = F.raise_error(F.format_string("Malformed line in %s: %s", "file_name", "line_text"))
+    # As a filter, the check holds even when no parsed column is used, as under count().
+    checked = lines.where(F.when(skipped, False).when(record.isNull(), complaint).otherwise(True))
+    return checked.select(record.alias("record")).select("record.*")
+
+
+def _list_folders(spark: SparkSession, patterns: list[str]) -> list[Entry]:
+    folders = []
+    for pattern in patterns:
+        matches = [entry for entry in glob(spark, pattern) if entry.is_folder]
+        if not matches:
+            raise FileNotFoundError(f"No folder matches {pattern}.")
+        folders += matches
     repeated = [name for name, count in Counter(folder.name for folder in folders).items() if count > 1]
     if repeated:
         raise ValueError(f"A delivery is known by its folder's name, but these names repeat: {repeated}.")

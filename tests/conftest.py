@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from reelrank.sources import filesystem
 from reelrank.sources.scratch import scratch_scope
 from tests import datasets
 
@@ -47,6 +49,47 @@ def configure(spark) -> Iterator:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def outgrown(configure, monkeypatch) -> None:
+    """Shrink every size limit, so that small tables take the paths meant for huge and skewed ones."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    limits = {
+        "als.MAX_TASK_EQUATIONS": 100,
+        "catalogue.PAGE_MOVIES": 8,
+        "cooccurrence.TILE_MOVIES": 16,
+        "cooccurrence.TASK_RATINGS": (10, 100),
+        "graph.TASK_EDGES": 30,
+        "joins.SAMPLE_FRACTION": 1.0,
+        "joins.SLICE_ROWS": 20,
+        "scoring.BLOCK_USERS": 30,
+        "scoring.SHARD_MOVIES": 12,
+    }
+    for name, value in limits.items():
+        monkeypatch.setattr(f"reelrank.operators.{name}", value)
+
+
+@pytest.fixture
+def fail_write(monkeypatch):
+    """Make one coming table write stop after its data is on disk, just before it would count."""
+
+    def arm(table: str, skip: int = 0) -> None:
+        write_note, seen = filesystem.write_note, count()
+
+        def failing(spark: SparkSession, path: str, text: str = "") -> None:
+            if f"/{table}/commits/" in path and next(seen) == skip:
+                raise OSError("stopped for the test")
+            write_note(spark, path, text)
+
+        monkeypatch.setattr(filesystem, "write_note", failing)
+
+    return arm
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -65,3 +108,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    return datasets.write_tables(tmp_path_factory.mktemp("planted"), **datasets.planted_tables())

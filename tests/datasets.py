@@ -219,3 +219,30 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "rating_feed": events + draw.sample(events, 80) + [events[0]] * 250,
         "movie_tags": tags + tags[:20],
     }
+
+
+def planted_rating(user: int, movie: int) -> float:
+    """The noise-free rating behind :func:`planted_tables`, a matrix of rank 3."""
+    return 1 + (user % 5) * (movie % 7) / 12 + (user % 3) * (movie % 4) / 4
+
+
+def planted_tables() -> dict[str, list[tuple]]:
+    """Noisy ratings of a known structure: some stored, some arriving over three months, the rest unseen."""
+    draw = random.Random(11)
+    stored, events, profiles = [], [], []
+    for user in range(1, 221):
+        for movie in range(1, 101):
+            rating, fate = planted_rating(user, movie) + draw.uniform(-0.4, 0.4), draw.random()
+            if user > 200 and fate < 0.4:
+                profiles.append((user, movie, round(rating)))
+            elif user <= 200 and fate < 0.65:
+                stored.append((user, movie, rating))
+            elif user <= 205 and fate > 0.75:
+                events.append((len(events), user, movie, rating, None, instant(draw.uniform(0, 90))))
+    return {
+        "ratings": keyed(stored),
+        "movies": keyed([(movie, f"Title {movie}") for movie in range(1, 101)]),
+        "rating_feed": events + events[:50],
+        "new_user_ratings": [*profiles, (1, 1, 5), (201, None, 3)],
+        "score_requests": [(index, index * 9 % 230 + 1, instant(index * 3)) for index in range(30)],
+    }

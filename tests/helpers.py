@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from reelrank.plans.shared_sql import COUNTED_EVENTS
 from tests.datasets import COLUMNS
 
 
@@ -27,6 +28,26 @@ def read_input(data_dir: str, name: str) -> pd.DataFrame:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).drop_null().to_pandas()
 
 
+def read_events(data_dir: str) -> pd.DataFrame:
+    """Read each complete rating event once, without Spark."""
+    return run_sql(data_dir, f"WITH {COUNTED_EVENTS} SELECT * FROM counted_events").to_pandas()
+
+
+def frame_of(result: DataFrame) -> pd.DataFrame:
+    """A result as a pandas frame."""
+    return result.toArrow().to_pandas()
+
+
+def lists_of(result: DataFrame, owner: str = "user_id", *columns: str) -> dict[int, list[tuple]]:
+    """Each owner's entries in the order of their positions, which must run from 1 without gaps."""
+    lists = {}
+    for row in sorted(result.toArrow().to_pylist(), key=lambda row: row["list_position"]):
+        entries = lists.setdefault(row[owner], [])
+        entries.append(tuple(row[name] for name in columns or ("movie_id", "prediction")))
+        assert row["list_position"] == len(entries)
+    return lists
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result, sorted by their exact columns first."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

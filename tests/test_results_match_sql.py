@@ -11,3 +11,8 @@ from tests.statements import STATEMENTS
 def test_job_matches_sql(spark, request, tables, job):
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+
+
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_sql_when_nothing_fits_in_memory(spark, outgrown, awkward_dir, job):
+    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
