@@ -2,7 +2,7 @@
 
 Commas separate fields, and fields after the named ones are ignored. An id is an optional sign and
 ASCII digits, within 32 bits. Spark's CSV reader and casts accept more than that (blanks around ids,
-``NaN``, stray quotes), so a pattern judges each line before its fields are cast.
+``NaN``, stray quotes), so a pattern checks each line before its fields are cast.
 """
 
 from pyspark.sql import Column

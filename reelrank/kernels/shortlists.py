@@ -9,9 +9,9 @@ SHORTLIST_FACTOR = 6
 
 # How closely a query and a target are assumed to line up at best, apart from their parts along a
 # pivot. At 1 the search would be exact.
-ALIGNMENT = 0.3
+ALIGNMENT = 0.6
 
-_ANGLES = np.linspace(0, np.pi, 64)
+_ANGLES = np.linspace(0, np.pi / 2, 32)
 
 
 class ShortlistSearch:
@@ -33,7 +33,9 @@ class ShortlistSearch:
             across = ALIGNMENT * np.sqrt(np.maximum(squared_lengths - along * along, 0))
             order = np.argsort(-along, kind="stable")
             listed, rest = np.sort(order[:size]), order[size:]
-            reach = np.outer(np.cos(_ANGLES), along[rest]) + np.outer(np.sin(_ANGLES), across[rest])
+            # A target can only lead at some angle if it lies further across than all that lie further along.
+            front = rest[across[rest] >= np.maximum.accumulate(across[rest])]
+            reach = np.outer(np.cos(_ANGLES), along[front]) + np.outer(np.sin(_ANGLES), across[front])
             self._shortlists.append((listed, ExactSearch(targets[listed]), reach.max(axis=1, initial=0)))
 
     def best(self, queries: np.ndarray, barred: Pairs, k: int) -> Matches:
@@ -48,7 +50,7 @@ class ShortlistSearch:
         for pivot in np.unique(nearest):
             listed, search, reach = self._shortlists[pivot]
             own = np.flatnonzero(barred_pivot == pivot)
-            members = (nearest == pivot) & (lengths > 0)
+            members = (nearest == pivot) & (angles < _ANGLES[-1])
             matches = _search_some(search, listed, queries, members, (barred[0][own], barred[1][own]), k)
             to_beat = lengths[matches.query] * np.interp(angles[matches.query], _ANGLES, reach)
             settled[matches.query[(matches.position == k) & (matches.score >= to_beat)]] = True

@@ -4,6 +4,7 @@ from reelrank.operators.als import Score, Setup, open_trainer
 from reelrank.operators.audit import audit_ratings
 from reelrank.operators.biases import fit_biases
 from reelrank.operators.catalogue import (
+    attach_movie_columns,
     attach_rating_counts,
     attach_titles,
     catalogue_counts,
@@ -136,6 +137,7 @@ __all__ = [
     "append_ratings",
     "approx_distinct_raters",
     "as_ratings",
+    "attach_movie_columns",
     "attach_rating_counts",
     "attach_titles",
     "audit_ratings",

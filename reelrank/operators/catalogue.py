@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.functions.hashing import hash_bucket
-from reelrank.operators.joins import join_lookup
+from reelrank.operators.joins import fits_broadcast, join_lookup
 from reelrank.operators.partitioning import each_of, pieces, task_count
 from reelrank.operators.ratings import (
     PAIR,
@@ -36,14 +36,22 @@ def movie_titles(movies: DataFrame) -> DataFrame:
     return movies.groupBy("movie_id").agg(F.max(F.struct("row_key", "title"))["title"].alias("title"))
 
 
+def attach_movie_columns(rows: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a table with one row per movie to rows that are costly to compute, such as scores.
+
+    Where that takes a shuffle, the rows are stored first, so that finding their hot movies does not repeat the work.
+    """
+    return join_lookup(rows if fits_broadcast(movies) else materialize(rows), movies, "movie_id", how)
+
+
 def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``title`` from a table with one row per movie. Movies missing from it drop out."""
-    return join_lookup(rows, titles.select("movie_id", "title"), "movie_id")
+    return attach_movie_columns(rows, titles.select("movie_id", "title"))
 
 
 def attach_rating_counts(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Add ``n_ratings`` from a table with one row per movie. Movies that nobody rated drop out."""
-    return join_lookup(rows, stats.select("movie_id", "n_ratings"), "movie_id")
+    return attach_movie_columns(rows, stats.select("movie_id", "n_ratings"))
 
 
 def eligible_movies(ratings: DataFrame, movies: DataFrame, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:

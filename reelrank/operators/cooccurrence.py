@@ -33,6 +33,7 @@ TASK_RATINGS = (100_000, 10_000_000)
 
 STRIPE = ["row_shard", "column_shard", "first"]
 STRIPE_SCHEMA = "row_shard int, column_shard int, first int, counts binary"
+OVERLAP_SCHEMA = "movie_id bigint, other_movie_id bigint, n_both bigint, overlap double"
 
 
 def rated_together(ratings: DataFrame, k: int = LIST_LENGTH, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
@@ -48,7 +49,9 @@ def rated_together(ratings: DataFrame, k: int = LIST_LENGTH, more_than: int = SU
     shard, slot = F.floor(F.col("index") / width).cast("int"), (F.col("index") % width).cast("smallint")
     slots = numbered.select("movie_id", shard.alias("shard"), slot.alias("slot"))
     histories = materialize(
-        join_lookup(rating_pairs(ratings), slots, "movie_id").groupBy("user_id", "shard").agg(F.collect_set("slot").alias("slots"))
+        join_lookup(rating_pairs(ratings), slots, "movie_id")
+        .groupBy("user_id", "shard")
+        .agg(F.collect_set("slot").alias("slots"))
     )
     shards = (
         histories.select("shard", F.explode("slots").alias("slot"))
@@ -63,7 +66,7 @@ def rated_together(ratings: DataFrame, k: int = LIST_LENGTH, more_than: int = SU
         _shared_raters(histories, n_shards, width, tasks_per_tile)
         .join(shards.toDF("row_shard", "row_movies"), "row_shard")
         .join(shards.toDF("column_shard", "column_movies"), "column_shard")
-        .mapInArrow(partial(_best_of_stripes, width, k), "movie_id bigint, other_movie_id bigint, n_both bigint, overlap double")
+        .mapInArrow(partial(_best_of_stripes, width, k), OVERLAP_SCHEMA)
     )
     best = top_per_group(winners, ["movie_id"], [F.desc("overlap"), "other_movie_id"], k)
     return best.select("movie_id", "list_position", "other_movie_id", "n_both", "overlap")

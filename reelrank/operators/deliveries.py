@@ -56,7 +56,7 @@ def without_headers(lines: DataFrame) -> DataFrame:
 
 
 def check_deliveries(lines: DataFrame, quoted: bool = True) -> DataFrame:
-    """Judge the ratings file and the movies file of every folder, one row for each.
+    """Check the ratings file and the movies file of every folder, one row for each.
 
     A file is ``ok``, ``missing`` or ``malformed``, and a folder is accepted unless one of its two is
     malformed. The first bad line is located by counting the lines up to it, so no line is shuffled.

@@ -35,19 +35,18 @@ def actual_vs_predicted(ratings: DataFrame, model: FactorModel, duplicates: str
         raise ValueError(f"duplicates is 'once' or 'join', not {duplicates!r}.")
     repeats = ratings.groupBy(*PAIR).agg(F.count("*").alias("_copies"))
     counted = join_lookup(model.predict(ratings), repeats, PAIR, skewed_like=ratings)
-    return counted.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*ratings.columns, "prediction")
+    repeated = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return repeated.select(*ratings.columns, "prediction")
 
 
-def rmse(scored: DataFrame) -> DataFrame:
-    """One row: the ``rmse`` of ``prediction`` against ``rating``, null without rows, and ``n_scored``."""
-    return scored.agg(root_mean_squared_error().alias("rmse"), F.count("prediction").alias("n_scored"))
+def rmse(scored: DataFrame, *by: str) -> DataFrame:
+    """The ``rmse`` of ``prediction`` against ``rating``, null without rows, and ``n_scored``; overall or per group."""
+    return scored.groupBy(*by).agg(root_mean_squared_error().alias("rmse"), F.count("prediction").alias("n_scored"))
 
 
 def rmse_per_model(models: ModelSet, ratings: DataFrame) -> DataFrame:
     """Each model's ``n_scored`` and ``rmse``, which is null if it can score nothing."""
-    errors = models.predict(ratings).groupBy("model_rank").agg(
-        F.count("*").alias("n_scored"), root_mean_squared_error().alias("rmse")
-    )
+    errors = rmse(models.predict(ratings), "model_rank").select("model_rank", "n_scored", "rmse")
     return _every_rank(models.ranks, errors, counts=["n_scored"])
 
 
@@ -164,11 +163,11 @@ def new_likes(later: DataFrame, ratings: DataFrame, liked_from: float = LIKED_RA
 
 
 def ranking_quality(
-    lists: DataFrame, judged: DataFrame, likes: DataFrame, ranks: Sequence[int], k: int = LIST_LENGTH
+    lists: DataFrame, served: DataFrame, likes: DataFrame, ranks: Sequence[int], k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Precision, recall and NDCG of ``lists`` per ``model_rank``, averaged over the ``judged`` users of each.
+    """Precision, recall and NDCG of ``lists`` per ``model_rank``, averaged over the ``served`` users of each.
 
-    ``judged`` holds ``(model_rank, user_id)``; those without a row in ``likes`` are left out.
+    ``served`` holds ``(model_rank, user_id)``; those without a row in ``likes`` are left out.
     """
     discounts = [1 / math.log2(position + 1) for position in range(1, k + 1)]
     ideal = F.element_at(F.lit([sum(discounts[:n]) for n in range(1, k + 1)]), F.least("n_liked", F.lit(k)).cast("int"))
@@ -176,7 +175,7 @@ def ranking_quality(
         F.count("*").alias("hits"), F.sum(F.element_at(F.lit(discounts), F.col("list_position"))).alias("gain")
     )
     per_user = (
-        judged.join(likes.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id")
+        served.join(likes.groupBy("user_id").agg(F.count("*").alias("n_liked")), "user_id")
         .join(hits, ["model_rank", "user_id"], "left")
         .fillna(0, ["hits", "gain"])
     )

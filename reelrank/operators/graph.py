@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.defaults import SUPPORT_THRESHOLD
-from reelrank.kernels.graphs import lowest_connected
+from reelrank.kernels.graphs import falling_movies, lowest_connected
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.ratings import PAIR, distinct_users, filter_users, movie_ids, rating_pairs
 from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_scope
@@ -21,7 +21,9 @@ TASK_EDGES = 1_000_000
 PLAIN_PASSES = 2
 
 
-def support_core(ratings: DataFrame, more_than: int = SUPPORT_THRESHOLD, min_movies: int = MIN_CORE_MOVIES) -> DataFrame:
+def support_core(
+    ratings: DataFrame, more_than: int = SUPPORT_THRESHOLD, min_movies: int = MIN_CORE_MOVIES
+) -> DataFrame:
     """Keep the ratings within the largest set of users and movies in which each still has enough support.
 
     A movie needs more than ``more_than`` distinct users of the set, and a user at least ``min_movies``
@@ -38,7 +40,8 @@ def support_core(ratings: DataFrame, more_than: int = SUPPORT_THRESHOLD, min_mov
                 break
             movies = movie_ids(support.where(F.col("n_users") > more_than))
             if done >= PLAIN_PASSES:
-                movies = materialize(movies.join(_cascade(alive, support, more_than, min_movies), "movie_id", "left_anti"))
+                doomed = _cascade(alive, support, more_than, min_movies)
+                movies = materialize(movies.join(doomed, "movie_id", "left_anti"))
             alive = _of_active_users(join_lookup(pairs, movies, "movie_id", "left_semi"), min_movies)
         users, movies = materialize(distinct_users(alive), user_folder), materialize(movie_ids(support), movie_folder)
     in_core = join_lookup(filter_users(ratings, users), movies, "movie_id", "left_semi", skewed_like=ratings)
@@ -87,7 +90,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         ends = F.explode(F.array("left", "right"))
         neighbours = edges.withColumn("node", ends).select("node", ends.alias("other"))
-        merge = materialize(neighbours.groupBy("node").agg(F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("label")))
+        lowest_hash = F.min_by("other", F.xxhash64(F.lit(seed), "other"))
+        merge = materialize(neighbours.groupBy("node").agg(lowest_hash.alias("label")))
         merged = _relabel(_relabel(edges, "left", merge), "right", merge)
         edges = materialize(
             merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
@@ -129,5 +133,5 @@ def _cascade(alive: DataFrame, support: DataFrame, more_than: int, min_movies: i
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
-    joined = join_lookup(rows, labels.select(F.col("node").alias(column), F.col("label").alias("_label")), column, "left")
+    joined = join_lookup(rows, labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

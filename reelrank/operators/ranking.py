@@ -10,11 +10,14 @@ from reelrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Lines are numbered within blocks of 2**20 bytes, so no block holds more lines than that.
-BLOCK_BITS = 20
+# A block of a file spans 2**17 bytes, and so holds at most that many lines. A region spans 2**20 blocks.
+BLOCK_BITS = 17
+REGION_BITS = 20
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "list_position") -> DataFrame:
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "list_position"
+) -> DataFrame:
     """Keep the first ``k`` rows of each group, numbered from 1 in the column ``name``.
 
     Spark applies the limit before the shuffle too, so a hot group sends ``k`` rows per task.
@@ -55,13 +58,20 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
 def number_lines(lines: DataFrame, name: str = "line_number") -> DataFrame:
     """Number each file's lines from 1 by ``byte_offset``.
 
-    Lines are numbered within fixed blocks of bytes, to which the line counts of the file's earlier
-    blocks are added. A large file thus spreads over many tasks.
+    A line's number is its place in its block of bytes, plus the line counts of the earlier blocks of
+    its region, plus those of the earlier regions. No window sees a whole file, however large it is.
     """
-    file, block = ["folder", "file_name"], ["folder", "file_name", "_block"]
+    file = ["folder", "file_name"]
+    region, block = [*file, "_region"], [*file, "_block"]
+
+    def earlier(within: list[str], order: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+
     blocked = lines.withColumn("_block", F.shiftright("byte_offset", BLOCK_BITS))
-    up_to_here = F.sum("count").over(Window.partitionBy(*file).orderBy("_block"))
-    earlier = blocked.groupBy(*block).count().select(*block, (up_to_here - F.col("count")).alias("_earlier"))
+    blocks = blocked.groupBy(*block).count().withColumn("_region", F.shiftright("_block", REGION_BITS))
+    regions = blocks.groupBy(*region).agg(F.sum("count").alias("count"))
+    region_starts = regions.select(*region, earlier(file, "_region").alias("_start"))
+    block_starts = blocks.join(region_starts, region).withColumn("_start", F.col("_start") + earlier(region, "_block"))
     place = F.row_number().over(Window.partitionBy(*block).orderBy("byte_offset"))
-    numbered = blocked.withColumn("_place", place).join(earlier, block)
-    return numbered.select(*lines.columns, (F.col("_earlier") + F.col("_place")).alias(name))
+    numbered = blocked.withColumn("_place", place).join(block_starts.select(*block, "_start"), block)
+    return numbered.select(*lines.columns, (F.col("_start") + F.col("_place")).alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import LIKED_RATING, LIST_LENGTH, REGULARISATION
 from reelrank.functions.vectors import COMPARED_DECIMALS, comparable, dot
-from reelrank.operators.catalogue import listed_movies, unrated_per_user, user_movie_grid
+from reelrank.operators.catalogue import attach_movie_columns, listed_movies, unrated_per_user, user_movie_grid
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.model import FactorModel, ModelSet
 from reelrank.operators.ranking import first_per_group, top_overall, top_per_group
@@ -30,7 +30,10 @@ def recommend(model: FactorModel, ratings: DataFrame, eligible: DataFrame, k: in
 
 def recommend_per_model(models: ModelSet, ratings: DataFrame, eligible: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The lists of :func:`recommend` under each of several models, told apart by ``model_rank``."""
-    lists = (recommend(models.of_rank(rank), ratings, eligible, k).withColumn("model_rank", F.lit(rank)) for rank in models.ranks)
+    lists = [
+        recommend(models.of_rank(rank), ratings, eligible, k).withColumn("model_rank", F.lit(rank))
+        for rank in models.ranks
+    ]
     return reduce(DataFrame.unionByName, lists)
 
 
@@ -116,13 +119,13 @@ def refreshed_lists(
     rebuilt = recommend(model.for_users(overtaken), filter_users(everything, overtaken), eligible, k)
     entrants = best_movies(
         model.for_users(distinct_users(ratings)).for_movies(newly_eligible),
-        join_lookup(everything, newly_eligible.select("movie_id"), "movie_id", "left_semi"),
+        join_lookup(everything, newly_eligible, "movie_id", "left_semi"),
         k,
         raters_only=False,
     )
-    contenders = (
-        lists.join(newly_eligible, "movie_id", "left_anti").unionByName(entrants).join(overtaken, "user_id", "left_anti")
-    )
+    # Lists that were refreshed before already hold some entrants, which must not compete twice.
+    incumbents = join_lookup(lists, newly_eligible, "movie_id", "left_anti")
+    contenders = incumbents.unionByName(entrants).join(overtaken, "user_id", "left_anti")
     return rebuilt.unionByName(top_per_group(contenders, ["user_id"], [F.desc("prediction"), "movie_id"], k))
 
 
@@ -135,9 +138,8 @@ def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def exposure(lists: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add to each movie of ``catalogue`` how many lists hold it, how many it leads, and its share of all lists."""
-    shown = materialize(
-        lists.groupBy("movie_id").agg(F.count("*").alias("n_lists"), F.count_if(F.col("list_position") == 1).alias("n_first"))
-    )
+    n_first = F.count_if(F.col("list_position") == 1).alias("n_first")
+    shown = materialize(lists.groupBy("movie_id").agg(F.count("*").alias("n_lists"), n_first))
     all_lists = shown.agg(F.sum("n_first")).scalar()
     counted = catalogue.join(shown, "movie_id", "left").fillna(0, ["n_lists", "n_first"])
     return counted.withColumn("list_share", F.col("n_lists") / all_lists)
@@ -153,12 +155,18 @@ def explain(
     """
     directions = unit_vectors(movie_vectors, rank)
     likes = rating_pairs(ratings.where(F.col("rating") >= liked_from)).distinct()
-    compared = lists.join(likes.withColumnRenamed("movie_id", "because_movie_id"), "user_id", "left")
-    compared = join_lookup(compared, directions.toDF("movie_id", "_offered"), "movie_id", "left")
-    compared = join_lookup(compared, directions.toDF("because_movie_id", "_liked"), "because_movie_id", "left")
-    similarity = dot("_offered", "_liked", rank).alias("similarity")
+    liked = likes.toDF("user_id", "because_movie_id")
+    offered = attach_movie_columns(lists, directions.toDF("movie_id", "_offered"), "left")
+    # Liked movies get their vectors last, so that the shuffle by user carries only their ids.
+    compared = join_lookup(
+        offered.join(liked, "user_id", "left"),
+        directions.toDF("because_movie_id", "_liked"),
+        "because_movie_id",
+        "left",
+        skewed_like=ratings.select(F.col("movie_id").alias("because_movie_id")),
+    )
     closest = first_per_group(
-        compared.select(*ENTRY, "movie_id", "because_movie_id", similarity),
+        compared.select(*ENTRY, "movie_id", "because_movie_id", dot("_offered", "_liked", rank).alias("similarity")),
         ENTRY,
         [comparable("similarity", COMPARED_DECIMALS).desc(), "because_movie_id"],
     )

@@ -103,10 +103,15 @@ def _scan(model: FactorModel, ratings: DataFrame, match: Matcher, raters_only: b
     if len(catalogue) > SHARD_MOVIES:
         return _scan_shards(model, ratings, match, raters_only), True
     spark = ratings.sparkSession
-    shared = spark.sparkContext.broadcast((catalogue["movie_id"].to_numpy(), to_matrix(catalogue["features"], model.rank)))
+    shared = spark.sparkContext.broadcast(_ids_and_vectors(catalogue, model.rank))
     # Only movies on offer enter a user's set, which bounds it by the catalogue just checked.
-    offered = F.broadcast(spark.createDataFrame(catalogue.select(["movie_id"])).withColumn("_offered", F.col("movie_id")))
-    rated = rating_pairs(ratings).join(offered, "movie_id", "left").groupBy("user_id").agg(F.collect_set("_offered").alias("rated"))
+    offered = spark.createDataFrame(catalogue.select(["movie_id"])).withColumn("offered", F.col("movie_id"))
+    rated = (
+        rating_pairs(ratings)
+        .join(F.broadcast(offered), "movie_id", "left")
+        .groupBy("user_id")
+        .agg(F.collect_set("offered").alias("rated"))
+    )
     users = model.users.join(rated, "user_id", "inner" if raters_only else "left")
     return users.mapInArrow(lambda batches: match(*shared.value, batches), MATCH_SCHEMA), False
 
@@ -126,13 +131,17 @@ def _scan_shards(model: FactorModel, ratings: DataFrame, match: Matcher, raters_
     movie_side = movies.select("*", shard, each_of(n_blocks).alias("block"))
 
     def match_tile(tile_users: pa.Table, tile_movies: pa.Table) -> pa.Table:
-        ordered = tile_movies.sort_by("movie_id")
-        return pa.Table.from_batches(match(ordered["movie_id"].to_numpy(), to_matrix(ordered["features"], rank), [tile_users]))
+        return pa.Table.from_batches(match(*_ids_and_vectors(tile_movies, rank), [tile_users]))
 
     tiles = user_side.groupBy("block", "shard").cogroup(movie_side.groupBy("block", "shard"))
     return tiles.applyInArrow(match_tile, MATCH_SCHEMA)
 
 
+def _ids_and_vectors(movies: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    ordered = movies.sort_by("movie_id")
+    return ordered["movie_id"].to_numpy(), to_matrix(ordered["features"], rank)
+
+
 def _match_movies(
     make_search: Callable, k: int, movies: np.ndarray, vectors: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,8 @@ NEIGHBOUR_COLUMNS = ["user_id", "list_position", "similar_user_id", "similarity"
 def similar_movies(vectors: DataFrame, eligible: DataFrame, rank: int, k: int = LIST_LENGTH) -> DataFrame:
     """For each movie with a non-zero vector, the ``k`` other eligible movies with the highest cosine."""
     directions = unit_vectors(vectors, rank)
-    lists = _exact_neighbours(directions, directions.join(eligible, "movie_id", "left_semi"), rank, k, COMPARED_DECIMALS)
+    candidates = directions.join(eligible, "movie_id", "left_semi")
+    lists = _exact_neighbours(directions, candidates, rank, k, COMPARED_DECIMALS)
     return lists.toDF("movie_id", "list_position", "similar_movie_id", "similarity")
 
 
@@ -66,7 +67,9 @@ def similar_users(
     return _exact_neighbours(users, users, rank, k).toDF(*NEIGHBOUR_COLUMNS)
 
 
-def _exact_neighbours(queries: DataFrame, targets: DataFrame, rank: int, k: int, decimals: int | None = None) -> DataFrame:
+def _exact_neighbours(
+    queries: DataFrame, targets: DataFrame, rank: int, k: int, decimals: int | None = None
+) -> DataFrame:
     """Recommend targets to queries, both ``(id, features)``, as if each query had rated only itself."""
     model = FactorModel(queries.toDF("user_id", "features"), targets.toDF("movie_id", "features"), rank)
     return best_movies(model, _themselves(model.users), k, decimals=decimals)
@@ -103,15 +106,15 @@ def _window_neighbours(users: DataFrame, n_users: int, planes: np.ndarray, windo
     placed = number_rows(coded, ["ordering", "code", "user_id"], "place", first=0)
     # The last window takes the remainder, so that none is too small.
     window_number = F.least(F.floor(F.col("place") % n_users / window), F.lit(n_users // window - 1))
-    windows = placed.select("user_id", "features", "ordering", window_number.alias("window")).groupBy("ordering", "window")
+    windowed = placed.select("user_id", "features", "ordering", window_number.alias("window"))
     schema = "user_id bigint, list_position int, similar_user_id bigint, similarity double"
-    return windows.applyInArrow(lambda members: _match_window(members, rank, k), schema)
+    return windowed.groupBy("ordering", "window").applyInArrow(lambda members: _match_window(members, rank, k), schema)
 
 
 def _match_window(members: pa.Table, rank: int, k: int) -> pa.Table:
     ordered = members.sort_by("user_id")
-    ids, vectors, everyone = ordered["user_id"].to_numpy(), to_matrix(ordered["features"], rank), np.arange(len(ordered))
-    found = ExactSearch(vectors).best(vectors, (everyone, everyone), k)
+    ids, vectors = ordered["user_id"].to_numpy(), to_matrix(ordered["features"], rank)
+    found = ExactSearch(vectors).best(vectors, barred=np.diag_indices(len(ids)), k=k)
     return pa.table([ids[found.query], found.position, ids[found.target], found.score], NEIGHBOUR_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED, SPLIT_WEIGHTS
 from reelrank.functions.hashing import pair_bucket, uniform_draw
+from reelrank.sources.scratch import materialize
 
 SPLIT_NAMES = ("train", "validation", "test")
 TRAIN, VALIDATION, TEST = range(3)
@@ -42,8 +43,16 @@ def with_split(
 
 
 def split_ratings(
-    ratings: DataFrame, weights: Sequence[float] = SPLIT_WEIGHTS, seed: int = SEED, method: str = "hash"
+    ratings: DataFrame,
+    weights: Sequence[float] = SPLIT_WEIGHTS,
+    seed: int = SEED,
+    method: str = "hash",
+    stored: bool = False,
 ) -> list[DataFrame]:
-    """Return the train, validation and test rows, which together hold each rating exactly once."""
-    number = split_number(ratings, weights, seed, method)
-    return [ratings.where(number == split) for split in (TRAIN, VALIDATION, TEST)]
+    """Return the train, validation and test rows, which together hold each rating exactly once.
+
+    Hashing a row costs more than storing it, so splits that are read repeatedly should be ``stored``.
+    """
+    numbered = ratings.withColumn("_split", split_number(ratings, weights, seed, method))
+    numbered = materialize(numbered) if stored else numbered
+    return [numbered.where(F.col("_split") == split).drop("_split") for split in (TRAIN, VALIDATION, TEST)]

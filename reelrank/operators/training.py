@@ -25,6 +25,11 @@ from reelrank.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+FOLD_SCHEMA = (
+    "model_rank int, fold int, n_heldout bigint, n_scored bigint, rmse double, mean_rmse double, is_best boolean"
+)
+ITERATION_SCHEMA = "iteration int, train_rmse double, n_scored bigint, validation_rmse double"
+
 
 class Candidate(NamedTuple):
     """A model fitted to the train split, with its error on each split."""
@@ -126,8 +131,7 @@ def cross_validate(
         (rank, fold, score.n_ratings, score.n_scored, score.rmse, means[ranks.index(rank)], ranks.index(rank) == winner)
         for (rank, fold), score in held_out.items()
     ]
-    schema = "model_rank int, fold int, n_heldout bigint, n_scored bigint, rmse double, mean_rmse double, is_best boolean"
-    return literal_frame(ratings.sparkSession, rows, schema)
+    return literal_frame(ratings.sparkSession, rows, FOLD_SCHEMA)
 
 
 def warm_start(
@@ -146,8 +150,7 @@ def warm_start(
     for iteration, by_part in enumerate(scores, start=1):
         train, validation = by_part.get(TRAIN, Score()), by_part.get(VALIDATION, Score())
         rows.append((iteration, train.rmse, validation.n_scored, validation.rmse))
-    schema = "iteration int, train_rmse double, n_scored bigint, validation_rmse double"
-    return model, literal_frame(ratings.sparkSession, rows, schema)
+    return model, literal_frame(ratings.sparkSession, rows, ITERATION_SCHEMA)
 
 
 def train_as_of(

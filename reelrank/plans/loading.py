@@ -12,13 +12,10 @@ from pyspark.sql import functions as F
 from reelrank import operators as ops
 from reelrank.functions.lines import DELIVERY_FILES, MOVIES_FILE, RATINGS_FILE
 from reelrank.sources.dataset import SCHEMAS, Dataset
-from reelrank.sources.tables import Store
+from reelrank.sources.tables import FIRST_RUN, Store
 
 log = logging.getLogger(__name__)
 
-# The label of the write that copies an input table into the output folder; a rerun skips it.
-INITIAL_COPY = "initial-copy"
-
 CURRENT_RATINGS_SCHEMA = f"{ops.LATEST_SCHEMA}, stored_rating double"
 
 
@@ -75,7 +72,7 @@ def reload_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     stored = []
     for name, rows in zip(("ratings", "movies"), ops.accepted_rows(lines, _checked(lines, store)), strict=True):
         table = store.table(name, f"{SCHEMAS[name]}, folder string", ["row_key"])
-        table.replace(data.table(name).withColumn("folder", F.lit(None)), INITIAL_COPY)
+        table.replace(data.table(name).withColumn("folder", F.lit(None)), FIRST_RUN)
         table.upsert(ops.first_per_group(rows, ["row_key"], [F.desc("folder")]))
         stored.append(table.read())
     return _stacked(*stored).select("table_name", "row_key", *ops.TRIPLE, "title", "folder")
@@ -125,7 +122,7 @@ def append_delivered_ratings(spark: SparkSession, data_dir: str, output_dir: str
     parsed = ops.parse_ratings(ops.files_named(data.deliveries, RATINGS_FILE))
     store.put_rows("rejected_rating_lines", parsed.where("NOT well_formed").select(*origin, "line_text"), origin)
     table = store.table("ratings", f"{SCHEMAS['ratings']}, folder string, byte_offset bigint")
-    table.replace(data.ratings.withColumns(dict.fromkeys(origin, F.lit(None))), INITIAL_COPY)
+    table.replace(data.ratings.withColumns(dict.fromkeys(origin, F.lit(None))), FIRST_RUN)
     delivered = F.col("folder").isNotNull()
     last_key = table.read().agg(F.max("row_key")).first()[0] or 0
     new = parsed.where("well_formed").join(table.read().where(delivered), origin, "left_anti")
@@ -142,7 +139,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None
     data = Dataset(spark, data_dir)
     table = Store(spark, output_dir).table("current_ratings", CURRENT_RATINGS_SCHEMA, ops.PAIR)
     untouched = {"event_id": F.lit(None), "effective_at": F.lit(None), "stored_rating": F.col("rating")}
-    table.replace(ops.latest_stored_ratings(data.ratings).withColumns(untouched), INITIAL_COPY)
+    table.replace(ops.latest_stored_ratings(data.ratings).withColumns(untouched), FIRST_RUN)
     table.upsert(ops.superseding_events(ops.complete_events(data.feed), table.read()))
     previous = F.col("stored_rating")
     change = F.when(previous.isNull(), "inserted").when(F.col("rating") != previous, "updated").otherwise("unchanged")
@@ -167,7 +164,7 @@ def scan_table(spark: SparkSession, data_dir: str, *, table: str = "ratings") ->
 
 
 def _checked(lines: DataFrame, store: Store, quoted: bool = True) -> DataFrame:
-    """Judge all folders and keep the result in ``load_report``, before any row is loaded."""
+    """Check all folders and keep the result in ``load_report``, before any row is loaded."""
     report = store.publish("load_report", ops.check_deliveries(lines, quoted))
     rejected = ~F.col("folder_accepted") & (F.col("file_name") == RATINGS_FILE)
     n_rejected, n_missing = report.agg(F.count_if(rejected), F.count_if(F.col("status") == "missing")).first()

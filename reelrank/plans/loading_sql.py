@@ -19,7 +19,7 @@ fields AS (
     FROM numbered
     WHERE file_name IN ('ratings.csv', 'movies.csv')
 ),
-judged AS (
+checked AS (
     SELECT *, coalesce(first_id IS NOT NULL AND CASE
                WHEN file_name = 'ratings.csv' THEN second_id IS NOT NULL AND isfinite(number)
                WHEN rest LIKE '"%' THEN regexp_matches(rest, '^"([^"]|"")*"(,|$)')
@@ -38,7 +38,7 @@ parsed AS (
            if(ok AND file_name = 'movies.csv', field[2], NULL) AS title_cut,
            if(title_cut LIKE '"%', replace(regexp_extract(rest, '^"(([^"]|"")*)"(,|$)', 1), '""', '"'), title_cut)
                AS title
-    FROM judged
+    FROM checked
 )"""
 
 LOADED = f"""{PARSED},

@@ -89,8 +89,7 @@ def score_catalogue_for_top_users(
     ``is_preview`` marks each user's first row by movie id.
     """
     data = Dataset(spark, data_dir)
-    model = stored_model(data, rank)
-    users = materialize(ops.top_user_ids(data.ratings, n_users, distinct=True))
+    model, users = stored_model(data, rank), _top_users(data, n_users)
     first_movie = model.for_movies(ops.listed_movies(data.movies)).movies.agg(F.min("movie_id")).scalar()
     return ops.score_catalogue(model, users, data.movies).withColumn("is_preview", F.col("movie_id") == first_movie)
 
@@ -111,10 +110,14 @@ def unrated_for_profile(
     return ops.unrated_for_profile(ops.listed_movies(data.movies), profiles)
 
 
-def user_movie_grid(spark: SparkSession, data_dir: str, *, users: Sequence[int] | None = None) -> DataFrame:
-    """Pair each requested user with every catalogue movie, rated or not, as input for any scorer."""
+def user_movie_grid(spark: SparkSession, data_dir: str, *, n_users: int = 3) -> DataFrame:
+    """Pair the users with the largest ids with every catalogue movie, rated or not, as input for any scorer."""
     data = Dataset(spark, data_dir)
-    return ops.user_movie_grid(data.requested_users(users), ops.listed_movies(data.movies))
+    return ops.user_movie_grid(_top_users(data, n_users), ops.listed_movies(data.movies))
+
+
+def _top_users(data: Dataset, n_users: int) -> DataFrame:
+    return materialize(ops.user_ids(ops.top_user_ids(data.ratings, n_users, distinct=True)))
 
 
 JOBS = (

@@ -2,6 +2,8 @@
 
 from reelrank.plans.shared_sql import MOVIE_STATS, PROFILES, REQUESTED, TITLES, all_predictions, predicted
 
+LARGEST = "largest AS (SELECT DISTINCT user_id FROM ratings ORDER BY user_id DESC LIMIT 3)"
+
 PREDICT_RATINGS_SQL = f"SELECT user_id, movie_id, prediction FROM {predicted('rating_feed')} WHERE model_rank = 12"
 
 ATTACH_TITLES_SQL = f"WITH {TITLES} SELECT * FROM ({PREDICT_RATINGS_SQL}) JOIN titles USING (movie_id)"
@@ -34,7 +36,7 @@ QUALIFY list_position <= 5
 """
 
 SCORE_CATALOGUE_FOR_TOP_USERS_SQL = f"""
-WITH largest AS (SELECT DISTINCT user_id FROM ratings ORDER BY user_id DESC LIMIT 3)
+WITH {LARGEST}
 SELECT user_id, movie_id, prediction, movie_id = min(movie_id) OVER (PARTITION BY user_id) AS is_preview
 FROM {all_predictions("largest", "movies")}
 """
@@ -53,6 +55,6 @@ EXCEPT SELECT user_id, movie_id FROM profiles
 """
 
 USER_MOVIE_GRID_SQL = f"""
-WITH {REQUESTED}
-SELECT user_id, unnest((SELECT list(DISTINCT movie_id) FROM movies)) AS movie_id FROM requested
+WITH {LARGEST}
+SELECT user_id, unnest((SELECT list(DISTINCT movie_id) FROM movies)) AS movie_id FROM largest
 """

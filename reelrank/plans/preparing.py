@@ -66,13 +66,16 @@ def filter_users(spark: SparkSession, data_dir: str, *, users: Sequence[int] | N
 
 
 def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each catalogue movie once, with the title that was loaded last."""
-    return ops.movie_titles(Dataset(spark, data_dir).movies)
+    """Build the title lookup for every catalogue or rated movie: the title loaded last, or null if there is none."""
+    data = Dataset(spark, data_dir)
+    return ops.movie_titles(data.movies).join(ops.movie_ids(data.ratings).distinct(), "movie_id", "full")
 
 
 def movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the movie id of every catalogue row."""
-    return ops.movie_ids(Dataset(spark, data_dir).movies)
+    """List the movie id of every catalogue row and of every complete profile row, each with its ``origin``."""
+    data = Dataset(spark, data_dir)
+    listed = ops.movie_ids(data.movies).withColumn("origin", F.lit("catalogue"))
+    return listed.unionByName(ops.movie_ids(ops.as_ratings(data.profiles)).withColumn("origin", F.lit("profile")))
 
 
 def user_ids(spark: SparkSession, data_dir: str) -> DataFrame:

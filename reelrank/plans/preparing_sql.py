@@ -22,9 +22,13 @@ SPLIT_RATINGS_SQL = f"WITH {SPLIT} SELECT * FROM split"
 
 FILTER_USERS_SQL = "SELECT * FROM ratings SEMI JOIN score_requests USING (user_id)"
 
-MOVIE_TITLES_SQL = f"WITH {TITLES} SELECT * FROM titles"
+MOVIE_TITLES_SQL = f"WITH {TITLES} SELECT DISTINCT movie_id, title FROM titles FULL JOIN ratings USING (movie_id)"
 
-MOVIE_IDS_SQL = "SELECT movie_id FROM movies"
+MOVIE_IDS_SQL = f"""
+WITH {PROFILES}
+SELECT movie_id, 'catalogue' AS origin FROM movies
+UNION ALL SELECT movie_id, 'profile' FROM profiles
+"""
 
 USER_IDS_SQL = "SELECT user_id FROM ratings"
 

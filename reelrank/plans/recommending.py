@@ -14,7 +14,7 @@ from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SERVING
 from reelrank.plans.predicting import stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import Store
+from reelrank.sources.tables import FIRST_RUN, Store
 
 
 def recommend_for_all_users(
@@ -29,7 +29,8 @@ def recommend_for_all_users(
     data = Dataset(spark, data_dir)
     eligible = ops.eligible_movies(data.ratings, data.movies, more_than)
     lists = ops.recommend(stored_model(data, rank), data.ratings, eligible, k)
-    return ops.join_lookup(lists, eligible, "movie_id").select(*ops.ENTRY, "movie_id", "title", "n_ratings", "prediction")
+    described = ops.attach_movie_columns(lists, eligible)
+    return described.select(*ops.ENTRY, "movie_id", "title", "n_ratings", "prediction")
 
 
 def approx_recommend_for_all_users(
@@ -58,7 +59,8 @@ def recommend_with_fallback(
     """Give every requested user a list, from the best mean ratings where the model does not know them."""
     data = Dataset(spark, data_dir)
     eligible = ops.eligible_movies(data.ratings, data.movies, more_than)
-    lists = ops.recommend_with_fallback(stored_model(data, rank), data.requested_users(users), data.ratings, eligible, k)
+    requested = data.requested_users(users)
+    lists = ops.recommend_with_fallback(stored_model(data, rank), requested, data.ratings, eligible, k)
     titled = ops.attach_titles(lists, eligible)
     return titled.select(*ops.ENTRY, "movie_id", "title", "basis", F.col("prediction").alias("score"))
 
@@ -95,12 +97,13 @@ def refresh_recommendations(
     second run over the same feed changes and returns nothing. Another model needs a new table.
     """
     data = Dataset(spark, data_dir)
-    model, ratings, events = stored_model(data, rank), data.ratings, materialize(ops.as_ratings(ops.counted_events(data.feed)))
+    model, ratings = stored_model(data, rank), data.ratings
+    events = materialize(ops.as_ratings(ops.counted_events(data.feed)))
     before = ops.eligible_movies(ratings, data.movies, more_than)
     after = ops.eligible_movies(ops.append_ratings(ratings, events), data.movies, more_than)
     table = Store(spark, output_dir).table("current_lists", ops.MATCH_SCHEMA, ops.ENTRY)
-    if not table.has("first-lists"):
-        table.replace(ops.recommend(model, ratings, before, k), "first-lists")
+    if not table.has(FIRST_RUN):
+        table.replace(ops.recommend(model, ratings, before, k), FIRST_RUN)
     old = table.read()
     new = ops.refreshed_lists(old, model, ratings, events, after, after.join(before, "movie_id", "left_anti"), k)
     changes = materialize(ops.list_changes(old, new))
@@ -112,7 +115,7 @@ def refresh_recommendations(
 def audience_for_movies(
     spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """For each catalogue movie, however few its ratings, find the users who have not rated it and would rate it highest."""
+    """For each catalogue movie, find the users who have not rated it and would rate it highest."""
     data = Dataset(spark, data_dir)
     model = stored_model(data, rank).for_movies(ops.listed_movies(data.movies))
     return ops.best_users(model, data.ratings, k).select("movie_id", "list_position", "user_id", "prediction")

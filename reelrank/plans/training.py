@@ -20,7 +20,6 @@ from reelrank.defaults import (
     SAMPLE_PROFILE,
     SUPPORT_THRESHOLD,
 )
-from reelrank.functions.metrics import root_mean_squared_error
 from reelrank.plans.loading import load_deliveries
 from reelrank.plans.predicting import stored_model
 from reelrank.sources.dataset import Dataset, save_factors
@@ -140,11 +139,11 @@ def backtest_monthly_retraining(
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     replayed = ops.backtest(data.ratings, ops.counted_events(data.feed), "month", rank=rank)
-    month = F.col("period_start").alias("month_start")
-    predicted = store.publish("backtest", replayed.select("event_id", month, *ops.TRIPLE, "well_supported", "prediction"))
-    errors = predicted.groupBy("month_start").agg(F.count("*").alias("n_scored"), root_mean_squared_error().alias("rmse"))
+    columns = "event_id", F.col("period_start").alias("month_start"), *ops.TRIPLE, "well_supported", "prediction"
+    predicted = store.publish("backtest", replayed.select(*columns))
+    errors = ops.rmse(predicted, "month_start")
     for row in sorted(store.publish("backtest_errors", errors).collect()):
-        log.info("Month from %s: %d events scored with RMSE %s", *row)
+        log.info("Month from %s: RMSE %s over %d scored events", *row)
     return predicted
 
 

@@ -11,23 +11,29 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.lines import movie_record, rating_record
+from reelrank.functions.lines import DELIVERY_FILES, movie_record, rating_record
 from reelrank.sources.filesystem import Entry, escape_glob, glob, resolve
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.scratch import fresh_folder
 
 LINES_SCHEMA = "folder string, file_name string, byte_offset bigint, line_text string"
 
+# Spark's readers skip every file whose name starts with one of these.
+HIDDEN_PREFIXES = (".", "_")
 
-def read_lines(spark: SparkSession, paths: list[str], name_pattern: str = "*") -> DataFrame:
-    """Read the given files, and the files directly inside the given folders, split by split.
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read text files split by split.
 
     ``folder`` is the name of the folder that holds the file. ``byte_offset`` orders a file's lines:
     it is the start of the line's split plus the line's place in that split. A line takes at least
     one byte, so this never reaches into the next split.
     """
+    if not paths:
+        return literal_frame(spark, [], LINES_SCHEMA)
     steps = F.split("_metadata.file_path", "/")
-    lines = spark.read.text([escape_glob(path) for path in paths], pathGlobFilter=name_pattern).select(
+    # A recursive lookup keeps Spark from taking a folder named like day=1 for a partition.
+    lines = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True).select(
         F.element_at(steps, -2).alias("folder"),
         F.element_at(steps, -1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -43,11 +49,10 @@ def read_lines(spark: SparkSession, paths: list[str], name_pattern: str = "*") -
 
 def read_folders(spark: SparkSession, patterns: list[str], suffix: str = "") -> DataFrame:
     """Read the files that end in ``suffix`` and lie directly in the folders matching ``patterns``."""
-    folders = _list_folders(spark, patterns)
-    lines = read_lines(spark, [folder.path for folder in folders], f"*{escape_glob(suffix)}")
-    hidden = [entry for pattern in patterns for entry in glob(spark, f"{pattern}/[._]*")]
-    wanted = [entry for entry in hidden if entry.name.endswith(suffix) and not entry.is_folder]
-    return lines.unionByName(_read_hidden(spark, wanted)) if wanted else lines
+    files = [file for file in _list_files(spark, _list_folders(spark, patterns)) if file.name.endswith(suffix)]
+    hidden = [file for file in files if file.name.startswith(HIDDEN_PREFIXES)]
+    lines = read_lines(spark, [file.path for file in files if not file.name.startswith(HIDDEN_PREFIXES)])
+    return lines.unionByName(_read_hidden(spark, hidden)) if hidden else lines
 
 
 def read_deliveries(spark: SparkSession, patterns: list[str]) -> DataFrame:
@@ -57,7 +62,7 @@ def read_deliveries(spark: SparkSession, patterns: list[str]) -> DataFrame:
     still shows up in load reports.
     """
     folders = _list_folders(spark, patterns)
-    lines = read_lines(spark, [folder.path for folder in folders], "{" + ",".join(DELIVERY_FILES) + "}")
+    lines = read_lines(spark, [file.path for file in _list_files(spark, folders) if file.name in DELIVERY_FILES])
     return lines.unionByName(literal_frame(spark, [(folder.name, "", 0, "") for folder in folders], LINES_SCHEMA))
 
 
@@ -93,11 +98,13 @@ def _list_folders(spark: SparkSession, patterns: list[str]) -> list[Entry]:
     return folders
 
 
-def _read_hidden(spark: SparkSession, files: list[Entry]) -> DataFrame:
-    """Read files whose names start with ``.`` or ``_``, which Spark's readers always skip.
+def _list_files(spark: SparkSession, folders: list[Entry]) -> list[Entry]:
+    entries = (entry for folder in folders for entry in glob(spark, f"{escape_glob(folder.path)}/*"))
+    return [entry for entry in entries if not entry.is_folder]
 
-    Tasks stream them into the shared folder under plain names, from where they are read like any other.
-    """
+
+def _read_hidden(spark: SparkSession, files: list[Entry]) -> DataFrame:
+    """Read files that Spark would skip: tasks stream them into the shared folder under plain names."""
     system, staging_path = resolve(spark, fresh_folder(spark))
     system.mkdirs(staging_path)
     staging = system.makeQualified(staging_path).toString()

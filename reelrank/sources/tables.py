@@ -23,6 +23,9 @@ from reelrank.sources.scratch import fresh_folder
 
 DEFINITION_FILE = "table.json"
 
+# The label of a write that fills a table at the start, and that later runs therefore skip.
+FIRST_RUN = "first-run"
+
 # Upserts write only the changed rows. After this many, they are folded into one full copy.
 UPSERTS_PER_COMPACTION = 32
 

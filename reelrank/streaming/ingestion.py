@@ -8,7 +8,7 @@ from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.functions.lines import RATINGS_FILE
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import Store
+from reelrank.sources.tables import FIRST_RUN, Store
 from reelrank.streaming.runner import run_stream
 
 LINE_ORIGIN = "folder string, byte_offset bigint"
@@ -73,7 +73,7 @@ def stream_movie_rating_stats(
     The stored ratings are summed up once, on the first run.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    stored = store.publish("stored_movie_totals", ops.rating_totals(data.ratings, "movie_id"), "first-run")
+    stored = store.publish("stored_movie_totals", ops.rating_totals(data.ratings, "movie_id"), FIRST_RUN)
     table = store.table("movie_stats", MOVIE_STATS_SCHEMA, ["movie_id"])
 
     def stats(totals: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_movie_rating_stats(
     def update(running: DataFrame, label: str) -> None:
         table.upsert(stats(running.join(stored, "movie_id", "left").fillna(0)), label)
 
-    table.replace(stats(stored.withColumns({"n_new": F.lit(0), "new_sum": F.lit(0)})), "first-run")
+    table.replace(stats(stored.withColumns({"n_new": F.lit(0), "new_sum": F.lit(0)})), FIRST_RUN)
     events = ops.counted_events(data.stream("rating_feed", files_per_batch))
     running_totals = ops.rating_totals(events, "movie_id").toDF("movie_id", "n_new", "new_sum")
     run_stream(running_totals, update, store, "movie-stats", poll_seconds)
@@ -106,7 +106,8 @@ def stream_support_reached(
     the deciding one. An event read out of order takes its place among them and corrects the record.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    stored = store.publish("stored_movie_counts", data.ratings.groupBy("movie_id").agg(F.count("*").alias("n_stored")), "first-run")
+    counts = data.ratings.groupBy("movie_id").agg(F.count("*").alias("n_stored"))
+    stored = store.publish("stored_movie_counts", counts, FIRST_RUN)
     reached = store.table("newly_eligible", SUPPORT_SCHEMA, ["movie_id"])
     first_events = store.table("first_events", f"{SUPPORT_SCHEMA}, list_position int", ["movie_id", "list_position"])
 

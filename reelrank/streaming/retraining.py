@@ -78,11 +78,13 @@ class ModelService:
     def _model(self, decision: Decision) -> ops.FactorModel:
         return stored_model(Dataset(self._store.spark, self._model_store(decision.model_version).folder), self._rank)
 
-    def _ratings_before(self, day: date) -> DataFrame:
-        return ops.append_ratings(self._ratings, self._events.read().where(utc_date("received_at") < day))
+    def _known_ratings(self) -> DataFrame:
+        """The events so far and the stored ratings, which have no ``received_at``."""
+        return self._events.read().unionByName(ops.as_ratings(self._ratings), allowMissingColumns=True)
 
     def _due_dates(self, events: DataFrame) -> list[date]:
-        periods = sorted(row[0] for row in events.select(period_start("received_at", self._interval)).distinct().collect())
+        starts = events.select(period_start("received_at", self._interval)).distinct()
+        periods = sorted(start for (start,) in starts.collect())
         if not self._decisions:
             return periods or [BEFORE_ALL_EVENTS]
         return [start for start in periods if start > self._decisions[-1].as_of]
@@ -90,9 +92,10 @@ class ModelService:
     def _retrain(self, dates: list[date]) -> None:
         if not dates:
             return
-        stored, events = (ops.split_ratings(rows, HOLD_OUT_WEIGHTS)[0] for rows in (self._ratings, self._events.read()))
+        train, held_out, _ = ops.split_ratings(self._known_ratings(), HOLD_OUT_WEIGHTS, stored=True)
+        stored, events = train.where("received_at IS NULL"), train.where("received_at IS NOT NULL")
         for as_of, candidate in zip(dates, ops.train_as_of(stored, events, dates, self._rank), strict=True):
-            decision = self._decide(as_of, candidate)
+            decision = self._decide(as_of, candidate, _before(held_out, as_of))
             # The model is saved before the log names it.
             if decision.promoted:
                 save_factors(self._model_store(decision.model_version), *candidate.factor_tables())
@@ -100,10 +103,9 @@ class ModelService:
             self._decisions.append(decision)
             log.info("%s", decision)
 
-    def _decide(self, as_of: date, candidate: ops.FactorModel) -> Decision:
+    def _decide(self, as_of: date, candidate: ops.FactorModel, held_out: DataFrame) -> Decision:
         """Compare the candidate with the serving model on the held-out ratings that both can score."""
         version = len(self._decisions) + 1
-        _, held_out, _ = ops.split_ratings(self._ratings_before(as_of), HOLD_OUT_WEIGHTS)
         if not self._promoted:
             error, n_scored = ops.rmse(candidate.predict(held_out)).first()
             return Decision(version, as_of, n_scored, error, None, promoted=True)
@@ -125,9 +127,9 @@ class ModelService:
 
     def _lists(self, routed: DataFrame, decision: Decision) -> DataFrame:
         requests = routed.where(F.col("model_version") == decision.model_version)
-        eligible = ops.eligible_movies(self._ratings_before(decision.as_of), self._movies, self._more_than)
-        rated = ops.append_ratings(self._ratings, self._events.read())
-        lists = ops.recommend_with_fallback(self._model(decision), ops.distinct_users(requests), rated, eligible, self._k)
+        users, known = ops.distinct_users(requests), self._known_ratings()
+        eligible = ops.eligible_movies(_before(known, decision.as_of), self._movies, self._more_than)
+        lists = ops.recommend_with_fallback(self._model(decision), users, known, eligible, self._k)
         return ops.join_lookup(requests, materialize(ops.attach_titles(lists, eligible)), "user_id")
 
 
@@ -159,4 +161,8 @@ def stream_retrain_and_serve(
     return service.answers.read()
 
 
+def _before(ratings: DataFrame, day: date) -> DataFrame:
+    return ratings.where(F.col("received_at").isNull() | (utc_date("received_at") < day))
+
+
 JOBS = (stream_retrain_and_serve,)

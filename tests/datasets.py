@@ -182,21 +182,23 @@ def awkward_tables() -> dict[str, list[tuple]]:
         )
         for index in range(500)
     ]
-    requests = [(index, user, instant(index * 2)) for index, user in enumerate([*users[:30], 1, 2, 2, 70, 500, 700, None])]
+    askers = [*users[:30], 1, 2, 2, 70, 500, 700, None]
+    requests = [(index, user, instant(index * 2)) for index, user in enumerate(askers)]
     profiles = [
         (sometimes(user), sometimes(draw.choice([*movies, 999])), sometimes(draw.randint(0, 6)))
         for user in (600, 601, -602, 2**50, 4)
         for _ in range(12)
     ]
+    texts = [*TAGS, "", "  ", None]
     tags = [
-        (sometimes(draw.choice(users[:9])), sometimes(draw.choice([1, 2, 7, 800])), draw.choice([*TAGS, "", "  ", None]), time)
+        (sometimes(draw.choice(users[:9])), sometimes(draw.choice([1, 2, 7, 800])), draw.choice(texts), time)
         for time in TAG_TIMES * 15
     ]
     pooled = [f"{user},{movie},{rating}" for user, movie, rating in triples if max(abs(user), abs(movie)) < 2**31]
     lines = [
         *file_lines("a", "ratings.csv", [*GOOD_RATING_LINES, *pooled], stride=4000),
         *file_lines("a", "movies.csv", [*GOOD_MOVIE_LINES, *(f"{movie},First {movie}" for movie in range(30))]),
-        *file_lines("a", "links.csv", ["never,judged", ""]),
+        *file_lines("a", "links.csv", ["never,checked", ""]),
         *file_lines("Z", "ratings.csv", pooled[:40], stride=2**45),
         *file_lines("é=%/", "movies.csv", ["5,Early", "5,Last"]),
         *file_lines("bad ratings", "ratings.csv", [BAD_RATING_LINES[1], "1,1,1", *BAD_RATING_LINES]),

@@ -66,8 +66,8 @@ def test_setups_trained_together_each_solve_their_own_problem(spark, request, li
     setups = [ops.Setup(2, 0.5, (0, 1)), ops.Setup(8, 0.01, (3,)), ops.Setup(1, 0.1, (0, 1))]
     with ops.open_trainer(parted, setups) as trainer:
         before, after = islice(trainer.iterate(), 2)
-        outcomes = zip(setups, map(trainer.model, before), map(trainer.model, after), trainer.scores(after), strict=True)
-        for setup, earlier, model, scores in outcomes:
+        for index, (setup, scores) in enumerate(zip(setups, trainer.scores(after), strict=True)):
+            earlier, model = trainer.model(before[index]), trainer.model(after[index])
             train = rows[rows.part.isin(setup.parts)]
             start = brute_force.as_vectors(frame_of(earlier.movies), "movie_id")
             users = brute_force.refit(train, "user_id", start, setup.reg)

@@ -71,7 +71,8 @@ def test_a_save_that_stops_halfway_leaves_the_earlier_model(spark, awkward_dir,
     fail_write("user_factors")
     with pytest.raises(OSError, match="stopped"):
         training.train_als(spark, awkward_dir, output_dir, rank=3, iterations=1)
-    assert [rows_of(side.select("model_rank").distinct()) for side in Dataset(spark, output_dir).factors] == [[(2,)]] * 2
+    for vectors in Dataset(spark, output_dir).factors:
+        assert rows_of(vectors.select("model_rank").distinct()) == [(2,)]
 
 
 def test_train_and_select_keeps_the_best_model_not_the_last(spark, planted_dir, output_dir):
@@ -148,8 +149,8 @@ def test_cross_validation_holds_out_each_fold(spark, planted_dir):
 
     assert len(report.drop_duplicates(["model_rank", "fold"])) == len(report) == 15
     for row in report.itertuples():
-        held_out = ratings[fold == row.fold]
-        assert (row.n_heldout, row.n_scored) == (len(held_out), len(brute_force.scorable(held_out, ratings[fold != row.fold])))
+        held_out, train = ratings[fold == row.fold], ratings[fold != row.fold]
+        assert (row.n_heldout, row.n_scored) == (len(held_out), len(brute_force.scorable(held_out, train)))
         assert row.mean_rmse == pytest.approx(report[report.model_rank == row.model_rank].rmse.mean())
         assert row.is_best == (row.model_rank == 4)
         # An error below the noise would mean that the fold leaked into its own training.
@@ -170,7 +171,7 @@ def test_backtest_scores_each_month_with_only_its_past(spark, planted_dir, outpu
         assert sorted(zip(scored.event_id, scored.well_supported, strict=True)) == sorted(expected.items())
         error = np.sqrt(((scored.rating - scored.prediction) ** 2).mean())
         assert error < GOOD_RMSE
-        report.append((date(2024, month, 1), len(due), pytest.approx(error)))
+        report.append((date(2024, month, 1), pytest.approx(error), len(due)))
     assert rows_of(Store(spark, output_dir).read("backtest_errors")) == report
 
 
@@ -187,7 +188,8 @@ def test_no_event_influences_its_own_or_an_earlier_month(spark, planted_dir, tmp
 def test_train_and_score_users_covers_every_unrated_pair_known_to_train(spark, planted_dir, output_dir):
     ratings = read_input(planted_dir, "ratings")
     train, _, _ = brute_force.splits(ratings)
-    rated, users = brute_force.rated(ratings), set(read_input(planted_dir, "score_requests").user_id) & set(train.user_id)
+    rated = brute_force.rated(ratings)
+    users = set(read_input(planted_dir, "score_requests").user_id) & set(train.user_id)
     rows = rows_of(training.train_and_score_users(spark, planted_dir, output_dir))
 
     assert [row[:3] for row in rows] == sorted((u, m, 4) for u in users for m in set(train.movie_id) - rated[u])
