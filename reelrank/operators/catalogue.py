@@ -91,8 +91,7 @@ def user_rating_stats(ratings: DataFrame, movies: DataFrame, more_than: int = SU
 
 def user_movie_grid(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Pair every user with every movie, with the columns of both. Each side has one row per id."""
-    pages, _ = _user_pages(users, movies)
-    return _unfold(pages, users, movies)
+    return _pair_up(users, movies, None)
 
 
 def unrated_per_user(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -101,15 +100,8 @@ def unrated_per_user(users: DataFrame, movies: DataFrame, ratings: DataFrame) ->
     Rated movies are taken off a page before it is unfolded, so the pairs, which far outnumber the
     input, need no shuffle.
     """
-    pages, n_pages = _user_pages(users, movies)
     own_ratings = rating_pairs(filter_users(ratings, users))
-    rated = (
-        join_lookup(own_ratings, movie_ids(movies), "movie_id", "left_semi", skewed_like=ratings)
-        .groupBy("user_id", hash_bucket("movie_id", n_pages).alias("_page"))
-        .agg(F.collect_set("movie_id").alias("_rated"))
-    )
-    unrated = F.coalesce(F.array_except("_movies", "_rated"), "_movies")
-    return _unfold(pages.join(rated, ["user_id", "_page"], "left").withColumn("_movies", unrated), users, movies)
+    return _pair_up(users, movies, join_lookup(own_ratings, movie_ids(movies), "movie_id", "left_semi", ratings))
 
 
 def unrated_for_profile(movies: DataFrame, profile: DataFrame) -> DataFrame:
@@ -117,20 +109,24 @@ def unrated_for_profile(movies: DataFrame, profile: DataFrame) -> DataFrame:
     return unrated_per_user(distinct_users(profile), movies, profile)
 
 
-def _user_pages(users: DataFrame, movies: DataFrame) -> tuple[DataFrame, int]:
-    """Give each user every page of the catalogue, spread over enough tasks to unfold them."""
+def _pair_up(users: DataFrame, movies: DataFrame, left_out: DataFrame | None) -> DataFrame:
+    """Give each user every page of the catalogue, and unfold the pages in enough tasks for their pairs."""
     n_movies = movies.count()
     n_pages = pieces(n_movies, PAGE_MOVIES)
-    pages = movies.groupBy(hash_bucket("movie_id", n_pages).alias("_page")).agg(
-        F.collect_list("movie_id").alias("_movies")
-    )
-    tasks = task_count(users.sparkSession, users.count() * n_movies, *TASK_PAIRS)
-    wanted = users.withColumn("_page", each_of(n_pages)).repartition(tasks, "user_id", "_page")
-    return join_lookup(wanted, pages, "_page"), n_pages
-
-
-def _unfold(pages: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    pairs = pages.select(*users.columns, F.explode("_movies").alias("movie_id"))
+    page = hash_bucket("movie_id", n_pages).alias("_page")
+    wanted, movie_list = users.withColumn("_page", each_of(n_pages)), F.col("_movies")
+    if left_out is not None:
+        gaps = left_out.groupBy("user_id", page).agg(F.collect_set("movie_id").alias("_gaps"))
+        wanted = wanted.join(gaps.hint("merge"), ["user_id", "_page"], "left")
+        movie_list = F.coalesce(F.array_except("_movies", "_gaps"), "_movies")
+
+    pages = movies.groupBy(page).agg(F.collect_list("movie_id").alias("_movies"))
+    spread = task_count(users.sparkSession, users.count() * n_movies, *TASK_PAIRS), "user_id", "_page"
+    if fits_broadcast(pages):
+        paged = wanted.repartition(*spread).join(F.broadcast(pages), "_page")
+    else:
+        paged = join_lookup(wanted, pages, "_page").repartition(*spread)
+    pairs = paged.select(*users.columns, F.explode(movie_list).alias("movie_id"))
     if movies.columns == ["movie_id"]:
         return pairs
     # Every movie occurs about equally often among the pairs, as it does in ``movies``.

@@ -13,11 +13,9 @@ from reelrank.functions.lines import (
     rating_record,
 )
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ranking import number_lines
+from reelrank.operators.ranking import FILE, number_lines
 from reelrank.sources.scratch import materialize
 
-FILE = ["folder", "file_name"]
-
 
 def files_named(lines: DataFrame, *names: str) -> DataFrame:
     """Keep the lines of the files with exactly these names."""

@@ -42,6 +42,7 @@ def superseding_events(events: DataFrame, current: DataFrame) -> DataFrame:
     A current row that came from no event is older than any. Its other columns are carried along.
     """
     version = F.struct("effective_at", "event_id")
-    held = current.withColumn("_held", F.when(F.col("event_id").isNotNull(), version))
+    touched = current.join(events.select(*PAIR).distinct(), PAIR, "left_semi")
+    held = touched.withColumn("_held", F.when(F.col("event_id").isNotNull(), version))
     compared = latest_events(events).join(held.drop("rating", "event_id", "effective_at"), PAIR, "left")
     return compared.where(F.col("_held").isNull() | (version > F.col("_held"))).drop("_held")

@@ -46,7 +46,7 @@ def join_lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return rows.join(lookup, keys, how)
+        return rows.join(F.broadcast(lookup), keys, how)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys[0])
     if not hot:
         return rows.join(lookup, keys, how)

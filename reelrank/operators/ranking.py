@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.sources.literals import literal_frame
 from reelrank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# A block of a file spans 2**17 bytes, and so holds at most that many lines. A region spans 2**20 blocks.
-BLOCK_BITS = 17
-REGION_BITS = 20
+FILE = ["folder", "file_name"]
+
+# Lines are counted in spans of 2**17 bytes, and these in spans of 2**20 of them.
+SPAN_BITS = (17, 20)
 
 
 def top_per_group(
@@ -45,33 +46,35 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
     """
     serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     ranged = materialize(rows.orderBy(*order).withColumns(serials))
-    sizes = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts = []
-    for partition, lowest_serial, size in sorted(sizes):
-        shifts.append((partition, first - lowest_serial))
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
+    shifts = np.zeros(ranges[-1][0] + 1 if ranges else 1, np.int64)
+    for partition, lowest_serial, size in ranges:
+        shifts[partition] = first - lowest_serial
         first += size
-    # One row per partition of the sort.
-    shift = F.broadcast(literal_frame(rows.sparkSession, shifts, "_range int, _shift bigint"))
-    return ranged.join(shift, "_range").select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+    return ranged.select(*rows.columns, (F.col("_serial") + F.lit(shifts)[F.col("_range")]).alias(name))
 
 
 def number_lines(lines: DataFrame, name: str = "line_number") -> DataFrame:
-    """Number each file's lines from 1 by ``byte_offset``.
+    """Number each file's lines from 1 by ``byte_offset``. No task sees a whole file, however large it is."""
+    counted = _running_counts(lines.withColumns({"_place": F.col("byte_offset"), "_count": F.lit(1)}), SPAN_BITS)
+    return counted.select(*lines.columns, F.col("_total").alias(name))
+
 
-    A line's number is its place in its block of bytes, plus the line counts of the earlier blocks of
-    its region, plus those of the earlier regions. No window sees a whole file, however large it is.
+def _running_counts(rows: DataFrame, span_bits: Sequence[int]) -> DataFrame:
+    """Add the ``_total`` of each file's ``_count`` up to each ``_place``, one span of places at a time.
+
+    Each span is opened by an extra row that carries the total of all earlier spans, which is the same
+    problem on far fewer rows.
     """
-    file = ["folder", "file_name"]
-    region, block = [*file, "_region"], [*file, "_block"]
-
-    def earlier(within: list[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
-
-    blocked = lines.withColumn("_block", F.shiftright("byte_offset", BLOCK_BITS))
-    blocks = blocked.groupBy(*block).count().withColumn("_region", F.shiftright("_block", REGION_BITS))
-    regions = blocks.groupBy(*region).agg(F.sum("count").alias("count"))
-    region_starts = regions.select(*region, earlier(file, "_region").alias("_start"))
-    block_starts = blocks.join(region_starts, region).withColumn("_start", F.col("_start") + earlier(region, "_block"))
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("byte_offset"))
-    numbered = blocked.withColumn("_place", place).join(block_starts.select(*block, "_start"), block)
-    return numbered.select(*lines.columns, (F.col("_start") + F.col("_place")).alias(name))
+
+    def total(*within: str) -> Column:
+        so_far = Window.partitionBy(*FILE, *within).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("_count").over(so_far)
+
+    if not span_bits:
+        return rows.withColumn("_total", total())
+    spanned = rows.withColumn("_span", F.shiftright("_place", span_bits[0]))
+    spans = spanned.groupBy(*FILE, "_span").agg(F.sum("_count")).toDF(*FILE, "_place", "_count")
+    openers = _running_counts(spans, span_bits[1:]).selectExpr(*FILE, "_place AS _span", "_total - _count AS _count")
+    opened = spanned.unionByName(openers, allowMissingColumns=True)
+    return opened.withColumn("_total", total("_span")).where(F.col("_place").isNotNull())

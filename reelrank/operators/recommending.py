@@ -159,7 +159,7 @@ def explain(
     offered = attach_movie_columns(lists, directions.toDF("movie_id", "_offered"), "left")
     # Liked movies get their vectors last, so that the shuffle by user carries only their ids.
     compared = join_lookup(
-        offered.join(liked, "user_id", "left"),
+        offered.join(liked.hint("merge"), "user_id", "left"),
         directions.toDF("because_movie_id", "_liked"),
         "because_movie_id",
         "left",

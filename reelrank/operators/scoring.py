@@ -112,7 +112,8 @@ def _scan(model: FactorModel, ratings: DataFrame, match: Matcher, raters_only: b
         .groupBy("user_id")
         .agg(F.collect_set("offered").alias("rated"))
     )
-    users = model.users.join(rated, "user_id", "inner" if raters_only else "left")
+    # The sets are already partitioned by user, and far larger than Spark estimates, so they stay where they are.
+    users = model.users.join(rated.hint("merge"), "user_id", "inner" if raters_only else "left")
     return users.mapInArrow(lambda batches: match(*shared.value, batches), MATCH_SCHEMA), False
 
 

@@ -22,6 +22,19 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans(plan, monkeypatch):
+    """Like ``plan``, preceded by the plans of all steps that the test has stored so far."""
+    stored, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer: DataFrameWriter, path: str) -> None:
+        stored.append(plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return lambda rows: "".join(stored) + plan(rows)
+
+
 @pytest.fixture
 def unaided(configure) -> None:
     """Neither broadcasts nor adaptive execution may hide a skewed shuffle."""
@@ -88,17 +101,9 @@ def test_a_hot_user_shrinks_to_their_distinct_movies(spark):
     ids=lambda job: job.__name__,
 )
 @pytest.mark.parametrize("limits", ["spark", "outgrown"])
-def test_no_step_is_a_cross_join_or_runs_python_row_by_row(spark, request, monkeypatch, plan, awkward_dir, limits, job):
+def test_no_step_is_a_cross_join_or_runs_python_row_by_row(spark, request, all_plans, awkward_dir, limits, job):
     request.getfixturevalue(limits)
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording_write(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    plans.append(plan(job(spark, awkward_dir)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", all_plans(job(spark, awkward_dir)))
 
 
 def test_scans_read_only_what_is_needed(spark, plan, sample_dir):
@@ -119,6 +124,6 @@ def test_limits_apply_before_the_shuffle(spark, plan, sample_dir):
     assert "row_number(), 5, Partial" in plan(recommending.audience_for_movies(spark, sample_dir))
 
 
-def test_an_outgrown_catalogue_is_not_broadcast(spark, outgrown, plan, awkward_dir):
-    lists = plan(recommending.recommend_for_all_users(spark, awkward_dir))
+def test_an_outgrown_catalogue_is_not_broadcast(spark, outgrown, all_plans, awkward_dir):
+    lists = all_plans(recommending.recommend_for_all_users(spark, awkward_dir))
     assert "FlatMapCoGroupsInArrow" in lists and "Broadcast" not in lists
