@@ -73,6 +73,7 @@ from reelrank.operators.ratings import (
     merge_hot_repeats,
     movie_ids,
     movie_rating_stats,
+    pairs_by_user,
     rated_movies_per_user,
     rating_histories,
     rating_pairs,
@@ -185,6 +186,7 @@ __all__ = [
     "number_lines",
     "number_rows",
     "open_trainer",
+    "pairs_by_user",
     "parse_movies",
     "parse_ratings",
     "preview_predictions",

@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.defaults import ITERATIONS, REGULARISATION, SEED
 from reelrank.functions.hashing import hash_bucket, uniform_draw
@@ -31,10 +32,12 @@ from reelrank.kernels.arrays import concatenate_lists, sum_by_key, to_matrix, to
 from reelrank.kernels.least_squares import Regression, Side, equation_width, lay_out, solve
 from reelrank.operators.model import FactorModel
 from reelrank.operators.partitioning import pieces, task_count
-from reelrank.operators.ratings import TRIPLE, merge_hot_repeats
+from reelrank.operators.ratings import TRIPLE, is_complete_rating, merge_hot_repeats
 from reelrank.operators.refitting import refit
 from reelrank.sources.scratch import materialize
 
+ROW_SCHEMA = "user_id bigint, movie_id bigint, rating double, part int"
+
 # A task holds at most this many numbers (256 MB) for the equations of all movies.
 MAX_TASK_EQUATIONS = 1 << 25
 
@@ -113,7 +116,8 @@ def open_trainer(
     and from zero where it has none.
     """
     rank = max(setup.rank for setup in setups)
-    ratings = ratings.select(*TRIPLE, "part" if "part" in ratings.columns else F.lit(0).alias("part"))
+    part = F.col("part") if "part" in ratings.columns else F.lit(0)
+    ratings = ratings.where(is_complete_rating()).select(*TRIPLE, part.alias("part")).to(StructType.fromDDL(ROW_SCHEMA))
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
     if start is None:
         features = F.transform(
@@ -125,7 +129,7 @@ def open_trainer(
         features = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), rank))
     movies = movies.withColumn("features", features)
     most_movies = MAX_TASK_EQUATIONS // equation_width(rank)
-    catalogue = movies.orderBy("movie_id").limit(most_movies + 1).toArrow()
+    catalogue = movies.limit(most_movies + 1).toArrow().sort_by("movie_id")
     if len(catalogue) <= most_movies:
         return closing(BlockTrainer(ratings, setups, catalogue))
     return closing(JoinTrainer(ratings, setups, movies.drop("n_ratings")))

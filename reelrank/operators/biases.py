@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import ITERATIONS, REGULARISATION
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ratings import PAIR, rating_totals
+from reelrank.operators.ratings import PAIR, pairs_by_user
 from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_scope
 
 
@@ -18,10 +18,12 @@ def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, reg: float = RE
     Repeats are merged first, so a user has one row per movie. These rows stay cached in user order,
     where a window yields the users' biases in place; an iteration shuffles only sums per movie.
     """
+    if iterations < 1:
+        raise ValueError("Training takes at least one iteration.")
     spark = ratings.sparkSession
-    mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
-    count = F.col("n_ratings")
-    pairs = rating_totals(ratings, *PAIR).select(*PAIR, count, (F.col("rating_sum") - count * mean).alias("excess"))
+    n_ratings, overall = ratings.agg(F.count("*"), F.avg("rating")).first()
+    count, mean = F.col("n_ratings"), F.lit(overall).cast("double")
+    pairs = pairs_by_user(ratings, n_ratings).select(*PAIR, count, (F.col("rating_sum") - count * mean).alias("excess"))
     unexplained, damped_count = F.sum(F.col("excess") - count * F.col("bias")), F.sum(count * (1 + reg))
 
     def refit(rows: DataFrame, key: str) -> DataFrame:
@@ -33,7 +35,7 @@ def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, reg: float = RE
         return biases.select(F.lit(side).alias("side"), entity, "n_ratings", "bias", mean.alias("global_mean"))
 
     result_folder, user = fresh_folder(spark), Window.partitionBy("user_id")
-    with scratch_scope(spark), cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as by_user:
+    with scratch_scope(spark), cached(pairs) as by_user:
         with_user_bias = by_user.withColumn("bias", F.lit(0.0))
         for _ in range(iterations):
             movies = materialize(refit(with_user_bias, "movie_id"))

@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import SEED
 from reelrank.functions.vectors import distance
+from reelrank.operators.model import FactorModel
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.scratch import materialize
 
 SEGMENTS = 8
 
 
-def cluster_users(users: DataFrame, rank: int, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+def cluster_users(model: FactorModel, segments: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """Return each user's ``segment`` and their ``distance`` from the mean of its members.
 
     All segments are used if there are that many distinct vectors: where k-means leaves one empty, it
     gets the vector that lies farthest from its own centre.
     """
+    users, rank = model.users, model.rank
     if users.isEmpty():
         return users.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     points = users.withColumn("point", array_to_vector("features"))
-    model = KMeans(k=segments, seed=seed, featuresCol="point", predictionCol="segment").fit(points)
-    assigned = materialize(model.transform(points).drop("point"))
+    clusters = KMeans(k=segments, seed=seed, featuresCol="point", predictionCol="segment").fit(points)
+    assigned = materialize(clusters.transform(points).drop("point"))
     measured, used = _with_distance(assigned, rank)
     for empty in sorted(set(range(segments)) - used):
         mixed = assigned.groupBy("segment").agg((F.min("features") != F.max("features")).alias("mixed")).where("mixed")

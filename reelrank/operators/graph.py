@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.kernels.graphs import falling_movies, lowest_connected
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ratings import PAIR, distinct_users, filter_users, movie_ids, rating_pairs
+from reelrank.operators.ratings import PAIR, distinct_users, filter_users, movie_ids, pairs_by_user, rating_pairs
 from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_scope
 
 MIN_CORE_MOVIES = 10
@@ -32,7 +32,8 @@ def support_core(
     """
     spark = ratings.sparkSession
     user_folder, movie_folder = fresh_folder(spark), fresh_folder(spark)
-    with scratch_scope(spark), cached(_of_active_users(rating_pairs(ratings).distinct(), min_movies)) as pairs:
+    distinct = rating_pairs(pairs_by_user(ratings, ratings.count()))
+    with scratch_scope(spark), cached(_of_active_users(distinct, min_movies)) as pairs:
         alive = pairs
         for done in count():
             support = materialize(alive.groupBy("movie_id").agg(F.count("*").alias("n_users")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.operators.joins import MAX_HOT_KEYS, find_hot_keys, join_lookup
+from reelrank.operators.partitioning import task_count
 from reelrank.operators.ranking import top_overall
 from reelrank.sources.scratch import materialize
 
@@ -19,6 +20,9 @@ TRIPLE = ["user_id", "movie_id", "rating"]
 # The most rows of one user that a task gathers without their repeats having been merged.
 MAX_GATHERED_ROWS = 500_000
 
+# The least and the most rows for a task of an iterative job.
+TASK_ROWS = (50_000, 5_000_000)
+
 # A distinct-count sketch has 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -66,7 +70,8 @@ def filter_users(rows: DataFrame, users: DataFrame | Iterable[int]) -> DataFrame
     """Keep the rows of some users, given as ids or as a DataFrame of distinct ``user_id`` values."""
     if isinstance(users, DataFrame):
         return join_lookup(rows, user_ids(users), "user_id", "left_semi").select(*rows.columns)
-    return rows.where(F.col("user_id").isin(list(users)))
+    listed = ", ".join(f"{user_id:d}L" for user_id in users)
+    return rows.where(f"user_id IN ({listed})" if listed else "false")
 
 
 def filter_min_support(rows: DataFrame, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
@@ -121,6 +126,15 @@ def merge_hot_repeats(ratings: DataFrame, *keys: str) -> DataFrame:
     return merged.union(ordinary.select(*PAIR, *keys, F.lit(1), "rating", F.lit(0.0)))
 
 
+def pairs_by_user(ratings: DataFrame, n_ratings: int) -> DataFrame:
+    """The :func:`rating_totals` of each user and movie, partitioned and sorted by user for repeated passes.
+
+    A user has one row per movie, so none is hot any more.
+    """
+    tasks = task_count(ratings.sparkSession, n_ratings, *TASK_ROWS)
+    return rating_totals(ratings, *PAIR).repartition(tasks, "user_id").sortWithinPartitions("user_id")
+
+
 def rating_histories(ratings: DataFrame) -> DataFrame:
     """Each user's movies as a sorted ``history`` of ``(movie_id, times)``.
 

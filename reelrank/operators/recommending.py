@@ -65,16 +65,11 @@ def screen_profiles(profiles: DataFrame, ratings: DataFrame) -> tuple[DataFrame,
 
 
 def recommend_by_fold_in(
-    profiles: DataFrame,
-    movie_vectors: DataFrame,
-    rank: int,
-    eligible: DataFrame,
-    k: int = LIST_LENGTH,
-    reg: float = REGULARISATION,
+    model: FactorModel, profiles: DataFrame, eligible: DataFrame, k: int = LIST_LENGTH, reg: float = REGULARISATION
 ) -> DataFrame:
-    """Lists for new users without retraining: each profile is fitted to the existing movie vectors."""
-    model = FactorModel(refit(profiles, "user_id", movie_vectors, rank, reg), movie_vectors, rank)
-    return best_movies(model.for_movies(eligible), profiles, k, decimals=COMPARED_DECIMALS)
+    """Lists for new users without retraining: each profile is fitted to the model's movie vectors."""
+    extended = FactorModel(refit(profiles, "user_id", model.movies, model.rank, reg), model.movies, model.rank)
+    return best_movies(extended.for_movies(eligible), profiles, k, decimals=COMPARED_DECIMALS)
 
 
 def score_unrated(model: FactorModel, users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -145,15 +140,13 @@ def exposure(lists: DataFrame, catalogue: DataFrame) -> DataFrame:
     return counted.withColumn("list_share", F.col("n_lists") / all_lists)
 
 
-def explain(
-    lists: DataFrame, ratings: DataFrame, movie_vectors: DataFrame, rank: int, liked_from: float = LIKED_RATING
-) -> DataFrame:
+def explain(model: FactorModel, lists: DataFrame, ratings: DataFrame, liked_from: float = LIKED_RATING) -> DataFrame:
     """Name for each list entry the movie, among those that its user liked, with the most similar vector.
 
     ``because_movie_id`` and ``similarity`` are null where there is none. A list has a fixed length,
     so the comparisons grow only in proportion to the ratings.
     """
-    directions = unit_vectors(movie_vectors, rank)
+    directions = unit_vectors(model.movies, model.rank)
     likes = rating_pairs(ratings.where(F.col("rating") >= liked_from)).distinct()
     liked = likes.toDF("user_id", "because_movie_id")
     offered = attach_movie_columns(lists, directions.toDF("movie_id", "_offered"), "left")
@@ -165,8 +158,9 @@ def explain(
         "left",
         skewed_like=ratings.select(F.col("movie_id").alias("because_movie_id")),
     )
+    similarity = dot("_offered", "_liked", model.rank).alias("similarity")
     closest = first_per_group(
-        compared.select(*ENTRY, "movie_id", "because_movie_id", dot("_offered", "_liked", rank).alias("similarity")),
+        compared.select(*ENTRY, "movie_id", "because_movie_id", similarity),
         ENTRY,
         [comparable("similarity", COMPARED_DECIMALS).desc(), "because_movie_id"],
     )

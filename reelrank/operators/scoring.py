@@ -99,7 +99,7 @@ def _lists(
 
 def _scan(model: FactorModel, ratings: DataFrame, match: Matcher, raters_only: bool) -> tuple[DataFrame, bool]:
     """Apply ``match`` to all users and movies. Also tell whether the catalogue had to be sharded."""
-    catalogue = model.movies.orderBy("movie_id").limit(SHARD_MOVIES + 1).toArrow()
+    catalogue = model.movies.limit(SHARD_MOVIES + 1).toArrow()
     if len(catalogue) > SHARD_MOVIES:
         return _scan_shards(model, ratings, match, raters_only), True
     spark = ratings.sparkSession

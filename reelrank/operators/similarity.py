@@ -1,6 +1,7 @@
 """Nearest neighbours by the cosine of model vectors."""
 
 import logging
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,15 @@ PROBES = 256
 NEIGHBOUR_COLUMNS = ["user_id", "list_position", "similar_user_id", "similarity"]
 
 
-def similar_movies(vectors: DataFrame, eligible: DataFrame, rank: int, k: int = LIST_LENGTH) -> DataFrame:
+def similar_movies(model: FactorModel, eligible: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each movie with a non-zero vector, the ``k`` other eligible movies with the highest cosine."""
-    directions = unit_vectors(vectors, rank)
+    directions = unit_vectors(model.movies, model.rank)
     candidates = directions.join(eligible, "movie_id", "left_semi")
-    lists = _exact_neighbours(directions, candidates, rank, k, COMPARED_DECIMALS)
+    lists = _exact_neighbours(directions, candidates, model.rank, k, COMPARED_DECIMALS)
     return lists.toDF("movie_id", "list_position", "similar_movie_id", "similarity")
 
 
-def similar_users(
-    vectors: DataFrame, rank: int, k: int = LIST_LENGTH, target_recall: float = 0.9, seed: int = SEED
-) -> DataFrame:
+def similar_users(model: FactorModel, k: int = LIST_LENGTH, target_recall: float = 0.9, seed: int = SEED) -> DataFrame:
     """For each user with a non-zero vector, ``k`` others with nearly the highest cosine.
 
     Users are sorted by the sides of random hyperplanes that they lie on, which brings similar ones
@@ -47,24 +46,24 @@ def similar_users(
     position, so they are equally large however many users share a vector. Waves of new orderings with
     doubled windows follow until a sample shows that ``target_recall`` of the neighbours are true ones.
     """
-    users = unit_vectors(vectors, rank)
+    users = unit_vectors(model.users, model.rank)
     n_users = users.count()
-    window = max(FIRST_WINDOW, k + 1)
-    probes, bars, best = None, None, None
-    random = np.random.default_rng(seed)
-    while window * ORDERINGS_PER_WAVE < n_users:
-        if probes is None:
-            probes = sample_vectors(users, "user_id", PROBES, seed)
-            bars = _lowest_true_similarity(users, probes, rank, k)
-        planes = _hyperplanes(to_matrix(probes["features"], rank), random)
-        found = _window_neighbours(users, n_users, planes, window, k)
-        best = materialize(_merge(found if best is None else found.unionByName(best), k))
-        recall = best.join(bars, "user_id").agg(F.avg((F.col("similarity") >= F.col("bar")).cast("int"))).first()[0]
-        log.info("Windows of %d users have found %.1f%% of the sampled neighbours", window, 100 * recall)
-        if recall >= target_recall:
-            return best
-        window *= 2
-    return _exact_neighbours(users, users, rank, k).toDF(*NEIGHBOUR_COLUMNS)
+    # From some size on, the windows of a wave cost as much as the exact search.
+    sizes = (max(FIRST_WINDOW, k + 1) * 2**wave for wave in count())
+    windows = list(takewhile(lambda size: size * ORDERINGS_PER_WAVE < n_users, sizes))
+    if windows:
+        probes = sample_vectors(users, "user_id", PROBES, seed)
+        bars = _lowest_true_similarity(users, probes, model.rank, k)
+        random, best = np.random.default_rng(seed), None
+        for window in windows:
+            planes = _hyperplanes(to_matrix(probes["features"], model.rank), random)
+            found = _window_neighbours(users, n_users, planes, window, k)
+            best = materialize(_merge(found if best is None else found.unionByName(best), k))
+            (recall,) = best.join(bars, "user_id").selectExpr("avg(int(similarity >= bar))").first()
+            log.info("Windows of %d users have found %.1f%% of the sampled neighbours", window, 100 * recall)
+            if recall >= target_recall:
+                return best
+    return _exact_neighbours(users, users, model.rank, k).toDF(*NEIGHBOUR_COLUMNS)
 
 
 def _exact_neighbours(

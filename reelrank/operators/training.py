@@ -135,15 +135,11 @@ def cross_validate(
 
 
 def warm_start(
-    ratings: DataFrame,
-    movie_vectors: DataFrame,
-    rank: int,
-    iterations: int = ITERATIONS,
-    reg: float = REGULARISATION,
+    ratings: DataFrame, start: FactorModel, iterations: int = ITERATIONS, reg: float = REGULARISATION
 ) -> tuple[FactorModel, DataFrame]:
-    """Continue training on the train split from given movie vectors; return the model and each iteration's errors."""
+    """Continue from a model's movie vectors on the train split; return the result and each iteration's errors."""
     split = ratings.withColumn("part", split_number(ratings))
-    with open_trainer(split, [Setup(rank, reg, (TRAIN,))], start=movie_vectors) as trainer:
+    with open_trainer(split, [Setup(start.rank, reg, (TRAIN,))], start=start.movies) as trainer:
         history = [fit for (fit,) in islice(trainer.iterate(), iterations)]
         scores, model = trainer.scores(history), trainer.model(history[-1])
     rows = []

@@ -1,6 +1,9 @@
 """Batch jobs. Each takes a session and the location of its input tables, and returns a DataFrame.
 
 A job that keeps tables also takes ``output_dir``; without one it uses a new folder under
-``spark.checkpoint.dir``. Beside each module, a ``*_sql`` module states the results of its
-deterministic jobs in plain DuckDB SQL, which the tests compare them with.
+``spark.checkpoint.dir``. Where ``rank`` may be left out, :func:`reelrank.plans.models.stored_model`
+picks the model.
+
+Beside each module, a ``*_sql`` module states the results of its deterministic jobs in plain DuckDB
+SQL, which the tests compare them with.
 """

@@ -5,21 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import operators as ops
-from reelrank.defaults import LIST_LENGTH, RANKS, SERVING_RANK, SUPPORT_THRESHOLD
-from reelrank.plans.predicting import stored_model
+from reelrank.defaults import LIST_LENGTH, RANKS, SUPPORT_THRESHOLD
+from reelrank.plans.models import stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
 
 
 def actual_vs_predicted(
-    spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK, duplicates: str = "once"
+    spark: SparkSession, data_dir: str, *, rank: int | None = None, duplicates: str = "once"
 ) -> DataFrame:
     """Put each stored rating beside the stored model's prediction for it."""
     data = Dataset(spark, data_dir)
     return ops.actual_vs_predicted(data.ratings, stored_model(data, rank), duplicates)
 
 
-def rmse(spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK) -> DataFrame:
+def rmse(spark: SparkSession, data_dir: str, *, rank: int | None = None) -> DataFrame:
     """Measure one stored model's error on all stored ratings that it can score."""
     return ops.rmse(actual_vs_predicted(spark, data_dir, rank=rank))
 
@@ -44,7 +44,7 @@ def best_stored_rank(spark: SparkSession, data_dir: str, *, ranks: Sequence[int]
 
 
 def rmse_by_support(
-    spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK, more_than: int = SUPPORT_THRESHOLD
+    spark: SparkSession, data_dir: str, *, rank: int | None = None, more_than: int = SUPPORT_THRESHOLD
 ) -> DataFrame:
     """Break a model's error on later events down by how many stored ratings the user and the movie have."""
     data = Dataset(spark, data_dir)

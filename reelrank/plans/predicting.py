@@ -9,38 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
-from reelrank.defaults import LIST_LENGTH, SERVING_RANK
+from reelrank.defaults import LIST_LENGTH
+from reelrank.plans.models import stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import profile_ratings
 from reelrank.sources.scratch import materialize
 
 
-def stored_model(data: Dataset, rank: int) -> ops.FactorModel:
-    """The stored model of one rank."""
-    return ops.ModelSet(*data.factors).of_rank(rank)
-
-
-def predict_ratings(spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, *, rank: int | None = None) -> DataFrame:
     """Predict a rating for the user and movie of every row of ``rating_feed`` that the model knows."""
     data = Dataset(spark, data_dir)
     return stored_model(data, rank).predict(ops.rating_pairs(data.feed))
 
 
-def attach_titles(spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK) -> DataFrame:
+def attach_titles(spark: SparkSession, data_dir: str, *, rank: int | None = None) -> DataFrame:
     """Label the feed's predictions with their movies' titles, dropping movies that are not in the catalogue."""
     titles = ops.movie_titles(Dataset(spark, data_dir).movies)
     titled = ops.attach_titles(predict_ratings(spark, data_dir, rank=rank), titles)
     return titled.select(*ops.PAIR, "prediction", "title")
 
 
-def attach_rating_counts(spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK) -> DataFrame:
+def attach_rating_counts(spark: SparkSession, data_dir: str, *, rank: int | None = None) -> DataFrame:
     """Show beside the feed's predictions how many stored ratings back each movie, dropping unrated movies."""
     stats = materialize(ops.movie_rating_stats(Dataset(spark, data_dir).ratings))
     counted = ops.attach_rating_counts(predict_ratings(spark, data_dir, rank=rank), stats)
     return counted.select(*ops.PAIR, "prediction", "n_ratings")
 
 
-def preview_predictions(spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK) -> DataFrame:
+def preview_predictions(spark: SparkSession, data_dir: str, *, rank: int | None = None) -> DataFrame:
     """Show each user's prediction for the lowest movie they rated, and mark the first three users, as a quick check."""
     data = Dataset(spark, data_dir)
     model = stored_model(data, rank)
@@ -55,7 +51,7 @@ def score_existing_users(
     data_dir: str,
     *,
     users: Sequence[int] | None = None,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int | None = None,
 ) -> DataFrame:
     """Score every catalogue movie that each requested user with ratings has not rated; with ``k``, only their best."""
@@ -72,7 +68,7 @@ def top_predictions(
     data_dir: str,
     *,
     users: Sequence[int] | None = None,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
 ) -> DataFrame:
     """Name the highest of all predictions for the requested users' unrated movies, where overshoot shows first."""
@@ -82,7 +78,7 @@ def top_predictions(
 
 
 def score_catalogue_for_top_users(
-    spark: SparkSession, data_dir: str, *, n_users: int = 3, rank: int = SERVING_RANK
+    spark: SparkSession, data_dir: str, *, n_users: int = 3, rank: int | None = None
 ) -> DataFrame:
     """Score the whole catalogue, rated movies included, for the users with the largest ids.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
-from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SERVING_RANK, SUPPORT_THRESHOLD
-from reelrank.plans.predicting import stored_model
+from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SUPPORT_THRESHOLD
+from reelrank.plans.models import stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import FIRST_RUN, Store
@@ -21,7 +21,7 @@ def recommend_for_all_users(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
 ) -> DataFrame:
@@ -37,7 +37,7 @@ def approx_recommend_for_all_users(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def recommend_with_fallback(
     data_dir: str,
     *,
     users: Sequence[int] | None = None,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
 ) -> DataFrame:
@@ -69,7 +69,7 @@ def recommend_new_users_fold_in(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = RETRAIN_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
     reg: float = REGULARISATION,
@@ -78,7 +78,7 @@ def recommend_new_users_fold_in(
     data = Dataset(spark, data_dir)
     eligible = ops.eligible_movies(data.ratings, data.movies, more_than)
     profiles, _ = ops.screen_profiles(data.profiles, data.ratings)
-    lists = ops.recommend_by_fold_in(profiles, stored_model(data, rank).movies, rank, eligible, k, reg)
+    lists = ops.recommend_by_fold_in(stored_model(data, rank, RETRAIN_RANK), profiles, eligible, k, reg)
     return ops.attach_titles(lists, eligible).select(*ops.ENTRY, "movie_id", "title", "prediction")
 
 
@@ -87,7 +87,7 @@ def refresh_recommendations(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
 ) -> DataFrame:
@@ -113,7 +113,7 @@ def refresh_recommendations(
 
 
 def audience_for_movies(
-    spark: SparkSession, data_dir: str, *, rank: int = SERVING_RANK, k: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, *, rank: int | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """For each catalogue movie, find the users who have not rated it and would rate it highest."""
     data = Dataset(spark, data_dir)
@@ -125,7 +125,7 @@ def explain_recommendations(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
 ) -> DataFrame:
@@ -133,14 +133,14 @@ def explain_recommendations(
     data = Dataset(spark, data_dir)
     model = stored_model(data, rank)
     lists = ops.recommend(model, data.ratings, ops.eligible_movies(data.ratings, data.movies, more_than), k)
-    return ops.explain(lists, data.ratings, model.for_movies(ops.listed_movies(data.movies)).movies, rank)
+    return ops.explain(model.for_movies(ops.listed_movies(data.movies)), lists, data.ratings)
 
 
 def recommendation_exposure(
     spark: SparkSession,
     data_dir: str,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
 ) -> DataFrame:

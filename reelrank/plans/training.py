@@ -21,8 +21,8 @@ from reelrank.defaults import (
     SUPPORT_THRESHOLD,
 )
 from reelrank.plans.loading import load_deliveries
-from reelrank.plans.predicting import stored_model
-from reelrank.sources.dataset import Dataset, save_factors
+from reelrank.plans.models import save_model, stored_model
+from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame, profile_ratings
 from reelrank.sources.tables import Store
 
@@ -46,7 +46,7 @@ def train_als(
     """Train a model on all ratings, save it, and return every user's and movie's vector as read back."""
     ratings = Dataset(spark, data_dir).ratings
     model, _ = ops.train_als(ratings, rank, iterations, reg)
-    return _vectors(_save(model, Store(spark, output_dir)), ratings)
+    return _vectors(save_model(model, Store(spark, output_dir)), ratings)
 
 
 def retrain_with_profile(
@@ -56,7 +56,7 @@ def retrain_with_profile(
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     profiles = _new_profiles(data, store)
     model, _ = ops.retrain_with_profile(data.ratings, profiles, rank, require_new=False)
-    return _vectors(_save(model, store), ops.append_ratings(data.ratings, profiles))
+    return _vectors(save_model(model, store), ops.append_ratings(data.ratings, profiles))
 
 
 def train_and_select(
@@ -74,7 +74,7 @@ def train_and_select(
     """
     store = Store(spark, output_dir)
     sweep = ops.sweep_ranks(Dataset(spark, data_dir).table(table, like="ratings"), sorted(ranks), method=split)
-    _save(sweep.model, store)
+    save_model(sweep.model, store)
     return store.publish("sweep_report", _sweep_report(spark, sweep)).drop("candidate", "reg", "test_rmse")
 
 
@@ -113,13 +113,13 @@ def warm_start_training(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rank: int = RETRAIN_RANK,
+    rank: int | None = None,
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Continue training from a stored model's movie vectors, save the result and report each iteration's errors."""
     data = Dataset(spark, data_dir)
-    model, errors = ops.warm_start(data.ratings, stored_model(data, rank).movies, rank, iterations)
-    _save(model, Store(spark, output_dir))
+    model, errors = ops.warm_start(data.ratings, stored_model(data, rank, RETRAIN_RANK), iterations)
+    save_model(model, Store(spark, output_dir))
     return errors
 
 
@@ -258,12 +258,6 @@ def files_to_recommendations(
     return store.publish("recommendations", _with_train_rmse(lists, score))
 
 
-def _save(model: ops.FactorModel, store: Store) -> ops.FactorModel:
-    """Save a model, and return it as read back."""
-    save_factors(store, *model.factor_tables())
-    return stored_model(Dataset(store.spark, store.folder), model.rank)
-
-
 def _vectors(model: ops.FactorModel, ratings: DataFrame) -> DataFrame:
     users, movies = (
         vectors.join(ops.rating_stats(ratings, f"{side}_id"), f"{side}_id").select(

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.sources import files, filesystem
@@ -102,6 +103,12 @@ class Dataset:
         version = next((commit.label for commit in reversed(users.commits) if commit.label), None)
         return users.read(), movies.read(as_of=version)
 
+    @property
+    def saved_rank(self) -> int | None:
+        """The rank of the model that a job saved here; ``None`` if the vectors come from elsewhere."""
+        kind, _ = self._require("user_factors")
+        return self.factors[1].agg(F.max("model_rank")).first()[0] if kind == "stored" else None
+
     @property
     def deliveries(self) -> DataFrame:
         """The ``csv_lines`` table or, without one, the delivered files in the folders or folder patterns."""

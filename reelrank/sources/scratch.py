@@ -13,13 +13,18 @@ from reelrank.sources.filesystem import escape_glob, resolve
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Tell whether the session runs all its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
     return context.getCheckpointDir()

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
-from reelrank.defaults import RANKS, SERVING_RANK
+from reelrank.defaults import RANKS
 from reelrank.functions.metrics import error
 from reelrank.functions.times import utc_date
-from reelrank.plans.predicting import stored_model
+from reelrank.plans.models import stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.tables import Store
 from reelrank.streaming.runner import run_stream
@@ -23,7 +23,7 @@ def stream_score_ratings(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:

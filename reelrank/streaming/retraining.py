@@ -12,8 +12,8 @@ from reelrank import operators as ops
 from reelrank.defaults import LIST_LENGTH, RETRAIN_RANK, SUPPORT_THRESHOLD
 from reelrank.functions.metrics import root_mean_squared_error
 from reelrank.functions.times import period_start, utc_date
-from reelrank.plans.predicting import stored_model
-from reelrank.sources.dataset import Dataset, save_factors
+from reelrank.plans.models import save_model, stored_model
+from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Store
@@ -98,7 +98,7 @@ class ModelService:
             decision = self._decide(as_of, candidate, _before(held_out, as_of))
             # The model is saved before the log names it.
             if decision.promoted:
-                save_factors(self._model_store(decision.model_version), *candidate.factor_tables())
+                save_model(candidate, self._model_store(decision.model_version))
             self._log.append(literal_frame(self._store.spark, [decision], DECISION_SCHEMA))
             self._decisions.append(decision)
             log.info("%s", decision)

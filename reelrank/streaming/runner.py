@@ -1,10 +1,12 @@
 """Run a stream so that each micro-batch reaches its tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.scratch import materialize, runs_locally, scratch_scope
 from reelrank.sources.tables import Store
 
 # A redelivery may come after any delay, so ids are remembered without a watermark. That state
@@ -16,6 +18,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -38,15 +42,27 @@ def run_stream(
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
-    unset = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, STATE_STORE[key])
+    with _state_settings(spark):
         query = writer.start(checkpointLocation=f"{store.folder}/checkpoints/{name}")
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state store settings for the moment in which a starting stream copies the session's."""
+    settings = dict(STATE_STORE)
+    if runs_locally(spark):
+        # Adaptive execution never merges the partitions of a stream's state, and one machine needs no 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

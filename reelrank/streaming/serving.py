@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
-from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SERVING_RANK, SUPPORT_THRESHOLD
-from reelrank.plans.predicting import stored_model
+from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SUPPORT_THRESHOLD
+from reelrank.plans.models import stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Store
@@ -14,6 +14,29 @@ from reelrank.streaming.runner import run_stream
 ANSWER_SCHEMA = "request_id bigint, list_position int, user_id bigint, movie_id bigint, title string, prediction double"
 VECTOR_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>, equations array<double>"
 
+# The most user ids that a batch pushes down into the scan of the ratings.
+MAX_LISTED_USERS = 10_000
+
+
+class RatingsByUser:
+    """Finds the stored ratings of each batch's users.
+
+    For a stream of many batches, the ratings are first copied in user order. A small batch then skips
+    all row groups and pages but those of its own users, instead of reading the whole table again.
+    """
+
+    def __init__(self, ratings: DataFrame, many_batches: bool):
+        self._ratings = materialize(ratings.orderBy("user_id", "row_key")) if many_batches else ratings
+        self._sorted = many_batches
+
+    def of(self, users: DataFrame) -> DataFrame:
+        """Return the ratings of some distinct users."""
+        if self._sorted:
+            listed = users.limit(MAX_LISTED_USERS + 1).toArrow()["user_id"].to_pylist()
+            if len(listed) <= MAX_LISTED_USERS:
+                return ops.filter_users(self._ratings, listed)
+        return ops.filter_users(self._ratings, users)
+
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request that names a user, once."""
@@ -25,7 +48,7 @@ def stream_recommend_on_request(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rank: int = SERVING_RANK,
+    rank: int | None = None,
     k: int = LIST_LENGTH,
     more_than: int = SUPPORT_THRESHOLD,
     files_per_batch: int | None = None,
@@ -36,13 +59,13 @@ def stream_recommend_on_request(
     A user who asks many times within a batch is scored once.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    model, ratings = stored_model(data, rank), data.ratings
-    eligible = ops.eligible_movies(ratings, data.movies, more_than)
+    model, eligible = stored_model(data, rank), ops.eligible_movies(data.ratings, data.movies, more_than)
+    ratings = RatingsByUser(data.ratings, many_batches=files_per_batch is not None or poll_seconds is not None)
     answers = store.table("answers", ANSWER_SCHEMA)
 
     def answer(requests: DataFrame, label: str) -> None:
         users = ops.distinct_users(requests)
-        lists = ops.recommend(model.for_users(users), ops.filter_users(ratings, users), eligible, k)
+        lists = ops.recommend(model.for_users(users), ratings.of(users), eligible, k)
         answers.append(ops.join_lookup(requests, materialize(ops.attach_titles(lists, eligible)), "user_id"), label)
 
     run_stream(distinct_requests(data.stream("score_requests", files_per_batch)), answer, store, "answer", poll_seconds)
@@ -54,7 +77,7 @@ def stream_user_vectors(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    rank: int = RETRAIN_RANK,
+    rank: int | None = None,
     reg: float = REGULARISATION,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
@@ -65,13 +88,15 @@ def stream_user_vectors(
     these with their first event, and each later event is simply added.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    movies, ratings = stored_model(data, rank).movies, data.ratings
+    model = stored_model(data, rank, RETRAIN_RANK)
+    movies, rank = model.movies, model.rank
+    ratings = RatingsByUser(data.ratings, many_batches=files_per_batch is not None or poll_seconds is not None)
     table = store.table("user_vectors", VECTOR_SCHEMA, ["user_id"])
 
     def update(events: DataFrame, label: str) -> None:
         users = materialize(ops.distinct_users(ops.join_lookup(events, ops.movie_ids(movies), "movie_id", "left_semi")))
         held = table.read().join(users, "user_id", "left_semi").select("user_id", "equations")
-        earlier = ops.filter_users(ratings, users.join(held, "user_id", "left_anti"))
+        earlier = ratings.of(users.join(held, "user_id", "left_anti"))
         added = ops.sum_equations(ops.append_ratings(earlier, events), "user_id", movies, rank)
         table.upsert(ops.solve_equations(ops.add_equations(held.unionByName(added), "user_id", rank), rank, reg), label)
 

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from reelrank.sources import filesystem
 from reelrank.sources.scratch import scratch_scope
 from tests import datasets
+from tests.helpers import configured, shrunken_limits
 
 
 @pytest.fixture(scope="session")
@@ -20,10 +22,11 @@ def session(tmp_path_factory) -> Iterator[SparkSession]:
         # No result may depend on the session's time zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Some tests lose shuffle files far more often than any cluster does.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # The tests run many short queries, whose time goes into planning and compiling.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
@@ -43,35 +46,14 @@ def spark(session) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator:
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def outgrown(configure, monkeypatch) -> None:
-    """Shrink every size limit, so that small tables take the paths meant for huge and skewed ones."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
-    limits = {
-        "als.MAX_TASK_EQUATIONS": 100,
-        "catalogue.PAGE_MOVIES": 8,
-        "cooccurrence.TILE_MOVIES": 16,
-        "cooccurrence.TASK_RATINGS": (10, 100),
-        "graph.TASK_EDGES": 30,
-        "joins.SAMPLE_FRACTION": 1.0,
-        "joins.SLICE_ROWS": 20,
-        "scoring.BLOCK_USERS": 30,
-        "scoring.SHARD_MOVIES": 12,
-    }
-    for name, value in limits.items():
-        monkeypatch.setattr(f"reelrank.operators.{name}", value)
+def outgrown(spark) -> Iterator[None]:
+    with shrunken_limits(spark):
+        yield
 
 
 @pytest.fixture

@@ -117,12 +117,13 @@ def instant(days: float) -> datetime:
 
 
 def add_file(folder: Path | str, name: str, rows: list[tuple]) -> None:
-    """Add one Parquet file to a table."""
+    """Add one Parquet file to a table, in one step."""
     schema = pa.schema(COLUMNS[name])
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), table / f"{uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), table / "_arriving")
+    (table / "_arriving").rename(table / f"{uuid4().hex}.parquet")
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

@@ -1,18 +1,55 @@
-"""Comparing results."""
+"""Setting up sessions and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.plans.shared_sql import COUNTED_EVENTS
 from tests.datasets import COLUMNS
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def shrunken_limits(spark: SparkSession) -> Iterator[None]:
+    """Shrink every size limit, so that small tables take the paths meant for huge and skewed ones."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    limits = {
+        "als.MAX_TASK_EQUATIONS": 100,
+        "catalogue.PAGE_MOVIES": 8,
+        "cooccurrence.TILE_MOVIES": 16,
+        "cooccurrence.TASK_RATINGS": (10, 100),
+        "graph.TASK_EDGES": 30,
+        "joins.SAMPLE_FRACTION": 1.0,
+        "joins.SLICE_ROWS": 20,
+        "scoring.BLOCK_USERS": 30,
+        "scoring.SHARD_MOVIES": 12,
+    }
+    with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
+        for name, value in limits.items():
+            patch.setattr(f"reelrank.operators.{name}", value)
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's input tables."""
     with duckdb.connect() as connection:

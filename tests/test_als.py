@@ -10,7 +10,7 @@ from reelrank import operators as ops
 from reelrank.operators import als
 from reelrank.plans import training
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.literals import profile_ratings
+from reelrank.sources.literals import literal_frame, profile_ratings
 from tests import brute_force
 from tests.helpers import frame_of, read_input, rows_of
 
@@ -101,6 +101,14 @@ def test_held_out_error_is_no_worse_than_that_of_mllib(spark, sample_dir):
     assert own.rmse <= adopted.rmse
 
 
+def test_incomplete_rows_and_narrow_types_do_not_disturb_training(spark):
+    rows = [(user, movie, (user + movie) % 5) for user in range(6) for movie in range(6)]
+    gaps = [(None, 1, 3), (1, None, 3), (1, 1, None)]
+    loose = literal_frame(spark, gaps + rows, "user_id int, movie_id smallint, rating tinyint")
+    _, expected = ops.train_als(profile_ratings(spark, rows), rank=2, iterations=2)
+    assert ops.train_als(loose, rank=2, iterations=2)[1] == pytest.approx(expected)
+
+
 def test_absurd_ratings_do_not_stop_training(spark):
     ratings = profile_ratings(spark, [(user, movie, 10**30) for user in range(6) for movie in range(6)])
     model, score = ops.train_als(ratings, iterations=2)

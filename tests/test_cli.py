@@ -32,7 +32,7 @@ def test_from_files_to_lists_in_three_commands(spark, tmp_path, output_dir, caps
     cli.main(["ingest_dataset", str(delivery), "--output-dir", output_dir, "--header", "--strict"])
     cli.main(["train_als", output_dir, "--output-dir", output_dir, "--rank", "3", "--iterations", "2"])
     assert "entity_id" in capsys.readouterr().out
-    cli.main(["recommend_for_all_users", output_dir, "--rank", "3", "--result", str(tmp_path / "lists")])
+    cli.main(["recommend_for_all_users", output_dir, "--result", str(tmp_path / "lists")])
 
     lists = lists_of(spark.read.parquet(str(tmp_path / "lists")))
     unrated = {user: {movie for movie in range(20) if (user, movie) not in pairs} for user in range(40)}

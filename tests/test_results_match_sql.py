@@ -1,18 +1,33 @@
 """Every deterministic job returns what its SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from reelrank.sources.scratch import scratch_scope
+from tests.helpers import assert_same_rows, run_sql, shrunken_limits
 from tests.statements import STATEMENTS
 
+CASES = {"sample": "sample_dir", "awkward": "awkward_dir", "empty": "empty_dir", "outgrown": "awkward_dir"}
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_sql(spark, request, tables, job):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+
+@pytest.fixture(scope="module", params=CASES)
+def comparisons(request, session):
+    """Start the selected comparisons of one case side by side, since a small job leaves most cores idle."""
+    data_dir = request.getfixturevalue(CASES[request.param])
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(job) -> None:
+        with scratch_scope(session):
+            assert_same_rows(job(session, data_dir), run_sql(data_dir, STATEMENTS[job]))
+
+    with shrunken_limits(session) if request.param == "outgrown" else nullcontext(), ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql_when_nothing_fits_in_memory(spark, outgrown, awkward_dir, job):
-    assert_same_rows(job(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[job]))
+def test_job_matches_sql(comparisons, job):
+    comparisons[job].result()

@@ -1,6 +1,8 @@
 """Streams give the same tables whatever the order of arrival, the batch boundaries and the restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -9,11 +11,12 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelrank.plans import loading_sql
+from reelrank.plans import loading_sql, preparing_sql
+from reelrank.sources.dataset import Dataset
 from reelrank.sources.tables import Store
 from reelrank.streaming import ingestion, monitoring, retraining, runner, serving
 from tests import brute_force
-from tests.datasets import add_file, awkward_tables, planted_tables, write_tables
+from tests.datasets import add_file, awkward_tables, file_lines, planted_tables, write_tables
 from tests.helpers import assert_same_rows, frame_of, lists_of, read_events, read_input, rows_of, run_sql
 from tests.statements import STATEMENTS
 
@@ -91,6 +94,30 @@ def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark
     assert spark.streams.active == []
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "input", csv_lines=file_lines("a", "ratings.csv", ["1,1,1"]))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingestion.stream_ingest_ratings, spark, data_dir, output_dir, poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "csv_lines", file_lines("b", "ratings.csv", ["2,2,2"]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [("a", 0, 1, 1, 1.0), ("b", 0, 2, 2, 2.0)]
+
+
+@pytest.mark.parametrize("most_listed", [0, 100])
+def test_a_batch_finds_its_users_ratings_in_the_sorted_copy(spark, monkeypatch, awkward_dir, most_listed):
+    monkeypatch.setattr(serving, "MAX_LISTED_USERS", most_listed)
+    data = Dataset(spark, awkward_dir)
+    found = serving.RatingsByUser(data.ratings, many_batches=True).of(data.requested_users())
+    assert_same_rows(found, run_sql(awkward_dir, preparing_sql.FILTER_USERS_SQL))
+
+
 def test_only_better_models_serve_and_every_request_is_answered_once(spark, tmp_path, output_dir, fail_write):
     tables = planted_tables()
     stored = tables["ratings"][::7]
