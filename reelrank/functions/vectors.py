@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 COMPARED_DECIMALS = 9
 
 
+def components(vector: str, rank: int) -> list[str]:
+    """The SQL text of each component of a vector."""
+    return [f"double(get({vector}, {i}))" for i in range(rank)]
+
+
 def dot(left: str, right: str, rank: int) -> Column:
     """The dot product of two vectors; null if either is."""
-    return _sum([f"double({left}[{i}]) * double({right}[{i}])" for i in range(rank)])
+    return _sum("{} * {}", left, right, rank)
 
 
 def length(vector: str, rank: int) -> Column:
@@ -23,12 +28,12 @@ def length(vector: str, rank: int) -> Column:
 
 def distance(left: str, right: str, rank: int) -> Column:
     """The Euclidean distance between two vectors."""
-    return F.sqrt(_sum([f"pow(double({left}[{i}]) - double({right}[{i}]), 2)" for i in range(rank)]))
+    return F.sqrt(_sum("pow({} - {}, 2)", left, right, rank))
 
 
 def divide(vector: str, divisor: str, rank: int) -> Column:
     """A vector with every component divided by a number."""
-    return F.expr("array(" + ", ".join(f"double({vector}[{i}]) / {divisor}" for i in range(rank)) + ")")
+    return F.expr("array(" + ", ".join(f"{component} / {divisor}" for component in components(vector, rank)) + ")")
 
 
 def comparable(score: str, decimals: int | None) -> Column:
@@ -36,5 +41,5 @@ def comparable(score: str, decimals: int | None) -> Column:
     return F.col(score) if decimals is None else F.rint(F.col(score) * 10.0**decimals)
 
 
-def _sum(terms: list[str]) -> Column:
-    return F.expr(" + ".join(["0D", *terms]))
+def _sum(term: str, left: str, right: str, rank: int) -> Column:
+    return F.expr(" + ".join(["0D", *map(term.format, components(left, rank), components(right, rank))]))

@@ -29,6 +29,7 @@ from reelrank.operators.deliveries import (
     require_complete,
     with_row_key,
     with_status,
+    without_good_text,
     without_headers,
 )
 from reelrank.operators.evaluation import (
@@ -73,7 +74,7 @@ from reelrank.operators.ratings import (
     merge_hot_repeats,
     movie_ids,
     movie_rating_stats,
-    pairs_by_user,
+    partition_by_user,
     rated_movies_per_user,
     rating_histories,
     rating_pairs,
@@ -114,6 +115,7 @@ from reelrank.operators.training import (
     sweep_ranks,
     train_als,
     train_as_of,
+    train_with_mllib,
     warm_start,
 )
 
@@ -186,9 +188,9 @@ __all__ = [
     "number_lines",
     "number_rows",
     "open_trainer",
-    "pairs_by_user",
     "parse_movies",
     "parse_ratings",
+    "partition_by_user",
     "preview_predictions",
     "ranking_quality",
     "rated_movies_per_user",
@@ -230,6 +232,7 @@ __all__ = [
     "top_user_ids",
     "train_als",
     "train_as_of",
+    "train_with_mllib",
     "unit_vectors",
     "unrated_for_profile",
     "unrated_per_user",
@@ -242,5 +245,6 @@ __all__ = [
     "with_row_key",
     "with_split",
     "with_status",
+    "without_good_text",
     "without_headers",
 ]

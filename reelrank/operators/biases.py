@@ -1,11 +1,11 @@
 """A baseline that predicts the overall mean plus an offset per user and per movie."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import ITERATIONS, REGULARISATION
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ratings import PAIR, pairs_by_user
+from reelrank.operators.ratings import partition_by_user
 from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_scope
 
 
@@ -15,31 +15,29 @@ def fit_biases(ratings: DataFrame, iterations: int = ITERATIONS, reg: float = RE
     Starting from zero, an iteration sets each movie's bias, and then each user's, to the mean of what
     the others leave unexplained, divided by ``1 + reg``.
 
-    Repeats are merged first, so a user has one row per movie. These rows stay cached in user order,
-    where a window yields the users' biases in place; an iteration shuffles only sums per movie.
+    The ratings stay cached in user order, where the users' biases are computed and joined back in
+    place. An iteration shuffles only sums per movie.
     """
     if iterations < 1:
         raise ValueError("Training takes at least one iteration.")
     spark = ratings.sparkSession
-    n_ratings, overall = ratings.agg(F.count("*"), F.avg("rating")).first()
-    count, mean = F.col("n_ratings"), F.lit(overall).cast("double")
-    pairs = pairs_by_user(ratings, n_ratings).select(*PAIR, count, (F.col("rating_sum") - count * mean).alias("excess"))
-    unexplained, damped_count = F.sum(F.col("excess") - count * F.col("bias")), F.sum(count * (1 + reg))
+    count, global_mean = F.col("n_ratings"), F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
 
     def refit(rows: DataFrame, key: str) -> DataFrame:
         """Fit the ids of one side to rows that carry the other side's ``bias``."""
-        return rows.groupBy(key).agg(F.sum(count).alias("n_ratings"), (unexplained / damped_count).alias("bias"))
+        bias = F.sum(count * (F.col("mean") - global_mean - F.col("bias"))) / F.sum(count) / (1 + reg)
+        return rows.groupBy(key).agg(F.sum(count).alias("n_ratings"), bias.alias("bias"))
 
     def labelled(biases: DataFrame, side: str) -> DataFrame:
         entity = F.col(f"{side}_id").alias("entity_id")
-        return biases.select(F.lit(side).alias("side"), entity, "n_ratings", "bias", mean.alias("global_mean"))
+        return biases.select(F.lit(side).alias("side"), entity, "n_ratings", "bias", global_mean.alias("global_mean"))
 
-    result_folder, user = fresh_folder(spark), Window.partitionBy("user_id")
-    with scratch_scope(spark), cached(pairs) as by_user:
-        with_user_bias = by_user.withColumn("bias", F.lit(0.0))
+    result_folder = fresh_folder(spark)
+    in_user_order = partition_by_user(ratings).drop("scatter").sortWithinPartitions("user_id")
+    with scratch_scope(spark), cached(in_user_order) as rows:
+        with_user_bias = rows.withColumn("bias", F.lit(0.0))
         for _ in range(iterations):
             movies = materialize(refit(with_user_bias, "movie_id"))
-            with_movie_bias = join_lookup(by_user, movies.select("movie_id", "bias"), "movie_id", "left")
-            with_user_bias = with_movie_bias.withColumn("bias", unexplained.over(user) / damped_count.over(user))
-        users = refit(with_movie_bias, "user_id")
+            users = refit(join_lookup(rows, movies.drop("n_ratings"), "movie_id"), "user_id")
+            with_user_bias = rows.join(users.drop("n_ratings").hint("merge"), "user_id")
         return materialize(labelled(users, "user").unionByName(labelled(movies, "movie")), result_folder)

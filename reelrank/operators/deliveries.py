@@ -48,6 +48,11 @@ def with_status(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status)
 
 
+def without_good_text(parsed: DataFrame) -> DataFrame:
+    """Keep ``line_text`` only where it could not be parsed, so that stored results hold no line twice."""
+    return parsed.withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
+
+
 def without_headers(lines: DataFrame) -> DataFrame:
     """Drop the header line of each ratings and movies file that has one."""
     return number_lines(lines).where(~_is_header()).drop("line_number")

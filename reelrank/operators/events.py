@@ -6,6 +6,7 @@ Rows that share an ``event_id`` are copies of each other. The first two function
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import fits_broadcast
 from reelrank.operators.ranking import first_per_group
 from reelrank.operators.ratings import PAIR, is_complete_rating
 
@@ -42,7 +43,10 @@ def superseding_events(events: DataFrame, current: DataFrame) -> DataFrame:
     A current row that came from no event is older than any. Its other columns are carried along.
     """
     version = F.struct("effective_at", "event_id")
-    touched = current.join(events.select(*PAIR).distinct(), PAIR, "left_semi")
-    held = touched.withColumn("_held", F.when(F.col("event_id").isNotNull(), version))
+    pairs = events.select(*PAIR).distinct()
+    if fits_broadcast(pairs):
+        # Few events need not send the whole table through the shuffle.
+        current = current.join(F.broadcast(pairs), PAIR, "left_semi")
+    held = current.withColumn("_held", F.when(F.col("event_id").isNotNull(), version))
     compared = latest_events(events).join(held.drop("rating", "event_id", "effective_at"), PAIR, "left")
     return compared.where(F.col("_held").isNull() | (version > F.col("_held"))).drop("_held")

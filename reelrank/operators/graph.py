@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.kernels.graphs import falling_movies, lowest_connected
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ratings import PAIR, distinct_users, filter_users, movie_ids, pairs_by_user, rating_pairs
+from reelrank.operators.ratings import PAIR, distinct_users, filter_users, movie_ids, partition_by_user, rating_pairs
 from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_scope
 
 MIN_CORE_MOVIES = 10
@@ -32,7 +32,7 @@ def support_core(
     """
     spark = ratings.sparkSession
     user_folder, movie_folder = fresh_folder(spark), fresh_folder(spark)
-    distinct = rating_pairs(pairs_by_user(ratings, ratings.count()))
+    distinct = rating_pairs(partition_by_user(ratings)).distinct()
     with scratch_scope(spark), cached(_of_active_users(distinct, min_movies)) as pairs:
         alive = pairs
         for done in count():
@@ -55,7 +55,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     Each user is folded into their lowest movie, their anchor, which leaves a far smaller graph of
     movies alone: an edge from each anchor to the other movies of its users.
     """
-    pairs = ratings.groupBy(*PAIR).agg(F.count("*").alias("n_ratings"))
+    pairs = partition_by_user(ratings).groupBy(*PAIR).agg(F.sum("n_ratings").alias("n_ratings"))
     anchored = pairs.withColumn("anchor", F.min("movie_id").over(Window.partitionBy("user_id")))
     links = materialize(
         anchored.groupBy("anchor", "movie_id").agg(

@@ -20,7 +20,7 @@ TRIPLE = ["user_id", "movie_id", "rating"]
 # The most rows of one user that a task gathers without their repeats having been merged.
 MAX_GATHERED_ROWS = 500_000
 
-# The least and the most rows for a task of an iterative job.
+# The least and the most rows for a task that works through whole users.
 TASK_ROWS = (50_000, 5_000_000)
 
 # A distinct-count sketch has 2**14 registers, for a standard error of 0.8%.
@@ -126,13 +126,13 @@ def merge_hot_repeats(ratings: DataFrame, *keys: str) -> DataFrame:
     return merged.union(ordinary.select(*PAIR, *keys, F.lit(1), "rating", F.lit(0.0)))
 
 
-def pairs_by_user(ratings: DataFrame, n_ratings: int) -> DataFrame:
-    """The :func:`rating_totals` of each user and movie, partitioned and sorted by user for repeated passes.
+def partition_by_user(ratings: DataFrame) -> DataFrame:
+    """Bring each user's rows of :func:`merge_hot_repeats` into one partition, in a single balanced shuffle.
 
-    A user has one row per movie, so none is hot any more.
+    Any further grouping or window by user, or by user and movie, then needs no other.
     """
-    tasks = task_count(ratings.sparkSession, n_ratings, *TASK_ROWS)
-    return rating_totals(ratings, *PAIR).repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    tasks = task_count(ratings.sparkSession, ratings.count(), *TASK_ROWS)
+    return merge_hot_repeats(ratings).repartition(tasks, "user_id")
 
 
 def rating_histories(ratings: DataFrame) -> DataFrame:

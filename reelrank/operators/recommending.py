@@ -60,7 +60,7 @@ def recommend_with_fallback(
 def screen_profiles(profiles: DataFrame, ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the complete rows of sign-up profiles into those of new users and those of users with ratings."""
     complete = as_ratings(profiles)
-    taken = materialize(existing_users(complete, ratings))
+    taken = existing_users(complete, ratings)
     return join_lookup(complete, taken, "user_id", "left_anti"), filter_users(complete, taken)
 
 

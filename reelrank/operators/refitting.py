@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.defaults import REGULARISATION
+from reelrank.functions.vectors import components
 from reelrank.kernels import least_squares
 from reelrank.kernels.arrays import to_matrix, to_vector_column
 from reelrank.operators.joins import join_lookup
@@ -18,7 +19,7 @@ OTHER_SIDE = {"user_id": "movie_id", "movie_id": "user_id"}
 
 def sum_equations(ratings: DataFrame, key: str, fixed: DataFrame, rank: int) -> DataFrame:
     """Return ``(key, equations)`` over the ratings whose other side has a vector in ``fixed``."""
-    terms = [*(f"double(features[{i}])" for i in range(rank)), "rating"]
+    terms = [*components("features", rank), "rating"]
     sums = [f"sum({terms[i]} * {terms[j]})" for i in range(rank) for j in range(i, rank + 1)]
     equations = F.expr(f"array({', '.join(sums)}, double(count(*)))").alias("equations")
     return join_lookup(ratings, fixed, OTHER_SIDE[key]).groupBy(key).agg(equations)

@@ -8,6 +8,7 @@ from itertools import islice, product
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from reelrank.operators.model import FactorModel
 from reelrank.operators.ratings import PAIR, TRIPLE, append_ratings, existing_users
 from reelrank.operators.splits import TEST, TRAIN, VALIDATION, split_number
 from reelrank.sources.literals import literal_frame
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +65,21 @@ def train_als(
         return trainer.model(fits[0]), score
 
 
+def train_with_mllib(
+    ratings: DataFrame,
+    rank: int = RETRAIN_RANK,
+    iterations: int = ITERATIONS,
+    reg: float = REGULARISATION,
+    seed: int = SEED,
+) -> FactorModel:
+    """Fit the same objective with ``pyspark.ml``, which needs 32-bit ids and each movie's ratings to fit in a task."""
+    spark = ratings.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    solver = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="user_id", itemCol="movie_id")
+    return FactorModel.from_mllib(solver.setNumBlocks(spark.sparkContext.defaultParallelism).fit(ratings))
+
+
 def retrain_with_profile(
     ratings: DataFrame, profile: DataFrame, rank: int = RETRAIN_RANK, require_new: bool = True, **training
 ) -> tuple[FactorModel, Score]:

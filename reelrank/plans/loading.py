@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank import operators as ops
 from reelrank.functions.lines import DELIVERY_FILES, MOVIES_FILE, RATINGS_FILE
 from reelrank.sources.dataset import SCHEMAS, Dataset
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import FIRST_RUN, Store
 
 log = logging.getLogger(__name__)
@@ -86,7 +87,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_ratings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every line of the delivered rating files, keeping the malformed ones in ``malformed_ratings``."""
     lines = ops.files_named(Dataset(spark, data_dir).deliveries, RATINGS_FILE)
-    parsed = ops.with_status(ops.parse_ratings(ops.number_lines(lines)))
+    parsed = materialize(ops.without_good_text(ops.with_status(ops.parse_ratings(ops.number_lines(lines)))))
     malformed = parsed.where(F.col("status") == "malformed").select("folder", "line_number", "line_text")
     Store(spark, output_dir).publish("malformed_ratings", malformed)
     return parsed.select("folder", "line_number", "status", *ops.TRIPLE)

@@ -42,10 +42,17 @@ def train_als(
     rank: int = RETRAIN_RANK,
     iterations: int = ITERATIONS,
     reg: float = REGULARISATION,
+    mllib: bool = False,
 ) -> DataFrame:
-    """Train a model on all ratings, save it, and return every user's and movie's vector as read back."""
+    """Train a model on all ratings, save it, and return every user's and movie's vector as read back.
+
+    With ``mllib``, Spark's own solver does the fit, which suits data without hot movies or 64-bit ids.
+    """
     ratings = Dataset(spark, data_dir).ratings
-    model, _ = ops.train_als(ratings, rank, iterations, reg)
+    if mllib:
+        model = ops.train_with_mllib(ratings, rank, iterations, reg)
+    else:
+        model, _ = ops.train_als(ratings, rank, iterations, reg)
     return _vectors(save_model(model, Store(spark, output_dir)), ratings)
 
 

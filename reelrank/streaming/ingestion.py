@@ -34,8 +34,7 @@ def stream_ingest_ratings(
         ratings.append(batch.where("well_formed"), label)
 
     lines = ops.files_named(Dataset(spark, data_dir).stream("csv_lines", files_per_batch), RATINGS_FILE)
-    parsed = ops.parse_ratings(lines).withColumn("line_text", F.when(~F.col("well_formed"), F.col("line_text")))
-    run_stream(parsed, load, store, "ingest", poll_seconds)
+    run_stream(ops.without_good_text(ops.parse_ratings(lines)), load, store, "ingest", poll_seconds)
     return ratings.read()
 
 

@@ -55,15 +55,17 @@ def test_train_als_saves_a_least_squares_fit_of_every_id(spark, awkward_dir, out
     for movie, expected in brute_force.refit(ratings, "movie_id", users).items():
         np.testing.assert_allclose(movies[movie], expected, atol=1e-4)
 
-    served = lists_of(recommending.recommend_for_all_users(spark, [output_dir, awkward_dir], rank=4))
+    served = lists_of(recommending.recommend_for_all_users(spark, [output_dir, awkward_dir]))
     assert served
     for user, entries in served.items():
         assert [score for _, score in entries] == pytest.approx([users[user] @ movies[movie] for movie, _ in entries])
 
 
-def test_train_als_fits_the_sample(spark, sample_dir):
+@pytest.mark.parametrize("mllib, share", [(False, 0.5), (True, 0.7)])
+def test_train_als_fits_the_sample(spark, sample_dir, mllib, share):
     ratings = read_input(sample_dir, "ratings")
-    assert brute_force.rmse(ratings, *vectors_of(training.train_als(spark, sample_dir))) < 0.5 * ratings.rating.std()
+    vectors = vectors_of(training.train_als(spark, sample_dir, mllib=mllib))
+    assert brute_force.rmse(ratings, *vectors) < share * ratings.rating.std()
 
 
 def test_a_save_that_stops_halfway_leaves_the_earlier_model(spark, awkward_dir, output_dir, fail_write):
