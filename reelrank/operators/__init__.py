@@ -52,6 +52,7 @@ from reelrank.operators.events import (
     LATEST_SCHEMA,
     complete_events,
     counted_events,
+    drop_copies,
     latest_events,
     latest_stored_ratings,
     superseding_events,
@@ -159,6 +160,7 @@ __all__ = [
     "counted_events",
     "cross_validate",
     "distinct_users",
+    "drop_copies",
     "eligible_movies",
     "error_quantiles",
     "existing_users",

@@ -34,7 +34,7 @@ from reelrank.operators.model import FactorModel
 from reelrank.operators.partitioning import pieces, task_count
 from reelrank.operators.ratings import TRIPLE, is_complete_rating, merge_hot_repeats
 from reelrank.operators.refitting import refit
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 
 ROW_SCHEMA = "user_id bigint, movie_id bigint, rating double, part int"
 
@@ -96,6 +96,10 @@ class Trainer(ABC):
     def model(self, fit: Any) -> FactorModel:
         """Return a fit's vectors, which stay usable after the trainer is closed."""
 
+    @abstractmethod
+    def discard(self, fit: Any) -> None:
+        """Free what a fit of an earlier iteration holds."""
+
     @abstractmethod
     def close(self) -> None:
         """Release the cached ratings."""
@@ -104,7 +108,12 @@ class Trainer(ABC):
         """Return the fit of each setup after so many iterations."""
         if iterations < 1:
             raise ValueError("Training takes at least one iteration.")
-        return next(islice(self.iterate(), iterations - 1, None))
+        fits = []
+        for newer in islice(self.iterate(), iterations):
+            for fit in fits:
+                self.discard(fit)
+            fits = newer
+        return fits
 
 
 def open_trainer(
@@ -155,6 +164,10 @@ class JoinTrainer(Trainer):
     def model(self, fit: FactorModel) -> FactorModel:
         return fit
 
+    def discard(self, fit: FactorModel) -> None:
+        release(fit.users)
+        release(fit.movies)
+
     def close(self) -> None:
         self._ratings.unpersist()
 
@@ -234,6 +247,9 @@ class BlockTrainer(Trainer):
         movies = {"movie_id": self._movie_ids[fit.known], "features": to_vector_column(fit.vectors[fit.known])}
         return FactorModel(users, self._spark.createDataFrame(pa.table(movies)), fit.vectors.shape[1])
 
+    def discard(self, fit: BlockFit) -> None:
+        """A fit is only arrays, so there is nothing to free."""
+
     def close(self) -> None:
         self._blocks.unpersist()
 

@@ -91,7 +91,7 @@ def user_rating_stats(ratings: DataFrame, movies: DataFrame, more_than: int = SU
 
 def user_movie_grid(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Pair every user with every movie, with the columns of both. Each side has one row per id."""
-    return _pair_up(users, movies, None)
+    return _pair_up(users, materialize(movies), None)
 
 
 def unrated_per_user(users: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -100,8 +100,9 @@ def unrated_per_user(users: DataFrame, movies: DataFrame, ratings: DataFrame) ->
     Rated movies are taken off a page before it is unfolded, so the pairs, which far outnumber the
     input, need no shuffle.
     """
-    own_ratings = rating_pairs(filter_users(ratings, users))
-    return _pair_up(users, movies, join_lookup(own_ratings, movie_ids(movies), "movie_id", "left_semi", ratings))
+    stored_movies, own_ratings = materialize(movies), rating_pairs(filter_users(ratings, users))
+    rated = join_lookup(own_ratings, movie_ids(stored_movies), "movie_id", "left_semi", skewed_like=ratings)
+    return _pair_up(users, stored_movies, rated)
 
 
 def unrated_for_profile(movies: DataFrame, profile: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Rating events: later ratings that arrive late, repeatedly and with gaps.
 
-Rows that share an ``event_id`` are copies of each other. The first two functions also work on streams.
+Rows that share an ``event_id`` are copies of each other. The first three functions also work on streams.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +17,20 @@ from reelrank.operators.ratings import PAIR, is_complete_rating
 LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, event_id bigint, effective_at timestamp"
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key``, sending no flood of redeliveries to a single task.
+
+    Spark removes copies before the shuffle in a batch, but not in a stream, where this does it.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates([key])
+
+
 def complete_events(feed: DataFrame) -> DataFrame:
     """Keep the events that have a user, a movie and a rating, and add when each takes effect.
 
@@ -23,7 +41,7 @@ def complete_events(feed: DataFrame) -> DataFrame:
 
 def counted_events(feed: DataFrame) -> DataFrame:
     """Each complete event once, however often and however late it was redelivered."""
-    return complete_events(feed).dropDuplicates(["event_id"])
+    return complete_events(drop_copies(feed.where(is_complete_rating()), "event_id"))
 
 
 def latest_events(events: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.filesystem import escape_glob, resolve
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -41,9 +43,17 @@ def materialize(rows: DataFrame, folder: str | None = None, session: SparkSessio
     This cuts the lineage, survives the loss of executors, and shows the optimizer the true size.
     """
     spark = session or rows.sparkSession
-    folder = folder or fresh_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    target = folder or fresh_folder(spark)
+    rows.write.parquet(target)
+    stored = spark.read.schema(rows.schema).parquet(escape_glob(target))
+    if folder is None:
+        _own_folders[stored] = target
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the data behind a result of :func:`materialize`, for which it named the folder itself."""
+    _remove(stored.sparkSession, _own_folders.pop(stored))
 
 
 @contextmanager
@@ -58,8 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, path = resolve(spark, folder)
-        system.delete(path, True)
+        _remove(spark, folder)
 
 
 @contextmanager
@@ -69,3 +78,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, path = resolve(spark, own_folder)
+    system.delete(path, True)

@@ -112,6 +112,10 @@ class Table:
         if not self.key:
             raise TableDefinitionError(f"{self.path} has no key; use append or replace.")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        if not self.commits:
+            # As the base of the table, a first load is never among the changes that a reader has to sort.
+            self.replace(rows.where(~deleted), label)
+            return
         self._write("upsert", rows, label, F.lit(self._next_number).alias("_commit"), deleted.alias("_deleted"))
         if sum(commit.kind == "upsert" for commit in self._live()) >= UPSERTS_PER_COMPACTION:
             self.compact()

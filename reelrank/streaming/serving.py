@@ -40,7 +40,7 @@ class RatingsByUser:
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request that names a user, once."""
-    return requests.where(F.col("user_id").isNotNull()).dropDuplicates(["request_id"])
+    return ops.drop_copies(requests.where(F.col("user_id").isNotNull()), "request_id")
 
 
 def stream_recommend_on_request(

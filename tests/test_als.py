@@ -12,7 +12,7 @@ from reelrank.plans import training
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame, profile_ratings
 from tests import brute_force
-from tests.helpers import frame_of, read_input, rows_of
+from tests.helpers import assert_same_rows, frame_of, read_input, rows_of, shrunken_limits
 
 
 @pytest.fixture
@@ -79,6 +79,15 @@ def test_setups_trained_together_each_solve_their_own_problem(spark, request, li
                 assert scores[part] == pytest.approx((len(own), len(errors), errors @ errors))
 
 
+def test_both_trainers_reach_the_same_model_from_the_same_seed(spark, awkward_dir):
+    ratings = Dataset(spark, awkward_dir).ratings
+    by_blocks, block_score = ops.train_als(ratings, rank=3, iterations=2)
+    with shrunken_limits(spark):
+        by_joins, join_score = ops.train_als(ratings, rank=3, iterations=2)
+    assert join_score == pytest.approx(block_score)
+    assert_same_rows(by_joins.predict(ratings), by_blocks.predict(ratings))
+
+
 def test_training_survives_the_loss_of_its_cached_blocks(spark, many_blocks, awkward_dir):
     with ops.open_trainer(Dataset(spark, awkward_dir).ratings, [ops.Setup(4)]) as trainer:
         (undisturbed,) = trainer.fit(2)

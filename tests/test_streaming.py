@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelrank import operators as ops
 from reelrank.plans import loading_sql, preparing_sql
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.tables import Store
@@ -94,6 +95,16 @@ def test_a_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark
     assert spark.streams.active == []
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
+    events = awkward_tables()["rating_feed"][:10]
+    feed = Dataset(spark, write_tables(tmp_path, rating_feed=events + events[:1] * 5000)).stream("rating_feed")
+    writer = ops.drop_copies(feed, "event_id").writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (10, 1)
+
+
 def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path / "input", csv_lines=file_lines("a", "ratings.csv", ["1,1,1"]))
     with ThreadPoolExecutor(1) as pool:

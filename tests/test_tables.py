@@ -10,7 +10,7 @@ from reelrank.errors import TableDefinitionError
 from reelrank.sources import filesystem, tables
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame
-from reelrank.sources.scratch import fresh_folder, materialize, scratch_scope, shared_folder
+from reelrank.sources.scratch import fresh_folder, materialize, release, scratch_scope, shared_folder
 from reelrank.sources.tables import Store
 from tests.helpers import rows_of
 
@@ -41,6 +41,12 @@ def test_upserts_replace_insert_and_delete_by_key(store, frame):
     assert rows_of(store.read("movies")) == [(1, "a"), (2, "B"), (3, None)]
 
 
+def test_deleting_from_an_empty_table_inserts_nothing(store, frame):
+    table = store.table("movies", SCHEMA, ["row_key"])
+    table.upsert(frame((1, "a"), (2, "gone")), delete_where=F.col("title") == "gone")
+    assert rows_of(table.read()) == [(1, "a")]
+
+
 def test_a_labelled_write_happens_once(store, frame):
     for title in ("first", "again"):
         store.table("log", SCHEMA).append(frame((1, title)), "batch-0")
@@ -65,7 +71,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(store, frame):
 
 
 def test_compaction_keeps_rows_and_labels_and_frees_the_older_folders(store, frame, monkeypatch):
-    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 3)
+    monkeypatch.setattr(tables, "UPSERTS_PER_COMPACTION", 2)
     table = store.table("movies", SCHEMA, ["row_key"])
     assert table.superseded() == []
     for batch in (0, 1, 2, 0):
@@ -111,6 +117,16 @@ def test_a_scope_removes_its_own_scratch_data_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_only_a_folder_that_materialize_named_itself_can_be_released(spark, tmp_path):
+    own, given = materialize(spark.range(3)), materialize(spark.range(3), str(tmp_path / "given"))
+    own_file = own.inputFiles()[0]
+    release(own)
+    assert not filesystem.exists(spark, own_file)
+    with pytest.raises(KeyError):
+        release(given)
+    assert given.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
