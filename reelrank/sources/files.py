@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.lines import DELIVERY_FILES, movie_record, rating_record
 from reelrank.sources.filesystem import Entry, escape_glob, glob, resolve
 from reelrank.sources.literals import literal_frame
-from reelrank.sources.scratch import fresh_folder
+from reelrank.sources.scratch import fresh_folder, materialize
 
 LINES_SCHEMA = "folder string, file_name string, byte_offset bigint, line_text string"
 
@@ -23,28 +23,29 @@ HIDDEN_PREFIXES = (".", "_")
 
 
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read text files split by split.
+    """Read text files in parallel. ``folder`` is the name of the folder that holds the file.
 
-    ``folder`` is the name of the folder that holds the file. ``byte_offset`` orders a file's lines:
-    it is the start of the line's split plus the line's place in that split. A line takes at least
-    one byte, so this never reaches into the next split.
+    Spark's reader does not tell where a line starts, so ``byte_offset`` is the line's index in its
+    file, which orders it just as well: its place in its split plus the lines of the earlier splits.
+    The lines are stored first, because two scans of a file may split it differently.
     """
     if not paths:
         return literal_frame(spark, [], LINES_SCHEMA)
-    steps = F.split("_metadata.file_path", "/")
-    # A recursive lookup keeps Spark from taking a folder named like day=1 for a partition.
-    lines = spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True).select(
-        F.element_at(steps, -2).alias("folder"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+    split = ["file_path", "file_block_start"]
+    read_order = F.monotonically_increasing_id().alias("serial")
+    lines = materialize(_scan(spark, paths).select(*(f"_metadata.{name}" for name in split), read_order, "value"))
+
+    steps = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
+    earlier_lines = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
+    splits = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
+        .withColumn("shift", earlier_lines - F.col("first_serial"))
+        .withColumns({"folder": F.element_at(steps, -2), "file_name": F.element_at(steps, -1)})
+    )
+    return lines.join(splits, split, "left").selectExpr(
+        "folder", "file_name", "serial + shift AS byte_offset", "value AS line_text"
     )
-    place = F.row_number().over(Window.partitionBy("folder", "file_name", "split_start").orderBy("read_order"))
-    # A split reads the lines that start after its first byte; only a file's first split reads that too.
-    offset = F.col("split_start") + place - (F.col("split_start") == 0).cast("int")
-    names = [F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias(name) for name in lines.columns[:2]]
-    return lines.select(*names, offset.alias("byte_offset"), "line_text")
 
 
 def read_folders(spark: SparkSession, patterns: list[str], suffix: str = "") -> DataFrame:
@@ -76,10 +77,15 @@ def read_movies_file(spark: SparkSession, path: str, header: bool = False, quote
     return _read_records(spark, path, header, movie_record(F.col("line_text"), quoted)).drop("title_cut")
 
 
+def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # A recursive lookup keeps Spark from taking a folder named like day=1 for a partition.
+    return spark.read.text([escape_glob(path) for path in paths], recursiveFileLookup=True)
+
+
 def _read_records(spark: SparkSession, path: str, header: bool, record: Column) -> DataFrame:
-    lines = read_lines(spark, [path])
+    lines = read_lines(spark, [path]) if header else _scan(spark, [path]).toDF("line_text")
     skipped = F.col("byte_offset") == 0 if header else F.lit(False)
-    complaint = F.raise_error(F.format_string("Malformed line in %s: %s", "file_name", "line_text"))
+    complaint = F.raise_error(F.concat(F.lit(f"Malformed line in {path.rpartition('/')[2]}: "), "line_text"))
     # As a filter, the check holds even when no parsed column is used, as under count().
     checked = lines.where(F.when(skipped, False).when(record.isNull(), complaint).otherwise(True))
     return checked.select(record.alias("record")).select("record.*")

@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 
 from reelrank.errors import MalformedDeliveryError
 from reelrank.plans import loading
-from reelrank.sources.dataset import scan_table
+from reelrank.sources.dataset import SCHEMAS, scan_table
 from reelrank.sources.files import read_movies_file, read_ratings_file
+from reelrank.sources.literals import literal_frame
 from reelrank.sources.tables import Store
 from tests.helpers import assert_same_rows, read_input, rows_of, run_sql
 from tests.statements import STATEMENTS
@@ -52,6 +53,16 @@ def test_line_order_survives_splits_full_of_empty_lines(spark, configure, tmp_pa
     assert [row[2:] for row in rows_of(loading.scan_by_suffix(spark, folder))] == list(enumerate(lines, start=1))
 
 
+def test_a_rerun_recognises_its_lines_when_the_file_is_split_differently(spark, configure, tmp_path, output_dir):
+    folder = write_files(tmp_path / "d", {"ratings.csv": "".join(f"{user},1,3.5\n" for user in range(40))})
+    stored = Store(spark, str(tmp_path / "stored"))
+    stored.publish("ratings", literal_frame(spark, [], SCHEMAS["ratings"]))
+    for split_bytes in ("50", "130"):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        appended = loading.append_delivered_ratings(spark, [folder, stored.folder], output_dir)
+        assert [row[:2] for row in rows_of(appended)] == [(user + 1, user) for user in range(40)]
+
+
 @pytest.mark.parametrize(
     "suffix, expected",
     [(".csv", [".dot.csv", "_under.csv", "a b+c%20.csv", "ratings.csv"]), ("[1]*", ["odd[1]*"]), (".none", [])],
