@@ -1,6 +1,7 @@
 """The input tables of the recommender, read by name and with declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ class Dataset:
 
     A location is ``catalog:<database>`` or a folder. In a folder, a table is ``<name>/`` as this
     library's jobs store it, or else the Parquet file or folder ``<name>.parquet``. One job's output
-    folder can therefore be the next job's input.
+    folder can therefore be the next job's input. Each property is read once, so that a job sees one
+    state of a table however often it uses it.
     """
 
     def __init__(self, spark: SparkSession, locations: str | Sequence[str]):
@@ -70,46 +72,44 @@ class Dataset:
         folder, _, file_name = address.rpartition("/")
         return reader.schema(schema).parquet(f"{filesystem.escape_glob(folder)}/{{{file_name}}}")
 
-    @property
+    @cached_property
     def ratings(self) -> DataFrame:
         return self.table("ratings")
 
-    @property
+    @cached_property
     def movies(self) -> DataFrame:
         return self.table("movies")
 
-    @property
+    @cached_property
     def feed(self) -> DataFrame:
         return self.table("rating_feed")
 
-    @property
+    @cached_property
     def profiles(self) -> DataFrame:
         return self.table("new_user_ratings")
 
-    @property
+    @cached_property
     def tags(self) -> DataFrame:
         return self.table("movie_tags")
 
-    @property
+    @cached_property
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """The user and the movie vectors of the stored models, always from the same save."""
         kind, address = self._require("user_factors")
         if kind != "stored":
             return self.table("user_factors"), self.table("movie_factors")
         users = Table(self.spark, address)
-        if not users.commits:
-            raise FileNotFoundError(f"No model has been saved completely in {address}.")
         movies = Table(self.spark, address.removesuffix("user_factors") + "movie_factors")
         version = next((commit.label for commit in reversed(users.commits) if commit.label), None)
         return users.read(), movies.read(as_of=version)
 
-    @property
+    @cached_property
     def saved_rank(self) -> int | None:
         """The rank of the model that a job saved here; ``None`` if the vectors come from elsewhere."""
         kind, _ = self._require("user_factors")
         return self.factors[1].agg(F.max("model_rank")).first()[0] if kind == "stored" else None
 
-    @property
+    @cached_property
     def deliveries(self) -> DataFrame:
         """The ``csv_lines`` table or, without one, the delivered files in the folders or folder patterns."""
         if self._find("csv_lines"):
@@ -135,7 +135,7 @@ class Dataset:
                 qualified = f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
                 if self.spark.catalog.tableExists(qualified):
                     return "catalog", qualified
-            elif Table.exists(self.spark, f"{location}/{name}"):
+            elif Table.has_been_written(self.spark, f"{location}/{name}"):
                 return "stored", f"{location}/{name}"
             elif filesystem.exists(self.spark, f"{location}/{name}.parquet"):
                 return "parquet", f"{location}/{name}.parquet"

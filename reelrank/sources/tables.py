@@ -65,6 +65,11 @@ class Table:
         """Tell whether a table has been created at ``path``."""
         return filesystem.exists(spark, f"{path}/{DEFINITION_FILE}")
 
+    @classmethod
+    def has_been_written(cls, spark: SparkSession, path: str) -> bool:
+        """Tell whether a table lies at ``path`` and at least one write to it has finished."""
+        return cls.exists(spark, path) and bool(cls(spark, path).commits)
+
     @classmethod
     def create(
         cls, spark: SparkSession, path: str, schema: str | StructType, key: Sequence[str] = ()

@@ -60,6 +60,13 @@ def test_a_later_delivery_continues_the_row_keys(spark, tmp_path, output_dir):
     assert rows_of(stored) == [(7, 1, None), (8, 2, "m"), (9, 3, "a"), (10, 3, "a")]
 
 
+def test_a_job_can_keep_its_tables_beside_its_input(spark, tmp_path):
+    folder = write_tables(tmp_path, ratings=[(7, 1, 1, 1.0)], csv_lines=file_lines("a", "ratings.csv", ["2,2,2"]))
+    for _ in range(2):
+        loading.append_delivered_ratings(spark, folder, folder)
+        assert rows_of(loading.scan_table(spark, folder)) == [(7, 1, 1, 1.0), (8, 2, 2, 2.0)]
+
+
 def test_a_feed_can_be_merged_in_pieces(spark, awkward_dir, tmp_path, output_dir):
     tables = awkward_tables()
     for piece in range(3):
