@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +12,11 @@ from reelrank.jobs import JOBS
 from reelrank.sources.scratch import scratch_scope
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Derive each job's subcommand from its signature and docstring."""
-    parser = argparse.ArgumentParser(prog="reelrank", description="Movie rating analytics and recommendations.")
+    parser = argparse.ArgumentParser(prog="reelrank", description="Run a job on tables with Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data", nargs="+", help="input folders or catalog:DATABASE; the first with a table wins")
@@ -26,15 +26,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, show or write its result, and remove its scratch data."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data, result_folder, n_rows = (options.pop(name) for name in ("job", "data", "result", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"reelrank {job}").getOrCreate()
     with scratch_scope(spark):
-        result = JOBS[job](spark, data, **options)
+        result = jobs[job](spark, data, **options)
         if result_folder is None:
             result.show(n_rows, truncate=60)
         else:
