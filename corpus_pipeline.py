@@ -14,6 +14,10 @@ from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.toxicity import drop_toxic
 from reelrank.sources.scratch import fresh_folder, materialize, scratch_scope
 
+# Near duplicates are this alike. Two near duplicates of a third document may be twice as far apart.
+NEAR_LIKENESS = 0.8
+SIBLING_LIKENESS = 0.6
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the documents and the folder's ``labels``, and drop the toxic ones. Null texts and repeats stay."""
@@ -21,13 +25,16 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut multi-line chunks that occur earlier, and drop the documents that this empties. Null texts stay."""
-    return strip_repeated_chunks(docs)
+    """Cut multi-line chunks that occur earlier, and drop the documents that this empties. Null texts stay.
+
+    Near copies pass whole, so that the next stage drops them instead of keeping their edited shreds.
+    """
+    return strip_repeated_chunks(docs, spare_from=SIBLING_LIKENESS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group with five-word shingles 80% alike. A null or wordless text is in no group."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=NEAR_LIKENESS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
