@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from reelrank.llm.packing import sequence_pieces
 from reelrank.sources.literals import literal_frame
-from tests.llm.corpora import documents_frame, edited, odd_rows, prose, words_of
+from tests.llm.corpora import documents_frame, odd_rows, prose, words_of
 
 
 @pytest.fixture
@@ -32,9 +32,9 @@ def run_on(spark, tmp_path, monkeypatch):
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(run_on):
-    passage, one_line = prose(1000, 360), prose(1001, 400, line_words=400)
-    texts = [prose(seed, 200) for seed in range(60)] + [f"{prose(60, 600)}\n{passage}", one_line]
-    texts += [f"{prose(62, 600)}\n{passage}", texts[0], edited(one_line, 0, 2)]
+    passage, original = prose(1000, 360), prose(1001, 400)
+    texts = [prose(seed, 200) for seed in range(60)] + [f"{prose(60, 600)}\n{passage}", original]
+    texts += [f"{prose(62, 600)}\n{passage}", texts[0], f"edited {original} twice"]
     # The abuse is made up for the test.
     texts += [f"{prose(seed, 100)} you stupid idiot, pathetic scum" for seed in range(100, 110)]
     rows = [(doc_id, text, "en", "abc"[doc_id % 3], len(text)) for doc_id, text in enumerate(texts)]
