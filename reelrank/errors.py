@@ -9,9 +9,17 @@ class TableDefinitionError(ValueError):
     """A table exists with other columns or another key than a job needs."""
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's tables were written under a checkpoint that is gone or has been exchanged."""
+
+
 class NoUsableModelError(RuntimeError):
     """No trained candidate has a finite validation error."""
 
 
+class MissingModelError(LookupError):
+    """No model of the requested rank is stored."""
+
+
 class ExistingUserError(ValueError):
     """A sign-up profile carries the id of a user who already has ratings."""

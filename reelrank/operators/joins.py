@@ -24,10 +24,15 @@ def find_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     return {value: int(count / SAMPLE_FRACTION) for value, count in hot.limit(MAX_HOT_KEYS).collect()}
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer expects ``rows`` to have."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def join_lookup(

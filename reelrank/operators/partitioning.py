@@ -3,21 +3,25 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Beyond this many tasks in a stage, scheduling and shuffle bookkeeping cost more than they save.
+MAX_TASKS = 100_000
+
 
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` it takes to hold ``total``; at least one."""
     return max(1, -(-total // size))
 
 
-def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+def task_count(spark: SparkSession, work: int, least: int, most: int, bulky_output: bool = False) -> int:
     """Choose how many tasks share ``work``.
 
-    Every core gets a task as long as each has ``least`` to do. Beyond ``most`` per task the count
-    grows further, up to the session's shuffle partitions.
+    Every core gets a task as long as each has ``least`` to do. Beyond ``most`` per task the count grows
+    with the work. Where each task has a ``bulky_output`` of fixed size, more tasks mean more to shuffle,
+    so these stop at the session's shuffle partitions.
     """
     cores = spark.sparkContext.defaultParallelism
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(min(cores, pieces(work, least)), min(partitions, pieces(work, most)))
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions")) if bulky_output else MAX_TASKS
+    return max(min(cores, pieces(work, least)), min(ceiling, pieces(work, most)))
 
 
 def each_of(count: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank import operators as ops
 from reelrank.defaults import LIST_LENGTH, SUPPORT_THRESHOLD
-from reelrank.plans.models import stored_model
+from reelrank.plans.models import MOVIES, USERS, stored_model
 from reelrank.sources.dataset import Dataset
 
 
@@ -18,7 +18,7 @@ def similar_movies(
 ) -> DataFrame:
     """For each catalogue movie, find the sufficiently rated movies whose vectors are most alike."""
     data = Dataset(spark, data_dir)
-    model = stored_model(data, rank).for_movies(ops.listed_movies(data.movies))
+    model = stored_model(data, rank, sides=[MOVIES]).for_movies(ops.listed_movies(data.movies))
     return ops.similar_movies(model, ops.eligible_movies(data.ratings, data.movies, more_than), k)
 
 
@@ -33,14 +33,14 @@ def approx_similar_users(
     spark: SparkSession, data_dir: str, *, rank: int | None = None, k: int = LIST_LENGTH, target_recall: float = 0.9
 ) -> DataFrame:
     """For every user, find others with nearly the most similar taste vectors."""
-    return ops.similar_users(stored_model(Dataset(spark, data_dir), rank), k, target_recall)
+    return ops.similar_users(stored_model(Dataset(spark, data_dir), rank, sides=[USERS]), k, target_recall)
 
 
 def cluster_users_by_taste(
     spark: SparkSession, data_dir: str, *, rank: int | None = None, segments: int = ops.SEGMENTS
 ) -> DataFrame:
     """Group the users into taste segments by their vectors."""
-    return ops.cluster_users(stored_model(Dataset(spark, data_dir), rank), segments)
+    return ops.cluster_users(stored_model(Dataset(spark, data_dir), rank, sides=[USERS]), segments)
 
 
 JOBS = (similar_movies, movies_rated_together, approx_similar_users, cluster_users_by_taste)

@@ -1,17 +1,40 @@
 """Models between jobs: training jobs save them, and serving jobs read them."""
 
+from collections.abc import Sequence
+
 from reelrank.defaults import SERVING_RANK
+from reelrank.errors import MissingModelError
 from reelrank.operators.model import FactorModel, ModelSet
-from reelrank.sources.dataset import Dataset, save_factors
+from reelrank.sources.dataset import SCHEMAS, Dataset, save_factors
+from reelrank.sources.literals import literal_frame
 from reelrank.sources.tables import Store
 
+USERS, MOVIES = "user_factors", "movie_factors"
+
+
+def stored_model(
+    data: Dataset, rank: int | None = None, usual_rank: int = SERVING_RANK, sides: Sequence[str] = (USERS, MOVIES)
+) -> FactorModel:
+    """Pick the stored model of a rank; by default the one that a training job saved, or else that of ``usual_rank``.
 
-def stored_model(data: Dataset, rank: int | None = None, usual_rank: int = SERVING_RANK) -> FactorModel:
-    """Pick the stored model of a rank; by default the one that a training job saved, or else that of ``usual_rank``."""
-    return ModelSet(*data.factors).of_rank(rank or data.saved_rank or usual_rank)
+    Only the tables in ``sides`` are opened, and another side stays empty. A rank that is asked for must exist.
+    """
+    tables = (
+        getattr(data, side) if side in sides else literal_frame(data.spark, [], SCHEMAS[side])
+        for side in (USERS, MOVIES)
+    )
+    model = ModelSet(*tables).of_rank((data.saved_rank or usual_rank) if rank is None else rank)
+    if rank is not None and model.movies.isEmpty() and model.users.isEmpty():
+        raise MissingModelError(f"No model of rank {rank} is stored in {', '.join(data.locations)}.")
+    return model
 
 
 def save_model(model: FactorModel, store: Store) -> FactorModel:
     """Make a model the store's only one, and return it as read back."""
     save_factors(store, *model.factor_tables())
-    return stored_model(Dataset(store.spark, store.folder), model.rank)
+    return saved_model(store, model.rank)
+
+
+def saved_model(store: Store, rank: int) -> FactorModel:
+    """Read the model that :func:`save_model` left in a store."""
+    return ModelSet(*Dataset(store.spark, store.folder).factors).of_rank(rank)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank import operators as ops
 from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SUPPORT_THRESHOLD
-from reelrank.plans.models import stored_model
+from reelrank.plans.models import MOVIES, stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import FIRST_RUN, Store
@@ -78,7 +78,7 @@ def recommend_new_users_fold_in(
     data = Dataset(spark, data_dir)
     eligible = ops.eligible_movies(data.ratings, data.movies, more_than)
     profiles, _ = ops.screen_profiles(data.profiles, data.ratings)
-    lists = ops.recommend_by_fold_in(stored_model(data, rank, RETRAIN_RANK), profiles, eligible, k, reg)
+    lists = ops.recommend_by_fold_in(stored_model(data, rank, RETRAIN_RANK, [MOVIES]), profiles, eligible, k, reg)
     return ops.attach_titles(lists, eligible).select(*ops.ENTRY, "movie_id", "title", "prediction")
 
 

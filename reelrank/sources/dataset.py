@@ -1,5 +1,6 @@
 """The input tables of the recommender, read by name and with declared schemas."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.sources import files, filesystem
+from reelrank.sources.external import Source, scan_table
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.tables import Store, Table
 
@@ -30,32 +32,34 @@ SCHEMAS = {
 CATALOG_PREFIX = "catalog:"
 
 
-def scan_table(spark: SparkSession, name: str, format: str | None = None, **options: str) -> DataFrame:
-    """Scan a table of the session's catalog or, given a ``format``, anything that data source loads."""
-    reader = spark.read.options(**options)
-    return reader.table(name) if format is None else reader.format(format).load(name)
-
-
 class Dataset:
     """The tables at one location, or at several, of which the first that has a table provides it.
 
     A location is ``catalog:<database>`` or a folder. In a folder, a table is ``<name>/`` as this
     library's jobs store it, or else the Parquet file or folder ``<name>.parquet``. One job's output
-    folder can therefore be the next job's input. Each property is read once, so that a job sees one
-    state of a table however often it uses it.
+    folder can therefore be the next job's input. A :class:`Source`, or a JSON object of its fields,
+    provides its table ahead of all locations. Each property is read once, so that a job sees one state
+    of a table however often it uses it.
     """
 
-    def __init__(self, spark: SparkSession, locations: str | Sequence[str]):
+    def __init__(self, spark: SparkSession, locations: str | Source | Sequence[str | Source]):
         self.spark = spark
         listed = locations if isinstance(locations, list | tuple) else [locations]
-        self.locations = [str(location).rstrip("/") for location in listed]
+        listed = [Source(**json.loads(one)) if str(one).startswith('{"') else one for one in listed]
+        self.sources = {one.table: one for one in reversed(listed) if isinstance(one, Source)}
+        self.locations = [str(one).rstrip("/") for one in listed if not isinstance(one, Source)]
 
     def table(self, name: str, like: str | None = None) -> DataFrame:
         """Read the table ``name``, with the columns of the input table ``like`` if it is called otherwise."""
         schema, (kind, address) = SCHEMAS[like or name], self._require(name)
+        if kind == "source":
+            return self.sources[name].read(self.spark, schema)
         if kind == "parquet":
             return self.spark.read.schema(schema).parquet(filesystem.escape_glob(address))
         rows = scan_table(self.spark, address) if kind == "catalog" else Table(self.spark, address).read()
+        if "load_key" in rows.columns:
+            # Loaded deliveries number each file by itself, but as input a higher key means loaded later.
+            rows = rows.withColumn("row_key", F.col("load_key"))
         return rows.to(StructType.fromDDL(schema))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -66,8 +70,8 @@ class Dataset:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if kind == "catalog":
             return reader.table(address).to(StructType.fromDDL(schema))
-        if kind == "stored":
-            raise ValueError(f"{address} is a job's own table, which cannot be read as a stream.")
+        if kind != "parquet":
+            raise ValueError(f"{address} is neither a Parquet nor a catalog table, so it cannot be read as a stream.")
         # As a pattern, the path may be a single file as well as a folder.
         folder, _, file_name = address.rpartition("/")
         return reader.schema(schema).parquet(f"{filesystem.escape_glob(folder)}/{{{file_name}}}")
@@ -93,21 +97,22 @@ class Dataset:
         return self.table("movie_tags")
 
     @cached_property
+    def user_factors(self) -> DataFrame:
+        return self.table("user_factors") if self._saved_factors is None else self._saved_factors[0]
+
+    @cached_property
+    def movie_factors(self) -> DataFrame:
+        return self.table("movie_factors") if self._saved_factors is None else self._saved_factors[1]
+
+    @property
     def factors(self) -> tuple[DataFrame, DataFrame]:
         """The user and the movie vectors of the stored models, always from the same save."""
-        kind, address = self._require("user_factors")
-        if kind != "stored":
-            return self.table("user_factors"), self.table("movie_factors")
-        users = Table(self.spark, address)
-        movies = Table(self.spark, address.removesuffix("user_factors") + "movie_factors")
-        version = next((commit.label for commit in reversed(users.commits) if commit.label), None)
-        return users.read(), movies.read(as_of=version)
+        return self.user_factors, self.movie_factors
 
     @cached_property
     def saved_rank(self) -> int | None:
         """The rank of the model that a job saved here; ``None`` if the vectors come from elsewhere."""
-        kind, _ = self._require("user_factors")
-        return self.factors[1].agg(F.max("model_rank")).first()[0] if kind == "stored" else None
+        return None if self._saved_factors is None else self.movie_factors.agg(F.max("model_rank")).first()[0]
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -116,6 +121,12 @@ class Dataset:
             return self.table("csv_lines")
         return files.read_deliveries(self.spark, self.locations)
 
+    def delivered_file(self, name: str) -> DataFrame:
+        """Like :attr:`deliveries`, but only the lines of the files called ``name``; no other file is opened."""
+        if self._find("csv_lines"):
+            return self.table("csv_lines").where(F.col("file_name") == name)
+        return files.read_named(self.spark, self.locations, name)
+
     def lines(self, suffix: str) -> DataFrame:
         """Like :attr:`deliveries`, but of real folders it reads the files that end in ``suffix``."""
         if self._find("csv_lines"):
@@ -128,8 +139,20 @@ class Dataset:
             return literal_frame(self.spark, [(user_id,) for user_id in set(user_ids)], "user_id bigint")
         return self.table("score_requests").select("user_id").where("user_id IS NOT NULL").distinct()
 
+    @cached_property
+    def _saved_factors(self) -> tuple[DataFrame, DataFrame] | None:
+        kind, address = self._find("user_factors") or (None, None)
+        if kind != "stored":
+            return None
+        users = Table(self.spark, address)
+        movies = Table(self.spark, address.removesuffix("user_factors") + "movie_factors")
+        version = next((commit.label for commit in reversed(users.commits) if commit.label), None)
+        return users.read(), movies.read(as_of=version)
+
     def _find(self, name: str) -> tuple[str, str] | None:
-        """Say how a table is kept, as ``catalog``, ``stored`` or ``parquet``, and under which name or path."""
+        """Say how a table is kept, as ``source``, ``catalog``, ``stored`` or ``parquet``, and where."""
+        if name in self.sources:
+            return "source", name
         for location in self.locations:
             if location.startswith(CATALOG_PREFIX):
                 qualified = f"{location.removeprefix(CATALOG_PREFIX)}.{name}"

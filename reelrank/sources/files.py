@@ -56,6 +56,12 @@ def read_folders(spark: SparkSession, patterns: list[str], suffix: str = "") ->
     return lines.unionByName(_read_hidden(spark, hidden)) if hidden else lines
 
 
+def read_named(spark: SparkSession, patterns: list[str], name: str) -> DataFrame:
+    """Read the file called ``name`` of every folder matching ``patterns``."""
+    found = _list_files(spark, _list_folders(spark, patterns))
+    return read_lines(spark, [file.path for file in found if file.name == name])
+
+
 def read_deliveries(spark: SparkSession, patterns: list[str]) -> DataFrame:
     """Read the ratings file and the movies file of every folder matching ``patterns``.
 

@@ -1,6 +1,6 @@
 """Persistent tables as plain Parquet folders that a stopped or repeated job cannot damage.
 
-Each write goes to a new folder under ``data/`` and counts only once an empty marker of the same name
+Each write goes to a new folder under ``data/`` and counts only once a marker of the same name
 exists under ``commits/``. Nothing is overwritten or removed, so readers always see whole writes. A
 write may carry a label; a label that is already committed is skipped, which makes reruns and
 replayed micro-batches harmless. A table has one writer at a time.
@@ -9,6 +9,7 @@ replayed micro-batches harmless. A table has one writer at a time.
 import json
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -85,6 +86,11 @@ class Table:
             raise TableDefinitionError(f"{path} is defined as {found}, but {wanted} is needed.")
         return table
 
+    @property
+    def schema(self) -> str:
+        """The columns as a DDL string."""
+        return _ddl(self.columns)
+
     def has(self, label: str) -> bool:
         """Tell whether a write with this label has been committed."""
         return any(commit.label == label for commit in self.commits)
@@ -92,6 +98,8 @@ class Table:
     def read(self, as_of: str | None = None) -> DataFrame:
         """Return the current rows, or the rows as they were after the write labelled ``as_of``."""
         live = self._live(as_of)
+        if any(commit.kind == "amend" for commit in live):
+            return self._amended(live)
         upserts = [commit for commit in live if commit.kind == "upsert"]
         rows = self._scan([commit for commit in live if commit.kind != "upsert"], self.columns)
         if not upserts:
@@ -109,6 +117,12 @@ class Table:
             raise TableDefinitionError(f"{self.path} has a key; use upsert or replace.")
         self._write("append", rows, label)
 
+    def amend(self, rows: DataFrame, column: str, values: Sequence, label: str | None = None) -> None:
+        """Add rows in place of those whose ``column`` holds one of ``values``. No other row is rewritten."""
+        if self.key:
+            raise TableDefinitionError(f"{self.path} has a key; use upsert or replace.")
+        self._write("amend", rows, label, note=json.dumps([column, list(values)]))
+
     def upsert(self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None) -> None:
         """Put each row under its key, which must be non-null and occur once in ``rows``.
 
@@ -131,7 +145,13 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, so that reading them is a plain scan."""
-        self.replace(self.read())
+        self.replace(self.read().sortWithinPartitions(*self.key) if self.key else self.read())
+
+    def single_folder(self) -> str:
+        """Return a folder that holds exactly the current rows, compacting the table if there is none."""
+        if [commit.kind for commit in self._live()] not in (["replace"], ["append"]):
+            self.compact()
+        return self._folder(self.commits[-1])
 
     def superseded(self) -> list[str]:
         """List the data folders that the current rows no longer use, for a retention job to expire."""
@@ -151,14 +171,25 @@ class Table:
         replacements = [index for index, commit in enumerate(commits) if commit.kind == "replace"]
         return commits[max(replacements, default=0) :]
 
+    def _amended(self, live: list[Commit]) -> DataFrame:
+        """Scan the writes between each two amendments, filtering out what the later amendments have replaced."""
+        scans, current, run = [], F.lit(True), []
+        for commit in reversed(live):
+            run.append(commit)
+            if commit.kind == "amend":
+                scans.append(self._scan(run, self.columns).where(current))
+                column, values = json.loads(filesystem.read_note(self.spark, f"{self.path}/commits/{commit.name}"))
+                current, run = current & (F.col(column).isNull() | ~F.col(column).isin(values)), []
+        return reduce(DataFrame.union, scans, self._scan(run, self.columns).where(current))
+
     def _scan(self, commits: list[Commit], columns: dict[str, str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        schema = _ddl(columns)
         if not commits:
             return literal_frame(self.spark, [], schema)
         folders = [filesystem.escape_glob(self._folder(commit)) for commit in commits]
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write(self, kind: str, rows: DataFrame, label: str | None, *bookkeeping: Column) -> None:
+    def _write(self, kind: str, rows: DataFrame, label: str | None, *bookkeeping: Column, note: str = "") -> None:
         if label is not None:
             if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
                 raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}.")
@@ -167,7 +198,7 @@ class Table:
         commit = Commit(self._next_number, kind, label or "", uuid4().hex)
         typed = [F.col(name).cast(column_type) for name, column_type in self.columns.items()]
         rows.select(*typed, *bookkeeping).write.parquet(self._folder(commit))
-        filesystem.write_note(self.spark, f"{self.path}/commits/{commit.name}")
+        filesystem.write_note(self.spark, f"{self.path}/commits/{commit.name}", note)
         self.commits.append(commit)
 
 
@@ -197,3 +228,7 @@ class Store:
         table = self.table(name, rows.schema, key)
         table.upsert(rows)
         return table.read()
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

@@ -50,6 +50,20 @@ def shrunken_limits(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write texts under their names, which may lead into subfolders."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan: the one that ran, if the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a folder's input tables."""
     with duckdb.connect() as connection:
