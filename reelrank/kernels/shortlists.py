@@ -1,15 +1,17 @@
 """An approximate search that scores each query against only a fraction of the targets."""
 
+from itertools import pairwise
+
 import numpy as np
 
-from reelrank.kernels.matching import ExactSearch, Matches, Pairs
+from reelrank.kernels.matching import SCORES_PER_STEP, ExactSearch, Matches, Pairs, highest, row_dots
 
 # A shortlist holds this many targets per square root of their number.
 SHORTLIST_FACTOR = 6
 
 # How closely a query and a target are assumed to line up at best, apart from their parts along a
 # pivot. At 1 the search would be exact.
-ALIGNMENT = 0.6
+ALIGNMENT = 0.5
 
 _ANGLES = np.linspace(0, np.pi / 2, 32)
 
@@ -23,49 +25,59 @@ class ShortlistSearch:
     """
 
     def __init__(self, targets: np.ndarray, pivots: np.ndarray):
-        self._pivots = pivots
+        self._pivots, self._targets = pivots, targets
         self._everything = ExactSearch(targets)
-        size = int(SHORTLIST_FACTOR * np.sqrt(len(targets)))
+        size = min(int(SHORTLIST_FACTOR * np.sqrt(len(targets))), len(targets))
         squared_lengths = np.einsum("ij,ij->i", targets, targets)
-        self._shortlists = []
-        for pivot in pivots:
+        self._listed, self._reach = np.empty((len(pivots), size), np.int64), np.empty((len(pivots), len(_ANGLES)))
+        # Each target's place on each shortlist, or -1.
+        self._places = np.full((len(pivots), len(targets)), -1, np.int32)
+        for number, pivot in enumerate(pivots):
             along = targets @ pivot
             across = ALIGNMENT * np.sqrt(np.maximum(squared_lengths - along * along, 0))
-            order = np.argsort(-along, kind="stable")
+            order = np.argsort(-along)
             listed, rest = np.sort(order[:size]), order[size:]
             # A target can only lead at some angle if it lies further across than all that lie further along.
             front = rest[across[rest] >= np.maximum.accumulate(across[rest])]
             reach = np.outer(np.cos(_ANGLES), along[front]) + np.outer(np.sin(_ANGLES), across[front])
-            self._shortlists.append((listed, ExactSearch(targets[listed]), reach.max(axis=1, initial=0)))
+            self._listed[number], self._reach[number] = listed, reach.max(axis=1, initial=0)
+            self._places[number, listed] = np.arange(size)
 
     def best(self, queries: np.ndarray, barred: Pairs, k: int) -> Matches:
         """Return up to ``k`` matches per query, none of them a ``barred`` (query, target) pair."""
-        lengths = np.linalg.norm(queries, axis=1)
-        along = queries @ self._pivots.T
+        if k > self._listed.shape[1]:
+            return self._everything.best(queries, barred, k)
+        lengths, along = np.linalg.norm(queries, axis=1), queries @ self._pivots.T
         nearest = along.argmax(axis=1)
         angles = np.arccos(np.clip(along.max(axis=1) / np.where(lengths > 0, lengths, 1), -1, 1))
-        barred_pivot = nearest[barred[0]].astype(np.int16)
-        settled = np.zeros(len(queries), bool)
-        found = []
-        for pivot in np.unique(nearest):
-            listed, search, reach = self._shortlists[pivot]
-            own = np.flatnonzero(barred_pivot == pivot)
-            members = (nearest == pivot) & (angles < _ANGLES[-1])
-            matches = _search_some(search, listed, queries, members, (barred[0][own], barred[1][own]), k)
-            to_beat = lengths[matches.query] * np.interp(angles[matches.query], _ANGLES, reach)
-            settled[matches.query[(matches.position == k) & (matches.score >= to_beat)]] = True
-            found.append([values[settled[matches.query]] for values in matches])
-        every_target = np.arange(len(self._everything.targets))
-        found.append(_search_some(self._everything, every_target, queries, ~settled, barred, k))
-        return Matches(*map(np.concatenate, zip(*found, strict=True)))
+        picks, reach = self._pick(queries, nearest, angles, barred, k)
+
+        targets = np.take(self._listed, nearest[:, None] * self._listed.shape[1] + picks)
+        scores = np.column_stack([row_dots(queries, self._targets[column]) for column in targets.T])
+        settled = (picks[:, -1] >= 0) & (angles < _ANGLES[-1]) & (scores.min(axis=1) >= lengths * reach)
+        query, position = np.nonzero(np.broadcast_to(settled[:, None], picks.shape))
+        column = np.lexsort((targets, -scores))[query, position]
+        found = query, position.astype(np.int32) + 1, targets[query, column], scores[query, column]
 
+        others, applies = np.flatnonzero(~settled), np.flatnonzero(~settled[barred[0]])
+        still_barred = np.searchsorted(others, barred[0][applies]), barred[1][applies]
+        rest = self._everything.best(queries[others], still_barred, k)
+        return Matches(*map(np.concatenate, zip(found, rest._replace(query=others[rest.query]), strict=True)))
 
-def _search_some(
-    search: ExactSearch, listed: np.ndarray, queries: np.ndarray, chosen: np.ndarray, barred: Pairs, k: int
-) -> Matches:
-    """Run a search over the ``listed`` targets for the ``chosen`` queries, keeping the outer numbering."""
-    rows = np.flatnonzero(chosen)
-    applies = chosen[barred[0]] & np.isin(barred[1], listed)
-    inner_barred = np.searchsorted(rows, barred[0][applies]), np.searchsorted(listed, barred[1][applies])
-    matches = search.best(queries[rows], inner_barred, k)
-    return matches._replace(query=rows[matches.query], target=listed[matches.target])
+    def _pick(
+        self, queries: np.ndarray, nearest: np.ndarray, angles: np.ndarray, barred: Pairs, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return each query's best places on its shortlist, and what a target off it may reach per unit of length."""
+        size, order = self._listed.shape[1], np.argsort(nearest)
+        places = self._places.take((nearest * len(self._targets))[barred[0]] + barred[1])
+        on_list = np.flatnonzero(places >= 0)
+        barred_cells = np.sort(np.argsort(order)[barred[0][on_list]] * size + places[on_list])
+        picks, reach = np.empty((len(queries), k), np.int64), np.empty(len(queries))
+        steps = np.arange(0, len(queries), max(1, SCORES_PER_STEP // size))
+        for start, end in pairwise(np.union1d(steps, np.flatnonzero(np.diff(nearest[order], append=-1)) + 1)):
+            rows, pivot = order[start:end], nearest[order[start]]
+            scores = queries[rows] @ self._targets[self._listed[pivot]].T
+            here = slice(*np.searchsorted(barred_cells, (start * size, end * size)))
+            scores.put(barred_cells[here] - start * size, -np.inf)
+            picks[rows], reach[rows] = highest(scores, k), np.interp(angles[rows], _ANGLES, self._reach[pivot])
+        return picks, reach

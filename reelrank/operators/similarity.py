@@ -1,7 +1,6 @@
 """Nearest neighbours by the cosine of model vectors."""
 
 import logging
-from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +14,22 @@ from reelrank.kernels.matching import ExactSearch
 from reelrank.operators.model import FactorModel
 from reelrank.operators.ranking import number_rows, top_per_group
 from reelrank.operators.scoring import best_movies, best_users, sample_vectors, unit_vectors
-from reelrank.sources.scratch import materialize
+from reelrank.sources.literals import literal_frame
+from reelrank.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
 # A wave sorts the users in several ways, each by this many sign bits, and compares them within windows.
 ORDERINGS_PER_WAVE = 4
 CODE_BITS = 62
-FIRST_WINDOW = 2048
+WINDOW_USERS = 512
+MAX_WAVES = 32
 
 # This many users get an exact search, against which the share of true neighbours is measured.
 PROBES = 256
 
 NEIGHBOUR_COLUMNS = ["user_id", "list_position", "similar_user_id", "similarity"]
+NEIGHBOUR_SCHEMA = "user_id bigint, list_position int, similar_user_id bigint, similarity double"
 
 
 def similar_movies(model: FactorModel, eligible: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -43,27 +45,29 @@ def similar_users(model: FactorModel, k: int = LIST_LENGTH, target_recall: float
 
     Users are sorted by the sides of random hyperplanes that they lie on, which brings similar ones
     together (Charikar, 2002), and compared exactly within windows of that order. Windows are cut by
-    position, so they are equally large however many users share a vector. Waves of new orderings with
-    doubled windows follow until a sample shows that ``target_recall`` of the neighbours are true ones.
+    position, so they are equally large however many users share a vector. Waves of new orderings follow
+    until a sample shows that ``target_recall`` of the neighbours are true ones. The window is fixed and
+    the waves are limited, so the work per user is bounded; if the last wave falls short, that is logged.
     """
-    users = unit_vectors(model.users, model.rank)
-    n_users = users.count()
-    # From some size on, the windows of a wave cost as much as the exact search.
-    sizes = (max(FIRST_WINDOW, k + 1) * 2**wave for wave in count())
-    windows = list(takewhile(lambda size: size * ORDERINGS_PER_WAVE < n_users, sizes))
-    if windows:
-        probes = sample_vectors(users, "user_id", PROBES, seed)
-        bars = _lowest_true_similarity(users, probes, model.rank, k)
-        random, best = np.random.default_rng(seed), None
-        for window in windows:
-            planes = _hyperplanes(to_matrix(probes["features"], model.rank), random)
-            found = _window_neighbours(users, n_users, planes, window, k)
-            best = materialize(_merge(found if best is None else found.unionByName(best), k))
-            (recall,) = best.join(bars, "user_id").selectExpr("avg(int(similarity >= bar))").first()
-            log.info("Windows of %d users have found %.1f%% of the sampled neighbours", window, 100 * recall)
-            if recall >= target_recall:
-                return best
-    return _exact_neighbours(users, users, model.rank, k).toDF(*NEIGHBOUR_COLUMNS)
+    users = materialize(unit_vectors(model.users, model.rank))
+    n_users, window = users.count(), max(WINDOW_USERS, k + 1)
+    if n_users < 2:
+        return literal_frame(users.sparkSession, [], NEIGHBOUR_SCHEMA)
+    probes = sample_vectors(users, "user_id", PROBES, seed)
+    bars = _lowest_true_similarity(users, probes, model.rank, k)
+    random, best = np.random.default_rng(seed), None
+    for wave in range(1, MAX_WAVES + 1):
+        planes, earlier = _hyperplanes(to_matrix(probes["features"], model.rank), random), best
+        found = _window_neighbours(users, n_users, planes, window, k)
+        best = materialize(_merge(found if earlier is None else found.unionByName(earlier), k))
+        if earlier is not None:
+            release(earlier)
+        (recall,) = best.join(bars, "user_id").selectExpr("avg(int(similarity >= bar))").first()
+        log.info("Wave %d has found %.1f%% of the sampled neighbours", wave, 100 * recall)
+        if recall >= target_recall:
+            return best
+    log.warning("Only %.1f%% of the sampled neighbours were found in %d waves", 100 * recall, MAX_WAVES)
+    return best
 
 
 def _exact_neighbours(
@@ -106,8 +110,8 @@ def _window_neighbours(users: DataFrame, n_users: int, planes: np.ndarray, windo
     # The last window takes the remainder, so that none is too small.
     window_number = F.least(F.floor(F.col("place") % n_users / window), F.lit(n_users // window - 1))
     windowed = placed.select("user_id", "features", "ordering", window_number.alias("window"))
-    schema = "user_id bigint, list_position int, similar_user_id bigint, similarity double"
-    return windowed.groupBy("ordering", "window").applyInArrow(lambda members: _match_window(members, rank, k), schema)
+    windows = windowed.groupBy("ordering", "window")
+    return windows.applyInArrow(lambda members: _match_window(members, rank, k), NEIGHBOUR_SCHEMA)
 
 
 def _match_window(members: pa.Table, rank: int, k: int) -> pa.Table:

@@ -83,6 +83,18 @@ def test_shortlists_stay_accurate_when_tastes_have_no_structure(rank, shift):
     assert np.mean(found.score >= exact.score[exact.position == 5][found.query]) > 0.93
 
 
+def test_shortlists_spare_most_users_the_full_search(sample_root, monkeypatch):
+    users, movies = (
+        np.array(list(brute_force.stored_vectors(str(sample_root / "sf0.1"), side, 12).values()))
+        for side in ("user", "movie")
+    )
+    searched, best, pivots = [], ExactSearch.best, users[users.any(axis=1)][:64]
+    monkeypatch.setattr(ExactSearch, "best", lambda *given: searched.append(len(given[1])) or best(*given))
+    search = ShortlistSearch(movies, pivots / np.linalg.norm(pivots, axis=1, keepdims=True))
+    search.best(users, (np.empty(0, int), np.empty(0, int)), 5)
+    assert sum(searched) < 0.2 * len(users)
+
+
 def share_of_true_neighbours(result, data_dir: str) -> float:
     vectors = {user: x for user, x in brute_force.stored_vectors(data_dir, "user", 12).items() if x.any()}
     place = {user: index for index, user in enumerate(vectors)}
@@ -99,19 +111,28 @@ def share_of_true_neighbours(result, data_dir: str) -> float:
     return np.mean(true)
 
 
-def test_few_users_are_compared_exactly(spark, data_dir):
-    assert share_of_true_neighbours(discovering.approx_similar_users(spark, data_dir), data_dir) == 1
+def test_users_who_fit_one_window_all_meet(spark, awkward_dir):
+    assert share_of_true_neighbours(discovering.approx_similar_users(spark, awkward_dir), awkward_dir) == 1
 
 
-def test_windows_find_most_true_neighbours(spark, sample_root):
-    data_dir = str(sample_root / "sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_windows_find_most_true_neighbours(spark, sample_root, scale):
+    data_dir = str(sample_root / scale)
     assert 0.88 < share_of_true_neighbours(discovering.approx_similar_users(spark, data_dir), data_dir) < 1
 
 
-def test_windows_grow_until_enough_is_found_even_with_a_third_of_all_vectors_equal(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(similarity, "FIRST_WINDOW", 20)
-    vectors = np.random.default_rng(2).normal(size=(1500, 12))
-    vectors[::3], vectors[1] = vectors[0], 0
+@pytest.mark.parametrize("crowd", [slice(0), slice(None, None, 3)], ids=["unstructured", "a_third_equal"])
+def test_waves_of_bounded_windows_go_on_until_enough_is_found(spark, tmp_path, monkeypatch, crowd):
+    match_window, most_members = similarity._match_window, 2 * similarity.WINDOW_USERS
+
+    def bounded(members, rank, k):
+        if len(members) >= most_members:
+            raise MemoryError(len(members))
+        return match_window(members, rank, k)
+
+    monkeypatch.setattr(similarity, "_match_window", bounded)
+    vectors = np.random.default_rng(2).normal(size=(9000, 12))
+    vectors[crowd], vectors[1] = vectors[0], 0
     data_dir = write_tables(tmp_path, user_factors=[(user - 700, 12, list(x)) for user, x in enumerate(vectors)])
     assert 0.86 < share_of_true_neighbours(discovering.approx_similar_users(spark, data_dir), data_dir) < 1
 
