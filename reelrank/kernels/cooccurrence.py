@@ -9,14 +9,18 @@ from reelrank.kernels.arrays import list_entries
 INCREMENTS_PER_STEP = 1 << 16
 
 
-def add_raters(counts: np.ndarray, rows: pa.Array, columns: pa.Array) -> None:
-    """Add 1 to ``counts[r, c]`` for each user and each ``r`` of their ``rows`` and ``c`` of their ``columns``."""
+def add_raters(counts: np.ndarray, rows: pa.Array, columns: pa.Array | None) -> None:
+    """Add 1 to ``counts[r, c]`` for each user and each ``r`` of their ``rows`` and ``c`` of their ``columns``.
+
+    Without ``columns``, each of a user's sorted ``rows`` is paired with those after it.
+    """
     row_user, row = list_entries(rows)
-    column_user, column = list_entries(columns)
-    bounds = np.searchsorted(column_user, np.arange(len(columns) + 1))
+    column_user, column = (row_user, row) if columns is None else list_entries(columns)
+    bounds = np.searchsorted(column_user, np.arange(len(rows) + 1))
     order = np.argsort(row, kind="stable")
     row_start = row[order].astype(np.int64) * counts.shape[1]
-    first, size = bounds[row_user[order]], np.diff(bounds)[row_user[order]]
+    first = order + 1 if columns is None else bounds[row_user[order]]
+    size = bounds[row_user[order] + 1] - first
     before = np.cumsum(size) - size
     cuts = np.flatnonzero(np.diff(before // INCREMENTS_PER_STEP, prepend=-1, append=-1))
     cells, one = counts.reshape(-1), counts.dtype.type(1)

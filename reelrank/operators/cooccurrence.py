@@ -1,8 +1,9 @@
 """Movies that the same people rate, from the users' histories alone.
 
-The numbers of shared raters form a movie-by-movie matrix, which is computed in square tiles. Each
-task adds the histories of its share of the users to one tile, and only tiles are shuffled. No row
-per pair of a user's movies ever exists, no history is cut, and a hot movie is shared by all tasks.
+The numbers of shared raters form a symmetric movie-by-movie matrix, whose upper half is computed in
+square tiles. Each task adds the histories of its share of the users to one tile, and only tiles are
+shuffled. No row per pair of a user's movies ever exists, no history is cut, and a hot movie is shared
+by all tasks.
 """
 
 from collections.abc import Iterator
@@ -51,7 +52,7 @@ def rated_together(ratings: DataFrame, k: int = LIST_LENGTH, more_than: int = SU
     histories = materialize(
         join_lookup(rating_pairs(ratings), slots, "movie_id")
         .groupBy("user_id", "shard")
-        .agg(F.collect_set("slot").alias("slots"))
+        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
     )
     shards = (
         histories.select("shard", F.explode("slots").alias("slot"))
@@ -61,9 +62,9 @@ def rated_together(ratings: DataFrame, k: int = LIST_LENGTH, more_than: int = SU
         .groupBy("shard")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "movie_id", "n_raters"))).alias("movies"))
     )
-    tasks_per_tile = pieces(task_count(ratings.sparkSession, (n_ratings or 0) * n_shards, *TASK_RATINGS), n_shards**2)
+    tasks = task_count(ratings.sparkSession, (n_ratings or 0) * n_shards, *TASK_RATINGS, bulky_output=True)
     winners = (
-        _shared_raters(histories, n_shards, width, tasks_per_tile)
+        _shared_raters(histories, n_shards, width, tasks)
         .join(shards.toDF("row_shard", "row_movies"), "row_shard")
         .join(shards.toDF("column_shard", "column_movies"), "column_shard")
         .mapInArrow(partial(_best_of_stripes, width, k), OVERLAP_SCHEMA)
@@ -72,18 +73,20 @@ def rated_together(ratings: DataFrame, k: int = LIST_LENGTH, more_than: int = SU
     return best.select("movie_id", "list_position", "other_movie_id", "n_both", "overlap")
 
 
-def _shared_raters(histories: DataFrame, n_shards: int, width: int, tasks_per_tile: int) -> DataFrame:
+def _shared_raters(histories: DataFrame, n_shards: int, width: int, tasks: int) -> DataFrame:
     """Return the stripes of all tiles, given each user's ``slots`` in each ``shard`` of the movies."""
     rows = histories.toDF("user_id", "row_shard", "rows")
     if n_shards == 1:
-        sides = rows.withColumns({"column_shard": F.col("row_shard"), "columns": F.col("rows")})
+        sides = rows.withColumn("column_shard", F.col("row_shard"))
     else:
         sides = rows.join(histories.toDF("user_id", "column_shard", "columns"), "user_id")
-    tile = F.col("row_shard") * n_shards + F.col("column_shard")
+        sides = sides.where("row_shard <= column_shard")
+    n_tiles, tile = n_shards * (n_shards + 1) // 2, F.expr("column_shard * (column_shard + 1) DIV 2 + row_shard")
+    tasks_per_tile = pieces(tasks, n_tiles)
     task = tile * tasks_per_tile + hash_bucket("user_id", tasks_per_tile)
     stripe = pieces(width, max(MIN_STRIPES, tasks_per_tile))
     return (
-        sides.repartitionById(n_shards**2 * tasks_per_tile, task.cast("int"))
+        sides.repartitionById(n_tiles * tasks_per_tile, task.cast("int"))
         .mapInArrow(partial(_count_tile, width, stripe), STRIPE_SCHEMA)
         .repartition(*STRIPE)
         .sortWithinPartitions(*STRIPE)
@@ -95,10 +98,15 @@ def _count_tile(width: int, stripe: int, batches: Iterator[pa.RecordBatch]) -> I
     counts, tile = np.zeros((width, width), np.int32), None
     for batch in batches:
         tile = batch["row_shard"][0].as_py(), batch["column_shard"][0].as_py()
-        add_raters(counts, batch["rows"], batch["columns"])
+        add_raters(counts, batch["rows"], None if tile[0] == tile[1] else batch["columns"])
     if tile is not None:
         for first in range(0, width, stripe):
-            yield _stripe_row((*tile, first), counts[first : first + stripe])
+            yield _stripe_row((*tile, first), counts[first : first + stripe, _first_column(*tile, first) :])
+
+
+def _first_column(row_shard: int, column_shard: int, first: int) -> int:
+    """Where a stripe's counts begin: on the diagonal, all columns before its first row are empty."""
+    return first if row_shard == column_shard else 0
 
 
 def _add_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,19 +121,22 @@ def _stripe_row(key: tuple[int, int, int], counts: np.ndarray) -> pa.RecordBatch
 def _best_of_stripes(width: int, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for stripe in batch.to_struct_array():
-            counts = np.frombuffer(stripe["counts"].as_buffer(), np.int64).reshape(-1, width)
+            key = [stripe[name].as_py() for name in STRIPE]
+            counts = np.frombuffer(stripe["counts"].as_buffer(), np.int64).reshape(-1, width - _first_column(*key))
             movies = stripe["row_movies"].values.slice(stripe["first"].as_py(), len(counts))
+            others = stripe["column_movies"].values[_first_column(*key) :]
             _, movie_id, raters = (field.to_numpy() for field in movies.flatten())
-            _, other_id, other_raters = (field.to_numpy() for field in stripe["column_movies"].values.flatten())
+            _, other_id, other_raters = (field.to_numpy() for field in others.flatten())
             both = counts[: len(movie_id), : len(other_id)]
             overlap = both / (raters[:, None] + other_raters - both)
-            picks = highest(np.where((both > 0) & (movie_id[:, None] != other_id), overlap, -np.inf), k)
-            row, column = np.nonzero(picks >= 0)[0], picks[picks >= 0]
-            yield pa.record_batch(
-                {
-                    "movie_id": movie_id[row],
-                    "other_movie_id": other_id[column],
-                    "n_both": both[row, column],
-                    "overlap": overlap[row, column],
-                }
-            )
+            yield _best_of_rows(movie_id, other_id, both, overlap, k)
+            yield _best_of_rows(other_id, movie_id, both.T, overlap.T, k)
+
+
+def _best_of_rows(
+    movie_id: np.ndarray, other_id: np.ndarray, both: np.ndarray, overlap: np.ndarray, k: int
+) -> pa.RecordBatch:
+    picks = highest(np.ascontiguousarray(np.where(both > 0, overlap, -np.inf)), k)
+    row, column = np.nonzero(picks >= 0)[0], picks[picks >= 0]
+    columns = [movie_id[row], other_id[column], both[row, column], overlap[row, column]]
+    return pa.record_batch(columns, names=["movie_id", "other_movie_id", "n_both", "overlap"])
