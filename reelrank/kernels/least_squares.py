@@ -103,22 +103,6 @@ class Regression:
         upper = np.flatnonzero(np.triu(np.ones((rank, rank + 1))))
         return np.column_stack([products.reshape(len(products), -1).take(upper, axis=1), self.counts])
 
-    def errors(self, vectors: np.ndarray, fixed: np.ndarray, fixed_known: np.ndarray) -> np.ndarray:
-        """Return a row for each part: its ratings, how many of them can be scored, and their squared error."""
-        side = self.side
-        owner = np.repeat(np.arange(len(side.ids)), side.sizes)
-        miss = side.mean.copy()
-        for start in range(0, len(miss), ENTRIES_PER_STEP):
-            here = slice(start, start + ENTRIES_PER_STEP)
-            miss[here] -= np.einsum("ij,ij->i", vectors.take(owner[here], axis=0), fixed.take(side.other[here], axis=0))
-        weight = np.ones(len(miss))
-        weight[side.merged] = side.n_ratings
-        squared = weight * miss * miss
-        squared[side.merged] += side.scatter
-        scored = (self.counts > 0)[owner] & fixed_known[side.other]
-        sums = [np.bincount(side.part, values) for values in (weight, weight * scored, np.where(scored, squared, 0))]
-        return np.column_stack(sums)
-
     def _stacks(self, fixed: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Yield runs of ids with equally many entries, each as a stack of matrices with rows ``[*y, rating]``."""
         side, starts = self.side, self._starts
@@ -137,6 +121,24 @@ class Regression:
                 yield first, end, stack.reshape(end - first, -1, table.shape[1])
 
 
+def part_errors(
+    side: Side, vectors: np.ndarray, known: np.ndarray, fixed: np.ndarray, fixed_known: np.ndarray
+) -> np.ndarray:
+    """Return a row for each part: its ratings, how many have both vectors known, and the squared error of those."""
+    owner = np.repeat(np.arange(len(side.ids)), side.sizes)
+    miss = side.mean.copy()
+    for start in range(0, len(miss), ENTRIES_PER_STEP):
+        here = slice(start, start + ENTRIES_PER_STEP)
+        miss[here] -= np.einsum("ij,ij->i", vectors.take(owner[here], axis=0), fixed.take(side.other[here], axis=0))
+    weight = np.ones(len(miss))
+    weight[side.merged] = side.n_ratings
+    squared = weight * miss * miss
+    squared[side.merged] += side.scatter
+    scored = known[owner] & fixed_known[side.other]
+    sums = [np.bincount(side.part, values) for values in (weight, weight * scored, np.where(scored, squared, 0))]
+    return np.column_stack(sums)
+
+
 def _ridge(gram: np.ndarray, target: np.ndarray, reg: float, counts: np.ndarray) -> np.ndarray:
     diagonal = np.einsum("ijj->ij", gram)
     diagonal += reg * np.maximum(counts, 1)[:, None]

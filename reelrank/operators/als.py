@@ -12,9 +12,9 @@ one by the size of the catalogue.
 import math
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 from typing import Any, NamedTuple
@@ -29,10 +29,10 @@ from reelrank.defaults import ITERATIONS, REGULARISATION, SEED
 from reelrank.functions.hashing import hash_bucket, uniform_draw
 from reelrank.functions.metrics import error
 from reelrank.kernels.arrays import concatenate_lists, sum_by_key, to_matrix, to_vector_column
-from reelrank.kernels.least_squares import Regression, Side, equation_width, lay_out, solve
+from reelrank.kernels.least_squares import Regression, Side, equation_width, lay_out, part_errors, solve
 from reelrank.operators.model import FactorModel
 from reelrank.operators.partitioning import pieces, task_count
-from reelrank.operators.ratings import TRIPLE, is_complete_rating, merge_hot_repeats
+from reelrank.operators.ratings import TRIPLE, filter_users, is_complete_rating, merge_hot_repeats
 from reelrank.operators.refitting import refit
 from reelrank.sources.scratch import materialize, release
 
@@ -93,8 +93,8 @@ class Trainer(ABC):
         """Measure each fit on every part that has ratings."""
 
     @abstractmethod
-    def model(self, fit: Any) -> FactorModel:
-        """Return a fit's vectors, which stay usable after the trainer is closed."""
+    def model(self, fit: Any, users: Collection[int] | None = None) -> FactorModel:
+        """Return a fit's vectors, of all users or the given ones. They stay usable after the trainer is closed."""
 
     @abstractmethod
     def discard(self, fit: Any) -> None:
@@ -117,17 +117,23 @@ class Trainer(ABC):
 
 
 def open_trainer(
-    ratings: DataFrame, setups: Sequence[Setup], seed: int = SEED, start: DataFrame | None = None
+    ratings: DataFrame,
+    setups: Sequence[Setup],
+    seed: int = SEED,
+    start: DataFrame | None = None,
+    movie_counts: DataFrame | None = None,
 ) -> closing[Trainer]:
     """Prepare to fit ``setups`` to ratings, which are all in part 0 unless they have a ``part`` column.
 
     Movies start from seeded random vectors or, given ``start``, from its ``(movie_id, features)``
-    and from zero where it has none.
+    and from zero where it has none. ``movie_counts``, rows of ``(movie_id, n_ratings)`` that add up to
+    each movie's ratings, saves a pass over them.
     """
     rank = max(setup.rank for setup in setups)
     part = F.col("part") if "part" in ratings.columns else F.lit(0)
     ratings = ratings.where(is_complete_rating()).select(*TRIPLE, part.alias("part")).to(StructType.fromDDL(ROW_SCHEMA))
-    movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n_ratings"))
+    counted = ratings.withColumn("n_ratings", F.lit(1)) if movie_counts is None else movie_counts
+    movies = counted.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_ratings"))
     if start is None:
         features = F.transform(
             F.sequence(F.lit(0), F.lit(rank - 1)),
@@ -161,8 +167,8 @@ class JoinTrainer(Trainer):
     def scores(self, fits: Sequence[FactorModel]) -> list[dict[int, Score]]:
         return [self._scores(fit) for fit in fits]
 
-    def model(self, fit: FactorModel) -> FactorModel:
-        return fit
+    def model(self, fit: FactorModel, users: Collection[int] | None = None) -> FactorModel:
+        return fit if users is None else replace(fit, users=filter_users(fit.users, users))
 
     def discard(self, fit: FactorModel) -> None:
         release(fit.users)
@@ -199,7 +205,10 @@ class BlockFit(NamedTuple):
     known: np.ndarray | None = None
 
 
-Block = tuple[Side, Side]
+# A block's three layouts: what some setup learns from, by user and by movie, and the rest by user.
+# Each pass reads only those that it needs. An empty layout is None.
+BY_USER, BY_MOVIE, HELD_OUT = LAYOUTS = ("by_user", "by_movie", "held_out")
+Block = tuple[Side | None, ...]
 
 
 class BlockTrainer(Trainer):
@@ -220,14 +229,16 @@ class BlockTrainer(Trainer):
         self._movie_ids = catalogue["movie_id"].to_numpy()
         self._start = [BlockFit(setup.parts, setup.reg, start[:, : setup.rank]) for setup in setups]
         self._fits_per_pass = MAX_TASK_EQUATIONS // max(1, len(catalogue) * equation_width(rank))
-        self._tasks = task_count(self._spark, n_ratings * len(setups), MIN_TASK_WORK, BLOCK_RATINGS * len(setups))
+        work, most = n_ratings * len(setups), BLOCK_RATINGS * len(setups)
+        self._tasks = task_count(self._spark, work, MIN_TASK_WORK, most, bulky_output=True)
+        pack = partial(_pack_blocks, self._movie_ids, [part for setup in setups for part in setup.parts])
         entries = merge_hot_repeats(ratings, "part")
         self._blocks = (
             entries.groupBy(hash_bucket("user_id", pieces(n_ratings, BUNDLE_RATINGS)))
             .agg(*(F.collect_list(name).alias(name) for name in entries.columns))
             .select(*entries.columns)
             .coalesce(self._tasks)
-            .mapInArrow(partial(_pack_blocks, self._movie_ids), "block binary")
+            .mapInArrow(pack, ", ".join(f"{layout} binary" for layout in LAYOUTS))
             .persist()
         )
 
@@ -241,11 +252,11 @@ class BlockTrainer(Trainer):
     def scores(self, fits: Sequence[BlockFit]) -> list[dict[int, Score]]:
         return [scores for group in self._passes(fits) for scores in self._scores(group)]
 
-    def model(self, fit: BlockFit) -> FactorModel:
-        with self._over_blocks([fit], _user_vectors, "user_id bigint, features array<double>") as vectors:
-            users = materialize(vectors)
+    def model(self, fit: BlockFit, users: Collection[int] | None = None) -> FactorModel:
+        with self._over_blocks([fit], [BY_USER], _user_vectors, "user_id bigint, features array<double>") as vectors:
+            kept = materialize(vectors if users is None else filter_users(vectors, users))
         movies = {"movie_id": self._movie_ids[fit.known], "features": to_vector_column(fit.vectors[fit.known])}
-        return FactorModel(users, self._spark.createDataFrame(pa.table(movies)), fit.vectors.shape[1])
+        return FactorModel(kept, self._spark.createDataFrame(pa.table(movies)), fit.vectors.shape[1])
 
     def discard(self, fit: BlockFit) -> None:
         """A fit is only arrays, so there is nothing to free."""
@@ -257,7 +268,9 @@ class BlockTrainer(Trainer):
         return [fits[first : first + self._fits_per_pass] for first in range(0, len(fits), self._fits_per_pass)]
 
     @contextmanager
-    def _over_blocks(self, fits: Sequence[BlockFit], step: Callable, schema: str) -> Iterator[DataFrame]:
+    def _over_blocks(
+        self, fits: Sequence[BlockFit], layouts: Sequence[str], step: Callable, schema: str
+    ) -> Iterator[DataFrame]:
         """Apply ``step(fits, blocks)`` in each task. The result is valid while the fits stay broadcast."""
         shared = self._spark.sparkContext.broadcast([tuple(fit) for fit in fits])
 
@@ -265,14 +278,14 @@ class BlockTrainer(Trainer):
             return step([BlockFit(*fit) for fit in shared.value], _unpack_blocks(batches))
 
         try:
-            yield self._blocks.mapInArrow(run, schema)
+            yield self._blocks.select(*layouts).mapInArrow(run, schema)
         finally:
             shared.destroy()
 
     def _refit(self, fits: Sequence[BlockFit]) -> Iterator[BlockFit]:
         add_up = partial(_movie_equations, pieces(len(self._movie_ids), self._tasks))
         solve_all = partial(_solve_stripes, [(fit.previous.shape[1], fit.reg) for fit in fits])
-        with self._over_blocks(fits, add_up, "fit int, first int, equations binary") as stripes:
+        with self._over_blocks(fits, [BY_USER, BY_MOVIE], add_up, "fit int, first int, equations binary") as stripes:
             grouped = stripes.repartition("fit", "first").sortWithinPartitions("fit", "first")
             solved = grouped.mapInArrow(solve_all, "fit int, first int, vectors binary, known binary").toArrow()
         for index, fit in enumerate(fits):
@@ -281,7 +294,7 @@ class BlockTrainer(Trainer):
             yield fit._replace(vectors=vectors, known=np.frombuffer(b"".join(own["known"]), bool))
 
     def _scores(self, fits: Sequence[BlockFit]) -> list[dict[int, Score]]:
-        with self._over_blocks(fits, _errors, "fit int, part int, sums array<double>") as errors:
+        with self._over_blocks(fits, [BY_USER, HELD_OUT], _errors, "fit int, part int, sums array<double>") as errors:
             totals = errors.groupBy("fit", "part").agg(*(F.sum(F.col("sums")[i]) for i in range(3))).collect()
         scores = [{} for _ in fits]
         for index, part, n_ratings, n_scored, squared_error in totals:
@@ -289,23 +302,30 @@ class BlockTrainer(Trainer):
         return scores
 
 
-def _pack_blocks(movie_ids: np.ndarray, bundles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay out each block as one binary value, which Spark caches and hands back without converting it."""
+def _pack_blocks(
+    movie_ids: np.ndarray, learned_parts: list[int], bundles: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Make each layout of each block one binary value, which Spark caches and hands back without converting it."""
     for entries in concatenate_lists(bundles, BLOCK_RATINGS):
-        yield pa.record_batch({"block": [pickle.dumps([tuple(side) for side in lay_out(entries, movie_ids)], 5)]})
+        is_learned = np.isin(entries["part"], learned_parts)
+        learned, held_out = (
+            lay_out({name: values[rows] for name, values in entries.items()}, movie_ids) if rows.any() else ((), ())
+            for rows in (is_learned, ~is_learned)
+        )
+        yield pa.record_batch([[pickle.dumps(tuple(side), 5)] for side in (*learned, held_out[0])], names=LAYOUTS)
 
 
 def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
-        for block in batch["block"]:
-            users, movies = pickle.loads(block.as_buffer())
-            yield Side(*users), Side(*movies)
+        for block in zip(*batch.columns, strict=True):
+            layouts = (pickle.loads(layout.as_buffer()) for layout in block)
+            yield tuple(Side(*fields) if fields else None for fields in layouts)
 
 
 def _movie_equations(stripe: int, fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
     """Refit a task's users, and emit its share of the movies' equations in stripes of movies."""
     totals = [np.zeros((len(fit.previous), equation_width(fit.previous.shape[1]))) for fit in fits]
-    for block in blocks:
+    for block in filter(all, blocks):
         for parts in {fit.parts for fit in fits}:
             users, movies = (Regression(side, parts) for side in block)
             for fit, total in zip(fits, totals, strict=True):
@@ -332,18 +352,25 @@ def _solve_stripes(settings: list[tuple[int, float]], stripes: Iterator[pa.Recor
 
 
 def _errors(fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-    for side, _ in blocks:
+    for learned, held_out in blocks:
+        sides = [side for side in (learned, held_out) if side]
+        ids, places = np.unique(np.concatenate([side.ids for side in sides]), return_inverse=True)
+        places = np.split(places, [len(sides[0].ids)])
         for index, fit in enumerate(fits):
-            users = Regression(side, fit.parts)
-            sums = users.errors(users.fit(fit.previous, fit.reg), fit.vectors, fit.known)
-            parts = np.flatnonzero(sums[:, 0]).astype(np.int32)
-            columns = {"fit": np.full_like(parts, index), "part": parts, "sums": to_vector_column(sums[parts])}
-            yield pa.record_batch(columns)
+            vectors, known = np.zeros((len(ids), fit.vectors.shape[1])), np.zeros(len(ids), bool)
+            if learned:
+                users = Regression(learned, fit.parts)
+                vectors[places[0]], known[places[0]] = users.fit(fit.previous, fit.reg), users.counts > 0
+            for side, own in zip(sides, places, strict=False):
+                sums = part_errors(side, vectors[own], known[own], fit.vectors, fit.known)
+                parts = np.flatnonzero(sums[:, 0]).astype(np.int32)
+                columns = {"fit": np.full_like(parts, index), "part": parts, "sums": to_vector_column(sums[parts])}
+                yield pa.record_batch(columns)
 
 
 def _user_vectors(fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
     (fit,) = fits
-    for side, _ in blocks:
+    for (side,) in filter(all, blocks):
         users = Regression(side, fit.parts)
         known = users.counts > 0
         vectors = users.fit(fit.previous, fit.reg)[known]

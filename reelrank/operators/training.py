@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import islice, product
 from statistics import fmean
@@ -56,13 +56,18 @@ def train_als(
     iterations: int = ITERATIONS,
     reg: float = REGULARISATION,
     seed: int = SEED,
+    movie_counts: DataFrame | None = None,
+    users: Collection[int] | None = None,
 ) -> tuple[FactorModel, Score]:
-    """Fit one model to all ratings, and return it with its error on them."""
-    with open_trainer(ratings.select(*TRIPLE), [Setup(rank, reg)], seed) as trainer:
+    """Fit one model to all ratings, and return it with its error on them.
+
+    ``movie_counts`` goes to :func:`open_trainer`. Given ``users``, only their vectors are kept.
+    """
+    with open_trainer(ratings.select(*TRIPLE), [Setup(rank, reg)], seed, movie_counts=movie_counts) as trainer:
         fits = trainer.fit(iterations)
         score = Score.total(trainer.scores(fits)[0].values())
         log.info("Fitted rank %d to %d ratings with RMSE %s", rank, score.n_ratings, score.rmse)
-        return trainer.model(fits[0]), score
+        return trainer.model(fits[0], users), score
 
 
 def train_with_mllib(
