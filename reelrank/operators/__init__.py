@@ -10,6 +10,7 @@ from reelrank.operators.catalogue import (
     catalogue_counts,
     eligible_movies,
     listed_movies,
+    movie_overview,
     movie_titles,
     unrated_for_profile,
     unrated_per_user,
@@ -19,9 +20,12 @@ from reelrank.operators.catalogue import (
 from reelrank.operators.clustering import SEGMENTS, cluster_users
 from reelrank.operators.cooccurrence import rated_together
 from reelrank.operators.deliveries import (
-    accepted_folders,
-    accepted_rows,
+    REPORT_COLUMNS,
+    accepted_records,
     check_deliveries,
+    check_records,
+    delivered_records,
+    due_files,
     files_ending_in,
     files_named,
     parse_movies,
@@ -53,7 +57,6 @@ from reelrank.operators.events import (
     complete_events,
     counted_events,
     drop_copies,
-    latest_events,
     latest_stored_ratings,
     superseding_events,
 )
@@ -75,13 +78,12 @@ from reelrank.operators.ratings import (
     merge_hot_repeats,
     movie_ids,
     movie_rating_stats,
-    partition_by_user,
+    pairs_of_users,
     rated_movies_per_user,
     rating_histories,
     rating_pairs,
     rating_stats,
     rating_totals,
-    split_hot_users,
     top_user_ids,
     user_ids,
 )
@@ -119,134 +121,3 @@ from reelrank.operators.training import (
     train_with_mllib,
     warm_start,
 )
-
-__all__ = [
-    "ENTRY",
-    "LATEST_SCHEMA",
-    "MATCH_SCHEMA",
-    "MIN_CORE_MOVIES",
-    "PAIR",
-    "SEGMENTS",
-    "TRIPLE",
-    "Candidate",
-    "FactorModel",
-    "ModelSet",
-    "Score",
-    "Setup",
-    "Sweep",
-    "accepted_folders",
-    "accepted_rows",
-    "actual_vs_predicted",
-    "add_equations",
-    "append_ratings",
-    "approx_distinct_raters",
-    "as_ratings",
-    "attach_movie_columns",
-    "attach_rating_counts",
-    "attach_titles",
-    "audit_ratings",
-    "backtest",
-    "baseline_errors",
-    "best_movies",
-    "best_rank",
-    "best_users",
-    "calibration",
-    "catalogue_counts",
-    "check_deliveries",
-    "cluster_users",
-    "cold_start_report",
-    "complete_events",
-    "connected_components",
-    "counted_events",
-    "cross_validate",
-    "distinct_users",
-    "drop_copies",
-    "eligible_movies",
-    "error_quantiles",
-    "existing_users",
-    "explain",
-    "exposure",
-    "files_ending_in",
-    "files_named",
-    "filter_min_support",
-    "filter_users",
-    "first_per_group",
-    "fit_biases",
-    "is_complete_rating",
-    "join_lookup",
-    "latest_events",
-    "latest_stored_ratings",
-    "list_changes",
-    "list_overlap",
-    "listed_movies",
-    "lowest_finite",
-    "mark_best",
-    "merge_hot_repeats",
-    "movie_ids",
-    "movie_rating_stats",
-    "movie_titles",
-    "nearly_best_movies",
-    "new_likes",
-    "number_lines",
-    "number_rows",
-    "open_trainer",
-    "parse_movies",
-    "parse_ratings",
-    "partition_by_user",
-    "preview_predictions",
-    "ranking_quality",
-    "rated_movies_per_user",
-    "rated_together",
-    "rating_components",
-    "rating_histories",
-    "rating_pairs",
-    "rating_stats",
-    "rating_totals",
-    "recommend",
-    "recommend_by_fold_in",
-    "recommend_per_model",
-    "recommend_with_fallback",
-    "refit",
-    "refreshed_lists",
-    "require_complete",
-    "retrain_with_profile",
-    "rmse",
-    "rmse_by_support",
-    "rmse_per_model",
-    "rmse_with_repeats",
-    "score_catalogue",
-    "score_unrated",
-    "screen_profiles",
-    "similar_movies",
-    "similar_users",
-    "solve_equations",
-    "split_hot_users",
-    "split_number",
-    "split_ratings",
-    "sum_equations",
-    "superseding_events",
-    "support_core",
-    "sweep_ranks",
-    "top_overall",
-    "top_per_group",
-    "top_predictions",
-    "top_tags",
-    "top_user_ids",
-    "train_als",
-    "train_as_of",
-    "train_with_mllib",
-    "unit_vectors",
-    "unrated_for_profile",
-    "unrated_per_user",
-    "unusable_tags",
-    "usable_tags",
-    "user_ids",
-    "user_movie_grid",
-    "user_rating_stats",
-    "warm_start",
-    "with_row_key",
-    "with_split",
-    "with_status",
-    "without_good_text",
-    "without_headers",
-]

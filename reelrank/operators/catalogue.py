@@ -11,7 +11,6 @@ from reelrank.operators.ratings import (
     PAIR,
     distinct_users,
     filter_min_support,
-    filter_users,
     movie_ids,
     movie_rating_stats,
     rating_pairs,
@@ -70,6 +69,12 @@ def catalogue_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return listed_movies(movies).join(counts, "movie_id", "left").fillna(0, ["n_ratings"])
 
 
+def movie_overview(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """For each movie of either table, its rating count and mean, how often it is listed, and its title."""
+    listed = movies.groupBy("movie_id").agg(F.count("*").alias("n_listed"), F.max_by("title", "row_key").alias("title"))
+    return movie_rating_stats(ratings).join(listed, "movie_id", "full").fillna(0, ["n_ratings", "n_listed"])
+
+
 def user_rating_stats(ratings: DataFrame, movies: DataFrame, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
     """Summarise each user's history, and count the catalogue movies left for them.
 
@@ -98,10 +103,10 @@ def unrated_per_user(users: DataFrame, movies: DataFrame, ratings: DataFrame) ->
     """Like :func:`user_movie_grid`, without the pairs that ``ratings`` holds.
 
     Rated movies are taken off a page before it is unfolded, so the pairs, which far outnumber the
-    input, need no shuffle.
+    input, need no shuffle. For few users of many, pass just their :func:`pairs_of_users` as ``ratings``.
     """
-    stored_movies, own_ratings = materialize(movies), rating_pairs(filter_users(ratings, users))
-    rated = join_lookup(own_ratings, movie_ids(stored_movies), "movie_id", "left_semi", skewed_like=ratings)
+    stored_movies = materialize(movies)
+    rated = join_lookup(rating_pairs(ratings), movie_ids(stored_movies), "movie_id", "left_semi")
     return _pair_up(users, stored_movies, rated)
 
 

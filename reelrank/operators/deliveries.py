@@ -1,6 +1,6 @@
 """Parsing and checking of delivered lines, given as ``(folder, file_name, byte_offset, line_text)``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.errors import MalformedDeliveryError
@@ -16,6 +16,8 @@ from reelrank.operators.joins import join_lookup
 from reelrank.operators.ranking import FILE, number_lines
 from reelrank.sources.scratch import materialize
 
+REPORT_COLUMNS = [*FILE, "status", "n_lines", "n_malformed", "first_bad_line", "first_bad_text", "folder_accepted"]
+
 
 def files_named(lines: DataFrame, *names: str) -> DataFrame:
     """Keep the lines of the files with exactly these names."""
@@ -93,9 +95,71 @@ def check_deliveries(lines: DataFrame, quoted: bool = True) -> DataFrame:
             F.collect_list(F.when(offset == F.col("bad_offset"), line))[0].alias("first_bad_text"),
         )
     )
-    status = F.when(F.col("n_lines") == 0, "missing").when(F.col("n_malformed") > 0, "malformed").otherwise("ok")
-    return files.join(first_bad, FILE, "left").select(
-        *FILE, status.alias("status"), "n_lines", "n_malformed", "first_bad_line", "first_bad_text", "folder_accepted"
+    return files.join(first_bad, FILE, "left").withColumn("status", _file_status()).select(*REPORT_COLUMNS)
+
+
+def delivered_records(lines: DataFrame, quoted: bool = True) -> DataFrame:
+    """Parse the ratings and movies files once, number their typed records by ``row_key``, and store them.
+
+    Only a malformed line keeps its text, as ``bad_text``.
+    """
+    line, name = F.col("line_text"), F.col("file_name")
+    parsed = files_named(lines, *DELIVERY_FILES).select(
+        "*",
+        F.when(name == RATINGS_FILE, rating_record(line)).alias("as_rating"),
+        F.when(name == MOVIES_FILE, movie_record(line, quoted)).alias("as_movie"),
+    )
+    typed = parsed.select(
+        *FILE,
+        "byte_offset",
+        "as_rating.user_id",
+        F.coalesce("as_rating.movie_id", "as_movie.movie_id").alias("movie_id"),
+        "as_rating.rating",
+        "as_movie.title",
+        F.when(F.col("as_rating").isNull() & F.col("as_movie").isNull(), line).alias("bad_text"),
+    )
+    return materialize(with_row_key(typed).drop("byte_offset"))
+
+
+def check_records(records: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like :func:`check_deliveries`, from the :func:`delivered_records` of ``lines``, with a ``checksum`` per file."""
+    counted = records.groupBy(*FILE).agg(
+        F.count("*").alias("n_lines"),
+        F.bit_xor(F.xxhash64("row_key", "user_id", "movie_id", "rating", "title")).alias("checksum"),
+    )
+    bad = records.where("bad_text IS NOT NULL").select(*FILE, F.struct("row_key", "bad_text").alias("bad"))
+    expected = lines.select("folder").distinct().withColumn("file_name", F.explode(F.lit(list(DELIVERY_FILES))))
+    facts = counted.unionByName(bad, allowMissingColumns=True).unionByName(expected, allowMissingColumns=True)
+    files = facts.groupBy(*FILE).agg(
+        F.zeroifnull(F.sum("n_lines")).alias("n_lines"),
+        F.count("bad").alias("n_malformed"),
+        F.min("bad")["row_key"].alias("first_bad_line"),
+        F.min("bad")["bad_text"].alias("first_bad_text"),
+        F.max("checksum").alias("checksum"),
+    )
+    accepted = F.max("n_malformed").over(Window.partitionBy("folder")) == 0
+    return materialize(files.withColumns({"status": _file_status(), "folder_accepted": accepted}))
+
+
+def due_files(files: DataFrame, loaded: DataFrame, replace: bool) -> DataFrame:
+    """Pick the accepted files of :func:`check_records` that would change what is ``loaded``.
+
+    Like the result, ``loaded`` has a row per file, with the ``n_rows`` that the table holds of it and
+    the ``key_offset`` that lifts its row keys above those of all files loaded before it.
+    """
+    known = loaded.selectExpr(*FILE, "checksum AS old_checksum", "n_rows AS old_rows", "key_offset + n_lines AS top")
+    same_name = Window.partitionBy("file_name")
+    compared = files.join(known, FILE, "full").withColumn("last_key", F.zeroifnull(F.max("top").over(same_name)))
+    n_rows = F.col("n_lines") if replace else F.greatest("n_lines", "old_rows")
+    new_content = (F.col("status") == "ok") & ~F.col("checksum").eqNullSafe(F.col("old_checksum"))
+    offset = F.col("last_key") + F.sum("n_lines").over(same_name.orderBy("folder")) - F.col("n_lines")
+    return compared.where(F.col("folder_accepted") & (new_content | (n_rows < F.col("old_rows")))).select(
+        *FILE,
+        "checksum",
+        "n_lines",
+        n_rows.alias("n_rows"),
+        offset.alias("key_offset"),
+        F.col("old_rows").isNotNull().alias("redelivered"),
     )
 
 
@@ -110,20 +174,14 @@ def require_complete(report: DataFrame) -> None:
     raise MalformedDeliveryError(f"Line {fault.first_bad_line} of {path} is malformed: {fault.first_bad_text!r}")
 
 
-def accepted_folders(report: DataFrame) -> DataFrame:
-    """The folders that a result of :func:`check_deliveries` accepts, each once."""
-    return files_named(report, RATINGS_FILE).where("folder_accepted").select("folder")
+def accepted_records(records: DataFrame, files: DataFrame, name: str) -> DataFrame:
+    """Keep the records of the files called ``name`` whose folder :func:`check_records` accepts."""
+    folders = files_named(files, name).where("folder_accepted").select("folder")
+    return join_lookup(files_named(records, name), folders, "folder", "left_semi")
 
 
-def accepted_rows(lines: DataFrame, report: DataFrame, quoted: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Return the ratings and the movies of the folders that ``report`` accepts, keyed by line number."""
-    accepted = join_lookup(files_named(lines, *DELIVERY_FILES), accepted_folders(report), "folder", "left_semi")
-    ratings = parse_ratings(with_row_key(files_named(accepted, RATINGS_FILE)))
-    movies = parse_movies(with_row_key(files_named(accepted, MOVIES_FILE)), quoted)
-    return (
-        ratings.select("folder", "row_key", "user_id", "movie_id", "rating"),
-        movies.select("folder", "row_key", "movie_id", "title"),
-    )
+def _file_status() -> Column:
+    return F.when(F.col("n_lines") == 0, "missing").when(F.col("n_malformed") > 0, "malformed").otherwise("ok")
 
 
 def _unpack(lines: DataFrame, record: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from reelrank.sources.scratch import materialize
 
 PAIR = ["user_id", "movie_id"]
 TRIPLE = ["user_id", "movie_id", "rating"]
+HISTORY_TYPE = "array<struct<movie_id bigint, times bigint>>"
 
 # The most rows of one user that a task gathers without their repeats having been merged.
 MAX_GATHERED_ROWS = 500_000
@@ -141,7 +142,7 @@ def rating_histories(ratings: DataFrame) -> DataFrame:
     It has one entry per distinct movie, however often an account repeats its ratings.
     """
     counted = ratings.groupBy(*PAIR).agg(F.count("*").alias("times"))
-    history = F.sort_array(F.collect_list(F.struct("movie_id", "times")))
+    history = F.sort_array(F.collect_list(F.struct("movie_id", "times"))).cast(HISTORY_TYPE)
     return counted.groupBy("user_id").agg(history.alias("history"))
 
 
@@ -165,3 +166,8 @@ def top_user_ids(ratings: DataFrame, k: int = 3, distinct: bool = False) -> Data
 def existing_users(rows: DataFrame, ratings: DataFrame) -> DataFrame:
     """The distinct users of ``rows`` who have at least one rating; stored, as it costs a pass over the ratings."""
     return materialize(distinct_users(filter_users(ratings, distinct_users(rows))))
+
+
+def pairs_of_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """What some distinct users have rated, each pair once; stored, so that one pass over the ratings serves a job."""
+    return materialize(rating_pairs(filter_users(ratings, users)).distinct())

@@ -15,7 +15,15 @@ from reelrank.operators.catalogue import attach_movie_columns, listed_movies, un
 from reelrank.operators.joins import join_lookup
 from reelrank.operators.model import FactorModel, ModelSet
 from reelrank.operators.ranking import first_per_group, top_overall, top_per_group
-from reelrank.operators.ratings import PAIR, as_ratings, distinct_users, existing_users, filter_users, rating_pairs
+from reelrank.operators.ratings import (
+    PAIR,
+    as_ratings,
+    distinct_users,
+    existing_users,
+    filter_users,
+    pairs_of_users,
+    rating_pairs,
+)
 from reelrank.operators.refitting import refit
 from reelrank.operators.scoring import best_movies, unit_vectors
 from reelrank.sources.scratch import materialize
@@ -45,7 +53,7 @@ def recommend_with_fallback(
     Ranking by average is scoring with a model of rank 1, in which every user is ``[1]`` and every
     movie ``[avg_rating]``.
     """
-    own_ratings = materialize(rating_pairs(filter_users(ratings, users)).distinct())
+    own_ratings = pairs_of_users(ratings, users)
     unknown = users.join(model.users, "user_id", "left_anti")
     by_average = FactorModel(
         unknown.select("user_id", F.array(F.lit(1.0)).alias("features")),

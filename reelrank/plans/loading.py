@@ -5,19 +5,32 @@ CSV files, or be a pattern such as ``deliveries/*`` for many folders.
 """
 
 import logging
+from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
 from reelrank.functions.lines import DELIVERY_FILES, MOVIES_FILE, RATINGS_FILE
+from reelrank.sources.catalog import publish_as
 from reelrank.sources.dataset import SCHEMAS, Dataset
-from reelrank.sources.scratch import materialize
-from reelrank.sources.tables import FIRST_RUN, Store
+from reelrank.sources.external import Source
+from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.tables import FIRST_RUN, Store, Table
 
 log = logging.getLogger(__name__)
 
 CURRENT_RATINGS_SCHEMA = f"{ops.LATEST_SCHEMA}, stored_rating double"
+LEDGER_SCHEMA = (
+    "folder string, file_name string, checksum bigint, n_lines bigint, n_rows bigint, key_offset bigint, "
+    "redelivered boolean, load string"
+)
+
+FILE_OF_TABLE = {"ratings": RATINGS_FILE, "movies": MOVIES_FILE}
+
+# Readers skip the old rows of up to this many redelivered folders by name. Beyond that, the table is rewritten.
+MAX_AMENDED_FOLDERS = 1000
 
 
 def ingest_dataset(
@@ -36,6 +49,9 @@ def ingest_dataset(
     ``header`` lets files start with a header line. ``strict`` fails on a rejected folder or a missing
     file before any row is loaded. A folder delivered again overwrites its rows by key, and with
     ``replace`` also loses those that the new files no longer have.
+
+    A load writes only the files that are new or changed, so reading a table stays a plain scan. The
+    column ``load_key`` orders the rows of all loads, and later jobs take it for their ``row_key``.
     """
     lines = Dataset(spark, data_dir).deliveries
     lines = ops.without_headers(lines) if header else lines
@@ -47,19 +63,32 @@ def load_deliveries(
     lines: DataFrame, store: Store, *, quoted: bool = True, strict: bool = False, replace: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Do the work of :func:`ingest_dataset` for given lines, and return the two stored tables."""
-    report = _checked(lines, store, quoted)
-    if strict:
-        ops.require_complete(report)
-    stored = []
-    for name, rows in zip(("ratings", "movies"), ops.accepted_rows(lines, report, quoted), strict=True):
-        table = store.table(name, rows.schema, ["folder", "row_key"])
-        if replace:
-            others = ops.join_lookup(table.read(), ops.accepted_folders(report), "folder", "left_anti")
-            table.replace(others.unionByName(rows))
-        else:
-            table.upsert(rows)
-        stored.append(table.read())
-    return tuple(stored)
+    with scratch_scope(store.spark):
+        records, files = _checked(lines, store, quoted)
+        if strict:
+            ops.require_complete(files)
+        tables, ledger, load = _delivery_tables(store), store.table("loaded_files", LEDGER_SCHEMA), uuid4().hex
+        ledger.append(ops.due_files(files, loaded_files(store), replace).withColumn("load", F.lit(load)))
+        for name, table in tables.items():
+            due = ops.files_named(ledger.read(), name).where(F.col("load") == load)
+            _write_files(ops.files_named(records, name), due, table, load)
+    return tuple(table.read() for table in tables.values())
+
+
+def loaded_files(store: Store) -> DataFrame:
+    """The latest entry of each file in the store's ledger.
+
+    An entry is made before its rows are written, and counts once their table holds a write of the same label.
+    """
+    ledger = store.table("loaded_files", LEDGER_SCHEMA)
+    if not ledger.commits:
+        return ledger.read()
+    written = [
+        F.when(F.col("file_name") == name, F.col("load").isin([commit.label for commit in table.commits]))
+        for name, table in _delivery_tables(store).items()
+    ]
+    newest_first = [F.desc("key_offset"), F.desc("n_lines")]
+    return ops.first_per_group(ledger.read().where(F.coalesce(*written)), ["folder", "file_name"], newest_first)
 
 
 def reload_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,16 +98,64 @@ def reload_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     with the last accepted folder that reaches it. That row is picked first and written once.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    lines = data.deliveries
+    records, files = _checked(data.deliveries, store)
     stored = []
-    for name, rows in zip(("ratings", "movies"), ops.accepted_rows(lines, _checked(lines, store)), strict=True):
+    for name in FILE_OF_TABLE:
         table = store.table(name, f"{SCHEMAS[name]}, folder string", ["row_key"])
         table.replace(data.table(name).withColumn("folder", F.lit(None)), FIRST_RUN)
-        table.upsert(ops.first_per_group(rows, ["row_key"], [F.desc("folder")]))
+        table.upsert(_last_per_key(records, files, name))
         stored.append(table.read())
     return _stacked(*stored).select("table_name", "row_key", *ops.TRIPLE, "title", "folder")
 
 
+def publish_named_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    ratings_name: str = "published_ratings",
+    movies_name: str = "published_movies",
+) -> DataFrame:
+    """Publish fresh copies of ``ratings`` and ``movies`` as catalog tables, and load the deliveries into them by key.
+
+    The loads are those of ``reload_dataset``. Both tables are written in full before either name moves,
+    so a reader sees a table before or after all loads. Returns, for each movie, what another session
+    that knows only the two names saw at either ``stage``.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    tables = {name: store.table(f"named_{name}", SCHEMAS[name]) for name in FILE_OF_TABLE}
+
+    def publish(stage: str) -> DataFrame:
+        publish_as(tables["ratings"], ratings_name)
+        publish_as(tables["movies"], movies_name)
+        reader = spark.newSession()
+        seen = ops.movie_overview(reader.table(ratings_name), reader.table(movies_name))
+        return materialize(seen.select(F.lit(stage).alias("stage"), "*"), session=spark)
+
+    records, files = _checked(data.deliveries, store)
+    for name, table in tables.items():
+        table.replace(data.table(name))
+    before = publish("before")
+    for name, table in tables.items():
+        loaded = _last_per_key(records, files, name).select(*table.columns)
+        table.replace(table.read().join(loaded, "row_key", "left_anti").unionByName(loaded))
+    return before.unionByName(publish("after"))
+
+
+def import_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the typed tables ``ratings`` and ``movies`` by the rows of any two Spark data sources.
+
+    Each source is a ``Source``, or a JSON object with its ``table``, ``location``, ``format``, ``options``
+    and ``fields``. A missing field, or a value that does not fit its column, fails before any write.
+    """
+    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
+    given = {"ratings": data.ratings, "movies": data.movies}
+    for rows in given.values():
+        rows.write.format("noop").mode("append").save()
+    stored = [store.publish(name, rows) for name, rows in given.items()]
+    return _stacked(*stored).select("table_name", "row_key", *ops.TRIPLE, "title")
+
+
 def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, without loading, which folders would be rejected, which files are missing and which line is bad first."""
     return ops.check_deliveries(Dataset(spark, data_dir).deliveries)
@@ -86,7 +163,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ratings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse every line of the delivered rating files, keeping the malformed ones in ``malformed_ratings``."""
-    lines = ops.files_named(Dataset(spark, data_dir).deliveries, RATINGS_FILE)
+    lines = Dataset(spark, data_dir).delivered_file(RATINGS_FILE)
     parsed = materialize(ops.without_good_text(ops.with_status(ops.parse_ratings(ops.number_lines(lines)))))
     malformed = parsed.where(F.col("status") == "malformed").select("folder", "line_number", "line_text")
     Store(spark, output_dir).publish("malformed_ratings", malformed)
@@ -95,7 +172,7 @@ def read_ratings_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def read_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every line of the delivered catalogue files, with each title both unquoted and cut at its first comma."""
-    lines = ops.files_named(Dataset(spark, data_dir).deliveries, MOVIES_FILE)
+    lines = Dataset(spark, data_dir).delivered_file(MOVIES_FILE)
     parsed = ops.with_status(ops.parse_movies(ops.number_lines(lines)))
     return parsed.select("folder", "line_number", "status", "movie_id", "title", "title_cut")
 
@@ -120,7 +197,7 @@ def append_delivered_ratings(spark: SparkSession, data_dir: str, output_dir: str
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     origin = ["folder", "byte_offset"]
-    parsed = ops.parse_ratings(ops.files_named(data.deliveries, RATINGS_FILE))
+    parsed = ops.parse_ratings(data.delivered_file(RATINGS_FILE))
     store.put_rows("rejected_rating_lines", parsed.where("NOT well_formed").select(*origin, "line_text"), origin)
     table = store.table("ratings", f"{SCHEMAS['ratings']}, folder string, byte_offset bigint")
     table.replace(data.ratings.withColumns(dict.fromkeys(origin, F.lit(None))), FIRST_RUN)
@@ -154,24 +231,82 @@ def load_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return store.publish("tags", ops.usable_tags(records))
 
 
-def put_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str = "ratings") -> DataFrame:
-    """Write the rows of ``ratings`` or ``movies`` under their row keys into the output folder's table of that name."""
-    return Store(spark, output_dir).put_rows(table, Dataset(spark, data_dir).table(table))
+def put_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str = "ratings", folder: str = ""
+) -> DataFrame:
+    """Write one folder's good lines over a copy of ``ratings`` or ``movies``, under their line numbers.
+
+    By default that is the last folder, by name, that has the table's file. Rows beyond the file's end,
+    and those at its malformed lines, stay as they were. Returns the whole table.
+    """
+    data = Dataset(spark, data_dir)
+    lines = data.delivered_file(FILE_OF_TABLE[table])
+    records = ops.delivered_records(lines.where(F.col("folder") == (folder or lines.agg(F.max("folder")).first()[0])))
+    stored = Store(spark, output_dir).table(table, SCHEMAS[table], ["row_key"])
+    stored.replace(data.table(table), FIRST_RUN)
+    stored.upsert(records.where("bad_text IS NULL"))
+    return stored.read()
+
+
+def scan_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "ratings",
+    format: str = "",
+    options: Mapping[str, str] | None = None,
+    fields: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read a whole input table by name, with its declared columns.
+
+    With a ``format``, the location is the table itself, read by that data source with ``options``.
+    ``fields`` then names its field for each column that is called otherwise there.
+    """
+    location = Source(table, data_dir, format, options or {}, fields or {}) if format else data_dir
+    return Dataset(spark, location).table(table)
+
+
+def _delivery_tables(store: Store) -> dict[str, Table]:
+    return {
+        file_name: store.table(name, f"folder string, {SCHEMAS[name]}, load_key bigint")
+        for name, file_name in FILE_OF_TABLE.items()
+    }
+
+
+def _write_files(records: DataFrame, due: DataFrame, table: Table, load: str) -> None:
+    """Write the records of the due files. A redelivered folder is written anew, with what is left of its old rows."""
+    rows = ops.join_lookup(records, due.select("folder", "key_offset"), "folder")
+    rows = rows.withColumn("load_key", F.col("key_offset") + F.col("row_key")).select(*table.columns)
+    again = due.where("redelivered").select("folder", "n_lines", "n_rows")
+    folders = [row.folder for row in again.limit(MAX_AMENDED_FOLDERS + 1).collect()] if table.commits else []
+
+    def with_rest_of(old: DataFrame) -> DataFrame:
+        stays = "n_lines IS NULL OR row_key > n_lines AND row_key <= n_rows"
+        return rows.unionByName(ops.join_lookup(old, again, "folder", "left").where(stays).select(*table.columns))
+
+    if not folders:
+        table.append(rows, load)
+    elif len(folders) <= MAX_AMENDED_FOLDERS:
+        table.amend(with_rest_of(table.read().where(F.col("folder").isin(folders))), "folder", folders, load)
+    else:
+        table.replace(with_rest_of(table.read()), load)
 
 
-def scan_table(spark: SparkSession, data_dir: str, *, table: str = "ratings") -> DataFrame:
-    """Read a whole input table by name, with its declared columns."""
-    return Dataset(spark, data_dir).table(table)
+def _last_per_key(records: DataFrame, files: DataFrame, table: str) -> DataFrame:
+    accepted = ops.accepted_records(records, files, FILE_OF_TABLE[table])
+    return ops.first_per_group(accepted, ["row_key"], [F.desc("folder")])
 
 
-def _checked(lines: DataFrame, store: Store, quoted: bool = True) -> DataFrame:
-    """Check all folders and keep the result in ``load_report``, before any row is loaded."""
-    report = store.publish("load_report", ops.check_deliveries(lines, quoted))
+def _checked(lines: DataFrame, store: Store, quoted: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Return the lines' records and the verdict on each file, which is entered in ``load_report`` before any load."""
+    records = ops.delivered_records(lines, quoted)
+    report = ops.check_records(records, lines)
+    store.put_rows("load_report", report.select(*ops.REPORT_COLUMNS), ["folder", "file_name"])
     rejected = ~F.col("folder_accepted") & (F.col("file_name") == RATINGS_FILE)
     n_rejected, n_missing = report.agg(F.count_if(rejected), F.count_if(F.col("status") == "missing")).first()
     if n_rejected or n_missing:
         log.warning("%d folders rejected, %d files missing; see %s/load_report", n_rejected, n_missing, store.folder)
-    return report
+    return records, report
 
 
 def _stacked(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -182,6 +317,8 @@ def _stacked(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 JOBS = (
     ingest_dataset,
     reload_dataset,
+    publish_named_tables,
+    import_tables,
     validate_deliveries,
     read_ratings_csv,
     read_movies_csv,

@@ -63,6 +63,29 @@ FROM versions
 QUALIFY row_number() OVER (PARTITION BY table_name, row_key ORDER BY folder DESC NULLS LAST) = 1
 """
 
+NAMED_TABLES_SQL = f"""
+WITH seen AS (
+    SELECT 'after' AS stage, * FROM ({RELOAD_DATASET_SQL})
+    UNION ALL BY NAME SELECT 'before' AS stage, * FROM ratings
+    UNION ALL BY NAME SELECT 'before' AS stage, * FROM movies
+)
+SELECT stage, movie_id, count(rating) AS n_ratings, avg(rating) AS avg_rating,
+       count(title) AS n_listed, arg_max(title, row_key) AS title
+FROM seen
+GROUP BY ALL
+"""
+
+PUT_ROWS_SQL = f"""
+WITH {PARSED},
+delivered AS (
+    SELECT line_number AS row_key, user_id, movie_id, rating
+    FROM parsed
+    WHERE file_name = 'ratings.csv'
+    QUALIFY folder = max(folder) OVER () AND ok
+)
+SELECT * FROM delivered UNION ALL BY NAME SELECT * FROM ratings ANTI JOIN delivered USING (row_key)
+"""
+
 VALIDATE_DELIVERIES_SQL = f"""
 WITH {PARSED},
 expected AS (SELECT DISTINCT folder, unnest(['ratings.csv', 'movies.csv']) AS file_name FROM csv_lines),

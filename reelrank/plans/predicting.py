@@ -56,11 +56,11 @@ def score_existing_users(
 ) -> DataFrame:
     """Score every catalogue movie that each requested user with ratings has not rated; with ``k``, only their best."""
     data = Dataset(spark, data_dir)
-    model, raters = stored_model(data, rank), ops.existing_users(data.requested_users(users), data.ratings)
+    model, rated = stored_model(data, rank), ops.pairs_of_users(data.ratings, data.requested_users(users))
     if k is None:
-        return ops.score_unrated(model, raters, data.movies, data.ratings)
-    offered = model.for_users(raters).for_movies(ops.listed_movies(data.movies))
-    return ops.best_movies(offered, ops.filter_users(data.ratings, raters), k).drop("list_position")
+        return ops.score_unrated(model, ops.distinct_users(rated), data.movies, rated)
+    offered = model.for_users(ops.distinct_users(rated)).for_movies(ops.listed_movies(data.movies))
+    return ops.best_movies(offered, rated, k).drop("list_position")
 
 
 def top_predictions(
@@ -93,17 +93,21 @@ def score_catalogue_for_top_users(
 def unrated_per_user(spark: SparkSession, data_dir: str, *, users: Sequence[int] | None = None) -> DataFrame:
     """List, with titles, every catalogue movie that each requested user with ratings has not rated."""
     data = Dataset(spark, data_dir)
-    raters = ops.existing_users(data.requested_users(users), data.ratings)
-    return ops.unrated_per_user(raters, ops.movie_titles(data.movies), data.ratings)
+    rated = ops.pairs_of_users(data.ratings, data.requested_users(users))
+    return ops.unrated_per_user(ops.distinct_users(rated), ops.movie_titles(data.movies), rated)
 
 
 def unrated_for_profile(
     spark: SparkSession, data_dir: str, *, profile: Sequence[Sequence[int]] | None = None
 ) -> DataFrame:
-    """Pair each sign-up profile's user with the catalogue movies that it lacks; ``profile`` gives one as triples."""
+    """Pair one sign-up profile's user with the catalogue movies that it lacks.
+
+    ``profile`` gives it as triples. By default it is the newest of ``new_user_ratings``, that of the highest user id.
+    """
     data = Dataset(spark, data_dir)
-    profiles = ops.as_ratings(data.profiles) if profile is None else profile_ratings(spark, profile)
-    return ops.unrated_for_profile(ops.listed_movies(data.movies), profiles)
+    signed_up = ops.as_ratings(data.profiles) if profile is None else profile_ratings(spark, profile)
+    newest = signed_up.where(F.col("user_id") == signed_up.agg(F.max("user_id")).first()[0])
+    return ops.unrated_for_profile(ops.listed_movies(data.movies), newest)
 
 
 def user_movie_grid(spark: SparkSession, data_dir: str, *, n_users: int = 3) -> DataFrame:

@@ -50,7 +50,7 @@ SELECT * FROM grid JOIN titles USING (movie_id) ANTI JOIN ratings USING (user_id
 UNRATED_FOR_PROFILE_SQL = f"""
 WITH {PROFILES}
 SELECT user_id, unnest((SELECT list(DISTINCT movie_id) FROM movies)) AS movie_id
-FROM (SELECT DISTINCT user_id FROM profiles)
+FROM (SELECT user_id FROM profiles ORDER BY user_id DESC LIMIT 1)
 EXCEPT SELECT user_id, movie_id FROM profiles
 """
 

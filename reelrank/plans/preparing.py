@@ -66,9 +66,8 @@ def filter_users(spark: SparkSession, data_dir: str, *, users: Sequence[int] | N
 
 
 def movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the title lookup for every catalogue or rated movie: the title loaded last, or null if there is none."""
-    data = Dataset(spark, data_dir)
-    return ops.movie_titles(data.movies).join(ops.movie_ids(data.ratings).distinct(), "movie_id", "full")
+    """Build the title lookup: each catalogue movie with the title that was loaded last."""
+    return ops.movie_titles(Dataset(spark, data_dir).movies)
 
 
 def movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:

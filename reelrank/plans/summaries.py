@@ -32,10 +32,18 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_movies_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the movies that each user has rated, in ascending order and once per rating."""
+    """List the movies that each user has rated, in ascending order and once per rating.
+
+    A user's list is one value. Where an account repeats its ratings without end, use ``rating_histories``.
+    """
     return ops.rated_movies_per_user(Dataset(spark, data_dir).ratings)
 
 
+def rating_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each user's rated movies as runs of movie and count, which repeated ratings do not lengthen."""
+    return ops.rating_histories(Dataset(spark, data_dir).ratings)
+
+
 def user_rating_stats(spark: SparkSession, data_dir: str, *, more_than: int = SUPPORT_THRESHOLD) -> DataFrame:
     """Summarise each user's history, and count the catalogue movies left to score for them."""
     data = Dataset(spark, data_dir)
@@ -71,6 +79,7 @@ JOBS = (
     top_rated_movies,
     approx_distinct_raters,
     rated_movies_per_user,
+    rating_histories,
     user_rating_stats,
     top_user_ids,
     audit_ratings,

@@ -13,6 +13,12 @@ SELECT *, row_number() OVER (ORDER BY avg_rating DESC, movie_id)::INT AS list_po
 
 RATED_MOVIES_PER_USER_SQL = "SELECT user_id, list(movie_id ORDER BY movie_id) AS movie_ids FROM ratings GROUP BY ALL"
 
+RATING_HISTORIES_SQL = """
+SELECT user_id, list({'movie_id': movie_id, 'times': times} ORDER BY movie_id) AS history
+FROM (SELECT user_id, movie_id, count(*) AS times FROM ratings GROUP BY ALL)
+GROUP BY user_id
+"""
+
 USER_RATING_STATS_SQL = f"""
 WITH {ELIGIBLE}
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating, count(DISTINCT r.movie_id) AS n_movies,

@@ -20,10 +20,12 @@ from reelrank.defaults import (
     SAMPLE_PROFILE,
     SUPPORT_THRESHOLD,
 )
-from reelrank.plans.loading import load_deliveries
-from reelrank.plans.models import save_model, stored_model
+from reelrank.functions.lines import DELIVERY_FILES
+from reelrank.plans.loading import load_deliveries, loaded_files
+from reelrank.plans.models import MOVIES, save_model, stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame, profile_ratings
+from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -125,7 +127,7 @@ def warm_start_training(
 ) -> DataFrame:
     """Continue training from a stored model's movie vectors, save the result and report each iteration's errors."""
     data = Dataset(spark, data_dir)
-    model, errors = ops.warm_start(data.ratings, stored_model(data, rank, RETRAIN_RANK), iterations)
+    model, errors = ops.warm_start(data.ratings, stored_model(data, rank, RETRAIN_RANK, [MOVIES]), iterations)
     save_model(model, Store(spark, output_dir))
     return errors
 
@@ -169,7 +171,8 @@ def train_and_score_users(
     data = Dataset(spark, data_dir)
     sweep = ops.sweep_ranks(data.ratings, sorted(ranks))
     Store(spark, output_dir).publish("sweep_report", _sweep_report(spark, sweep))
-    scored = ops.score_unrated(sweep.model, data.requested_users(users), data.movies, data.ratings)
+    rated = ops.pairs_of_users(data.ratings, data.requested_users(users))
+    scored = ops.score_unrated(sweep.model, ops.distinct_users(rated), data.movies, rated)
     return scored.select(*ops.PAIR, F.lit(sweep.best.rank).alias("model_rank"), "prediction")
 
 
@@ -188,14 +191,19 @@ def recommend_for_new_user(
     The movies lie outside the profile and have more than ``more_than`` stored ratings. With
     ``require_new``, a user id that already has ratings is refused. The stored ratings stay unchanged.
     """
-    if len({user_id for user_id, _, _ in profile}) != 1:
+    users = {user_id for user_id, _, _ in profile}
+    if len(users) != 1:
         raise ValueError("A profile holds the ratings of exactly one user.")
     data, own_ratings = Dataset(spark, data_dir), profile_ratings(spark, profile)
-    model, score = ops.retrain_with_profile(data.ratings, own_ratings, rank, require_new)
-    eligible = ops.eligible_movies(data.ratings, data.movies, more_than)
-    best = ops.recommend(model.for_users(ops.distinct_users(own_ratings)), own_ratings, eligible, k)
-    described = best.join(eligible, "movie_id").select("list_position", "movie_id", "title", "n_ratings", "prediction")
-    return _with_train_rmse(described, score).orderBy("list_position")
+    counts = materialize(ops.movie_rating_stats(data.ratings).select("movie_id", "n_ratings"))
+    with_profile = counts.union(own_ratings.select("movie_id", F.lit(1)))
+    model, score = ops.retrain_with_profile(
+        data.ratings, own_ratings, rank, require_new, movie_counts=with_profile, users=users
+    )
+    eligible = ops.movie_titles(data.movies).join(ops.filter_min_support(counts, more_than), "movie_id")
+    unseen = eligible.join(own_ratings, "movie_id", "left_anti").withColumn("user_id", F.lit(*users))
+    best = ops.top_predictions(model.predict(unseen), k)
+    return _with_train_rmse(best.select("list_position", "movie_id", "title", "n_ratings", "prediction"), score)
 
 
 def recommend_new_users_retrained(
@@ -249,14 +257,13 @@ def files_to_recommendations(
 ) -> DataFrame:
     """Load the delivered folders, train on the stored tables, and publish a list for every user in ``recommendations``.
 
-    Finished loads are noted in ``loaded_folders``, so a restart goes straight on to training and a
-    later run loads only new or repaired folders.
+    A folder is passed over once both its files are in ``loaded_files``. A restart therefore loads
+    nothing again, while a later run picks up new folders, repaired ones and files that came late.
     """
     store = Store(spark, output_dir)
-    loaded = store.table("loaded_folders", "folder string")
-    lines = ops.join_lookup(Dataset(spark, data_dir).deliveries, loaded.read(), "folder", "left_anti")
+    complete = loaded_files(store).groupBy("folder").count().where(F.col("count") == len(DELIVERY_FILES))
+    lines = ops.join_lookup(Dataset(spark, data_dir).deliveries, materialize(complete), "folder", "left_anti")
     ratings, movies = load_deliveries(lines, store)
-    loaded.append(ops.accepted_folders(store.read("load_report")))
     model, score = ops.train_als(ratings, rank)
     # Across folders, the title loaded last is that of the last folder's last line.
     eligible = ops.eligible_movies(ratings, movies.withColumn("row_key", F.struct("folder", "row_key")), more_than)

@@ -21,6 +21,7 @@ from reelrank.streaming import ingestion, ingestion_sql, monitoring, monitoring_
 STATEMENTS = {
     loading.ingest_dataset: loading_sql.INGEST_DATASET_SQL,
     loading.reload_dataset: loading_sql.RELOAD_DATASET_SQL,
+    loading.publish_named_tables: loading_sql.NAMED_TABLES_SQL,
     loading.validate_deliveries: loading_sql.VALIDATE_DELIVERIES_SQL,
     loading.read_ratings_csv: loading_sql.READ_RATINGS_CSV_SQL,
     loading.read_movies_csv: loading_sql.READ_MOVIES_CSV_SQL,
@@ -29,7 +30,7 @@ STATEMENTS = {
     loading.append_delivered_ratings: loading_sql.APPEND_DELIVERED_RATINGS_SQL,
     loading.merge_rating_feed: loading_sql.MERGE_RATING_FEED_SQL,
     loading.load_tags: loading_sql.LOAD_TAGS_SQL,
-    loading.put_rows: loading_sql.STORED_RATINGS_SQL,
+    loading.put_rows: loading_sql.PUT_ROWS_SQL,
     loading.scan_table: loading_sql.STORED_RATINGS_SQL,
     preparing.as_ratings: preparing_sql.AS_RATINGS_SQL,
     preparing.profile_ratings: preparing_sql.PROFILE_RATINGS_SQL,
@@ -45,6 +46,7 @@ STATEMENTS = {
     summaries.filter_min_support: summaries_sql.FILTER_MIN_SUPPORT_SQL,
     summaries.top_rated_movies: summaries_sql.TOP_RATED_MOVIES_SQL,
     summaries.rated_movies_per_user: summaries_sql.RATED_MOVIES_PER_USER_SQL,
+    summaries.rating_histories: summaries_sql.RATING_HISTORIES_SQL,
     summaries.user_rating_stats: summaries_sql.USER_RATING_STATS_SQL,
     summaries.top_user_ids: summaries_sql.TOP_USER_IDS_SQL,
     summaries.audit_ratings: summaries_sql.AUDIT_RATINGS_SQL,

@@ -7,27 +7,21 @@ from pyspark.errors import PySparkException
 
 from reelrank.errors import MalformedDeliveryError
 from reelrank.plans import loading
-from reelrank.sources.dataset import SCHEMAS, scan_table
+from reelrank.sources import files
+from reelrank.sources.dataset import SCHEMAS
+from reelrank.sources.external import scan_table
 from reelrank.sources.files import read_movies_file, read_ratings_file
 from reelrank.sources.literals import literal_frame
 from reelrank.sources.tables import Store
-from tests.helpers import assert_same_rows, read_input, rows_of, run_sql
+from tests.helpers import assert_same_rows, read_input, rows_of, run_sql, write_files
 from tests.statements import STATEMENTS
 
 
-def write_files(folder: Path, files: dict[str, str]) -> str:
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def delivered_folders(tmp_path_factory, sample_dir) -> str:
     lines = read_input(sample_dir, "csv_lines").sort_values("byte_offset")
-    files = {"/".join(path): "\n".join(rows.line_text) + "\n" for path, rows in lines.groupby(["folder", "file_name"])}
-    return write_files(tmp_path_factory.mktemp("deliveries"), files) + "/*"
+    texts = {"/".join(path): "\n".join(rows.line_text) + "\n" for path, rows in lines.groupby(["folder", "file_name"])}
+    return write_files(tmp_path_factory.mktemp("deliveries"), texts) + "/*"
 
 
 @pytest.mark.parametrize(
@@ -94,8 +88,8 @@ def test_folders_must_exist_and_have_distinct_names(spark, tmp_path):
 
 
 def test_headers_reject_a_folder_unless_they_are_expected(spark, tmp_path):
-    files = {"ratings.csv": "userId,movieId,rating\n1,2,3.5\n", "movies.csv": '2,"A, The"\n'}
-    folder = write_files(tmp_path / "d", files)
+    texts = {"ratings.csv": "userId,movieId,rating\n1,2,3.5\n", "movies.csv": '2,"A, The"\n'}
+    folder = write_files(tmp_path / "d", texts)
     assert rows_of(loading.ingest_dataset(spark, folder)) == []
     assert rows_of(loading.ingest_dataset(spark, folder, header=True, quoted=False)) == [
         ("d", "movies", 1, None, 2, None, '"A'),
@@ -130,6 +124,13 @@ def test_a_shorter_redelivery_keeps_the_older_tail_unless_it_replaces(spark, tmp
     assert stored() == [("a", 1, 9), ("b", 1, 3)]
 
 
+def test_reading_the_catalogue_opens_no_rating_file(spark, tmp_path, monkeypatch):
+    opened, read_lines = [], files.read_lines
+    monkeypatch.setattr(files, "read_lines", lambda spark, paths: opened.extend(paths) or read_lines(spark, paths))
+    loading.read_movies_csv(spark, write_files(tmp_path, {"ratings.csv": "1,1,1", "movies.csv": "1,A"}))
+    assert [Path(path).name for path in opened] == ["movies.csv"]
+
+
 def test_single_files_are_read_strictly(spark, tmp_path):
     folder = write_files(tmp_path, {"r.txt": "userId,movieId,rating\n1,10,4.0,99\n", "m.txt": '20,"Road, The",Drama\n'})
     assert rows_of(read_ratings_file(spark, f"{folder}/r.txt", header=True)) == [(1, 10, 4.0)]

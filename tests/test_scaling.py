@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
+from reelrank.operators import joins
 from reelrank.plans import discovering, evaluating, loading, predicting, preparing, recommending, summaries
 
 ROWS = 600_000
@@ -110,10 +111,29 @@ def test_scans_read_only_what_is_needed(spark, plan, sample_dir):
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan(summaries.movie_rating_stats(spark, sample_dir))
     assert "EqualTo(file_name,movies.csv)" in plan(loading.read_movies_csv(spark, sample_dir))
     assert "In(user_id, [356,536])" in plan(preparing.filter_users(spark, sample_dir, users=[536, 356]))
+    assert "ratings.parquet" not in plan(preparing.movie_titles(spark, sample_dir))
     lists = plan(recommending.recommend_for_all_users(spark, sample_dir))
     assert "EqualTo(model_rank,12)" in lists and "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in lists
 
 
+@pytest.mark.parametrize(
+    "job",
+    [predicting.score_existing_users, predicting.unrated_per_user, predicting.top_predictions],
+    ids=lambda job: job.__name__,
+)
+def test_requested_users_cost_one_shuffle_of_the_ratings(spark, configure, monkeypatch, all_plans, awkward_dir, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sampled, find_hot_keys = [], joins.find_hot_keys
+
+    def recording(rows: DataFrame, key: str) -> dict:
+        sampled.extend({key for file in rows.inputFiles() if "/ratings.parquet/" in file})
+        return find_hot_keys(rows, key)
+
+    monkeypatch.setattr(joins, "find_hot_keys", recording)
+    assert all_plans(job(spark, awkward_dir)).count("/ratings.parquet]") == 1
+    assert sampled == ["user_id"]
+
+
 def test_splitting_needs_no_shuffle(spark, plan, sample_dir):
     for job in (preparing.split_ratings, preparing.split_ratings_random):
         assert "Exchange" not in plan(job(spark, sample_dir))
