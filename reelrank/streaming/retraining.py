@@ -1,36 +1,43 @@
 """A stream that retrains as ratings arrive, and answers requests with the best model so far."""
 
 import logging
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, time, timezone
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
 from reelrank.defaults import LIST_LENGTH, RETRAIN_RANK, SUPPORT_THRESHOLD
 from reelrank.functions.metrics import root_mean_squared_error
 from reelrank.functions.times import period_start, utc_date
-from reelrank.plans.models import save_model, stored_model
+from reelrank.plans.models import save_model, saved_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.tables import Store
+from reelrank.streaming.lookups import BatchUsers, in_user_order
 from reelrank.streaming.runner import run_stream
-from reelrank.streaming.serving import distinct_requests
 
 log = logging.getLogger(__name__)
 
-# The same tenth of all user and movie pairs is held out of every training, so any two models can be compared on it.
-HOLD_OUT_WEIGHTS = (9, 1, 0)
+FIRST, SWITCHED, KEPT = "first", "switched", "kept"
 
-# The date of a first model that is needed before any event has arrived.
-BEFORE_ALL_EVENTS = date(1970, 1, 1)
+# The arrival time, in microseconds, of a rating that was stored before the stream began.
+ALWAYS = -(2**63)
 
-EVENT_SCHEMA = "user_id bigint, movie_id bigint, rating double, received_at timestamp"
+# Requests that agree in these columns get the same list.
+SITUATION = ["user_id", "known_until", "model_version"]
+
+ARRIVAL_SCHEMA = (
+    "batch int, user_id bigint, movie_id bigint, rating double, received_at timestamp, "
+    "request_id bigint, requested_at timestamp"
+)
 DECISION_SCHEMA = (
-    "model_version int, as_of date, n_compared bigint, candidate_rmse double, serving_rmse double, promoted boolean"
+    "model_version int, period_start date, n_train bigint, n_validation bigint, new_rmse double, old_rmse double, "
+    "decision string, model_period date"
 )
 ANSWER_SCHEMA = (
     "request_id bigint, list_position int, user_id bigint, requested_at timestamp, model_version int, "
@@ -39,98 +46,151 @@ ANSWER_SCHEMA = (
 
 
 class Decision(NamedTuple):
-    """Whether the model trained on what arrived before ``as_of`` went into service, and why."""
+    """Whether the model trained at ``period_start`` went into service. ``model_period`` dates the one that serves."""
 
     model_version: int
-    as_of: date
-    n_compared: int
-    candidate_rmse: float | None
-    serving_rmse: float | None
-    promoted: bool
+    period_start: date
+    n_train: int
+    n_validation: int
+    new_rmse: float | None
+    old_rmse: float | None
+    decision: str
+    model_period: date
 
 
 class ModelService:
-    """Handles micro-batches of events and requests. All that it knows is in its tables, so it can restart anywhere."""
+    """Receives events and requests, and acts on them by their own timestamps.
+
+    All that it knows is in its tables, so it can restart anywhere.
+    """
 
-    def __init__(self, data: Dataset, store: Store, interval: str, rank: int, k: int, more_than: int):
-        self._ratings, self._movies, self._store = data.ratings, data.movies, store
+    def __init__(self, data: Dataset, output_dir: str | None, interval: str, rank: int, k: int, more_than: int):
+        self._data, self._store, self._resumable = data, Store(data.spark, output_dir), output_dir is not None
         self._interval, self._rank, self._k, self._more_than = interval, rank, k, more_than
-        self._events = store.table("received_events", EVENT_SCHEMA)
-        self._log = store.table("model_log", DECISION_SCHEMA)
+        self._arrivals = self._store.table("arrivals", ARRIVAL_SCHEMA)
+        self._log = self._store.table("model_log", DECISION_SCHEMA)
         self._decisions = sorted(Decision(*row) for row in self._log.read().collect())
-        self.answers = store.table("served_answers", ANSWER_SCHEMA)
+        self.answers = self._store.table("served_answers", ANSWER_SCHEMA)
+
+    def run(self, files_per_batch: int | None, poll_seconds: int | None) -> None:
+        """Stream both inputs. A backlog is received whole before anything is decided, so its batching has no effect."""
+        feed, asked = (self._data.stream(name, files_per_batch) for name in ("rating_feed", "score_requests"))
+        events = ops.counted_events(feed).select(*ops.TRIPLE, "received_at")
+        arrivals = events.unionByName(ops.drop_copies(asked, "request_id"), allowMissingColumns=True)
+        stored = ops.rating_pairs(self._data.ratings)
+        if self._resumable or poll_seconds is not None:
+            stored = in_user_order(stored.distinct(), self._store, "pairs_by_user")
+
+        def receive(batch: DataFrame, label: str) -> None:
+            numbered = batch.withColumn("batch", F.lit(len(self._arrivals.commits) + 1))
+            self._arrivals.append(numbered.sortWithinPartitions("request_id", "user_id"), label)
+            if poll_seconds is not None:
+                self._settle(stored)
+
+        run_stream(arrivals, receive, self._store, "retrain", poll_seconds)
+        with scratch_scope(self._data.spark):
+            self._settle(stored)
+
+    def decisions(self) -> DataFrame:
+        """The log, with each period's number of requests."""
+        asked = self._arrivals.read().where("request_id IS NOT NULL")
+        counts = asked.groupBy(period_start("requested_at", self._interval).alias("period_start")).count()
+        logged = self._log.read().join(counts, "period_start", "left")
+        return logged.select(*Decision._fields, F.zeroifnull("count").alias("n_requests"))
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        """Store the batch's events, retrain if they open a new period, and then answer its requests."""
-        events = batch.where(F.col("request_id").isNull())
-        self._events.append(events, label)
-        self._retrain(self._due_dates(events))
-        if not self.answers.has(label):
-            self._answer(batch.select("request_id", "user_id", "requested_at").dropna(), label)
+    @property
+    def _events(self) -> DataFrame:
+        return self._arrivals.read().where("received_at IS NOT NULL").select(*ops.TRIPLE, "received_at")
 
     @property
     def _promoted(self) -> list[Decision]:
-        return [decision for decision in self._decisions if decision.promoted]
+        return [decision for decision in self._decisions if decision.decision != KEPT]
 
     def _model_store(self, version: int) -> Store:
         return Store(self._store.spark, f"{self._store.folder}/models/{version}")
 
-    def _model(self, decision: Decision) -> ops.FactorModel:
-        return stored_model(Dataset(self._store.spark, self._model_store(decision.model_version).folder), self._rank)
-
-    def _known_ratings(self) -> DataFrame:
-        """The events so far and the stored ratings, which have no ``received_at``."""
-        return self._events.read().unionByName(ops.as_ratings(self._ratings), allowMissingColumns=True)
-
-    def _due_dates(self, events: DataFrame) -> list[date]:
-        starts = events.select(period_start("received_at", self._interval)).distinct()
-        periods = sorted(start for (start,) in starts.collect())
-        if not self._decisions:
-            return periods or [BEFORE_ALL_EVENTS]
-        return [start for start in periods if start > self._decisions[-1].as_of]
-
-    def _retrain(self, dates: list[date]) -> None:
-        if not dates:
+    def _settle(self, stored_pairs: DataFrame) -> None:
+        """Decide on the periods that new arrivals open, and answer the new requests. Answers are labelled by batch."""
+        settled = max((int(commit.label) for commit in self.answers.commits if commit.label), default=0)
+        if settled == len(self._arrivals.commits):
+            return
+        news = self._arrivals.read().where(F.col("batch") > settled)
+        timed = news.select(F.coalesce("received_at", "requested_at").alias("at"))
+        starts = sorted(start for (start,) in timed.select(period_start("at", self._interval)).distinct().collect())
+        self._retrain([start for start in starts if not self._decisions or start > self._decisions[-1].period_start])
+        requests = news.select("request_id", "user_id", "requested_at").dropna()
+        answers = self.answers.read().limit(0) if requests.isEmpty() else self._answer(requests, stored_pairs)
+        self.answers.append(answers, str(len(self._arrivals.commits)))
+
+    def _retrain(self, starts: list[date]) -> None:
+        if not starts:
             return
-        train, held_out, _ = ops.split_ratings(self._known_ratings(), HOLD_OUT_WEIGHTS, stored=True)
-        stored, events = train.where("received_at IS NULL"), train.where("received_at IS NOT NULL")
-        for as_of, candidate in zip(dates, ops.train_as_of(stored, events, dates, self._rank), strict=True):
-            decision = self._decide(as_of, candidate, _before(held_out, as_of))
-            # The model is saved before the log names it.
-            if decision.promoted:
-                save_model(candidate, self._model_store(decision.model_version))
+        known = self._events.unionByName(ops.as_ratings(self._data.ratings), allowMissingColumns=True)
+        # The validation split is held out of every training, so any two models can be compared on it.
+        train, held_out, test = ops.split_ratings(known, stored=True)
+        train = train.unionByName(test)
+        sizes = [rows.agg(*(F.count_if(_known_at(start)) for start in starts)).first() for rows in (train, held_out)]
+        # A period's first instant still belongs to its past.
+        events = train.dropna().withColumn("received_at", F.expr("received_at - INTERVAL 1 MICROSECOND"))
+        candidates = ops.train_as_of(train.where("received_at IS NULL"), events, starts, self._rank)
+        for start, candidate, *counts in zip(starts, candidates, *sizes, strict=True):
+            version = len(self._decisions) + 1
+            # All that serving needs is saved before the log names the model.
+            store = self._model_store(version)
+            candidate = save_model(replace(candidate, users=candidate.users.sortWithinPartitions("user_id")), store)
+            decision = Decision(version, start, *counts, *self._judge(start, candidate, held_out))
+            if decision.decision != KEPT:
+                past = known.where(_known_at(start))
+                store.publish("eligible_movies", ops.eligible_movies(past, self._data.movies, self._more_than))
             self._log.append(literal_frame(self._store.spark, [decision], DECISION_SCHEMA))
             self._decisions.append(decision)
             log.info("%s", decision)
 
-    def _decide(self, as_of: date, candidate: ops.FactorModel, held_out: DataFrame) -> Decision:
+    def _judge(self, start: date, candidate: ops.FactorModel, held_out: DataFrame) -> tuple:
         """Compare the candidate with the serving model on the held-out ratings that both can score."""
-        version = len(self._decisions) + 1
+        held_out = held_out.where(_known_at(start))
         if not self._promoted:
-            error, n_scored = ops.rmse(candidate.predict(held_out)).first()
-            return Decision(version, as_of, n_scored, error, None, promoted=True)
-        served = self._model(self._promoted[-1]).predict(held_out).withColumnRenamed("prediction", "served")
-        errors = root_mean_squared_error(), root_mean_squared_error(F.col("served"))
-        n_compared, candidate_rmse, serving_rmse = candidate.predict(served).agg(F.count("*"), *errors).first()
-        better = ops.lowest_finite([serving_rmse, candidate_rmse]) == 1
-        return Decision(version, as_of, n_compared, candidate_rmse, serving_rmse, better)
-
-    def _answer(self, requests: DataFrame, label: str) -> None:
-        """Answer each request with the model in service on its day; the first model also serves earlier days."""
-        first, *later = self._promoted
-        switches = [F.when(utc_date("requested_at") >= d.as_of, d.model_version) for d in reversed(later)]
-        routed = requests.withColumn("model_version", F.coalesce(*switches, F.lit(first.model_version)))
-        needed = {row.model_version for row in routed.select("model_version").distinct().collect()}
-        answers = [self._lists(routed, decision) for decision in self._promoted if decision.model_version in needed]
-        if answers:
-            self.answers.append(reduce(DataFrame.unionByName, answers), label)
+            return ops.rmse(candidate.predict(held_out)).first().rmse, None, FIRST, start
+        serving = self._promoted[-1]
+        served = saved_model(self._model_store(serving.model_version), self._rank).predict(held_out)
+        both = candidate.predict(served.withColumnRenamed("prediction", "served"))
+        new_rmse, old_rmse = both.agg(root_mean_squared_error(), root_mean_squared_error(F.col("served"))).first()
+        if ops.lowest_finite([old_rmse, new_rmse]) == 1:
+            return new_rmse, old_rmse, SWITCHED, start
+        return new_rmse, old_rmse, KEPT, serving.period_start
+
+    def _answer(self, requests: DataFrame, stored_pairs: DataFrame) -> DataFrame:
+        """Answer each request with the model in service on its day, hiding what its user had rated by its time."""
+        askers = BatchUsers(ops.distinct_users(requests))
+        arrived = self._events.select(*ops.PAIR, F.unix_micros("received_at").alias("since"))
+        history = askers.pick(arrived.unionByName(stored_pairs.withColumn("since", F.lit(ALWAYS))))
+        history = materialize(history.groupBy(*ops.PAIR).agg(F.min("since").alias("since")))
+        changes = history.groupBy("user_id").agg(F.collect_set("since").alias("changes"))
+        last_change = F.array_max(F.filter("changes", lambda since: since <= F.unix_micros("requested_at")))
 
-    def _lists(self, routed: DataFrame, decision: Decision) -> DataFrame:
-        requests = routed.where(F.col("model_version") == decision.model_version)
-        users, known = ops.distinct_users(requests), self._known_ratings()
-        eligible = ops.eligible_movies(_before(known, decision.as_of), self._movies, self._more_than)
-        lists = ops.recommend_with_fallback(self._model(decision), users, known, eligible, self._k)
-        return ops.join_lookup(requests, materialize(ops.attach_titles(lists, eligible)), "user_id")
+        first, *later = self._promoted
+        switches = [F.when(utc_date("requested_at") >= d.period_start, d.model_version) for d in reversed(later)]
+        routed = materialize(
+            ops.join_lookup(requests, changes, "user_id", "left").select(
+                *requests.columns,
+                F.coalesce(last_change, F.lit(ALWAYS)).alias("known_until"),
+                F.coalesce(*switches, F.lit(first.model_version)).alias("model_version"),
+            )
+        )
+        situations = materialize(routed.select(*SITUATION).distinct().withColumn("id", F.monotonically_increasing_id()))
+        versions = [row.model_version for row in situations.select("model_version").distinct().collect()]
+        lists = reduce(DataFrame.unionByName, (self._lists(v, situations, history, askers) for v in versions))
+        return ops.join_lookup(routed, materialize(situations.join(lists, "id")), SITUATION)
+
+    def _lists(self, version: int, situations: DataFrame, history: DataFrame, askers: BatchUsers) -> DataFrame:
+        """Make a list for each situation of one model, as if it were a user of its own."""
+        store, own = self._model_store(version), situations.where(F.col("model_version") == version)
+        model, eligible = saved_model(store, self._rank), store.read("eligible_movies")
+        as_user = F.col("id").alias("user_id")
+        model = replace(model, users=own.join(askers.pick(model.users), "user_id").select(as_user, "features"))
+        rated = own.join(history, "user_id").where("since <= known_until").select(as_user, "movie_id")
+        lists = ops.recommend_with_fallback(model, own.select(as_user), rated, eligible, self._k)
+        return ops.attach_titles(lists, eligible).withColumnRenamed("user_id", "id")
 
 
 def stream_retrain_and_serve(
@@ -147,22 +207,38 @@ def stream_retrain_and_serve(
 ) -> DataFrame:
     """Retrain once per interval as ratings stream in, switch only to a better model, and answer every request once.
 
-    The first event of a UTC ``interval`` triggers training on all that arrived before it began. The
-    candidate replaces the serving model only if it has the lower error on held-out ratings; each
-    decision is kept in ``model_log`` and each promoted model under ``models/``. ``served_answers``
-    names the model behind every list. A list never holds a movie that its user is known to have
-    rated, and a user unknown to the model gets the best mean ratings.
+    The first event or request of a UTC ``interval`` triggers training on all that had arrived when it
+    began. The candidate replaces the serving model only if it has the lower error on held-out ratings;
+    each decision is kept in ``model_log`` and each model under ``models/``. ``served_answers`` names the
+    model behind every list. A list hides the movies that its user had rated by the time of the request,
+    and no later ones, so a replay repeats the live answers. A user unknown to the model gets the best
+    mean ratings. Input that shows up after a decision or an answer does not change it.
     """
-    data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    service = ModelService(data, store, interval, rank, k, more_than)
-    events = ops.counted_events(data.stream("rating_feed", files_per_batch)).select(*ops.TRIPLE, "received_at")
-    requests = distinct_requests(data.stream("score_requests", files_per_batch))
-    run_stream(events.unionByName(requests, allowMissingColumns=True), service.handle, store, "retrain", poll_seconds)
+    service = ModelService(Dataset(spark, data_dir), output_dir, interval, rank, k, more_than)
+    service.run(files_per_batch, poll_seconds)
     return service.answers.read()
 
 
-def _before(ratings: DataFrame, day: date) -> DataFrame:
-    return ratings.where(F.col("received_at").isNull() | (utc_date("received_at") < day))
+def stream_model_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rank: int = RETRAIN_RANK,
+    k: int = LIST_LENGTH,
+    more_than: int = SUPPORT_THRESHOLD,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Run ``stream_retrain_and_serve`` by month, and show which model served when, and the errors that decided it."""
+    service = ModelService(Dataset(spark, data_dir), output_dir, "month", rank, k, more_than)
+    service.run(files_per_batch, poll_seconds=None)
+    by_month = {"period_start": "month_start", "model_period": "model_month"}
+    return service.decisions().drop("model_version").withColumnsRenamed(by_month)
+
+
+def _known_at(day: date) -> Column:
+    """Tell whether a rating was stored, or had arrived, at the first instant of a UTC day."""
+    return F.col("received_at").isNull() | (F.col("received_at") <= datetime.combine(day, time(), timezone.utc))
 
 
-JOBS = (stream_retrain_and_serve,)
+JOBS = (stream_retrain_and_serve, stream_model_log)

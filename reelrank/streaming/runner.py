@@ -1,13 +1,16 @@
 """Run a stream so that each micro-batch reaches its tables exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.errors import ForeignCheckpointError
+from reelrank.sources import filesystem
 from reelrank.sources.scratch import materialize, runs_locally, scratch_scope
-from reelrank.sources.tables import Store
+from reelrank.sources.tables import Commit, Store
 
 # A redelivery may come after any delay, so ids are remembered without a watermark. That state
 # belongs on disk, not on the heap. A session's own settings take precedence.
@@ -33,23 +36,39 @@ def run_stream(
     After a failure Spark replays the unfinished batch under the same label, and tables skip the
     writes that had already succeeded. ``handle`` gets the batch as a stored table, so it may use it
     repeatedly without running the stream's stateful steps again.
+
+    A label holds the id of the stream's checkpoint. Tables written under another one are refused,
+    because nothing tells which of the input they already hold.
     """
-    spark = stream.sparkSession
+    spark, checkpoint = stream.sparkSession, f"{store.folder}/checkpoints/{name}"
+    own_prefix = f"{name}-{_checkpoint_id(spark, checkpoint)}-"
+    for marker in filesystem.glob(spark, f"{filesystem.escape_glob(store.folder)}/*/commits/*.{name}-*-0.*"):
+        if not Commit.parse(marker.name).label.startswith(own_prefix):
+            table = marker.path.rpartition("/commits/")[0]
+            raise ForeignCheckpointError(
+                f"{table} was not written under {checkpoint}. Restore its checkpoint, or use a new output folder."
+            )
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(batch, session=spark), f"{name}-{batch_id}")
+            handle(materialize(batch, session=spark), f"{name}-{_checkpoint_id(spark, checkpoint)}-{batch_id}")
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
     with _state_settings(spark):
-        query = writer.start(checkpointLocation=f"{store.folder}/checkpoints/{name}")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str | None:
+    """The id that Spark gave a stream when it first started with this checkpoint."""
+    path = f"{checkpoint}/metadata"
+    return json.loads(filesystem.read_note(spark, path))["id"] if filesystem.exists(spark, path) else None
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state store settings for the moment in which a starting stream copies the session's."""

@@ -1,42 +1,26 @@
-"""Streams that serve from a stored model between two trainings."""
+"""Streams that serve from a stored model between two trainings.
+
+A stream that keeps its tables or runs many batches first copies what it looks up into user order. The
+copies outlast restarts, and a batch then reads only the pages of its own users.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import operators as ops
 from reelrank.defaults import LIST_LENGTH, REGULARISATION, RETRAIN_RANK, SUPPORT_THRESHOLD
-from reelrank.plans.models import stored_model
+from reelrank.plans.models import MOVIES, stored_model
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
 from reelrank.sources.tables import Store
+from reelrank.streaming.lookups import BatchUsers, in_user_order
 from reelrank.streaming.runner import run_stream
 
 ANSWER_SCHEMA = "request_id bigint, list_position int, user_id bigint, movie_id bigint, title string, prediction double"
 VECTOR_SCHEMA = "user_id bigint, n_ratings bigint, features array<double>, equations array<double>"
 
-# The most user ids that a batch pushes down into the scan of the ratings.
-MAX_LISTED_USERS = 10_000
-
-
-class RatingsByUser:
-    """Finds the stored ratings of each batch's users.
-
-    For a stream of many batches, the ratings are first copied in user order. A small batch then skips
-    all row groups and pages but those of its own users, instead of reading the whole table again.
-    """
-
-    def __init__(self, ratings: DataFrame, many_batches: bool):
-        self._ratings = materialize(ratings.orderBy("user_id", "row_key")) if many_batches else ratings
-        self._sorted = many_batches
-
-    def of(self, users: DataFrame) -> DataFrame:
-        """Return the ratings of some distinct users."""
-        if self._sorted:
-            listed = users.limit(MAX_LISTED_USERS + 1).toArrow()["user_id"].to_pylist()
-            if len(listed) <= MAX_LISTED_USERS:
-                return ops.filter_users(self._ratings, listed)
-        return ops.filter_users(self._ratings, users)
-
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each request that names a user, once."""
@@ -60,12 +44,15 @@ def stream_recommend_on_request(
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
     model, eligible = stored_model(data, rank), ops.eligible_movies(data.ratings, data.movies, more_than)
-    ratings = RatingsByUser(data.ratings, many_batches=files_per_batch is not None or poll_seconds is not None)
+    pairs, vectors = ops.rating_pairs(data.ratings), model.users
+    if output_dir or files_per_batch or poll_seconds:
+        pairs = in_user_order(pairs.distinct(), store, "pairs_by_user")
+        vectors = in_user_order(vectors, store, f"rank_{model.rank}_vectors_by_user")
     answers = store.table("answers", ANSWER_SCHEMA)
 
     def answer(requests: DataFrame, label: str) -> None:
-        users = ops.distinct_users(requests)
-        lists = ops.recommend(model.for_users(users), ratings.of(users), eligible, k)
+        askers = BatchUsers(ops.distinct_users(requests))
+        lists = ops.recommend(replace(model, users=askers.pick(vectors)), askers.pick(pairs), eligible, k)
         answers.append(ops.join_lookup(requests, materialize(ops.attach_titles(lists, eligible)), "user_id"), label)
 
     run_stream(distinct_requests(data.stream("score_requests", files_per_batch)), answer, store, "answer", poll_seconds)
@@ -88,17 +75,20 @@ def stream_user_vectors(
     these with their first event, and each later event is simply added.
     """
     data, store = Dataset(spark, data_dir), Store(spark, output_dir)
-    model = stored_model(data, rank, RETRAIN_RANK)
+    model = stored_model(data, rank, RETRAIN_RANK, [MOVIES])
     movies, rank = model.movies, model.rank
-    ratings = RatingsByUser(data.ratings, many_batches=files_per_batch is not None or poll_seconds is not None)
+    ratings = data.ratings.select("user_id", "row_key", "movie_id", "rating")
+    if output_dir or files_per_batch or poll_seconds:
+        ratings = in_user_order(ratings, store, "ratings_by_user")
     table = store.table("user_vectors", VECTOR_SCHEMA, ["user_id"])
 
     def update(events: DataFrame, label: str) -> None:
         users = materialize(ops.distinct_users(ops.join_lookup(events, ops.movie_ids(movies), "movie_id", "left_semi")))
-        held = table.read().join(users, "user_id", "left_semi").select("user_id", "equations")
-        earlier = ratings.of(users.join(held, "user_id", "left_anti"))
+        held = BatchUsers(users).pick(table.read()).select("user_id", "equations")
+        earlier = BatchUsers(users.join(held, "user_id", "left_anti")).pick(ratings)
         added = ops.sum_equations(ops.append_ratings(earlier, events), "user_id", movies, rank)
-        table.upsert(ops.solve_equations(ops.add_equations(held.unionByName(added), "user_id", rank), rank, reg), label)
+        summed = ops.add_equations(held.unionByName(added), "user_id", rank)
+        table.upsert(ops.solve_equations(summed, rank, reg).sortWithinPartitions("user_id"), label)
 
     events = ops.as_ratings(ops.counted_events(data.stream("rating_feed", files_per_batch)))
     run_stream(events, update, store, "user-vectors", poll_seconds)

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the order of arrival, the batch boundaries and the restarts."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -12,12 +13,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelrank import operators as ops
+from reelrank.errors import ForeignCheckpointError
 from reelrank.plans import loading_sql, preparing_sql
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.tables import Store
-from reelrank.streaming import ingestion, monitoring, retraining, runner, serving
+from reelrank.streaming import ingestion, lookups, monitoring, retraining, runner, serving
 from tests import brute_force
-from tests.datasets import add_file, awkward_tables, file_lines, planted_tables, write_tables
+from tests.datasets import add_file, awkward_tables, file_lines, instant, planted_tables, write_tables
 from tests.helpers import assert_same_rows, frame_of, lists_of, read_events, read_input, rows_of, run_sql
 from tests.statements import STATEMENTS
 
@@ -121,43 +123,83 @@ def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path
     assert rows_of(running.result()) == [("a", 0, 1, 1, 1.0), ("b", 0, 2, 2, 2.0)]
 
 
+def test_tables_of_a_lost_checkpoint_are_refused(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path / "input", csv_lines=file_lines("a", "ratings.csv", ["1,1,1"]))
+    ingestion.stream_ingest_ratings(spark, data_dir, output_dir)
+    add_file(data_dir, "csv_lines", file_lines("b", "ratings.csv", ["2,2,2"]))
+    tables_only = shutil.copytree(output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(ForeignCheckpointError, match="streamed_ratings"):
+        ingestion.stream_ingest_ratings(spark, data_dir, str(tables_only))
+    assert ingestion.stream_ingest_ratings(spark, data_dir, output_dir).count() == 2
+
+
 @pytest.mark.parametrize("most_listed", [0, 100])
-def test_a_batch_finds_its_users_ratings_in_the_sorted_copy(spark, monkeypatch, awkward_dir, most_listed):
-    monkeypatch.setattr(serving, "MAX_LISTED_USERS", most_listed)
+def test_a_batch_finds_its_users_ratings(spark, monkeypatch, awkward_dir, most_listed):
+    monkeypatch.setattr(lookups, "MAX_LISTED_USERS", most_listed)
     data = Dataset(spark, awkward_dir)
-    found = serving.RatingsByUser(data.ratings, many_batches=True).of(data.requested_users())
+    found = lookups.BatchUsers(data.requested_users()).pick(data.ratings)
     assert_same_rows(found, run_sql(awkward_dir, preparing_sql.FILTER_USERS_SQL))
 
 
-def test_only_better_models_serve_and_every_request_is_answered_once(spark, tmp_path, output_dir, fail_write):
+def test_the_sorted_copy_outlasts_restarts_and_a_batch_reads_little_of_it(spark, configure, tmp_path, output_dir):
+    def sorted_copy():
+        return lookups.in_user_order(spark.read.parquet(str(tmp_path / "input")), Store(spark, output_dir), "by_user")
+
+    spark.range(1_000_000).selectExpr("id % 1000 AS user_id", "id").write.parquet(str(tmp_path / "input"))
+    assert sorted_copy().inputFiles() == sorted_copy().inputFiles()
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    picked = lookups.BatchUsers(spark.range(1000).where("id < 6 OR id > 993").toDF("user_id")).pick(sorted_copy())
+    assert len(picked.collect()) == 12_000
+    scan = picked._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+    spark.range(1).selectExpr("id AS user_id", "id").write.mode("append").parquet(str(tmp_path / "input"))
+    assert sorted_copy().count() == 1_000_001
+
+
+def test_only_better_models_serve_and_a_replay_repeats_every_answer(spark, tmp_path, output_dir, fail_write):
     tables = planted_tables()
     stored = tables["ratings"][::7]
     # February's events are made-up nonsense, except for the pairs that are held out for validation.
     feed = pd.DataFrame([row[1:3] for row in tables["rating_feed"]], columns=["user_id", "movie_id"])
     events = [
-        (*row[:3], -20.0, *row[4:]) if row[5].month == 2 and bucket < 9 else row
+        (*row[:3], -20.0, *row[4:]) if row[5].month == 2 and bucket not in (6, 7) else row
         for row, bucket in zip(tables["rating_feed"], brute_force.buckets(feed), strict=True)
     ]
+    events.append((-1, 1, 1, 1.0, None, instant(31)))
+    requests = [*tables["score_requests"], (30, None, instant(40)), (31, 1, instant(25))]
     data_dir = write_tables(tmp_path / "input", ratings=stored, movies=tables["movies"])
 
     def arrive(*months: int) -> None:
         add_file(data_dir, "rating_feed", [row for row in events if row[5].month in months])
-        add_file(data_dir, "score_requests", [row for row in tables["score_requests"] if row[2].month <= max(months)])
+        add_file(data_dir, "score_requests", [row for row in requests if row[2].month <= max(months)])
 
     arrive(1)
     january = rows_of(retraining.stream_retrain_and_serve(spark, data_dir, output_dir, more_than=5))
-    arrive(2, 3)
+    arrive(3)
+    arrive(2)
     fail_write("model_log", skip=1)
-    with pytest.raises(StreamingQueryException, match="stopped"):
-        retraining.stream_retrain_and_serve(spark, data_dir, output_dir, more_than=5)
+    with pytest.raises(OSError, match="stopped"):
+        retraining.stream_retrain_and_serve(spark, data_dir, output_dir, more_than=5, files_per_batch=1)
     result = retraining.stream_retrain_and_serve(spark, data_dir, output_dir, more_than=5)
 
-    log = [retraining.Decision(*row) for row in rows_of(Store(spark, output_dir).read("model_log"))]
-    assert [(entry.as_of, entry.promoted) for entry in log] == [(date(2024, m, 1), m < 3) for m in (1, 2, 3)]
-    assert log[1].candidate_rmse < log[1].serving_rmse and log[2].candidate_rmse > log[2].serving_rmse
+    replay_dir = str(tmp_path / "replay")
+    logged = retraining.stream_model_log(spark, data_dir, output_dir, more_than=5)
+    assert_same_rows(logged, retraining.stream_model_log(spark, data_dir, replay_dir, more_than=5))
+    assert_same_rows(result, Store(spark, replay_dir).read("served_answers"))
+    log = sorted(logged.collect())
+    assert [row.month_start for row in log] == [date(2024, month, 1) for month in (1, 2, 3)]
+    assert [(row.decision, row.model_month.month) for row in log] == [("first", 1), ("switched", 2), ("kept", 2)]
+    assert log[0].old_rmse is None and log[1].new_rmse < log[1].old_rmse and log[2].new_rmse > log[2].old_rmse
+    for row, day in zip(log, (0, 31, 60), strict=True):
+        known = [one[1:3] for one in stored + [event for event in set(events) if event[5] <= instant(day)]]
+        n_held_out = np.isin(brute_force.buckets(pd.DataFrame(known, columns=feed.columns)), (6, 7)).sum()
+        n_requests = sum(request[2].month == row.month_start.month for request in requests)
+        assert (row.n_train, row.n_validation, row.n_requests) == (len(known) - n_held_out, n_held_out, n_requests)
 
     answers, lists = frame_of(result), lists_of(result, "request_id")
-    assert {request: len(entries) for request, entries in lists.items()} == dict.fromkeys(range(30), 5)
+    assert {request: len(entries) for request, entries in lists.items()} == dict.fromkeys([*range(30), 31], 5)
     assert rows_of(result.where("model_version = 1")) == january
     assert (answers.model_version == np.minimum(answers.requested_at.dt.month, 2)).all()
     assert set(answers[answers.user_id > 205].basis) == {"average"}
@@ -165,6 +207,7 @@ def test_only_better_models_serve_and_every_request_is_answered_once(spark, tmp_
     for answer in answers.itertuples():
         earlier = [row for row in events if row[5] <= answer.requested_at]
         assert (answer.user_id, answer.movie_id) not in {row[1:3] for row in stored + earlier}
+    assert set(zip(answers.user_id, answers.movie_id, strict=True)) & {row[1:3] for row in events}
 
 
 def test_requests_are_answered_before_any_event_has_arrived(spark, tmp_path):
