@@ -1,7 +1,9 @@
 """Token ids of whole texts, by a vocabulary file of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
-from itertools import islice, pairwise
+import re
+import string
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,56 @@ from reelrank.llm.words import Words, bounds_of
 
 ID_TYPE = np.dtype("<u4")
 
-# The most words whose ids a task remembers, and how many strings go to the tokenizer in one call.
-REMEMBERED_WORDS = 1 << 20
-CALL_STRINGS = 1024
+# The most words whose ids a task remembers, in about 50 MB. The frequent ones come early.
+REMEMBERED_WORDS = 1 << 18
 
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
-PROBE_TEXT = " Two  words,\tthen\n\nmore\r\nof\x0bthem\x0c(12). "
+PROBE_TEXT = " Two  words,\tthen\n\nMORE?!\r\nof\x0bthéM\x0c(12). "
+
+# The Latin letters, none of which merges with a neighbour under Unicode normalisation.
+LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+
+
+class WordIds(dict):
+    """Maps words to their ids, as packed integers, and remembers the first ``REMEMBERED_WORDS``.
+
+    Most of a tokenizer's time goes into normalising and splitting. So it is asked once how it spells
+    each Latin letter and which marks it splits off, and a word of those goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._spellings = {}
+        for letter in LATIN_LETTERS if not any(map(str.isalpha, added)) else ():
+            spelling = "".join(self._pre_tokens(letter))
+            if self._pre_tokens(f"a{letter}{letter}a") == [f"a{spelling}{spelling}a"]:
+                self._spellings[ord(letter)] = spelling
+        self._marks = "".join(
+            mark
+            for mark in set(string.punctuation).difference(*added)
+            if self._pre_tokens(f"a{mark}") == ["a", *self._pre_tokens(mark)]
+        )
+        letters = "".join(map(chr, self._spellings))
+        self._is_plain = re.compile(f"[{letters}]+" if letters else "(?!)").fullmatch
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(self._marks)
+        if not self._is_plain(stem):
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = array("I", [token.id for token in self._tokenize(word.translate(self._spellings))]).tobytes()
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 class TextEncoder:
@@ -28,32 +74,24 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.by_word = b"".join(self._encode(PROBE_TEXT.split())) == next(self._encode([PROBE_TEXT]))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._word_ids = WordIds(self._tokenizer)
+        probe = pa.array([PROBE_TEXT])
+        self.by_word = np.array_equal(*self._encode_by_word(probe), *self._encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Return the ids of each text."""
-        if not self.by_word:
-            return [np.frombuffer(ids, ID_TYPE) for ids in self._encode(texts.to_pylist())]
+        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> list[np.ndarray]:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words.of(texts)
-        per_word = pa.array(self._look_up(words.distinct()), pa.large_binary())
+        per_word = pa.array(list(map(self._word_ids.__getitem__, words.distinct())), pa.large_binary())
         bounds = bounds_of(words.totals(pc.binary_length(per_word).to_numpy())) // ID_TYPE.itemsize
-        ids = np.frombuffer(per_word.take(words.codes).buffers()[2] or b"", ID_TYPE, bounds[-1])
-        return [ids[start:end] for start, end in pairwise(bounds)]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(missing, self._encode([words[index] for index in missing]), strict=True):
-            found[index] = ids
-        self.known.update((words[index], found[index]) for index in islice(missing, REMEMBERED_WORDS - len(self.known)))
-        return found
-
-    def _encode(self, strings: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(strings), CALL_STRINGS):
-            some = strings[first : first + CALL_STRINGS]
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+        ids = np.frombuffer(per_word.take(words.codes).buffers()[2] or b"", np.uint32, bounds[-1])
+        return [ids[start:end].astype(ID_TYPE, copy=False) for start, end in pairwise(bounds)]

@@ -26,6 +26,11 @@ def ids_of(path):
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, jobs.END_ID]
 
 
+@pytest.fixture(scope="module")
+def word_encoder(path):
+    return TextEncoder(Tokenizer.from_file(path).to_str())
+
+
 def pieces_of(sizes):
     return [Piece(index, 0, size, np.zeros(size, "<u4")) for index, size in enumerate(sizes)]
 
@@ -69,6 +74,12 @@ def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, by_word):
     assert [ids.tolist() for ids in encoder.encode(pa.array(["", " "[: by_word]]))] == [[], []]
 
 
+@settings(deadline=None)
+@given(st.text(st.characters(max_codepoint=0x3FF) | st.sampled_from(" .,!'sS"), max_size=30))
+def test_any_mix_of_letters_marks_and_accents_gets_the_tokenizers_ids(word_encoder, ids_of, text):
+    assert [*word_encoder.encode(pa.array([text]))[0], jobs.END_ID] == ids_of(text)
+
+
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_table, ids_of):
     expected = {row["doc_id"]: np.array(ids_of(row["text"]), "<u4") for row in sample_table("documents")}
     pieces = jobs.packed_pieces(spark, sample_dir).collect()
