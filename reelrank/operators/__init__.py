@@ -84,6 +84,7 @@ from reelrank.operators.ratings import (
     rating_pairs,
     rating_stats,
     rating_totals,
+    split_hot_users,
     top_user_ids,
     user_ids,
 )

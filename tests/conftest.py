@@ -3,6 +3,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -73,6 +74,27 @@ def fail_write(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def lose_executors(spark) -> Iterator:
+    """Once started, forget all map outputs and cached blocks, at growing intervals so that a job can still finish."""
+    context, finished = spark.sparkContext._jsc, Event()
+    environment = context.sc().env()
+
+    def keep_losing() -> None:
+        pause = 0.2
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs():
+                environment.blockManager().removeRdd(cached)
+            pause *= 1.3
+
+    thread = Thread(target=keep_losing)
+    yield thread.start
+    finished.set()
+    if thread.is_alive():
+        thread.join()
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -101,7 +101,7 @@ def test_later_ratings_are_predicted_well(result_of, ratings, large_dir):
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
-def test_an_independent_fit_ranks_the_listed_movies_high(result_of, independent_vectors, ratings, large_dir, job, share):
+def test_another_fit_ranks_the_listed_movies_high(result_of, independent_vectors, ratings, large_dir, job, share):
     users, movies = independent_vectors
     offered = np.array(sorted(brute_force.eligible(ratings, read_input(large_dir, "movies"))))
     matrix = np.array([movies[movie] for movie in offered])

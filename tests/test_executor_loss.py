@@ -1,8 +1,5 @@
 """Jobs give the same results when shuffle files and cached blocks vanish while they run, as with a lost executor."""
 
-from collections.abc import Iterator
-from threading import Event, Thread
-
 import pytest
 
 from reelrank.plans import discovering, evaluating, loading, preparing, recommending, training
@@ -10,27 +7,6 @@ from reelrank.streaming import ingestion
 from tests.helpers import assert_same_rows
 
 
-@pytest.fixture
-def lose_executors(spark) -> Iterator:
-    """Once started, forget all map outputs and cached blocks, at growing intervals so that a job can still finish."""
-    context, finished = spark.sparkContext._jsc, Event()
-    environment = context.sc().env()
-
-    def keep_losing() -> None:
-        pause = 0.2
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in context.getPersistentRDDs():
-                environment.blockManager().removeRdd(cached)
-            pause *= 1.3
-
-    thread = Thread(target=keep_losing)
-    yield thread.start
-    finished.set()
-    if thread.is_alive():
-        thread.join()
-
-
 @pytest.mark.parametrize(
     "job, limits, options",
     [

@@ -58,7 +58,8 @@ def test_a_file_that_comes_late_is_loaded_by_the_next_run(spark, tmp_path, outpu
 
 
 def test_rows_are_put_over_existing_keys_and_the_older_tail_stays(spark, tmp_path, output_dir):
-    loading.ingest_dataset(spark, write_files(tmp_path / "old", {"ratings.csv": "1,1,1\n" * 4}), str(tmp_path / "store"))
+    store = str(tmp_path / "store")
+    loading.ingest_dataset(spark, write_files(tmp_path / "old", {"ratings.csv": "1,1,1\n" * 4}), store)
     delivery = write_files(tmp_path / "new", {"ratings.csv": "7,1,1\nbroken\n8,1,1\n"})
-    table = loading.put_rows(spark, [delivery, str(tmp_path / "store")], output_dir)
+    table = loading.put_rows(spark, [delivery, store], output_dir)
     assert [row[:2] for row in rows_of(table)] == [(1, 7), (2, 1), (3, 8), (4, 1)]
