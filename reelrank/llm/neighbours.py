@@ -127,11 +127,13 @@ def nearest_neighbours(
 
     indexed = indexed.withColumn("shard", _shard_of("vec_id", n_shards))
     queries = queries.withColumns({"shard": _shard_of("query_id", n_shards), "floor": F.lit(-math.inf)})
-    grid = int(n_shards.sum()), pieces(queries.count(), BLOCK_QUERIES)
-    at_home = materialize(_search_shards(indexed, queries, search, *grid))
+    asked = dict(queries.groupBy("cell").count().collect())
+    most_at_home = max((pieces(size, int(n_shards[cell])) for cell, size in asked.items()), default=0)
+    at_home = materialize(_search_shards(indexed, queries, search, int(n_shards.sum()), most_at_home))
     floors = _best(at_home, k).where(F.col("rank") == k).select("query_id", "score")
     informed = queries.join(floors, "query_id", "left").withColumn("floor", F.coalesce("score", "floor"))
-    elsewhere = _search_shards(indexed, _other_shards(informed, cells, n_shards, search), search, *grid)
+    travelling = _other_shards(informed, cells, n_shards, search)
+    elsewhere = _search_shards(indexed, travelling, search, int(n_shards.sum()), sum(asked.values()))
     return _best(at_home.unionByName(elsewhere), k)
 
 
@@ -197,7 +199,12 @@ def _other_shards(queries: DataFrame, cells: KdTree, n_shards: np.ndarray, searc
     return queries.mapInArrow(spread, queries.schema)
 
 
-def _search_shards(indexed: DataFrame, queries: DataFrame, search: Search, n_shards: int, n_blocks: int) -> DataFrame:
+def _search_shards(
+    indexed: DataFrame, queries: DataFrame, search: Search, n_shards: int, most_queries: int
+) -> DataFrame:
+    """Search each shard for its queries, of which it has at most ``most_queries``, a block at a time."""
+    n_blocks = pieces(most_queries, BLOCK_QUERIES)
+
     def answer(points: pa.Table, asked: pa.Table) -> pa.Table:
         return search.in_shard(points, asked)
 
