@@ -5,18 +5,33 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import estimated_bytes
 from reelrank.sources.filesystem import escape_glob
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]*"
 
+# A Parquet file of up to the larger size is usually one row group, which only one task can read.
+# Less than the smaller size is not worth a task.
+UNSPLIT_FILE_BYTES = 128 << 20
+MIN_TASK_BYTES = 2 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<name>.parquet``."""
     return spark.read.parquet(escape_glob(f"{str(data_dir).rstrip('/')}/{name}.parquet"))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``documents``, and spread them over the cores if their few, unsplittable files would leave most idle."""
+    docs = read_table(spark, data_dir, "documents")
+    n_files, n_bytes = len(docs.inputFiles()), estimated_bytes(docs)
+    n_tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    unsplittable = n_bytes <= n_files * UNSPLIT_FILE_BYTES
+    return docs.repartition(n_tasks) if unsplittable and n_tasks > 2 * n_files else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Locate a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

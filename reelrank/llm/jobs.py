@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.corpus import read_table, tokenizer_file
+from reelrank.llm.corpus import read_documents, read_table, tokenizer_file
 from reelrank.llm.line_chunks import remove_repeated_chunks
 from reelrank.llm.mixing import Mixture, mix_sources
 from reelrank.llm.near_duplicates import near_duplicate_groups
@@ -51,14 +51,14 @@ def standard_mix(docs: DataFrame) -> Mixture:
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Pack all documents into training sequences, and list where each piece lies, with a checksum of its ids."""
-    pieces = sequence_pieces(standard_sequences(read_table(spark, data_dir, "documents"), tokenizer_dir))
+    pieces = sequence_pieces(standard_sequences(read_documents(spark, data_dir), tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those that were held out of training."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     model = standard_toxicity(docs, read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
@@ -79,29 +79,29 @@ def near_duplicates(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.85
 ) -> DataFrame:
     """Name every document's group of near duplicates, and the one document of it that stays."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words, threshold)
+    return near_duplicate_groups(read_documents(spark, data_dir), shingle_words, threshold)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, *, keep_first: bool = True) -> DataFrame:
     """Return every document's text without the multi-line chunks that occur earlier in the corpus."""
-    return remove_repeated_chunks(read_table(spark, data_dir, "documents"), keep_first)
+    return remove_repeated_chunks(read_documents(spark, data_dir), keep_first)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all sources to their target weights, and tell how many words the mix takes of every document."""
-    usage = standard_mix(read_table(spark, data_dir, "documents")).usage()
+    usage = standard_mix(read_documents(spark, data_dir)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by its word counts and by how well it compresses."""
-    return judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str = "") -> DataFrame:
     """Count the tokens of every document under a unigram model."""
     model = UnigramModel(read_pieces(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)))
-    return count_tokens(read_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return count_tokens(read_documents(spark, data_dir).select("doc_id", "text"), model).drop("text")
 
 
 JOBS = (
