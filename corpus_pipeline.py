@@ -7,7 +7,7 @@ given, whatever these are called. Texts count whole, and an empty table gives an
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.llm.corpus import read_table
+from reelrank.llm.corpus import read_documents, read_table
 from reelrank.llm.jobs import standard_mix, standard_sequences, standard_toxicity
 from reelrank.llm.line_chunks import strip_repeated_chunks
 from reelrank.llm.near_duplicates import drop_near_duplicates
@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each stage's result is written as Parquet to the cluster's shared folder and read again, so a lost
     executor costs part of one stage at most. Only the last result outlives the run.
     """
-    docs, result_folder = read_table(spark, sf_dir, "documents"), fresh_folder(spark)
+    docs, result_folder = read_documents(spark, sf_dir), fresh_folder(spark)
     with scratch_scope(spark):
         folders = [*(fresh_folder(spark) for _ in STAGES[1:]), result_folder]
         for (_, stage), folder in zip(STAGES, folders, strict=True):
