@@ -12,6 +12,7 @@ a band bucket are brought together in cells of bounded size, inside which tasks
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.hashing import uniform_draw
 from reelrank.llm.corpus import document_key, keyed_rows
 from reelrank.llm.minhash import SKETCH_SCHEMA, Sketcher
 from reelrank.llm.words import over_texts
@@ -68,43 +69,45 @@ def _keyed_groups(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
         distinct = first_per_group(sketches.where("n_shingles > 0"), ["fingerprint"], [seniority])
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        labelled = nodes.join(_label_nodes(nodes, texts, sketcher), "node", "left").select(
-            "fingerprint", seniority.alias("seniority"), F.coalesce("label", "node").alias("label")
-        )
-        labelled = materialize(labelled)
-        heads = labelled.groupBy("label").agg(F.min("seniority")["key"].alias("head"))
-        by_fingerprint = join_lookup(labelled, heads, "label").select("fingerprint", "head")
-        rows = join_lookup(sketches.select("key", "n_shingles", "fingerprint"), by_fingerprint, "fingerprint", "left")
+        labels = _label_nodes(nodes, texts, sketcher)
+        heads = labels.groupBy("label").agg(F.min(seniority)["key"].alias("head"))
+        linked = nodes.join(join_lookup(labels, heads, "label").select("fingerprint", "head"), "fingerprint", "left")
         head = F.coalesce("head", "key")
+        by_fingerprint = linked.select("fingerprint", head.alias("head"))
+        rows = join_lookup(sketches.select("key", "n_shingles", "fingerprint"), by_fingerprint, "fingerprint", "left")
         outcome = head["doc_id"].alias("component_id"), (head == F.col("key")).alias("survives")
         return materialize(rows.select("key", "n_shingles", *outcome), result_folder)
 
 
 def _label_nodes(nodes: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Return ``(node, label)`` for the nodes that share a bucket; connected ones share a label."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    """Return the nodes that share a bucket, each with a ``label`` that it shares with those connected to it."""
+    members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     members = materialize(join_lookup(members, buckets.where("size > 1").drop("size"), "bucket"))
-    anchored = nodes.drop("fingerprint").join(members.groupBy("node").agg(F.min("anchor").alias("anchor")), "node")
-    suspects = materialize(first_per_group(_with_block_count(anchored).join(texts, "key"), ["key"], ["node"]))
+    anchors = _with_block_count(members.groupBy("node", "n_shingles").agg(F.min("anchor").alias("anchor")))
+    suspects = nodes.drop("n_shingles").join(anchors, "node").join(texts, "key")
+    suspects = materialize(first_per_group(suspects, ["key"], ["node"]))
 
     # A group of several blocks is dealt out twice, so that the second dealing ties the first one's blocks together.
     dealt = suspects.withColumn("cell", F.explode(F.array_distinct(F.array(_block(0), _block(1)))))
-    roots = _link_cells(dealt.withColumns({"label": F.col("node"), "guest": F.lit(True)}), sketcher)
-    homes = suspects.select("node", "anchor", "n_shingles", _block(0).alias("home"))
-    labels = materialize(homes.join(roots.toDF("node", "label"), "node"))
-
-    unsettled = materialize(_unsettled_members(members.drop("anchor").join(labels, "node")))
+    links = _link_cells(dealt.withColumns({"label": F.col("node"), "guest": F.lit(True)}), sketcher)
+    roots = links.groupBy(F.col("label").alias("node")).agg(F.min("root").alias("label"), F.max("root").alias("other"))
+    homes = suspects.select("node", "key", "fingerprint", "anchor", _block(0).alias("home"))
+    labels = materialize(homes.join(roots, "node"))
+    labels = _merged(labels, labels.select("label", "other"))
+
+    placed = members.drop("anchor").join(labels.select("node", "anchor", "home", "label"), "node")
+    unsettled = materialize(join_lookup(placed, _unsettled_buckets(placed), "bucket", skewed_like=members))
     if unsettled.isEmpty():
-        return labels.select("node", "label")
-    roots = _link_cells(_visits(unsettled).join(suspects, "node"), sketcher)
-    return join_lookup(labels, roots, "label", "left").select("node", F.coalesce("root", "label").alias("label"))
+        return labels
+    return _merged(labels, _link_cells(_visits(unsettled).join(suspects, "node"), sketcher))
 
 
 def _with_block_count(nodes: DataFrame) -> DataFrame:
     """Add ``n_blocks``, the number of blocks that the nodes of the same anchor need."""
-    load = F.sum(F.col("n_shingles") + NODE_SHINGLES)
-    return nodes.join(nodes.groupBy("anchor").agg(F.ceil(load / BLOCK_SHINGLES).alias("n_blocks")), "anchor")
+    needed = F.ceil(F.sum(F.col("n_shingles") + NODE_SHINGLES) / BLOCK_SHINGLES)
+    crowded = materialize(nodes.groupBy("anchor").agg(needed.alias("n_blocks")).where("n_blocks > 1"))
+    return join_lookup(nodes, crowded, "anchor", "left").fillna(1, "n_blocks")
 
 
 def _block(dealing: int) -> Column:
@@ -113,22 +116,21 @@ def _block(dealing: int) -> Column:
     return F.xxhash64("anchor", number, F.when(F.col("n_blocks") > 1, dealing))
 
 
-def _unsettled_members(members: DataFrame) -> DataFrame:
-    """Keep the buckets that may hide a link, and mark their members outside the largest group as ``guest``."""
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """Return the buckets that may hide a link, each with the label of its ``largest`` group."""
     groups = members.groupBy("bucket", "label").agg(
         F.count("*").alias("size"), F.min("home").alias("low"), F.max("home").alias("high")
     )
     buckets = groups.groupBy("bucket").agg(
-        F.max(F.struct("size", "label"))["label"].alias("largest"),
+        F.max_by("label", F.col("size") + uniform_draw(0, "label")).alias("largest"),
         ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("unsettled"),
     )
-    found = members.join(buckets.where("unsettled"), "bucket")
-    return found.select(*members.columns, (F.col("label") != F.col("largest")).alias("guest"))
+    return buckets.where("unsettled").drop("unsettled")
 
 
 def _visits(members: DataFrame) -> DataFrame:
     """Return ``(cell, node, label, guest)``, with a cell for each block of guests and each block that they visit."""
-    guests = members.where("guest")
+    guests = members.where("label != largest").withColumn("guest", F.lit(True))
     parties = _with_block_count(guests.select("node", "anchor", "n_shingles").distinct())
     guests = guests.drop("home").join(parties.select("node", _block(0).alias("party")), "node")
     visiting = guests.join(members.select("bucket", "home").distinct(), "bucket")
@@ -138,18 +140,16 @@ def _visits(members: DataFrame) -> DataFrame:
 
 
 def _link_cells(cells: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Compare the nodes within each cell, and return ``(label, root)``; labels that are now connected share a root.
+    """Compare the nodes within each cell, which reduces its links to one ``(label, root)`` per label."""
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = cells.select("cell", "label", "guest", "signature", "bands", "text").repartition(tasks, "cell")
+    return spread.groupBy("cell").applyInArrow(lambda cell: sketcher.link(cell), "label bigint, root bigint")
 
-    A cell reduces its links to one root per label. Only the roots that share a label with another
-    cell's root take part in a search for components across cells.
-    """
-    spark = cells.sparkSession
-    cells = cells.select("cell", "label", "guest", "signature", "bands", "text")
-    spread = cells.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "cell").groupBy("cell")
-    edges = materialize(spread.applyInArrow(lambda cell: sketcher.link(cell), "label bigint, root bigint"))
-    lowest = edges.groupBy("label").agg(F.min("root").alias("lowest"))
-    bridges = materialize(edges.join(lowest, "label").where("root != lowest").select("root", "lowest").distinct())
+
+def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Unite the labels that two-column ``links`` connect. Those are few, as they only run between cells."""
+    bridges = materialize(links.toDF("left", "right").where("left != right").distinct())
     if bridges.isEmpty():
-        return lowest.toDF("label", "root")
-    merged = join_lookup(lowest, connected_components(bridges).toDF("lowest", "root"), "lowest", "left")
-    return merged.select("label", F.coalesce("root", "lowest").alias("root"))
+        return nodes
+    rooted = join_lookup(nodes, connected_components(bridges).toDF("label", "root"), "label", "left")
+    return rooted.withColumn("label", F.coalesce("root", "label")).drop("root")
