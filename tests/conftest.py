@@ -13,6 +13,8 @@ from reelrank.sources.scratch import scratch_scope
 from tests import datasets
 from tests.helpers import configured, shrunken_limits
 
+pytest_plugins = ["tests.workers"]
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory) -> Iterator[SparkSession]:
