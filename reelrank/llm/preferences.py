@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import join_lookup
+
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
 
@@ -36,13 +38,14 @@ def format_preferences(
     provided that both sides number their shared turns alike.
 
     Turns are ordered by number, a null number first, and ties by role and text. Repeated rows count
-    once. A null text is empty, a null role is ``unknown``, null ids form one pair, and a missing side
-    has no turns. Texts are never shortened, other columns are ignored, and no turns give no rows.
+    once. A null text is empty, a null role is ``unknown``, a turn with a null id belongs to no pair, and
+    a missing side has no turns. Texts are never shortened, other columns are ignored, and no turns give
+    no rows.
     """
     turns = _turns(chosen, "chosen", page_turns).unionByName(_turns(rejected, "rejected", page_turns))
     pages = turns.groupBy("conv_id", "page").agg(*(_in_order(side) for side in SIDES))
-    forks = pages.where(F.col("chosen") != F.col("rejected")).groupBy(F.col("conv_id").alias("forked_id"))
-    pages = pages.join(forks.agg(F.min("page").alias("fork_page")), F.expr("conv_id <=> forked_id"), "left")
+    forks = pages.where(F.col("chosen") != F.col("rejected")).groupBy("conv_id").agg(F.min("page").alias("fork_page"))
+    pages = join_lookup(pages, forks, "conv_id", "left", skewed_like=chosen)
 
     first_difference = F.array_position(F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right)), False) - 1
     n_shared = (
@@ -66,7 +69,7 @@ def format_preferences(
 
 def _turns(rows: DataFrame, side: str, page_turns: int) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    return rows.select(
+    return rows.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.floor(F.greatest("turn", F.lit(0)) / page_turns).alias("page"),
         F.lit(side).alias("side"),

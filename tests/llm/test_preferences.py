@@ -61,16 +61,26 @@ def test_random_pairs_agree_with_a_plain_loop_however_they_are_paged(spark, page
             assert [text for row in pages[conv_id] for text in trained(row, side)] == answers
 
 
+def test_an_endless_conversation_is_spread_over_pages(spark, outgrown):
+    chosen = [(1, turn, "assistant", "x") for turn in range(3000)]
+    rows = sorted(formatted(spark, chosen, chosen[:1500], template=PLAIN).collect())
+    assert [(row.page, row.n_prompt_turns, len(row.chosen_mask)) for row in rows] == [
+        (0, 1024, 0),
+        (1, 476, 548),
+        (2, 0, 952),
+    ]
+
+
 def test_odd_turns(spark):
     long = "word " * 200_000
     both = [(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
-    both += [(1, None, None, None), (None, 0, "user", long)]
-    chosen = [*both, (None, 1, "assistant", None), (2, -1, "assistant", "alone")]
+    both += [(1, None, None, None), (None, 0, "user", "lost"), (3, 0, "user", long)]
+    chosen = [*both, (3, 1, "assistant", None), (2, -1, "assistant", "alone")]
     rows = formatted(spark, chosen, both, template=PLAIN).collect()
     assert {row.conv_id: (row.prompt, row.chosen, row.rejected, row.differs) for row in rows} == {
         1: ("[unknown];[user]a;[user]b;", "", "", False),
         2: ("", "[assistant]alone;", "", True),
-        None: (f"[user]{long};", "[assistant];", "", True),
+        3: (f"[user]{long};", "[assistant];", "", True),
     }
 
 
