@@ -10,7 +10,7 @@ from reelrank.sources.dataset import Dataset
 from reelrank.sources.external import Source
 from reelrank.sources.tables import Store
 from tests.datasets import file_lines, write_tables
-from tests.helpers import assert_same_rows, rows_of, write_files
+from tests.helpers import rows_of, write_files
 
 FIELDS = {"row_key": "key", "movie_id": "film.id"}
 WITH_HEADER = {"header": "true", "sep": ";"}
