@@ -32,6 +32,10 @@ PRIOR_VOTER_WEIGHT = 1.0
 PENALTY = 0.3
 NEWTON_STEPS = 50
 
+# The voters made the labels, so a classifier that always sees them has little reason to learn anything else.
+# They are hidden in this share of the training rows that have other evidence.
+VOTER_DROPOUT = 0.1
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -86,6 +90,8 @@ def fit_toxicity(
         listed = {term for voter in voters for term in voter.terms}
         panel = Panel(voters, [term for term in telling_terms(sample) if term not in listed])
         features, targets = sample_matrix(sample, panel.features, panel.width, sample_rows)
+    hidden = features[:, len(voters) :].any(axis=1) & (np.random.default_rng(seed).random(len(targets)) < VOTER_DROPOUT)
+    features[hidden, : len(voters)] = 0
     leanings = np.where(label_model.says_toxic, PRIOR_VOTER_WEIGHT, -PRIOR_VOTER_WEIGHT)
     fitted = fit_logistic(features, targets, np.concatenate([leanings, np.zeros(len(panel.terms)), [PRIOR_BIAS]]))
     return ToxicityModel(panel, fitted[:-1], float(fitted[-1]), label_model)
