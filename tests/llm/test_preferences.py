@@ -8,6 +8,7 @@ import pytest
 
 from reelrank.llm.preferences import Template, format_preferences
 from reelrank.sources.literals import literal_frame
+from tests.helpers import plan_of
 
 PLAIN = Template("[", "]", ";")
 
@@ -32,7 +33,7 @@ def test_the_shared_turns_are_rendered_once_and_only_answers_are_trained(spark):
     assert trained(row, "chosen") == ["4 😀<|im_end|>\n", "Yes<|im_end|>\n"]
     assert trained(row, "rejected") == ["5<|im_end|>\n"]
     assert (row.n_prompt_turns, row.differs) == (3, True)
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(result)
 
 
 @pytest.mark.parametrize("page_turns", [2, 1024])
