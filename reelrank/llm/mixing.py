@@ -186,7 +186,9 @@ def _draw_slots(
 
 def _spans(layout: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     touched = F.expr(f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})")
-    parts = layout.where("size > 0").withColumn("block", F.explode(touched)).join(slots, ["source_index", "block"])
+    parts = layout.where("size > 0").withColumn("block", F.explode(touched))
+    # Spark sizes the slots by the short list of shards that they come from, and would broadcast them.
+    parts = parts.join(slots.hint("merge"), ["source_index", "block"])
     block_start = F.col("block") * block_words - F.col("start")
     first, end = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("room"), "size")
     return parts.withColumns({"first_word": first, "n_words": end - first}).where("n_words > 0").drop("room")

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from reelrank.llm import jobs
 from reelrank.llm.draws import capped_shares, permute, shard_counts
 from reelrank.llm.mixing import mix_sources
+from tests.helpers import plan_of
 from tests.llm.corpora import documents_frame, odd_rows, words_of
 
 
@@ -97,6 +98,10 @@ def test_two_full_epochs_repeat_every_odd_row_that_has_words(odd_docs):
     assert Counter(mixture.documents().collect()) == Counter(2 * [r for r in odd_docs.collect() if words_of(r.text)])
 
 
+def test_the_slots_are_never_broadcast(numbered_docs):
+    assert "Broadcast" not in plan_of(mix_sources(numbered_docs, [1]).spans)
+
+
 def test_no_rows_give_an_empty_mix(no_docs):
     mixture = mix_sources(no_docs, [1])
     assert mixture.usage().collect() == mixture.blocks().collect() == []
