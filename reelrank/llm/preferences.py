@@ -9,6 +9,7 @@ from reelrank.operators.joins import join_lookup
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
+PAGE_TURNS = 1024
 
 
 class Template(NamedTuple):
@@ -23,63 +24,67 @@ class Template(NamedTuple):
 CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n")
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: Template = CHATML, page_turns: int = 1024
-) -> DataFrame:
-    """Pair two tables of ``(conv_id, turn, role, text)`` by ``conv_id`` and render each pair for training.
+def format_pairs(pairs: DataFrame, template: Template = CHATML) -> DataFrame:
+    """Render rows of ``(conv_id, chosen, rejected)``, whose sides are lists of ``(role, text)``, for training.
 
     The longest run of opening turns that agree in role and text is rendered once, as ``prompt``, and
     the remaining turns as ``chosen`` and ``rejected``. ``chosen_mask`` and ``rejected_mask`` list the
     ``[start, end)`` code points of those that count in the loss: the trained role's texts with their
-    end marks. ``differs`` is false where the sides agree throughout, which leaves both completions empty.
+    end marks. Sides that agree throughout leave both completions empty.
 
-    There is one row per pair and ``page`` of ``page_turns`` turn numbers, so usually one per pair. An
-    endless conversation is thus spread over tasks, and its pages concatenate to the whole result,
-    provided that both sides number their shared turns alike.
+    A pair may be spread over rows by a ``page`` from 0, provided that its sides break their shared turns
+    alike. Its result rows then concatenate to the whole result, and ``differs`` tells whether the sides
+    have parted by the end of a page. Only the later pages are shuffled.
 
-    Turns are ordered by number, a null number first, and ties by role and text. Repeated rows count
-    once. A null text is empty, a null role is ``unknown``, a turn with a null id belongs to no pair, and
-    a missing side has no turns. Texts are never shortened, other columns are ignored, and no turns give
-    no rows.
+    A null side has no turns, a null text is empty and a null role is ``unknown``. Texts are never
+    shortened, repeated rows stay, other columns are ignored, and no rows give no rows.
     """
-    turns = _turns(chosen, "chosen", page_turns).unionByName(_turns(rejected, "rejected", page_turns))
-    pages = turns.groupBy("conv_id", "page").agg(*(_in_order(side) for side in SIDES))
-    forks = pages.where(F.col("chosen") != F.col("rejected")).groupBy("conv_id").agg(F.min("page").alias("fork_page"))
-    pages = join_lookup(pages, forks, "conv_id", "left", skewed_like=chosen)
+    page = F.col("page") if "page" in pairs.columns else F.lit(0)
+    page = F.greatest(page.try_cast("bigint"), F.lit(0)).alias("page")
+    sides = (F.transform(F.coalesce(side, F.array()), _complete).alias(side) for side in SIDES)
+    pages = pairs.select("conv_id", page, *sides).withColumn("parts", F.col("chosen") != F.col("rejected"))
+    first, later = pages.where("page = 0"), pages.where("page > 0")
+    forks = first.union(later).groupBy("conv_id").agg(F.min(F.when(F.col("parts"), F.col("page"))).alias("fork"))
+    later = join_lookup(later, forks, "conv_id", "left")
+    parted = (F.col("fork") < F.col("page")).eqNullSafe(True)
 
     first_difference = F.array_position(F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right)), False) - 1
-    n_shared = (
-        F.when(F.col("page") > F.col("fork_page"), 0)
-        .when(F.col("page") == F.col("fork_page"), first_difference.cast("int"))
-        .otherwise(F.size("chosen"))
-    )
+    n_shared = F.when(parted, 0).when(F.col("parts"), first_difference.cast("int")).otherwise(F.size("chosen"))
     shared, completions = F.col("n_prompt_turns"), []
     for side in SIDES:
         rest = F.slice(side, shared + 1, F.size(side) - shared)
         completions += [_render(rest, template).alias(side), _loss_spans(rest, template).alias(f"{side}_mask")]
-    return pages.withColumn("n_prompt_turns", n_shared).select(
-        "conv_id",
-        "page",
-        F.col("fork_page").isNotNull().alias("differs"),
-        shared,
-        _render(F.slice("chosen", 1, shared), template).alias("prompt"),
-        *completions,
-    )
+    measured = first.unionByName(later, allowMissingColumns=True).withColumn("n_prompt_turns", n_shared)
+    prompt = _render(F.slice("chosen", 1, shared), template).alias("prompt")
+    return measured.select("conv_id", "page", (parted | F.col("parts")).alias("differs"), shared, prompt, *completions)
 
 
-def _turns(rows: DataFrame, side: str, page_turns: int) -> DataFrame:
-    role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    return rows.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / page_turns).alias("page"),
-        F.lit(side).alias("side"),
-        F.struct(F.col("turn").alias("number"), role.alias("role"), text.alias("text")).alias("turn"),
+def format_preferences(
+    chosen: DataFrame, rejected: DataFrame, template: Template = CHATML, page_turns: int = PAGE_TURNS
+) -> DataFrame:
+    """Pair the :func:`conversation_pages` of two tables of turns by ``conv_id``, and apply :func:`format_pairs`."""
+    left, right = (
+        conversation_pages(turns, page_turns).withColumnRenamed("turns", side)
+        for side, turns in zip(SIDES, (chosen, rejected), strict=True)
     )
+    return format_pairs(left.join(right, ["conv_id", "page"], "full"), template)
+
+
+def conversation_pages(turns: DataFrame, page_turns: int = PAGE_TURNS) -> DataFrame:
+    """Gather rows of ``(conv_id, turn, role, text)`` into ``(conv_id, page, turns)``.
+
+    A page spans ``page_turns`` turn numbers. Most conversations are one page, while an endless one is
+    spread over tasks. Turns are ordered by number, a null number first, and ties by role and text.
+    Repeated rows count once, and a turn with a null id belongs to no conversation.
+    """
+    page = F.floor(F.greatest("turn", F.lit(0)) / page_turns).alias("page")
+    ordered = F.sort_array(F.collect_set(F.struct("turn", "role", "text")))
+    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id", page).agg(ordered.alias("turns"))
 
 
-def _in_order(side: str) -> Column:
-    turns = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
-    return F.transform(turns, lambda turn: turn.dropFields("number")).alias(side)
+def _complete(turn: Column) -> Column:
+    role, text = F.coalesce(turn["role"], F.lit(UNKNOWN_ROLE)), F.coalesce(turn["text"], F.lit(""))
+    return F.struct(role.alias("role"), text.alias("text"))
 
 
 def _header(turn: Column, template: Template) -> Column:

@@ -6,7 +6,7 @@ from itertools import takewhile
 
 import pytest
 
-from reelrank.llm.preferences import Template, format_preferences
+from reelrank.llm.preferences import Template, format_pairs, format_preferences
 from reelrank.sources.literals import literal_frame
 from tests.helpers import plan_of
 
@@ -55,7 +55,9 @@ def test_random_pairs_agree_with_a_plain_loop_however_they_are_paged(spark, page
     for conv_id, pair in enumerate(pairs):
         shared = len(list(takewhile(lambda both: both[0] == both[1], zip(*pair, strict=False))))
         assert "".join(row.prompt for row in pages[conv_id]) == render(pair[0][:shared])
-        assert all(row.differs == (pair[0] != pair[1]) for row in pages[conv_id])
+        for row in pages[conv_id]:
+            end = (row.page + 1) * page_turns
+            assert row.differs == (pair[0][:end] != pair[1][:end])
         for side, own in zip(("chosen", "rejected"), pair, strict=True):
             answers = [f"{text};" for role, text in own[shared:] if role == "assistant"]
             assert "".join(row[side] for row in pages[conv_id]) == render(own[shared:])
@@ -85,5 +87,17 @@ def test_odd_turns(spark):
     }
 
 
+def test_pairs_that_are_rows_already_need_no_shuffle(spark):
+    side = "array<struct<role string, text string>>"
+    row = (None, [("user", "Hi"), ("assistant", None)], [("user", "Hi"), None], "old")
+    columns = f"conv_id bigint, chosen {side}, rejected {side}, prompt string"
+    result = format_pairs(literal_frame(spark, [row, row, (1, None, [], "old")], columns), PLAIN)
+    assert [(row.prompt, row.chosen, row.rejected) for row in result.collect()] == [
+        *[("[user]Hi;", "[assistant];", "[unknown];")] * 2,
+        ("", "", ""),
+    ]
+    assert "Exchange" not in plan_of(result)
+
+
 def test_no_turns_give_no_rows(spark):
     assert formatted(spark, [], []).collect() == []
