@@ -2,12 +2,15 @@
 
 A rolling hash over the hashes of two lines gives every line break a value, and a chunk ends at each
 break whose value is lower than both its neighbours'. Those cuts depend on four lines only, so a passage
-is cut alike wherever it stands. Chunks have three lines on average and never fewer than two.
+is cut alike wherever it stands. Chunks have three lines on average and at least two, except that a line
+as long as a passage is a chunk by itself. The lines at the edge of a passage share a chunk with their
+surroundings, so each match is extended over the equal lines next to it.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -28,25 +31,52 @@ ROLLED_LINES = 2
 # A run of equal lines has no lowest break, and is cut after this many.
 MAX_CHUNK_LINES = 16
 
+# A line of more words than this is an unwrapped passage.
+PASSAGE_WORDS = 50
+
 # The likeness of two documents is estimated from this many bits, on shingles of this many words.
 LIKENESS_BITS = 192
 LIKENESS_WORDS = 5
 
-CHUNK_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.int64())])
+
+class Chunk(NamedTuple):
+    """The byte range of a chunk, and the wider one from ``low`` to ``high`` over which a match may extend."""
+
+    start: int
+    end: int
+    low: int
+    high: int
+
+
+class Nominee(NamedTuple):
+    """The byte range of a chunk that seems repeated, with the bytes of its first occurrence and those around them."""
+
+    start: int
+    end: int
+    before: bytes
+    original: bytes
+    after: bytes
+
+
+CHUNK_TYPE = pa.struct([*((name, pa.int32()) for name in Chunk._fields), ("digest", pa.int64())])
 REMOVAL_TYPE = pa.struct([("text", pa.string()), ("n_chunks", pa.int64()), ("n_lines", pa.int64())])
 
+# The parts of a first occurrence that its repeats are compared with, and the offsets between which each lies.
+COMPARED_PARTS = {"before": ("low", "start"), "original": ("start", "end"), "after": ("end", "high")}
+
 
 def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True) -> DataFrame:
     """Return ``(doc_id, text, n_removed_chunks, n_removed_lines)`` for every row, without its repeated chunks.
 
     A chunk is repeated if it occurs at two places of the corpus, in one document or several. The one
     with the lowest id and offset stays if ``keep_first``. Hashes only nominate: a chunk goes once its
-    bytes are found equal to that first one's. The lines at the edge of a passage, which share a chunk
-    with their surroundings, stay, and so do single repeated lines.
+    bytes are found equal to that first one's, along with the adjoining lines that both have in common.
+    Without ``keep_first``, the first one loses just the chunk. A short line that repeats alone stays,
+    and no line is ever cut in part.
 
-    Texts are chunked whole. Null, empty and one-line texts come back unchanged, a null id sorts first,
-    and fully repeated rows count as one document and get equal results. Other columns are ignored,
-    and no rows give no rows.
+    Texts are chunked whole. Null and empty texts, and those of one short line, come back unchanged. A null
+    id sorts first, and fully repeated rows count as one document and get equal results. Other columns
+    are ignored, and no rows give no rows.
     """
     rows = _with_removals(docs.select("doc_id", "text"), keep_first)
     return rows.select("row.doc_id", "text", "n_removed_chunks", "n_removed_lines")
@@ -67,32 +97,79 @@ def strip_repeated_chunks(docs: DataFrame, keep_first: bool = True, spare_from:
     return rows.select(F.inline(F.when(survives, F.array(row))))
 
 
-def chunk_spans(data: bytes) -> list[tuple[int, int]]:
-    """Cut a text into chunks of at least two lines, as byte ranges. Blank lines are not counted as lines."""
-    spans, hashes, start = [], [], 0
+def line_chunks(data: bytes) -> list[Chunk]:
+    """Cut a text into chunks. Blank lines do not count, and a short line with no short neighbour is in none."""
+    spans, hashes, long_lines, start = [], [], [], 0
     for line in data.split(b"\n"):
-        if line.strip():
+        if n_words := len(line.split(None, PASSAGE_WORDS)):
+            if n_words > PASSAGE_WORDS:
+                long_lines.append(len(spans))
             spans.append((start, start + len(line)))
             hashes.append(xxhash.xxh3_64_intdigest(line))
         start += len(line) + 1
-    if len(spans) < 2:
-        return []
+    runs = [
+        [before + 1 + cut for cut in _cuts(hashes[before + 1 : after])]
+        for before, after in pairwise([-1, *long_lines, len(spans)])
+    ]
+    return [
+        Chunk(spans[first][0], spans[end - 1][1], spans[low][0], spans[high - 1][1])
+        for first, end, low, high in sorted(_line_ranges(runs))
+    ]
+
+
+def cut_matching(data: bytes, nominees: Iterable[Nominee]) -> tuple[str, int, int]:
+    """Cut each nominee whose bytes equal the original, and the equal lines around it; count chunks and lines cut."""
+    matches = sorted(_extended(data, one) for one in nominees if data[one.start : one.end] == one.original)
+    lines, kept, position = data + b"\n", [], 0
+    for start, end in matches:
+        kept.append(lines[position:start])
+        position = max(position, end + 1)
+    left = b"".join([*kept, lines[position:]])
+    return left[:-1].decode(), len(matches), lines.count(b"\n") - left.count(b"\n")
+
+
+def _cuts(hashes: list[int]) -> list[int]:
+    """Return the lines at which the chunks of a run of short lines start, and then the run's length."""
     rolled, firsts = list(_rolling(hashes)), [0]
-    for line in range(2, len(spans) - 1):
+    for line in range(2, len(hashes) - 1):
         size = line - firsts[-1]
         if size >= MAX_CHUNK_LINES or size >= 2 and rolled[line] < min(rolled[line - 1], rolled[line + 1]):
             firsts.append(line)
-    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([*firsts, len(spans)])]
+    return [*firsts, len(hashes)]
+
 
+def _line_ranges(runs: list[list[int]]) -> Iterator[tuple[int, int, int, int]]:
+    """Yield the chunks, in line numbers, of runs with the given cuts and of the long line between each two runs.
 
-def cut_matching(data: bytes, nominees: Iterable[tuple[int, int, bytes]]) -> tuple[str, int, int]:
-    """Cut the lines of each ``(start, end, original)`` whose bytes equal the original; count chunks and lines cut."""
-    lines, kept, position, n_lines = data + b"\n", [], 0, 0
-    for start, end, original in sorted(nominees):
-        if lines[start:end] == original:
-            kept.append(lines[position:start])
-            position, n_lines = end + 1, n_lines + original.count(b"\n") + 1
-    return b"".join([*kept, lines[position:]])[:-1].decode(), len(kept), n_lines
+    Surroundings can move only the cut after a passage's outermost line. An edge therefore lies within the
+    neighbouring chunk and one line more, and never beyond a long line, which is matched by itself.
+    """
+    for cuts in runs:
+        padded = [cuts[0], *cuts, cuts[-1]]
+        for previous, first, end, following in zip(padded, cuts, cuts[1:], padded[3:], strict=False):
+            if end - first > 1:
+                yield first, end, max(previous - 1, cuts[0]), min(following + 1, cuts[-1])
+    for above, below in pairwise(runs):
+        yield above[-1], below[0], max(above[-2] - 1, above[0]), min(below[1] + 1, below[-1])
+
+
+def _extended(data: bytes, match: Nominee) -> tuple[int, int]:
+    # One byte more than the original's margin shows whether the outermost line ends there too.
+    before = data[max(match.start - len(match.before) - 1, 0) : match.start]
+    after = data[match.end : match.end + len(match.after) + 1]
+    return match.start - _shared_bytes(before[::-1], match.before[::-1]), match.end + _shared_bytes(after, match.after)
+
+
+def _shared_bytes(own: bytes, other: bytes) -> int:
+    """Measure the equal lines that follow a line break at the start of both, up to the last that is not blank."""
+    shared = position = 0
+    for line, counterpart in zip(own.split(b"\n")[1:], other.split(b"\n")[1:], strict=False):
+        if line != counterpart:
+            break
+        position += len(line) + 1
+        if line.strip():
+            shared = position
+    return shared
 
 
 def _rolling(hashes: list[int]) -> Iterator[int]:
@@ -109,7 +186,7 @@ def _with_removals(docs: DataFrame, keep_first: bool, with_likeness: bool = Fals
     sent to the documents that seem to repeat them, where they are compared. ``likeness`` is a
     document's highest similarity to another one whose chunk it repeats, and null unless asked for.
     """
-    chunked = over_texts(_chunks, "array<struct<start int, end int, digest bigint>>")
+    chunked = over_texts(_chunks, "array<struct<start int, end int, low int, high int, digest bigint>>")
     sign = partial(one_bit_signatures, shingle_words=LIKENESS_WORDS, n_bits=LIKENESS_BITS)
     signed = [over_texts(sign, "array<bigint>").alias("signature")] if with_likeness else []
     chunks = materialize(docs.select(document_key(), *signed, chunked.alias("chunks")))
@@ -121,10 +198,12 @@ def _with_removals(docs: DataFrame, keep_first: bool, with_likeness: bool = Fals
     # Both joins take whole rows, so Spark shuffles the corpus once and reads that shuffle twice.
     rows = keyed_rows(docs)
     holders = rows.join(firsts.groupBy("key").agg(F.collect_list("chunk").alias("chunks")), "key")
-    originals = holders.mapInArrow(_originals, firsts.select("chunk.*", F.lit(b"").alias("original")).schema)
-    repeats = join_lookup(chunks, originals, "digest").where(place != F.col("first") if keep_first else F.lit(True))
+    layout = firsts.select("chunk.*", *(F.lit(b"").alias(part) for part in COMPARED_PARTS)).schema
+    later = place != F.col("first")
+    repeats = join_lookup(chunks, holders.mapInArrow(_originals, layout), "digest").where(later | F.lit(not keep_first))
+    before, after = (F.when(later, F.col(side)).otherwise(F.lit(b"")).alias(side) for side in ("before", "after"))
     nominees = repeats.groupBy("key").agg(
-        F.collect_set(F.struct("start", "end", "original")).alias("nominees"),
+        F.collect_set(F.struct("start", "end", before, "original", after)).alias("nominees"),
         F.max(_likeness_to_first() if with_likeness else F.lit(None).cast("double")).alias("likeness"),
     )
 
@@ -152,7 +231,7 @@ def _digest(chunk: bytes) -> int:
 
 def _chunks(texts: pa.Array) -> pa.Array:
     found = [
-        [(start, end, _digest(data[start:end])) for start, end in chunk_spans(data)]
+        [(*chunk, _digest(data[chunk.start : chunk.end])) for chunk in line_chunks(data)]
         for data in texts.cast(pa.large_binary()).to_pylist()
     ]
     return pa.array(found, pa.list_(CHUNK_TYPE))
@@ -161,16 +240,17 @@ def _chunks(texts: pa.Array) -> pa.Array:
 def _originals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["row"].field("text").cast(pa.large_binary()).to_pylist()
-        chunks = batch["chunks"].flatten()
-        starts, ends = (chunks.field("first").field(name).to_pylist() for name in ("start", "end"))
-        spans = zip(batch["chunks"].value_parent_indices().to_pylist(), starts, ends, strict=True)
-        originals = pa.array([texts[row][start:end] for row, start, end in spans], pa.binary())
-        yield pa.RecordBatch.from_struct_array(chunks).append_column("original", originals)
+        chunks, rows = batch["chunks"].flatten(), batch["chunks"].value_parent_indices().to_pylist()
+        found = pa.RecordBatch.from_struct_array(chunks)
+        for part, offsets in COMPARED_PARTS.items():
+            spans = zip(rows, *(chunks.field("first").field(name).to_pylist() for name in offsets), strict=True)
+            found = found.append_column(part, pa.array([texts[row][low:high] for row, low, high in spans], pa.binary()))
+        yield found
 
 
 def _remove(texts: pa.Array, nominees: pa.Array) -> pa.Array:
     removals = [
-        cut_matching(data.as_py(), (tuple(one.values()) for one in some.as_py())) if data.is_valid else (None, 0, 0)
+        cut_matching(data.as_py(), (Nominee(**one) for one in some.as_py())) if data.is_valid else (None, 0, 0)
         for data, some in zip(texts, nominees, strict=True)
     ]
     return pa.array(removals, REMOVAL_TYPE)
