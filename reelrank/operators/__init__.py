@@ -108,6 +108,7 @@ from reelrank.operators.refitting import add_equations, refit, solve_equations,
 from reelrank.operators.scoring import MATCH_SCHEMA, best_movies, best_users, nearly_best_movies, unit_vectors
 from reelrank.operators.similarity import similar_movies, similar_users
 from reelrank.operators.splits import split_number, split_ratings, with_split
+from reelrank.operators.tag_matching import recommend_by_tags
 from reelrank.operators.tags import top_tags, unusable_tags, usable_tags
 from reelrank.operators.training import (
     Candidate,

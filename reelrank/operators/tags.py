@@ -18,11 +18,15 @@ def unusable_tags(tags: DataFrame) -> DataFrame:
     return tags.withColumn("reason", _fault()).where(F.col("reason").isNotNull())
 
 
-def top_tags(tags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """The ``k`` tags of each movie that the most users gave it, ignoring case and surplus spaces."""
+def tag_votes(tags: DataFrame) -> DataFrame:
+    """The ``n_users`` who gave each movie each tag, ignoring case and surplus spaces."""
     cleaned = F.lower(F.regexp_replace(F.trim("tag"), " {2,}", " ")).alias("tag")
-    votes = usable_tags(tags).groupBy("movie_id", cleaned).agg(F.count_distinct("user_id").alias("n_users"))
-    return top_per_group(votes, ["movie_id"], [F.desc("n_users"), "tag"], k)
+    return usable_tags(tags).groupBy("movie_id", cleaned).agg(F.count_distinct("user_id").alias("n_users"))
+
+
+def top_tags(tags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The ``k`` tags of each movie that the most users gave it."""
+    return top_per_group(tag_votes(tags), ["movie_id"], [F.desc("n_users"), "tag"], k)
 
 
 def _fault() -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that make recommendation lists from a stored model.
+"""Jobs that make recommendation lists from a stored model, or from tags.
 
 Unless a job says otherwise, a list holds a user's ``k`` unrated catalogue movies with the highest
 prediction, among those with more than ``more_than`` ratings; ties go to the lower id.
@@ -82,6 +82,16 @@ def recommend_new_users_fold_in(
     return ops.attach_titles(lists, eligible).select(*ops.ENTRY, "movie_id", "title", "prediction")
 
 
+def recommend_rare_movies_by_tags(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, at_most: int = SUPPORT_THRESHOLD
+) -> DataFrame:
+    """Offer each user movies with too few ratings for the other lists, by the tags of the movies that they liked."""
+    data = Dataset(spark, data_dir)
+    rare = (F.col("n_ratings") <= at_most).alias("rare")
+    catalogue = ops.catalogue_counts(data.ratings, data.movies).select("movie_id", rare)
+    return ops.recommend_by_tags(data.tags, data.ratings, catalogue, k)
+
+
 def refresh_recommendations(
     spark: SparkSession,
     data_dir: str,
@@ -156,6 +166,7 @@ JOBS = (
     approx_recommend_for_all_users,
     recommend_with_fallback,
     recommend_new_users_fold_in,
+    recommend_rare_movies_by_tags,
     refresh_recommendations,
     audience_for_movies,
     explain_recommendations,

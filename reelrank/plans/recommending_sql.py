@@ -25,6 +25,29 @@ FROM scores JOIN titles USING (movie_id) ANTI JOIN ratings USING (user_id, movie
 QUALIFY list_position <= 5
 """
 
+RARE_MOVIES_BY_TAGS_SQL = """
+WITH cleaned AS (
+    SELECT DISTINCT user_id, movie_id, regexp_replace(trim(lower(tag), ' '), ' +', ' ', 'g') AS tag
+    FROM movie_tags SEMI JOIN movies USING (movie_id)
+),
+votes AS (SELECT movie_id, tag, count(*) AS n_users FROM cleaned WHERE user_id IS NOT NULL AND tag <> '' GROUP BY ALL),
+profiles AS (
+    SELECT movie_id, tag, n_users / sqrt(sum(n_users * n_users) OVER (PARTITION BY movie_id)) AS weight FROM votes
+),
+rare AS (FROM profiles WHERE movie_id NOT IN (SELECT movie_id FROM ratings GROUP BY ALL HAVING count(*) > 25)),
+cosines AS (
+    SELECT profiles.movie_id AS liked_id, rare.movie_id, sum(profiles.weight * rare.weight) AS cosine
+    FROM profiles JOIN rare USING (tag)
+    GROUP BY ALL
+),
+liked AS (SELECT DISTINCT user_id, movie_id AS liked_id FROM ratings WHERE rating >= 4),
+scores AS (SELECT user_id, movie_id, sum(cosine) AS score FROM liked JOIN cosines USING (liked_id) GROUP BY ALL)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INT AS list_position,
+       movie_id, score
+FROM scores ANTI JOIN ratings USING (user_id, movie_id)
+QUALIFY list_position <= 5
+"""
+
 REFRESHED = f"""{ELIGIBLE}, {COUNTED_EVENTS},
 all_ratings AS (SELECT user_id, movie_id FROM ratings UNION ALL SELECT user_id, movie_id FROM counted_events),
 now_eligible AS (SELECT movie_id FROM all_ratings SEMI JOIN movies USING (movie_id) GROUP BY ALL HAVING count(*) > 25),

@@ -43,6 +43,7 @@ def shrunken_limits(spark: SparkSession) -> Iterator[None]:
         "joins.SLICE_ROWS": 20,
         "scoring.BLOCK_USERS": 30,
         "scoring.SHARD_MOVIES": 12,
+        "tag_matching.TASK_ENTRIES": 0,
     }
     with configured(spark, settings), pytest.MonkeyPatch.context() as patch:
         for name, value in limits.items():

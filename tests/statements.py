@@ -63,6 +63,7 @@ STATEMENTS = {
     predicting.user_movie_grid: predicting_sql.USER_MOVIE_GRID_SQL,
     recommending.recommend_for_all_users: recommending_sql.RECOMMEND_FOR_ALL_USERS_SQL,
     recommending.recommend_with_fallback: recommending_sql.RECOMMEND_WITH_FALLBACK_SQL,
+    recommending.recommend_rare_movies_by_tags: recommending_sql.RARE_MOVIES_BY_TAGS_SQL,
     recommending.refresh_recommendations: recommending_sql.REFRESH_RECOMMENDATIONS_SQL,
     recommending.audience_for_movies: recommending_sql.AUDIENCE_FOR_MOVIES_SQL,
     recommending.explain_recommendations: recommending_sql.EXPLAIN_RECOMMENDATIONS_SQL,

@@ -161,3 +161,23 @@ def test_cold_start_report(spark, split_dir):
         ("validation", "cold_user", 0, 0, 0, None),
         ("validation", "scored", 1, 1, 1, 4),
     ]
+
+
+@pytest.mark.parametrize("by_joins", [False, True])
+def test_rare_movies_are_scored_by_the_tags_of_liked_ones(spark, tmp_path, monkeypatch, by_joins):
+    if by_joins:
+        monkeypatch.setattr("reelrank.operators.tag_matching.TASK_COSINES", 0)
+    # As unit profiles over (dark, so funny): 10 is (0.6, 0.8), 20 and 50 are (1, 0), and 30 is (0, 1).
+    tags = [(user, 10, "Dark") for user in (1, 2, 3, 3)] + [(user, 10, " so  funny") for user in (1, 2, 3, 4)]
+    tags += [(1, 20, "dark"), (None, 20, "odd"), (1, 20, " "), (1, 30, "SO FUNNY"), (1, 40, "odd")]
+    tags += [(2, 50, "dark"), (1, 99, "dark")]
+    ratings = [(1, 10, 4), (1, 10, 5), (2, 10, 5), (2, 20, 1), (2, 20, 4), (3, 10, 3.5), (3, 99, 5), (4, 10, 4)]
+    folder = write_tables(
+        tmp_path,
+        ratings=keyed([*ratings, (4, 30, 1)]),
+        movies=keyed(MOVIES),
+        movie_tags=[(*record, None) for record in tags],
+    )
+    found = sorted(recommending.recommend_rare_movies_by_tags(spark, folder, k=2, at_most=2).collect())
+    assert [row[:3] for row in found] == [(1, 1, 30), (1, 2, 20), (2, 1, 50), (2, 2, 30), (4, 1, 20), (4, 2, 50)]
+    assert [row.score for row in found] == approx([0.8, 0.6, 1.6, 0.8, 0.6, 0.6])
