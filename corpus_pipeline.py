@@ -3,6 +3,7 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all rows that the stage before it kept. All but the last return the columns that they were
 given, whatever these are called. Texts count whole, and an empty table gives an empty table.
+Stages that send texts to Python give the session a small Arrow batch size, if it names none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.llm.corpus import read_documents, read_table
 from reelrank.llm.jobs import standard_mix, standard_sequences, standard_toxicity
 from reelrank.llm.line_chunks import strip_repeated_chunks
+from reelrank.llm.memory import limit_text_batches
 from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.toxicity import drop_toxic
 from reelrank.sources.scratch import fresh_folder, materialize, scratch_scope
@@ -21,6 +23,7 @@ SIBLING_LIKENESS = 0.6
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the documents and the folder's ``labels``, and drop the toxic ones. Null texts and repeats stay."""
+    limit_text_batches(spark)
     return drop_toxic(docs, standard_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -29,11 +32,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Near copies pass whole, so that the next stage drops them instead of keeping their edited shreds.
     """
+    limit_text_batches(spark)
     return strip_repeated_chunks(docs, spare_from=SIBLING_LIKENESS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group with five-word shingles 80% alike. A null or wordless text is in no group."""
+    limit_text_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=NEAR_LIKENESS)
 
 
@@ -44,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, into sequences of token ids. A null text is just its end mark."""
+    limit_text_batches(spark)
     return standard_sequences(docs)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.llm.encoding import ID_TYPE, TextEncoder
+from reelrank.llm.memory import release_freed_memory
 from reelrank.llm.words import slices
 from reelrank.sources.scratch import materialize
 
@@ -111,10 +112,12 @@ def pack_documents(
     schema = to_arrow_schema(StructType.fromDDL(WINDOW_SCHEMA))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         first_id = TaskContext.get().partitionId() << TASK_SHIFT
         windows = OpenWindows(open_windows, sequence_tokens, max_padding)
         yield from _to_batches(windows.pack(_encoded(batches, definition, end_id)), first_id + open_windows, schema)
         yield from _to_batches(windows.leftovers(), first_id, schema, leftover=True)
+        release_freed_memory()
 
     def merge(group: tuple, rows: pa.Table) -> pa.Table:
         windows = _merge_leftovers(_pieces_in(rows.sort_by("sequence_id")), open_windows, sequence_tokens, max_padding)
