@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.llm.corpus import read_documents, read_table
 from reelrank.llm.jobs import standard_mix, standard_sequences, standard_toxicity
 from reelrank.llm.line_chunks import strip_repeated_chunks
-from reelrank.llm.memory import limit_text_batches
+from reelrank.llm.memory import batch_size_scope, limit_text_batches
 from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.toxicity import drop_toxic
 from reelrank.sources.scratch import fresh_folder, materialize, scratch_scope
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     executor costs part of one stage at most. Only the last result outlives the run.
     """
     docs, result_folder = read_documents(spark, sf_dir), fresh_folder(spark)
-    with scratch_scope(spark):
+    with scratch_scope(spark), batch_size_scope(spark):
         folders = [*(fresh_folder(spark) for _ in STAGES[1:]), result_folder]
         for (_, stage), folder in zip(STAGES, folders, strict=True):
             with scratch_scope(spark):

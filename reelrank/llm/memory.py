@@ -1,5 +1,8 @@
 """Keeping small the memory that text work holds outside the heap, which adds up over an executor's life."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,17 @@ def limit_text_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
+@contextmanager
+def batch_size_scope(spark: SparkSession) -> Iterator[None]:
+    """Undo, after a block of work, what :func:`limit_text_batches` did within it."""
+    was_unset = spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def release_freed_memory() -> None:
     """Give back to the system what a task has freed, since its Python worker lives on."""
     pa.default_memory_pool().release_unused()

@@ -1,4 +1,4 @@
-from reelrank.llm.memory import BATCH_BYTES_SETTING, limit_text_batches
+from reelrank.llm.memory import BATCH_BYTES_SETTING, batch_size_scope, limit_text_batches
 from reelrank.llm.words import SLICE_BYTES
 
 
@@ -15,3 +15,10 @@ def test_a_batch_size_that_the_session_names_stays(spark):
     session.conf.set(BATCH_BYTES_SETTING, "1000")
     limit_text_batches(session)
     assert session.conf.get(BATCH_BYTES_SETTING) == "1000"
+
+
+def test_the_limit_ends_with_its_scope(spark):
+    session = spark.newSession()
+    with batch_size_scope(session):
+        limit_text_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING, None) is None
