@@ -16,9 +16,8 @@ from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.toxicity import drop_toxic
 from reelrank.sources.scratch import fresh_folder, materialize, scratch_scope
 
-# Near duplicates are this alike. Two near duplicates of a third document may be twice as far apart.
+# Near duplicates are this alike.
 NEAR_LIKENESS = 0.8
-SIBLING_LIKENESS = 0.6
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +29,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut multi-line chunks that occur earlier, and drop the documents that this empties. Null texts stay.
 
-    Near copies pass whole, so that the next stage drops them instead of keeping their edited shreds.
+    Every document is cut, however similar to another, so a near copy goes on without the passages that it shares.
     """
     limit_text_batches(spark)
-    return strip_repeated_chunks(docs, spare_from=SIBLING_LIKENESS)
+    return strip_repeated_chunks(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

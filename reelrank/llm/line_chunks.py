@@ -8,17 +8,15 @@ surroundings, so each match is extended over the equal lines next to it.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import WORD, document_key, keyed_rows, with_text
-from reelrank.llm.minhash import one_bit_signatures
 from reelrank.llm.words import over_texts
 from reelrank.operators.joins import join_lookup
 from reelrank.sources.scratch import materialize
@@ -34,10 +32,6 @@ MAX_CHUNK_LINES = 16
 # A line of more words than this is an unwrapped passage.
 PASSAGE_WORDS = 50
 
-# The likeness of two documents is estimated from this many bits, on shingles of this many words.
-LIKENESS_BITS = 192
-LIKENESS_WORDS = 5
-
 
 class Chunk(NamedTuple):
     """The byte range of a chunk, and the wider one from ``low`` to ``high`` over which a match may extend."""
@@ -82,16 +76,10 @@ def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True) -> DataFram
     return rows.select("row.doc_id", "text", "n_removed_chunks", "n_removed_lines")
 
 
-def strip_repeated_chunks(docs: DataFrame, keep_first: bool = True, spare_from: float | None = None) -> DataFrame:
-    """Apply :func:`remove_repeated_chunks` to ``docs``, keeping all columns. A row that loses all its words goes.
-
-    Of a near copy, only the edited chunks would be left, and no later step could tell what they are. Where
-    such a step follows, set ``spare_from``: a document that is about that similar to one whose chunk it
-    repeats then either goes altogether or stays whole.
-    """
-    rows = _with_removals(docs, keep_first, with_likeness=spare_from is not None)
-    spared = F.col("likeness") >= F.lit(spare_from)
-    row = F.when(spared, F.col("row")).otherwise(with_text(docs, F.col("row"), F.col("text")))
+def strip_repeated_chunks(docs: DataFrame, keep_first: bool = True) -> DataFrame:
+    """Apply :func:`remove_repeated_chunks` to ``docs``, keeping all columns. A row that loses all its words goes."""
+    rows = _with_removals(docs, keep_first)
+    row = with_text(docs, F.col("row"), F.col("text"))
     survives = (F.col("n_removed_chunks") == 0) | F.col("text").rlike(WORD)
     # Unlike a filter, this is not pushed below the removal, which would then run twice.
     return rows.select(F.inline(F.when(survives, F.array(row))))
@@ -179,17 +167,14 @@ def _rolling(hashes: list[int]) -> Iterator[int]:
         yield value
 
 
-def _with_removals(docs: DataFrame, keep_first: bool, with_likeness: bool = False) -> DataFrame:
-    """Return ``(row, text, n_removed_chunks, n_removed_lines, likeness)``.
+def _with_removals(docs: DataFrame, keep_first: bool) -> DataFrame:
+    """Return ``(row, text, n_removed_chunks, n_removed_lines)``.
 
     Repeats are found among digests alone. The bytes of each first occurrence are then fetched and
-    sent to the documents that seem to repeat them, where they are compared. ``likeness`` is a
-    document's highest similarity to another one whose chunk it repeats, and null unless asked for.
+    sent to the documents that seem to repeat them, where they are compared.
     """
     chunked = over_texts(_chunks, "array<struct<start int, end int, low int, high int, digest bigint>>")
-    sign = partial(one_bit_signatures, shingle_words=LIKENESS_WORDS, n_bits=LIKENESS_BITS)
-    signed = [over_texts(sign, "array<bigint>").alias("signature")] if with_likeness else []
-    chunks = materialize(docs.select(document_key(), *signed, chunked.alias("chunks")))
+    chunks = materialize(docs.select(document_key(), chunked.alias("chunks")))
     chunks = chunks.select("*", F.inline("chunks")).drop("chunks")
     place = F.struct(*chunks.drop("digest").columns)
     places = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -203,8 +188,7 @@ def _with_removals(docs: DataFrame, keep_first: bool, with_likeness: bool = Fals
     repeats = join_lookup(chunks, holders.mapInArrow(_originals, layout), "digest").where(later | F.lit(not keep_first))
     before, after = (F.when(later, F.col(side)).otherwise(F.lit(b"")).alias(side) for side in ("before", "after"))
     nominees = repeats.groupBy("key").agg(
-        F.collect_set(F.struct("start", "end", before, "original", after)).alias("nominees"),
-        F.max(_likeness_to_first() if with_likeness else F.lit(None).cast("double")).alias("likeness"),
+        F.collect_set(F.struct("start", "end", before, "original", after)).alias("nominees")
     )
 
     remove = F.arrow_udf(_remove, "text string, n_chunks bigint, n_lines bigint")
@@ -214,17 +198,9 @@ def _with_removals(docs: DataFrame, keep_first: bool, with_likeness: bool = Fals
         F.coalesce(removal["text"], "row.text").alias("text"),
         removal["n_chunks"].alias("n_removed_chunks"),
         removal["n_lines"].alias("n_removed_lines"),
-        "likeness",
     )
 
 
-def _likeness_to_first() -> Column:
-    """Estimate the Jaccard similarity from the bits that differ; those of unrelated texts do half of the time."""
-    own, other = F.col("signature"), F.col("first.signature")
-    differing = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in range(LIKENESS_BITS // 64))
-    return F.when(F.col("key") != F.col("first.key"), 1 - 2 * differing / LIKENESS_BITS)
-
-
 def _digest(chunk: bytes) -> int:
     return xxhash.xxh3_64_intdigest(chunk) - (1 << 63)
 

@@ -144,12 +144,6 @@ def minima(hashes: np.ndarray, bounds: np.ndarray, count: int, seed: int) -> np.
     return lowest
 
 
-def one_bit_signatures(texts: pa.Array, shingle_words: int, n_bits: int, seed: int = 0) -> pa.Array:
-    """Return the lowest bit of ``n_bits`` minima of each text, in 64-bit words."""
-    lowest = minima(*shingle_hashes(texts, shingle_words), n_bits, seed)
-    return to_vector_column(np.packbits((lowest & 1).astype(bool), axis=1).view(np.int64))
-
-
 def _mix(state: np.ndarray, values: np.ndarray) -> np.ndarray:
     mixed = (state ^ values) * MULTIPLIER
     return mixed ^ mixed >> 29

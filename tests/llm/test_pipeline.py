@@ -34,7 +34,8 @@ def run_on(spark, tmp_path, monkeypatch):
 def test_each_stage_acts_on_what_the_one_before_it_kept(run_on):
     passage, original = prose(1000, 360), prose(1001, 400)
     texts = [prose(seed, 200) for seed in range(60)] + [f"{prose(60, 600)}\n{passage}", original]
-    texts += [f"{prose(62, 600)}\n{passage}", texts[0], f"edited {original} twice"]
+    rewrapped = prose(1001, 400, line_words=11)
+    texts += [f"{prose(62, 600)}\n{passage}", texts[0], f"edited {rewrapped} twice"]
     # The abuse is made up for the test.
     texts += [f"{prose(seed, 100)} you stupid idiot, pathetic scum" for seed in range(100, 110)]
     rows = [(doc_id, text, "en", "abc"[doc_id % 3], len(text)) for doc_id, text in enumerate(texts)]
@@ -51,6 +52,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(run_on):
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == ids["packing"]
 
 
+def test_a_shared_passage_is_mixed_once_however_alike_its_documents_are(run_on):
+    texts, expected = [], []
+    # The pairs are about 0.6, 0.7 and 0.9 alike.
+    for seed, n_own in enumerate((96, 60, 12)):
+        passage, first, second = prose(seed, 300), prose(seed + 10, n_own), prose(seed + 20, n_own)
+        texts += [f"{first}\n{passage}", f"{second}\n{passage}"]
+        expected += [f"{first}\n{passage}", second]
+    given, _ = run_on([(doc_id, text, "en", "a", len(text)) for doc_id, text in enumerate(texts)])
+    assert [row.text for row in sorted(given["mixing"])] == expected
+
+
 def test_odd_rows_pass_through_all_stages(run_on):
     given, pieces = run_on(odd_rows())
     assert [len(given[name]) for name in ("line_dedup", "near_dedup", "mixing")] == [16, 15, 13]
