@@ -5,15 +5,20 @@ break whose value is lower than both its neighbours'. Those cuts depend on four
 is cut alike wherever it stands. Chunks have three lines on average and at least two, except that a line
 as long as a passage is a chunk by itself. The lines at the edge of a passage share a chunk with their
 surroundings, so each match is extended over the equal lines next to it.
+
+A passage of a few lines may hold no whole chunk. So every line also nominates two windows: the shortest
+runs of lines as long as a passage that start and that end with it. These cover any passage, whatever
+stands around it.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import WORD, document_key, keyed_rows, with_text
@@ -29,7 +34,7 @@ ROLLED_LINES = 2
 # A run of equal lines has no lowest break, and is cut after this many.
 MAX_CHUNK_LINES = 16
 
-# A line of more words than this is an unwrapped passage.
+# A line or a run of lines with more words than this is a passage.
 PASSAGE_WORDS = 50
 
 
@@ -68,6 +73,9 @@ def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True) -> DataFram
     Without ``keep_first``, the first one loses just the chunk. A short line that repeats alone stays,
     and no line is ever cut in part.
 
+    Windows are matched like chunks, so every repeated run of whole lines with over ``PASSAGE_WORDS`` words
+    goes, unless it overlaps its first occurrence. A run that only windows find counts as one chunk.
+
     Texts are chunked whole. Null and empty texts, and those of one short line, come back unchanged. A null
     id sorts first, and fully repeated rows count as one document and get equal results. Other columns
     are ignored, and no rows give no rows.
@@ -87,14 +95,39 @@ def strip_repeated_chunks(docs: DataFrame, keep_first: bool = True) -> DataFrame
 
 def line_chunks(data: bytes) -> list[Chunk]:
     """Cut a text into chunks. Blank lines do not count, and a short line with no short neighbour is in none."""
-    spans, hashes, long_lines, start = [], [], [], 0
+    return _chunks_of_lines(data, *_filled_lines(data))
+
+
+def cut_matching(data: bytes, nominees: Iterable[Nominee]) -> tuple[str, int, int]:
+    """Cut each nominee whose bytes equal the original, and the equal lines around it; count chunks and lines cut."""
+    chunks = {(chunk.start, chunk.end) for chunk in line_chunks(data)}
+    confirmed = (one for one in nominees if data[one.start : one.end] == one.original)
+    matches = sorted((*_extended(data, one), (one.start, one.end) in chunks) for one in confirmed)
+    lines, kept, chunks_per_cut, position = data + b"\n", [], [], 0
+    for start, end, is_chunk in matches:
+        if start >= position:
+            kept.append(lines[position:start])
+            chunks_per_cut.append(0)
+        chunks_per_cut[-1] += is_chunk
+        position = max(position, end + 1)
+    left = b"".join([*kept, lines[position:]])
+    return left[:-1].decode(), sum(max(n, 1) for n in chunks_per_cut), lines.count(b"\n") - left.count(b"\n")
+
+
+def _filled_lines(data: bytes) -> tuple[list[tuple[int, int]], list[int]]:
+    """Return the byte ranges of the lines that are not blank, and their words, counted until they make a passage."""
+    spans, sizes, start = [], [], 0
     for line in data.split(b"\n"):
         if n_words := len(line.split(None, PASSAGE_WORDS)):
-            if n_words > PASSAGE_WORDS:
-                long_lines.append(len(spans))
             spans.append((start, start + len(line)))
-            hashes.append(xxhash.xxh3_64_intdigest(line))
+            sizes.append(n_words)
         start += len(line) + 1
+    return spans, sizes
+
+
+def _chunks_of_lines(data: bytes, spans: list[tuple[int, int]], sizes: list[int]) -> list[Chunk]:
+    hashes = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in spans]
+    long_lines = [line for line, n_words in enumerate(sizes) if n_words > PASSAGE_WORDS]
     runs = [
         [before + 1 + cut for cut in _cuts(hashes[before + 1 : after])]
         for before, after in pairwise([-1, *long_lines, len(spans)])
@@ -105,15 +138,22 @@ def line_chunks(data: bytes) -> list[Chunk]:
     ]
 
 
-def cut_matching(data: bytes, nominees: Iterable[Nominee]) -> tuple[str, int, int]:
-    """Cut each nominee whose bytes equal the original, and the equal lines around it; count chunks and lines cut."""
-    matches = sorted(_extended(data, one) for one in nominees if data[one.start : one.end] == one.original)
-    lines, kept, position = data + b"\n", [], 0
-    for start, end in matches:
-        kept.append(lines[position:start])
-        position = max(position, end + 1)
-    left = b"".join([*kept, lines[position:]])
-    return left[:-1].decode(), len(matches), lines.count(b"\n") - left.count(b"\n")
+def _windows(spans: list[tuple[int, int]], sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Yield the byte ranges of the shortest passage that starts with each line, and of the one that ends with it."""
+    totals = [0, *accumulate(sizes)]
+    for line, (start, end) in enumerate(spans):
+        if (last := bisect_right(totals, totals[line] + PASSAGE_WORDS) - 1) < len(spans):
+            yield start, spans[last][1]
+        if (first := bisect_left(totals, totals[line + 1] - PASSAGE_WORDS) - 1) >= 0:
+            yield spans[first][0], end
+
+
+def _candidates(data: bytes) -> list[Chunk]:
+    """Return a text's chunks and windows. A window needs no margins, as other windows cover the lines around it."""
+    spans, sizes = _filled_lines(data)
+    chunks = _chunks_of_lines(data, spans, sizes)
+    windows = set(_windows(spans, sizes)) - {(chunk.start, chunk.end) for chunk in chunks}
+    return sorted([*chunks, *(Chunk(start, end, start, end) for start, end in windows)])
 
 
 def _cuts(hashes: list[int]) -> list[int]:
@@ -178,13 +218,14 @@ def _with_removals(docs: DataFrame, keep_first: bool) -> DataFrame:
     chunks = chunks.select("*", F.inline("chunks")).drop("chunks")
     place = F.struct(*chunks.drop("digest").columns)
     places = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = places.where("first != last").select("first.key", F.struct("digest", "first").alias("chunk"))
+    repeated = places.where(_past_first(F.col("last")))
+    firsts = repeated.select("first.key", F.struct("digest", "first").alias("chunk"))
 
     # Both joins take whole rows, so Spark shuffles the corpus once and reads that shuffle twice.
     rows = keyed_rows(docs)
     holders = rows.join(firsts.groupBy("key").agg(F.collect_list("chunk").alias("chunks")), "key")
     layout = firsts.select("chunk.*", *(F.lit(b"").alias(part) for part in COMPARED_PARTS)).schema
-    later = place != F.col("first")
+    later = _past_first(place)
     repeats = join_lookup(chunks, holders.mapInArrow(_originals, layout), "digest").where(later | F.lit(not keep_first))
     before, after = (F.when(later, F.col(side)).otherwise(F.lit(b"")).alias(side) for side in ("before", "after"))
     nominees = repeats.groupBy("key").agg(
@@ -201,13 +242,18 @@ def _with_removals(docs: DataFrame, keep_first: bool) -> DataFrame:
     )
 
 
+def _past_first(place: Column) -> Column:
+    """Tell whether an occurrence is clear of the first one, which a window among recurring lines may overlap."""
+    return (place["key"] != F.col("first.key")) | (place["start"] > F.col("first.end"))
+
+
 def _digest(chunk: bytes) -> int:
     return xxhash.xxh3_64_intdigest(chunk) - (1 << 63)
 
 
 def _chunks(texts: pa.Array) -> pa.Array:
     found = [
-        [(*chunk, _digest(data[chunk.start : chunk.end])) for chunk in line_chunks(data)]
+        [(*chunk, _digest(data[chunk.start : chunk.end])) for chunk in _candidates(data)]
         for data in texts.cast(pa.large_binary()).to_pylist()
     ]
     return pa.array(found, pa.list_(CHUNK_TYPE))
