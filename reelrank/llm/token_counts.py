@@ -1,6 +1,7 @@
 """Token counts under a unigram model (Kudo, 2018), by dynamic programming that pre-tokens share in a trie."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from reelrank.llm.words import Words, as_struct, bounds_of, over_texts, ranges, sums_between
+from reelrank.llm.words import Words, as_struct, bounds_of, over_texts, ranges
 
 # The sign for a space in a SentencePiece vocabulary.
 SPACE_MARK = "▁"
@@ -16,8 +17,8 @@ SPACE_MARK = "▁"
 # A character outside the vocabulary scores this much below the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
-# The trie's greatest depth. A longer run without a space is several pre-tokens.
-MAX_PRE_TOKEN = 512
+# Each level of the trie has a fixed cost, so a longer pre-token is segmented by itself, with the same result.
+TRIE_DEPTH = 512
 
 CODE_POINT_BITS = 21
 NO_MATCH, START = 0, 1
@@ -43,6 +44,12 @@ class UnigramModel:
         found = np.searchsorted(self.edges, wanted)
         return np.where(self.edges[found] == wanted, self.targets[found], NO_MATCH)
 
+    @cached_property
+    def moves(self) -> dict[int, tuple[int, float]]:
+        """Each edge's target and that state's score, for following one character at a time."""
+        reached = zip(self.targets.tolist(), self.scores[self.targets].tolist(), strict=True)
+        return dict(zip(self.edges.tolist(), reached, strict=True))
+
 
 def read_pieces(path: str) -> dict[str, float]:
     """Read the ordinary pieces of a SentencePiece file with their log probabilities.
@@ -90,10 +97,32 @@ def segment(pre_tokens: list[str], model: UnigramModel) -> tuple[np.ndarray, np.
     """Return the number of tokens and the score of each pre-token's likeliest segmentation."""
     characters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4").astype(np.int64)
     lengths = np.fromiter(map(len, pre_tokens), np.int64)
-    bounds, n_parts = bounds_of(lengths), -(-lengths // MAX_PRE_TOKEN)
-    starts = np.repeat(bounds[:-1], n_parts) + ranges(np.zeros_like(n_parts), n_parts) * MAX_PRE_TOKEN
-    ends = np.minimum(starts + MAX_PRE_TOKEN, np.repeat(bounds[1:], n_parts))
-    return tuple(sums_between(values, bounds_of(n_parts)) for values in _forward(characters, starts, ends, model))
+    starts, deep = bounds_of(lengths)[:-1], lengths > TRIE_DEPTH
+    counts, scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
+    counts[~deep], scores[~deep] = _forward(characters, starts[~deep], (starts + lengths)[~deep], model)
+    for index in np.flatnonzero(deep):
+        counts[index], scores[index] = _forward_alone(pre_tokens[index], model)
+    return counts, scores
+
+
+def _forward_alone(pre_token: str, model: UnigramModel) -> tuple[int, float]:
+    """Run the recursion of :func:`_forward` along one string of any length, holding only its open matches."""
+    moves, matches, best_score, best_count = model.moves, [], 0.0, 0
+    impossible = -np.inf
+    no_move = NO_MATCH, impossible
+    for character in pre_token:
+        code, begun = ord(character), [*matches, (START, best_score, best_count)]
+        matches, best_score = [], impossible
+        for state, base_score, base_count in begun:
+            target, score = moves.get(state << CODE_POINT_BITS | code, no_move)
+            n_tokens = 1
+            if target != NO_MATCH:
+                matches.append((target, base_score, base_count))
+            if state == START and score == impossible:
+                score, n_tokens = model.unknown_score, len(character.encode())
+            if base_score + score > best_score:
+                best_score, best_count = base_score + score, base_count + n_tokens
+    return best_count, best_score
 
 
 def _forward(
@@ -105,7 +134,8 @@ def _forward(
     have begun at an ancestor and may still go on, each with the score and count at which it began.
     """
     terminal_counts, terminal_scores = np.zeros(len(starts), np.int64), np.zeros(len(starts))
-    strings, node = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    strings = np.flatnonzero(ends > starts)
+    node = np.zeros(len(strings), np.int64)
     best_score, best_count = np.zeros(1), np.zeros(1, np.int64)
     state, base_score, base_count, bounds = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), np.zeros(2, int)
     for depth in range((ends - starts).max(initial=0)):

@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import pytest
 import sentencepiece
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from reelrank.llm import jobs
 from reelrank.llm.corpus import tokenizer_file
-from reelrank.llm.token_counts import MAX_PRE_TOKEN, UNKNOWN_PENALTY, UnigramModel, count_tokens, read_pieces, segment
+from reelrank.llm.token_counts import UNKNOWN_PENALTY, UnigramModel, count_tokens, read_pieces, segment
 from tests.llm.corpora import odd_rows
 
 PIECES = {"▁": -2, "a": -3, "b": -3, "ab": -4, "▁a": -3, "bab": -5, "abab": -8, "éa": -1, "xxx": -1}
@@ -27,10 +28,7 @@ def viterbi(word, pieces, unknown):
 def plain_counts(texts, pieces):
     unknown = min(pieces.values()) - UNKNOWN_PENALTY
     marked = [["▁" + word for word in text.split(" ")] if text else [] for text in texts]
-    counts = {
-        word: sum(viterbi(word[i : i + MAX_PRE_TOKEN], pieces, unknown)[0] for i in range(0, len(word), MAX_PRE_TOKEN))
-        for word in set().union(*marked)
-    }
+    counts = {word: viterbi(word, pieces, unknown)[0] for word in set().union(*marked)}
     return [(len(words), sum(counts[word] for word in words)) for words in marked]
 
 
@@ -41,6 +39,14 @@ def test_the_trie_agrees_with_segmenting_each_word_by_itself(words):
     assert list(zip(counts, scores, strict=True)) == [viterbi(word, PIECES, -8 - UNKNOWN_PENALTY) for word in words]
 
 
+def test_a_long_run_without_spaces_is_segmented_whole():
+    words = ["x" * 513, "", "▁ab", "x" * 512, "▁" + "ab" * 700]
+    words += ["".join(Random(seed).choices([*PIECES, *"éx漢😀\n"], k=900)) for seed in range(10)]
+    counts, scores = segment(words, UnigramModel(PIECES))
+    assert (counts[0], scores[0]) == (171, -171)
+    assert list(zip(counts, scores, strict=True)) == [viterbi(word, PIECES, -8 - UNKNOWN_PENALTY) for word in words]
+
+
 def test_a_shared_prefix_is_scored_once(monkeypatch):
     steps, step = [], UnigramModel.step
     monkeypatch.setattr(UnigramModel, "step", lambda *given: steps.append(len(given[1])) or step(*given))
