@@ -11,7 +11,7 @@ SHORTLIST_FACTOR = 6
 
 # How closely a query and a target are assumed to line up at best, apart from their parts along a
 # pivot. At 1 the search would be exact.
-ALIGNMENT = 0.5
+ALIGNMENT = 0.6
 
 _ANGLES = np.linspace(0, np.pi / 2, 32)
 

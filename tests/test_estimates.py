@@ -95,6 +95,13 @@ def test_shortlists_spare_most_users_the_full_search(sample_root, monkeypatch):
     assert sum(searched) < 0.2 * len(users)
 
 
+def test_a_query_whose_best_target_lies_across_the_pivot_gets_the_full_search():
+    # The last target is off the shortlist, and scores 1.8 against 1 for all others.
+    targets = np.array([[1.0, 0.0]] * 99 + [[0.0, 1.8]])
+    search = ShortlistSearch(targets, np.array([[1.0, 0.0]]))
+    assert search.best(np.ones((1, 2)), (np.empty(0, int), np.empty(0, int)), 1).score == pytest.approx([1.8])
+
+
 def share_of_true_neighbours(result, data_dir: str) -> float:
     vectors = {user: x for user, x in brute_force.stored_vectors(data_dir, "user", 12).items() if x.any()}
     place = {user: index for index, user in enumerate(vectors)}
