@@ -31,16 +31,29 @@ def solve(equations: np.ndarray, rank: int, reg: float) -> np.ndarray:
     return _ridge(products[:, :, :rank], products[:, :, rank:], reg, equations[:, -1])[:, :, 0]
 
 
+def add_entries(equations: np.ndarray, owners: np.ndarray, entries: np.ndarray) -> None:
+    """Add each entry ``[*y, mean rating, n_ratings]`` to its owner's row of ``equations``."""
+    rows, columns = np.triu_indices(entries.shape[1] - 1)
+    for start in range(0, len(entries), ENTRIES_PER_STEP):
+        here = slice(start, start + ENTRIES_PER_STEP)
+        terms = entries[here].take(rows, axis=1) * entries[here].take(columns, axis=1)
+        terms[:, -1] = 1
+        cells = owners[here, None].astype(np.int64) * len(rows) + np.arange(len(rows))
+        np.add.at(equations.reshape(-1, copy=False), cells.ravel(), (terms * entries[here, -1:]).ravel())
+
+
 class Side(NamedTuple):
     """A block's entries ordered by one side's ids, and these by their number of entries.
 
-    Ids with equally many entries are thus adjacent, and form one stack of equal-sized matrices. ``other``
-    is each entry's row in the other side's vectors. An entry is one rating, except for those listed in
-    ``merged``, which stand for ``n_ratings`` repeats with that ``mean`` and squared ``scatter`` around it.
+    Ids with equally many entries are thus adjacent, and form one stack of equal-sized matrices. ``partners``
+    are the rows of the other side's vectors that the block needs, and ``other`` is each entry's place among
+    them. An entry is one rating, except for those listed in ``merged``, which stand for ``n_ratings`` repeats
+    with that ``mean`` and squared ``scatter`` around it.
     """
 
     ids: np.ndarray
     sizes: np.ndarray
+    partners: np.ndarray
     other: np.ndarray
     part: np.ndarray
     mean: np.ndarray
@@ -56,13 +69,14 @@ def lay_out(entries: dict[str, np.ndarray], movie_ids: np.ndarray) -> tuple[Side
     places = np.searchsorted(movie_ids, rated_ids).astype(np.int32)
     part, is_merged = entries["part"].astype(np.int16), entries["n_ratings"] > 1
 
-    def side(ids: np.ndarray, sizes: np.ndarray, own: np.ndarray, other: np.ndarray) -> Side:
+    def side(ids: np.ndarray, sizes: np.ndarray, partners: np.ndarray, own: np.ndarray, other: np.ndarray) -> Side:
         order = np.sort(own.astype(np.int64) << 32 | np.arange(len(own))) & 0xFFFFFFFF
         merged = np.flatnonzero(is_merged[order])
         repeats = (entries[name][order[merged]] for name in ("n_ratings", "scatter"))
-        return Side(ids, sizes, other[order], part[order], entries["mean"][order], merged, *repeats)
+        return Side(ids, sizes, partners, other[order], part[order], entries["mean"][order], merged, *repeats)
 
-    return side(user_ids, user_sizes, user, places[movie]), side(places, movie_sizes, movie, user)
+    all_users = np.arange(len(user_ids), dtype=np.int32)
+    return side(user_ids, user_sizes, places, user, movie), side(places, movie_sizes, all_users, movie, user)
 
 
 class Regression:
@@ -70,13 +84,13 @@ class Regression:
 
     def __init__(self, side: Side, parts: tuple[int, ...]):
         self.side = side
-        chosen = np.isin(np.arange(side.part.max() + 1), parts)[side.part]
-        # Entries of other parts point past the last vector, at a row of zeros.
-        self._other = np.where(chosen, side.other, -1)
+        # Entries of other parts are marked by -1, and so point past the last vector, at a row of zeros.
+        marks = (np.isin(np.arange(side.part.max() + 1), parts).astype(np.int32) - 1).take(side.part)
+        self._other = side.other | marks
         self._starts = np.concatenate([[0], np.cumsum(side.sizes)])
-        self.counts = np.add.reduceat(chosen, self._starts[:-1], dtype=np.int64)
+        self.counts = side.sizes + np.add.reduceat(marks, self._starts[:-1], dtype=np.int32)
         owners = np.searchsorted(self._starts, side.merged, "right") - 1
-        np.add.at(self.counts, owners, (side.n_ratings - 1) * chosen[side.merged])
+        np.add.at(self.counts, owners, (side.n_ratings - 1) * (marks[side.merged] == 0))
 
     def fit(self, fixed: np.ndarray, reg: float) -> np.ndarray:
         """Return each id's best vector, given the other side's. The block must hold all of the id's ratings."""
@@ -103,10 +117,20 @@ class Regression:
         upper = np.flatnonzero(np.triu(np.ones((rank, rank + 1))))
         return np.column_stack([products.reshape(len(products), -1).take(upper, axis=1), self.counts])
 
+    def entries(self, fixed: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the entries of the ``wanted`` ids unsummed: each one's id, and its row for :func:`add_entries`."""
+        side, sizes = self.side, self.side.sizes[wanted]
+        picked = np.repeat(self._starts[1:][wanted] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        chosen = self._other[picked] >= 0
+        ids, picked = np.repeat(side.ids[wanted], sizes)[chosen], picked[chosen]
+        n_ratings, is_merged = np.ones(len(picked)), np.isin(picked, side.merged)
+        n_ratings[is_merged] = side.n_ratings[np.searchsorted(side.merged, picked[is_merged])]
+        return ids, np.column_stack([fixed[side.partners[side.other[picked]]], side.mean[picked], n_ratings])
+
     def _stacks(self, fixed: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """Yield runs of ids with equally many entries, each as a stack of matrices with rows ``[*y, rating]``."""
         side, starts = self.side, self._starts
-        table = np.pad(fixed, (0, 1))
+        table = np.pad(fixed.take(side.partners, axis=0), (0, 1))
         steps = _run_bounds(starts[:-1] // ENTRIES_PER_STEP)
         runs = np.union1d(steps, _run_bounds(side.sizes))
         for low, high in pairwise(np.searchsorted(runs, steps).tolist()):
@@ -126,6 +150,7 @@ def part_errors(
 ) -> np.ndarray:
     """Return a row for each part: its ratings, how many have both vectors known, and the squared error of those."""
     owner = np.repeat(np.arange(len(side.ids)), side.sizes)
+    fixed, fixed_known = fixed[side.partners], fixed_known[side.partners]
     miss = side.mean.copy()
     for start in range(0, len(miss), ENTRIES_PER_STEP):
         here = slice(start, start + ENTRIES_PER_STEP)

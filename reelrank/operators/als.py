@@ -28,25 +28,33 @@ from pyspark.sql.types import StructType
 from reelrank.defaults import ITERATIONS, REGULARISATION, SEED
 from reelrank.functions.hashing import hash_bucket, uniform_draw
 from reelrank.functions.metrics import error
-from reelrank.kernels.arrays import concatenate_lists, sum_by_key, to_matrix, to_vector_column
-from reelrank.kernels.least_squares import Regression, Side, equation_width, lay_out, part_errors, solve
+from reelrank.kernels.arrays import concatenate_lists, to_matrix, to_vector_column
+from reelrank.kernels.least_squares import Regression, Side, add_entries, equation_width, lay_out, part_errors, solve
 from reelrank.operators.model import FactorModel
-from reelrank.operators.partitioning import pieces, task_count
+from reelrank.operators.partitioning import pieces, task_count, whole_waves
 from reelrank.operators.ratings import TRIPLE, filter_users, is_complete_rating, merge_hot_repeats
 from reelrank.operators.refitting import refit
 from reelrank.sources.scratch import materialize, release
 
 ROW_SCHEMA = "user_id bigint, movie_id bigint, rating double, part int"
 
-# A task holds at most this many numbers (256 MB) for the equations of all movies.
+# A task holds at most this many numbers (256 MB) for one model's equations, and as many for its movies' vectors.
 MAX_TASK_EQUATIONS = 1 << 25
 
+# Models share a pass over the ratings while together they need no more than this part of those numbers.
+PASS_SHARE = 0.25
+
+# A task solves about this many numbers of equations (32 MB), and holds back this many of unsummed entries.
+STRIPE_NUMBERS = 1 << 22
+HELD_NUMBERS = 1 << 21
+
 # Ratings are shuffled in small bundles of whole users, which a task then joins into blocks.
 BUNDLE_RATINGS = 4096
 BLOCK_RATINGS = 2_000_000
 
 # The fewest ratings, times the models fitted to them, that are worth a task of their own.
 MIN_TASK_WORK = 50_000
+MAX_TASK_RATINGS = 10_000_000
 
 # A starting vector is 1 in its first component, and random within this width in the others.
 START_SPREAD = 0.4
@@ -143,7 +151,8 @@ def open_trainer(
         movies = movies.join(start, "movie_id", "left")
         features = F.coalesce(F.col("features").cast("array<double>"), F.array_repeat(F.lit(0.0), rank))
     movies = movies.withColumn("features", features)
-    most_movies = MAX_TASK_EQUATIONS // equation_width(rank)
+    # Measuring a fit takes two vectors of each movie.
+    most_movies = MAX_TASK_EQUATIONS // (2 * rank)
     catalogue = movies.limit(most_movies + 1).toArrow().sort_by("movie_id")
     if len(catalogue) <= most_movies:
         return closing(BlockTrainer(ratings, setups, catalogue))
@@ -210,27 +219,34 @@ class BlockFit(NamedTuple):
 BY_USER, BY_MOVIE, HELD_OUT = LAYOUTS = ("by_user", "by_movie", "held_out")
 Block = tuple[Side | None, ...]
 
+# Movies are dealt to stripes in turn. A share holds, for some ``places`` in a stripe, equations or single entries.
+SHARE_SCHEMA = "fit int, stripe int, summed boolean, places binary, numbers binary"
+
 
 class BlockTrainer(Trainer):
     """Shuffles the ratings once, into cached blocks of users, and broadcasts the movies' vectors.
 
-    In an iteration each task refits its own users and adds their ratings to its copy of the movies'
-    equations; only these sums are shuffled. A movie with a third of all ratings is shared by all
-    tasks, and a user with as many is first reduced to one entry per movie and part. As many setups as
-    fit within ``MAX_TASK_EQUATIONS`` share a pass. Every pass starts from the blocks, so the lineage
-    never grows and a lost executor costs only its own blocks.
+    In an iteration each task refits its own users and adds their ratings to its copy of the common movies'
+    equations. It sends these sums, and the few entries of rare movies as they are, so a longer catalogue
+    adds nothing to a task's output. A movie with a third of all ratings is shared by all tasks, and a
+    user with as many is first reduced to one entry per movie and part. As many setups as fit within
+    ``PASS_SHARE`` share a pass. Every pass starts from the blocks, so the lineage never grows and a lost
+    executor costs only its own blocks.
     """
 
     def __init__(self, ratings: DataFrame, setups: Sequence[Setup], catalogue: pa.Table):
         rank = max(setup.rank for setup in setups)
         start = to_matrix(catalogue["features"], rank)
-        n_ratings = int(catalogue["n_ratings"].to_numpy().sum())
+        counts = catalogue["n_ratings"].to_numpy()
+        n_ratings = int(counts.sum())
         self._spark = ratings.sparkSession
         self._movie_ids = catalogue["movie_id"].to_numpy()
         self._start = [BlockFit(setup.parts, setup.reg, start[:, : setup.rank]) for setup in setups]
-        self._fits_per_pass = MAX_TASK_EQUATIONS // max(1, len(catalogue) * equation_width(rank))
-        work, most = n_ratings * len(setups), BLOCK_RATINGS * len(setups)
-        self._tasks = task_count(self._spark, work, MIN_TASK_WORK, most, bulky_output=True)
+        work, most = n_ratings * len(setups), MAX_TASK_RATINGS * len(setups)
+        self._tasks = whole_waves(self._spark, task_count(self._spark, work, MIN_TASK_WORK, most))
+        # A movie is common if its entries would take more numbers than its equations from every task.
+        n_common = np.count_nonzero(counts * (rank + 2) > self._tasks * equation_width(rank))
+        self._common = np.argsort(-counts, kind="stable")[: min(n_common, MAX_TASK_EQUATIONS // equation_width(rank))]
         pack = partial(_pack_blocks, self._movie_ids, [part for setup in setups for part in setup.parts])
         entries = merge_hot_repeats(ratings, "part")
         self._blocks = (
@@ -265,7 +281,16 @@ class BlockTrainer(Trainer):
         self._blocks.unpersist()
 
     def _passes(self, fits: Sequence[BlockFit]) -> list[Sequence[BlockFit]]:
-        return [fits[first : first + self._fits_per_pass] for first in range(0, len(fits), self._fits_per_pass)]
+        passes, room = [], -1
+        for fit in fits:
+            n_sums = len(self._common) * equation_width(fit.previous.shape[1])
+            needed = fit.previous.size + (n_sums if fit.vectors is None else fit.vectors.size)
+            if needed > room:
+                passes.append([])
+                room = MAX_TASK_EQUATIONS * PASS_SHARE
+            passes[-1].append(fit)
+            room -= needed
+        return passes
 
     @contextmanager
     def _over_blocks(
@@ -283,15 +308,21 @@ class BlockTrainer(Trainer):
             shared.destroy()
 
     def _refit(self, fits: Sequence[BlockFit]) -> Iterator[BlockFit]:
-        add_up = partial(_movie_equations, pieces(len(self._movie_ids), self._tasks))
-        solve_all = partial(_solve_stripes, [(fit.previous.shape[1], fit.reg) for fit in fits])
-        with self._over_blocks(fits, [BY_USER, BY_MOVIE], add_up, "fit int, first int, equations binary") as stripes:
-            grouped = stripes.repartition("fit", "first").sortWithinPartitions("fit", "first")
-            solved = grouped.mapInArrow(solve_all, "fit int, first int, vectors binary, known binary").toArrow()
+        n_movies, settings = len(self._movie_ids), [(fit.previous.shape[1], fit.reg) for fit in fits]
+        n_numbers = n_movies * sum(equation_width(rank) for rank, _ in settings)
+        busy_cores = min(self._tasks, self._spark.sparkContext.defaultParallelism)
+        n_stripes = max(busy_cores, pieces(n_numbers, STRIPE_NUMBERS))
+        add_up = partial(_movie_shares, self._common, n_stripes)
+        solve_all = partial(_solve_stripes, settings, n_movies, n_stripes)
+        with self._over_blocks(fits, [BY_USER, BY_MOVIE], add_up, SHARE_SCHEMA) as shares:
+            stripes = shares.repartitionById(n_stripes, "stripe")
+            solved = stripes.mapInArrow(solve_all, "fit int, stripe int, vectors binary, known binary").toArrow()
         for index, fit in enumerate(fits):
-            own = solved.filter(solved["fit"].to_numpy() == index).sort_by("first").to_pydict()
-            vectors = np.frombuffer(b"".join(own["vectors"])).reshape(fit.previous.shape)
-            yield fit._replace(vectors=vectors, known=np.frombuffer(b"".join(own["known"]), bool))
+            vectors, known = np.zeros(fit.previous.shape), np.zeros(n_movies, bool)
+            for row in solved.filter(solved["fit"].to_numpy() == index).to_pylist():
+                vectors[row["stripe"] :: n_stripes] = np.frombuffer(row["vectors"]).reshape(-1, vectors.shape[1])
+                known[row["stripe"] :: n_stripes] = np.frombuffer(row["known"], bool)
+            yield fit._replace(vectors=vectors, known=known)
 
     def _scores(self, fits: Sequence[BlockFit]) -> list[dict[int, Score]]:
         with self._over_blocks(fits, [BY_USER, HELD_OUT], _errors, "fit int, part int, sums array<double>") as errors:
@@ -322,30 +353,78 @@ def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield tuple(Side(*fields) if fields else None for fields in layouts)
 
 
-def _movie_equations(stripe: int, fits: list[BlockFit], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-    """Refit a task's users, and emit its share of the movies' equations in stripes of movies."""
-    totals = [np.zeros((len(fit.previous), equation_width(fit.previous.shape[1]))) for fit in fits]
-    for block in filter(all, blocks):
+def _movie_shares(
+    common: np.ndarray, n_stripes: int, fits: list[BlockFit], blocks: Iterator[Block]
+) -> Iterator[pa.RecordBatch]:
+    """Refit a task's users, and emit its sums for the ``common`` movies and its entries of all others."""
+    slots = np.full(len(fits[0].previous), -1, np.int32)
+    slots[common] = np.arange(len(common))
+    totals = [np.zeros((len(common), equation_width(fit.previous.shape[1]))) for fit in fits]
+    held = [[] for _ in fits]
+
+    def held_entries() -> Iterator[pa.RecordBatch]:
+        for index, own in enumerate(held):
+            if own:
+                yield _shares(index, n_stripes, *map(np.concatenate, zip(*own, strict=True)), summed=False)
+                own.clear()
+
+    for by_user, by_movie in filter(all, blocks):
+        slot = slots[by_movie.ids]
+        is_common = slot >= 0
         for parts in {fit.parts for fit in fits}:
-            users, movies = (Regression(side, parts) for side in block)
-            for fit, total in zip(fits, totals, strict=True):
+            users, movies = Regression(by_user, parts), Regression(by_movie, parts)
+            for fit, total, own in zip(fits, totals, held, strict=True):
                 if fit.parts == parts:
-                    total[movies.side.ids] += movies.equations(users.fit(fit.previous, fit.reg))
+                    vectors = users.fit(fit.previous, fit.reg)
+                    total[slot[is_common]] += movies.equations(vectors)[is_common]
+                    own.append(movies.entries(vectors, ~is_common))
+        if sum(entries.size for own in held for _, entries in own) > HELD_NUMBERS:
+            yield from held_entries()
+    yield from held_entries()
     for index, total in enumerate(totals):
-        firsts = np.arange(0, len(total), stripe, dtype=np.int32)
-        stripes = pa.array([total[first : first + stripe].tobytes() for first in firsts], pa.binary())
-        yield pa.record_batch({"fit": np.full_like(firsts, index), "first": firsts, "equations": stripes})
-
-
-def _solve_stripes(settings: list[tuple[int, float]], stripes: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (index, first), total in sum_by_key(stripes, ["fit", "first"], "equations", np.float64):
-        rank, reg = settings[index]
-        equations = total.reshape(-1, equation_width(rank))
+        rated = total[:, -1] > 0
+        yield _shares(index, n_stripes, common[rated], total[rated], summed=True)
+
+
+def _shares(index: int, n_stripes: int, movies: np.ndarray, numbers: np.ndarray, summed: bool) -> pa.RecordBatch:
+    """Deal one fit's rows of ``numbers`` to the stripes of their ``movies``."""
+    place, stripe = np.divmod(movies.astype(np.int32), np.int32(n_stripes))
+    order = np.argsort(stripe, kind="stable")
+    stripes, firsts = np.unique(stripe[order], return_index=True)
+    dealt = np.split(order, firsts)[1:]
+    return pa.record_batch(
+        {
+            "fit": np.full_like(stripes, index),
+            "stripe": stripes,
+            "summed": np.full(len(stripes), summed),
+            "places": pa.array([place[rows].tobytes() for rows in dealt], pa.binary()),
+            "numbers": pa.array([numbers[rows].tobytes() for rows in dealt], pa.binary()),
+        }
+    )
+
+
+def _solve_stripes(
+    settings: list[tuple[int, float]], n_movies: int, n_stripes: int, shares: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add up shares as they arrive, which needs no sort, and solve each fit's stripe."""
+    totals = {}
+    for batch in shares:
+        for index, stripe, summed, places, numbers in zip(*batch.to_pydict().values(), strict=True):
+            if (index, stripe) not in totals:
+                size = len(range(stripe, n_movies, n_stripes))
+                totals[index, stripe] = np.zeros((size, equation_width(settings[index][0])))
+            owners = np.frombuffer(places, np.int32)
+            rows = np.frombuffer(numbers).reshape(len(owners), -1)
+            if summed:
+                totals[index, stripe][owners] += rows
+            else:
+                add_entries(totals[index, stripe], owners, rows)
+    for (index, stripe), equations in totals.items():
         yield pa.record_batch(
             {
                 "fit": np.int32([index]),
-                "first": np.int32([first]),
-                "vectors": [solve(equations, rank, reg).tobytes()],
+                "stripe": np.int32([stripe]),
+                "vectors": [solve(equations, *settings[index]).tobytes()],
                 "known": [(equations[:, -1] > 0).tobytes()],
             }
         )

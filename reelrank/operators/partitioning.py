@@ -24,6 +24,12 @@ def task_count(spark: SparkSession, work: int, least: int, most: int, bulky_outp
     return max(min(cores, pieces(work, least)), min(ceiling, pieces(work, most)))
 
 
+def whole_waves(spark: SparkSession, tasks: int) -> int:
+    """Round up a count of equally long tasks, so that the last of several waves leaves no core idle."""
+    wave = min(tasks, spark.sparkContext.defaultParallelism)
+    return wave * pieces(tasks, wave)
+
+
 def each_of(count: int) -> Column:
     """Repeat a row once for each number in ``0 .. count - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))

@@ -1,5 +1,6 @@
 """The trainers solve the stated least-squares problems, however the ratings are cut up."""
 
+from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
@@ -88,6 +89,50 @@ def test_both_trainers_reach_the_same_model_from_the_same_seed(spark, awkward_di
     assert_same_rows(by_joins.predict(ratings), by_blocks.predict(ratings))
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list[int]:
+    """The bytes that the tasks of each pass over the blocks hand on."""
+    sizes, over_blocks = [], als.BlockTrainer._over_blocks
+
+    @contextmanager
+    def measuring(*arguments):
+        with over_blocks(*arguments) as rows:
+            sizes.append(rows.toArrow().nbytes)
+            yield rows
+
+    monkeypatch.setattr(als.BlockTrainer, "_over_blocks", measuring)
+    return sizes
+
+
+def long_tailed_ratings(spark, n_ratings: int):
+    """Half of the ratings go to five movies, and the rest to movies with two ratings each."""
+    movie = "if(id % 2 = 0, id % 5, 5 + id DIV 4) AS movie_id"
+    return spark.range(n_ratings).selectExpr("id % 301 AS user_id", movie, "1 + id % 7 / 2 AS rating")
+
+
+def test_more_tasks_do_not_multiply_what_rare_movies_send(spark, configure, monkeypatch, shuffled):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(als, "BUNDLE_RATINGS", 30)
+    for least in (8000, 1000):
+        monkeypatch.setattr(als, "MIN_TASK_WORK", least)
+        with ops.open_trainer(long_tailed_ratings(spark, 8000), [ops.Setup(12)]) as trainer:
+            trainer.fit(1)
+    from_one_task, from_many = shuffled
+    assert from_many < 1.2 * from_one_task
+
+
+def test_rare_movies_stay_with_the_block_trainer_and_are_fitted_exactly(spark, many_blocks, monkeypatch):
+    monkeypatch.setattr(als, "HELD_NUMBERS", 300)
+    monkeypatch.setattr(als, "STRIPE_NUMBERS", 300)
+    ratings = long_tailed_ratings(spark, 1000).union(profile_ratings(spark, [(-1, 5 + n // 2, n) for n in range(60)]))
+    with ops.open_trainer(ratings, [ops.Setup(4)]) as trainer:
+        assert isinstance(trainer, als.BlockTrainer)
+        model = trainer.model(*trainer.fit(2))
+    users = brute_force.as_vectors(frame_of(model.users), "user_id")
+    expected = brute_force.refit(frame_of(ratings), "movie_id", users)
+    assert dict(rows_of(model.movies)) == {one: pytest.approx(list(x), abs=1e-8) for one, x in expected.items()}
+
+
 def test_training_survives_the_loss_of_its_cached_blocks(spark, many_blocks, awkward_dir):
     with ops.open_trainer(Dataset(spark, awkward_dir).ratings, [ops.Setup(4)]) as trainer:
         (undisturbed,) = trainer.fit(2)
