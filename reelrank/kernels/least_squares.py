@@ -68,12 +68,13 @@ def lay_out(entries: dict[str, np.ndarray], movie_ids: np.ndarray) -> tuple[Side
     rated_ids, movie_sizes, movie = _number_by_size(entries["movie_id"])
     places = np.searchsorted(movie_ids, rated_ids).astype(np.int32)
     part, is_merged = entries["part"].astype(np.int16), entries["n_ratings"] > 1
+    mean = _narrowed(entries["mean"])
 
     def side(ids: np.ndarray, sizes: np.ndarray, partners: np.ndarray, own: np.ndarray, other: np.ndarray) -> Side:
         order = np.sort(own.astype(np.int64) << 32 | np.arange(len(own))) & 0xFFFFFFFF
         merged = np.flatnonzero(is_merged[order])
         repeats = (entries[name][order[merged]] for name in ("n_ratings", "scatter"))
-        return Side(ids, sizes, partners, other[order], part[order], entries["mean"][order], merged, *repeats)
+        return Side(ids, sizes, partners, other[order], part[order], mean[order], merged, *repeats)
 
     all_users = np.arange(len(user_ids), dtype=np.int32)
     return side(user_ids, user_sizes, places, user, movie), side(places, movie_sizes, all_users, movie, user)
@@ -151,7 +152,7 @@ def part_errors(
     """Return a row for each part: its ratings, how many have both vectors known, and the squared error of those."""
     owner = np.repeat(np.arange(len(side.ids)), side.sizes)
     fixed, fixed_known = fixed[side.partners], fixed_known[side.partners]
-    miss = side.mean.copy()
+    miss = side.mean.astype(np.float64)
     for start in range(0, len(miss), ENTRIES_PER_STEP):
         here = slice(start, start + ENTRIES_PER_STEP)
         miss[here] -= np.einsum("ij,ij->i", vectors.take(owner[here], axis=0), fixed.take(side.other[here], axis=0))
@@ -174,6 +175,13 @@ def _ridge(gram: np.ndarray, target: np.ndarray, reg: float, counts: np.ndarray)
         return np.linalg.pinv(np.nan_to_num(gram), hermitian=True) @ target
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Halve the bytes of numbers, such as half stars, if single precision holds them all exactly."""
+    with np.errstate(over="ignore"):
+        narrow = values.astype(np.float32)
+    return narrow if np.array_equal(narrow, values) else values
+
+
 def _number_by_size(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct keys from the rarest up, their counts, and each element's place among them."""
     encoded = pa.array(keys).dictionary_encode()

@@ -31,7 +31,7 @@ from reelrank.functions.metrics import error
 from reelrank.kernels.arrays import concatenate_lists, to_matrix, to_vector_column
 from reelrank.kernels.least_squares import Regression, Side, add_entries, equation_width, lay_out, part_errors, solve
 from reelrank.operators.model import FactorModel
-from reelrank.operators.partitioning import pieces, task_count, whole_waves
+from reelrank.operators.partitioning import limited_batches, pieces, task_count, whole_waves
 from reelrank.operators.ratings import TRIPLE, filter_users, is_complete_rating, merge_hot_repeats
 from reelrank.operators.refitting import refit
 from reelrank.sources.scratch import materialize, release
@@ -50,7 +50,10 @@ HELD_NUMBERS = 1 << 21
 
 # Ratings are shuffled in small bundles of whole users, which a task then joins into blocks.
 BUNDLE_RATINGS = 4096
-BLOCK_RATINGS = 2_000_000
+BLOCK_RATINGS = 250_000
+
+# Python is sent about one block at a time, so its memory does not depend on how many ratings a task has.
+BATCH_BYTES = 4 << 20
 
 # The fewest ratings, times the models fitted to them, that are worth a task of their own.
 MIN_TASK_WORK = 50_000
@@ -303,7 +306,8 @@ class BlockTrainer(Trainer):
             return step([BlockFit(*fit) for fit in shared.value], _unpack_blocks(batches))
 
         try:
-            yield self._blocks.select(*layouts).mapInArrow(run, schema)
+            with limited_batches(self._spark, BATCH_BYTES):
+                yield self._blocks.select(*layouts).mapInArrow(run, schema)
         finally:
             shared.destroy()
 

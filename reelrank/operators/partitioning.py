@@ -1,11 +1,16 @@
 """Task counts for steps whose cost lies in computing, not in the bytes that Spark sizes tasks by."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Beyond this many tasks in a stage, scheduling and shuffle bookkeeping cost more than they save.
 MAX_TASKS = 100_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` it takes to hold ``total``; at least one."""
@@ -30,6 +35,19 @@ def whole_waves(spark: SparkSession, tasks: int) -> int:
     return wave * pieces(tasks, wave)
 
 
+@contextmanager
+def limited_batches(spark: SparkSession, n_bytes: int) -> Iterator[None]:
+    """Send Python batches of about ``n_bytes`` during a block of work, unless the session names a size itself."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES_SETTING, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+
+
 def each_of(count: int) -> Column:
     """Repeat a row once for each number in ``0 .. count - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))

@@ -9,6 +9,7 @@ from pyspark.ml.recommendation import ALS
 
 from reelrank import operators as ops
 from reelrank.operators import als
+from reelrank.operators.partitioning import BATCH_BYTES_SETTING
 from reelrank.plans import training
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.literals import literal_frame, profile_ratings
@@ -133,6 +134,28 @@ def test_rare_movies_stay_with_the_block_trainer_and_are_fitted_exactly(spark, m
     assert dict(rows_of(model.movies)) == {one: pytest.approx(list(x), abs=1e-8) for one, x in expected.items()}
 
 
+def test_python_receives_a_large_task_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(als, "MIN_TASK_WORK", 10**7)
+    frame, oversized = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow, received = frame.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def weigh(batch):
+        received.add(batch.nbytes)
+        oversized.add(batch.nbytes > 12e6)
+        return batch
+
+    def weighing(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", weighing)
+    setting = spark.conf.get(BATCH_BYTES_SETTING, None)
+    ratings = spark.range(1_500_000).selectExpr("id DIV 9 AS user_id", "id % 50 AS movie_id", "id % 5 AS rating")
+    with ops.open_trainer(ratings, [ops.Setup(2)]) as trainer:
+        trainer.fit(1)
+    assert received.value > 50e6 and oversized.value == 0
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) == setting
+
+
 def test_training_survives_the_loss_of_its_cached_blocks(spark, many_blocks, awkward_dir):
     with ops.open_trainer(Dataset(spark, awkward_dir).ratings, [ops.Setup(4)]) as trainer:
         (undisturbed,) = trainer.fit(2)
