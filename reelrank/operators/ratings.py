@@ -21,8 +21,9 @@ HISTORY_TYPE = "array<struct<movie_id bigint, times bigint>>"
 # The most rows of one user that a task gathers without their repeats having been merged.
 MAX_GATHERED_ROWS = 500_000
 
-# The least and the most rows for a task that works through whole users.
-TASK_ROWS = (50_000, 5_000_000)
+# The least and the most rows for a task that works through whole users. It groups and sorts them,
+# which takes some 350 bytes of memory a row.
+TASK_ROWS = (50_000, 1_000_000)
 
 # A distinct-count sketch has 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14

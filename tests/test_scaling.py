@@ -147,3 +147,28 @@ def test_limits_apply_before_the_shuffle(spark, plan, sample_dir):
 def test_an_outgrown_catalogue_is_not_broadcast(spark, outgrown, all_plans, awkward_dir):
     lists = all_plans(recommending.recommend_for_all_users(spark, awkward_dir))
     assert "FlatMapCoGroupsInArrow" in lists and "Broadcast" not in lists
+
+
+@pytest.fixture
+def task_loads(spark, monkeypatch):
+    """Give an operator twelve million ratings a core, and return how many it first deals to a task by user."""
+
+    class Dealt(Exception):
+        pass
+
+    def stop(rows: DataFrame, tasks: int, key: str) -> None:
+        raise Dealt(tasks, key)
+
+    def measure(operator) -> float:
+        n_rows = 12_000_000 * spark.sparkContext.defaultParallelism
+        ratings = spark.range(n_rows).selectExpr("id DIV 9 AS user_id", "id % 50 AS movie_id", "5D AS rating")
+        monkeypatch.setattr(type(ratings), "repartition", stop)
+        with pytest.raises(Dealt, match="user_id") as dealt:
+            operator(ratings)
+        return n_rows / dealt.value.args[0]
+
+    return measure
+
+
+def test_components_group_at_most_a_million_ratings_in_a_task(task_loads):
+    assert task_loads(ops.rating_components) <= 1_000_000
