@@ -172,3 +172,7 @@ def task_loads(spark, monkeypatch):
 
 def test_components_group_at_most_a_million_ratings_in_a_task(task_loads):
     assert task_loads(ops.rating_components) <= 1_000_000
+
+
+def test_the_support_core_groups_at_most_a_million_ratings_in_a_task(task_loads):
+    assert task_loads(ops.support_core) <= 1_000_000
