@@ -22,6 +22,7 @@ from reelrank.operators.ratings import (
     existing_users,
     filter_users,
     pairs_of_users,
+    partition_by_user,
     rating_pairs,
 )
 from reelrank.operators.refitting import refit
@@ -155,7 +156,8 @@ def explain(model: FactorModel, lists: DataFrame, ratings: DataFrame, liked_from
     so the comparisons grow only in proportion to the ratings.
     """
     directions = unit_vectors(model.movies, model.rank)
-    likes = rating_pairs(ratings.where(F.col("rating") >= liked_from)).distinct()
+    # Tasks are sized by their likes. Sized by the few bytes that these take, each would sort far too many comparisons.
+    likes = rating_pairs(partition_by_user(ratings.where(F.col("rating") >= liked_from))).distinct()
     liked = likes.toDF("user_id", "because_movie_id")
     offered = attach_movie_columns(lists, directions.toDF("movie_id", "_offered"), "left")
     # Liked movies get their vectors last, so that the shuffle by user carries only their ids.

@@ -176,3 +176,10 @@ def test_components_group_at_most_a_million_ratings_in_a_task(task_loads):
 
 def test_the_support_core_groups_at_most_a_million_ratings_in_a_task(task_loads):
     assert task_loads(ops.support_core) <= 1_000_000
+
+
+def test_explanations_compare_at_most_a_million_likes_in_a_task(spark, task_loads):
+    vectors = spark.range(50).selectExpr("id AS movie_id", "array(1D) AS features")
+    model = ops.FactorModel(vectors.toDF("user_id", "features"), vectors, rank=1)
+    lists = spark.range(50).selectExpr("id AS user_id", "1 AS list_position", "id AS movie_id")
+    assert task_loads(lambda ratings: ops.explain(model, lists, ratings)) <= 1_000_000
