@@ -183,3 +183,18 @@ def test_explanations_compare_at_most_a_million_likes_in_a_task(spark, task_load
     model = ops.FactorModel(vectors.toDF("user_id", "features"), vectors, rank=1)
     lists = spark.range(50).selectExpr("id AS user_id", "1 AS list_position", "id AS movie_id")
     assert task_loads(lambda ratings: ops.explain(model, lists, ratings)) <= 1_000_000
+
+
+def test_training_solves_the_movies_without_sorting_their_equations(spark, monkeypatch, plan):
+    ratings = spark.range(500).selectExpr("id DIV 9 AS user_id", "id % 50 AS movie_id", "id % 5 AS rating")
+    plans, fetch = [], type(ratings).toArrow
+
+    def recording_fetch(rows: DataFrame):
+        plans.append(plan(rows).partition("InMemoryTableScan")[0])
+        return fetch(rows)
+
+    with ops.open_trainer(ratings, [ops.Setup(4), ops.Setup(8)]) as trainer:
+        monkeypatch.setattr(type(ratings), "toArrow", recording_fetch)
+        trainer.fit(1)
+    (iteration,) = plans
+    assert "Exchange" in iteration and "Sort" not in iteration
