@@ -7,6 +7,7 @@ a band bucket are brought together in cells of bounded size, inside which tasks
    groups, and joins even a huge group of near copies in linear work.
 2. In a bucket that still holds several groups from several blocks, the nodes outside its largest
    group visit every block of the bucket. So no candidate pair is left out, however large the bucket.
+   Buckets pair up blocks, not nodes, so a node makes each visit once however many bands call for it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -117,11 +118,15 @@ def _block(dealing: int) -> Column:
 
 
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
-    """Return the buckets that may hide a link, each with the label of its ``largest`` group."""
+    """Return the buckets that may hide a link, with their ``lowest_anchor`` and the label of the ``largest`` group."""
     groups = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"), F.min("home").alias("low"), F.max("home").alias("high")
+        F.count("*").alias("size"),
+        F.min("home").alias("low"),
+        F.max("home").alias("high"),
+        F.min("anchor").alias("anchor"),
     )
     buckets = groups.groupBy("bucket").agg(
+        F.min("anchor").alias("lowest_anchor"),
         F.max_by("label", F.col("size") + uniform_draw(0, "label")).alias("largest"),
         ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("unsettled"),
     )
@@ -129,13 +134,26 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _visits(members: DataFrame) -> DataFrame:
-    """Return ``(cell, node, label, guest)``, with a cell for each block of guests and each block that they visit."""
-    guests = members.where("label != largest").withColumn("guest", F.lit(True))
-    parties = _with_block_count(guests.select("node", "anchor", "n_shingles").distinct())
-    guests = guests.drop("home").join(parties.select("node", _block(0).alias("party")), "node")
-    visiting = guests.join(members.select("bucket", "home").distinct(), "bucket")
-    visited = members.withColumn("guest", F.lit(False)).join(guests.select("bucket", "party").distinct(), "bucket")
-    cells = visiting.unionByName(visited).groupBy(F.xxhash64("party", "home").alias("cell"), "node", "label")
+    """Return ``(cell, node, label, guest)``, with a cell for each block of guests and each block that they visit.
+
+    The nodes first move to the lowest anchor of their buckets, which gathers a scattered crowd in few full blocks.
+    """
+    nodes = materialize(
+        members.groupBy("node", "label", "n_shingles").agg(
+            F.min("lowest_anchor").alias("anchor"),
+            F.collect_list("bucket").alias("buckets"),
+            F.collect_list(F.when(F.col("label") != F.col("largest"), F.col("bucket"))).alias("guest_in"),
+        )
+    )
+    outsiders = nodes.withColumn("buckets", F.col("guest_in")).where(F.size("buckets") > 0)
+    guests = _with_block_count(outsiders).withColumns({"party": _block(0), "guest": F.lit(True)})
+    hosts = _with_block_count(nodes).withColumns({"home": _block(0), "guest": F.lit(False)})
+    bucket = F.explode("buckets").alias("bucket")
+    paired = guests.select("party", bucket).distinct().join(hosts.select("home", bucket).distinct(), "bucket")
+    meetings = materialize(paired.groupBy("party", "home").agg(F.collect_list("bucket").alias("shared")))
+    invited = guests.join(meetings, "party").unionByName(hosts.join(meetings, "home"))
+    present = invited.where(F.arrays_overlap("buckets", "shared"))
+    cells = present.groupBy(F.xxhash64("party", "home").alias("cell"), "node", "label")
     return cells.agg(F.max("guest").alias("guest"))
 
 

@@ -73,6 +73,23 @@ def test_crowded_buckets_chains_and_the_exact_threshold_agree_with_brute_force(s
     assert_groups(near_duplicate_groups(texts_frame(spark, texts), 3, 0.85), brute_force(list(enumerate(texts)), 3, 85))
 
 
+def test_crowded_buckets_are_joined_without_multiplying_their_members(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.llm.near_duplicates.BLOCK_SHINGLES", 26_000)
+    texts = [edited(prose(0, 150), seed, 3) for seed in range(200)]
+    docs, sizes = texts_frame(spark, texts), []
+    join = type(docs).join
+
+    def counting_join(left, right, on, how=None):
+        joined = join(left, right, on, how)
+        if on in ("bucket", ["bucket"]):
+            sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(type(docs), "join", counting_join)
+    assert_groups(near_duplicate_groups(docs, 3, 0.85), brute_force(list(enumerate(texts)), 3, 85))
+    assert max(sizes) <= len(texts) * Sketcher(3, 0.85, bits=2, seed=0).n_bands
+
+
 def test_odd_rows_agree_with_brute_force(odd_docs):
     assert_groups(near_duplicate_groups(odd_docs), brute_force([row[:2] for row in odd_rows()], 5, 80))
 
