@@ -28,25 +28,24 @@ def list_entries(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), lengths), pc.list_flatten(column).to_numpy()
 
 
-def concatenate_lists(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[dict[str, np.ndarray]]:
-    """Join consecutive rows of equally long lists into flat columns of about ``size`` values; no row is split."""
-
-    def flat(rows: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
-        table = pa.Table.from_batches(rows)
-        return {name: pc.list_flatten(table[name]).to_numpy() for name in table.column_names}
-
+def regroup(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Cut and join batches into tables of ``size`` rows, and a last one of the rest."""
     held, room = [], size
     for batch in batches:
         while len(batch):
-            filled = np.cumsum(pc.list_value_length(batch[0]).to_numpy())
-            taken = min(len(batch), np.searchsorted(filled, room) + 1)
-            held.append(batch.slice(0, taken))
-            batch, room = batch.slice(taken), room - filled[taken - 1]
-            if room <= 0:
-                yield flat(held)
+            held.append(batch.slice(0, room))
+            batch, room = batch.slice(len(held[-1])), room - len(held[-1])
+            if not room:
+                yield pa.Table.from_batches(held)
                 held, room = [], size
     if held:
-        yield flat(held)
+        yield pa.Table.from_batches(held)
+
+
+def to_binary_column(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Turn each run of ``values``, from one of the ``starts`` to the next, into one binary value."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def sum_by_key(

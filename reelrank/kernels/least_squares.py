@@ -16,6 +16,12 @@ import pyarrow as pa
 # Entries are handled about this many at a time, which keeps their vectors in the processor's cache.
 ENTRIES_PER_STEP = 4096
 
+# From this many systems on, eliminating them side by side is faster than solving one after another.
+MIN_JOINT_SYSTEMS = 64
+
+# A system is solved by itself, with row exchanges, if a pivot falls below this share of its diagonal entry.
+MIN_PIVOT_SHARE = 1e-8
+
 
 def equation_width(rank: int) -> int:
     """How many numbers the equations of one id hold."""
@@ -67,8 +73,9 @@ def lay_out(entries: dict[str, np.ndarray], movie_ids: np.ndarray) -> tuple[Side
     user_ids, user_sizes, user = _number_by_size(entries["user_id"])
     rated_ids, movie_sizes, movie = _number_by_size(entries["movie_id"])
     places = np.searchsorted(movie_ids, rated_ids).astype(np.int32)
-    part, is_merged = entries["part"].astype(np.int16), entries["n_ratings"] > 1
-    mean = _narrowed(entries["mean"])
+    part, is_merged = _narrowed(entries["part"], np.int8, np.int16), entries["n_ratings"] > 1
+    mean = _narrowed(entries["mean"], np.float16, np.float32)
+    user, movie = _narrowed(user, np.uint16), _narrowed(movie, np.uint16)
 
     def side(ids: np.ndarray, sizes: np.ndarray, partners: np.ndarray, own: np.ndarray, other: np.ndarray) -> Side:
         order = np.sort(own.astype(np.int64) << 32 | np.arange(len(own))) & 0xFFFFFFFF
@@ -86,8 +93,9 @@ class Regression:
     def __init__(self, side: Side, parts: tuple[int, ...]):
         self.side = side
         # Entries of other parts are marked by -1, and so point past the last vector, at a row of zeros.
-        marks = (np.isin(np.arange(side.part.max() + 1), parts).astype(np.int32) - 1).take(side.part)
+        marks = (np.isin(np.arange(int(side.part.max()) + 1), parts).astype(np.int32) - 1).take(side.part)
         self._other = side.other | marks
+        self._mean = side.mean.astype(np.promote_types(side.mean.dtype, np.float32), copy=False)
         self._starts = np.concatenate([[0], np.cumsum(side.sizes)])
         self.counts = side.sizes + np.add.reduceat(marks, self._starts[:-1], dtype=np.int32)
         owners = np.searchsorted(self._starts, side.merged, "right") - 1
@@ -103,7 +111,8 @@ class Regression:
             design, target = stack[:, :, :rank], stack[:, :, rank:]
             if first < n_light:
                 # With fewer entries than components, as most users have, the dual system is the smaller one.
-                vectors[first:end] = design.mT @ _ridge(design @ design.mT, target, reg, self.counts[first:end])
+                weights = _ridge(np.einsum("nik,njk->nij", design, design), target, reg, self.counts[first:end])
+                np.einsum("nik,nij->nkj", design, weights, out=vectors[first:end])
             else:
                 np.matmul(design.mT, stack, out=products[first - n_light : end - n_light])
         vectors[n_light:] = _ridge(products[:, :, :rank], products[:, :, rank:], reg, self.counts[n_light:])
@@ -137,7 +146,7 @@ class Regression:
         for low, high in pairwise(np.searchsorted(runs, steps).tolist()):
             start, stop = starts[runs[low]], starts[runs[high]]
             rows = table.take(self._other[start:stop], axis=0)
-            rows[:, -1] = side.mean[start:stop]
+            rows[:, -1] = self._mean[start:stop]
             if len(side.merged):
                 merged = slice(*np.searchsorted(side.merged, (start, stop)))
                 rows[side.merged[merged] - start] *= np.sqrt(side.n_ratings[merged, None])
@@ -168,6 +177,37 @@ def part_errors(
 def _ridge(gram: np.ndarray, target: np.ndarray, reg: float, counts: np.ndarray) -> np.ndarray:
     diagonal = np.einsum("ijj->ij", gram)
     diagonal += reg * np.maximum(counts, 1)[:, None]
+    if len(gram) < MIN_JOINT_SYSTEMS:
+        return _solve_each(gram, target)
+    with np.errstate(all="ignore"):
+        solutions, pivots = _eliminate(gram, target)
+    unsteady = ~(pivots > MIN_PIVOT_SHARE * diagonal.T).all(axis=0)
+    if unsteady.any():
+        solutions[unsteady] = _solve_each(gram[unsteady], target[unsteady])
+    return solutions
+
+
+def _eliminate(gram: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solve positive definite systems by taking each step of Gaussian elimination in all at once.
+
+    Returns the solutions, shaped like ``target``, and a row of pivots for each step.
+    """
+    n_systems, size, _ = gram.shape
+    reduced, pivots = np.empty((size, size + 1, n_systems)), np.empty((size, n_systems))
+    for i in range(size):
+        row = reduced[i, i:]
+        row[:-1], row[-1] = gram[:, i, i:].T, target[:, i, 0]
+        if i:
+            row -= np.einsum("jn,jkn->kn", reduced[:i, i] * pivots[:i], reduced[:i, i:])
+        pivots[i] = row[0]
+        row[1:] /= pivots[i]
+    solutions = reduced[:, size]
+    for i in range(size - 1, 0, -1):
+        solutions[:i] -= reduced[:i, i] * solutions[i]
+    return solutions.T[:, :, None], pivots
+
+
+def _solve_each(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     try:
         return np.linalg.solve(gram, target)
     except np.linalg.LinAlgError:
@@ -175,11 +215,14 @@ def _ridge(gram: np.ndarray, target: np.ndarray, reg: float, counts: np.ndarray)
         return np.linalg.pinv(np.nan_to_num(gram), hermitian=True) @ target
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """Halve the bytes of numbers, such as half stars, if single precision holds them all exactly."""
-    with np.errstate(over="ignore"):
-        narrow = values.astype(np.float32)
-    return narrow if np.array_equal(narrow, values) else values
+def _narrowed(values: np.ndarray, *types: type) -> np.ndarray:
+    """Convert numbers, such as half stars, to the first of some smaller ``types`` that holds them all exactly."""
+    for smaller in types:
+        with np.errstate(over="ignore"):
+            narrow = values.astype(smaller)
+        if np.array_equal(narrow, values):
+            return narrow
+    return values
 
 
 def _number_by_size(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

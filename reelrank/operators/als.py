@@ -16,11 +16,13 @@ from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,7 +30,7 @@ from pyspark.sql.types import StructType
 from reelrank.defaults import ITERATIONS, REGULARISATION, SEED
 from reelrank.functions.hashing import hash_bucket, uniform_draw
 from reelrank.functions.metrics import error
-from reelrank.kernels.arrays import concatenate_lists, to_matrix, to_vector_column
+from reelrank.kernels.arrays import regroup, to_binary_column, to_matrix, to_vector_column
 from reelrank.kernels.least_squares import Regression, Side, add_entries, equation_width, lay_out, part_errors, solve
 from reelrank.operators.model import FactorModel
 from reelrank.operators.partitioning import limited_batches, pieces, task_count, whole_waves
@@ -48,9 +50,9 @@ PASS_SHARE = 0.25
 STRIPE_NUMBERS = 1 << 22
 HELD_NUMBERS = 1 << 21
 
-# Ratings are shuffled in small bundles of whole users, which a task then joins into blocks.
-BUNDLE_RATINGS = 4096
-BLOCK_RATINGS = 250_000
+# A task bundles this many ratings at a time by their block. A block holds all ratings of some users.
+BUNDLE_RATINGS = 250_000
+BLOCK_RATINGS = 500_000
 
 # Python is sent about one block at a time, so its memory does not depend on how many ratings a task has.
 BATCH_BYTES = 4 << 20
@@ -222,6 +224,14 @@ class BlockFit(NamedTuple):
 BY_USER, BY_MOVIE, HELD_OUT = LAYOUTS = ("by_user", "by_movie", "held_out")
 Block = tuple[Side | None, ...]
 
+# Entries reach Python as two arrays, since Spark's conversion of a row to Arrow costs time for every column.
+ENTRY_ARRAYS = {"integers": ("block", "user_id", "movie_id", "part", "n_ratings"), "reals": ("mean", "scatter")}
+
+# A bundle holds records for one block: either single ratings, or entries that stand for ``merged`` repeats.
+BUNDLE_SCHEMA = "block int, merged boolean, records binary"
+SINGLE_RECORD = np.dtype([("user_id", "<i8"), ("movie_id", "<i8"), ("mean", "<f8"), ("part", "<i2")])
+MERGED_RECORD = np.dtype([*SINGLE_RECORD.descr, ("n_ratings", "<i8"), ("scatter", "<f8")])
+
 # Movies are dealt to stripes in turn. A share holds, for some ``places`` in a stripe, equations or single entries.
 SHARE_SCHEMA = "fit int, stripe int, summed boolean, places binary, numbers binary"
 
@@ -251,12 +261,15 @@ class BlockTrainer(Trainer):
         n_common = np.count_nonzero(counts * (rank + 2) > self._tasks * equation_width(rank))
         self._common = np.argsort(-counts, kind="stable")[: min(n_common, MAX_TASK_EQUATIONS // equation_width(rank))]
         pack = partial(_pack_blocks, self._movie_ids, [part for setup in setups for part in setup.parts])
-        entries = merge_hot_repeats(ratings, "part")
+        n_blocks = self._tasks * pieces(n_ratings, self._tasks * BLOCK_RATINGS)
+        # Grouping the rows themselves would sort a whole input split in each task. Bundles leave as they are made.
         self._blocks = (
-            entries.groupBy(hash_bucket("user_id", pieces(n_ratings, BUNDLE_RATINGS)))
-            .agg(*(F.collect_list(name).alias(name) for name in entries.columns))
-            .select(*entries.columns)
-            .coalesce(self._tasks)
+            merge_hot_repeats(ratings, "part")
+            .withColumn("block", hash_bucket("user_id", n_blocks))
+            .select(*(F.array(*names).alias(kind) for kind, names in ENTRY_ARRAYS.items()))
+            .mapInArrow(_bundle_entries, BUNDLE_SCHEMA)
+            .repartitionById(self._tasks, "block")
+            .sortWithinPartitions("block")
             .mapInArrow(pack, ", ".join(f"{layout} binary" for layout in LAYOUTS))
             .persist()
         )
@@ -337,11 +350,43 @@ class BlockTrainer(Trainer):
         return scores
 
 
+def _bundle_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in regroup(batches, BUNDLE_RATINGS):
+        entries = {}
+        for kind, names in ENTRY_ARRAYS.items():
+            entries.update(zip(names, pc.list_flatten(table[kind]).to_numpy().reshape(len(table), -1).T, strict=True))
+        order = np.sort(entries["block"] << 32 | np.arange(len(table))) & 0xFFFFFFFF
+        is_merged = (entries["n_ratings"] > 1)[order]
+        for merged, record in ((False, SINGLE_RECORD), (True, MERGED_RECORD)):
+            rows = order[is_merged == merged]
+            records = np.empty(len(rows), record)
+            for name in record.names:
+                records[name] = entries[name][rows]
+            blocks = entries["block"][rows].astype(np.int32)
+            starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+            bundles = to_binary_column(records, starts)
+            yield pa.record_batch({"block": blocks[starts], "merged": np.full(len(starts), merged), "records": bundles})
+
+
+def _block_entries(bundles: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """Join bundles, which come in the order of their blocks, into each block's columns of entries."""
+    rows = (row for batch in bundles for row in zip(*batch.to_pydict().values(), strict=True))
+    for _, own in groupby(rows, itemgetter(0)):
+        joined = bytearray(), bytearray()
+        for _, merged, records in own:
+            joined[merged].extend(records)
+        single, repeated = np.frombuffer(joined[False], SINGLE_RECORD), np.frombuffer(joined[True], MERGED_RECORD)
+        entries = {name: np.concatenate([single[name], repeated[name]]) for name in SINGLE_RECORD.names}
+        for name, value in (("n_ratings", 1), ("scatter", 0)):
+            entries[name] = np.pad(repeated[name], (len(single), 0), constant_values=value)
+        yield entries
+
+
 def _pack_blocks(
     movie_ids: np.ndarray, learned_parts: list[int], bundles: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Make each layout of each block one binary value, which Spark caches and hands back without converting it."""
-    for entries in concatenate_lists(bundles, BLOCK_RATINGS):
+    for entries in _block_entries(bundles):
         is_learned = np.isin(entries["part"], learned_parts)
         learned, held_out = (
             lay_out({name: values[rows] for name, values in entries.items()}, movie_ids) if rows.any() else ((), ())
