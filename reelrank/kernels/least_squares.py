@@ -16,6 +16,9 @@ import pyarrow as pa
 # Entries are handled about this many at a time, which keeps their vectors in the processor's cache.
 ENTRIES_PER_STEP = 4096
 
+# Systems are set up and solved about this many at a time, however many ids there are.
+SYSTEMS_PER_STEP = 1024
+
 # From this many systems on, eliminating them side by side is faster than solving one after another.
 MIN_JOINT_SYSTEMS = 64
 
@@ -33,8 +36,12 @@ def solve(equations: np.ndarray, rank: int, reg: float) -> np.ndarray:
     rows, columns = np.triu_indices(rank + 1)
     place = np.empty((rank + 1, rank + 1), int)
     place[rows, columns] = place[columns, rows] = np.arange(len(rows))
-    products = equations.take(place[:rank], axis=1)
-    return _ridge(products[:, :, :rank], products[:, :, rank:], reg, equations[:, -1])[:, :, 0]
+    vectors = np.empty((len(equations), rank, 1))
+    for start in range(0, len(equations), SYSTEMS_PER_STEP):
+        here = slice(start, start + SYSTEMS_PER_STEP)
+        products = equations[here].take(place[:rank], axis=1)
+        vectors[here] = _ridge(products[:, :, :rank], products[:, :, rank:], reg, equations[here, -1])
+    return vectors[:, :, 0]
 
 
 def add_entries(equations: np.ndarray, owners: np.ndarray, entries: np.ndarray) -> None:
@@ -104,18 +111,21 @@ class Regression:
     def fit(self, fixed: np.ndarray, reg: float) -> np.ndarray:
         """Return each id's best vector, given the other side's. The block must hold all of the id's ratings."""
         rank = fixed.shape[1]
-        n_light = np.searchsorted(self.side.sizes, rank)
+        n_light = int(np.searchsorted(self.side.sizes, rank))
         vectors = np.empty((len(self.counts), rank, 1))
-        products = np.empty((len(self.counts) - n_light, rank, rank + 1))
+        products, solved = np.empty((SYSTEMS_PER_STEP + ENTRIES_PER_STEP // rank, rank, rank + 1)), n_light
         for first, end, stack in self._stacks(fixed):
             design, target = stack[:, :, :rank], stack[:, :, rank:]
             if first < n_light:
                 # With fewer entries than components, as most users have, the dual system is the smaller one.
                 weights = _ridge(np.einsum("nik,njk->nij", design, design), target, reg, self.counts[first:end])
                 np.einsum("nik,nij->nkj", design, weights, out=vectors[first:end])
-            else:
-                np.matmul(design.mT, stack, out=products[first - n_light : end - n_light])
-        vectors[n_light:] = _ridge(products[:, :, :rank], products[:, :, rank:], reg, self.counts[n_light:])
+                continue
+            np.matmul(design.mT, stack, out=products[first - solved : end - solved])
+            if end - solved >= SYSTEMS_PER_STEP or end == len(vectors):
+                ready = products[: end - solved]
+                vectors[solved:end] = _ridge(ready[:, :, :rank], ready[:, :, rank:], reg, self.counts[solved:end])
+                solved = end
         return vectors[:, :, 0]
 
     def equations(self, fixed: np.ndarray) -> np.ndarray:

@@ -1,5 +1,8 @@
 """The regressions that training runs inside its tasks are exact, quick and small."""
 
+import tracemalloc
+from collections.abc import Callable
+
 import numpy as np
 import pytest
 
@@ -46,3 +49,28 @@ def test_many_users_and_fine_ratings_are_laid_out_exactly():
     users = np.arange(70_000)
     by_user, by_movie = block_of(users, users % 3, users / 7)
     np.testing.assert_array_equal(by_user.ids[by_movie.other] / 7, by_movie.mean)
+
+
+def peak_bytes(work: Callable) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_solving_many_movies_takes_little_memory_beyond_their_vectors():
+    equations = random_equations(100_000, 4)
+    assert peak_bytes(lambda: least_squares.solve(equations, 4, 0.01)) < 2 * 100_000 * 4 * 8
+
+
+def test_fitting_many_users_takes_little_memory_beyond_their_vectors():
+    rows, movies = np.arange(500_000), np.random.default_rng(0).random((5, 4))
+    by_user, _ = block_of(rows // 5, rows % 5, rows % 7 / 2)
+    users = least_squares.Regression(by_user, (0,))
+    assert peak_bytes(lambda: users.fit(movies, 0.01)) < 3 * 100_000 * 4 * 8
+
+    ratings = (rows % 7 / 2).reshape(-1, 5)[by_user.ids]
+    expected = np.linalg.solve(movies.T @ movies + 0.05 * np.eye(4), movies.T @ ratings.T).T
+    np.testing.assert_allclose(users.fit(movies, 0.01), expected, atol=1e-10)
