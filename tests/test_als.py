@@ -2,8 +2,10 @@
 
 from contextlib import contextmanager
 from itertools import islice
+from operator import length_hint
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 
@@ -196,3 +198,14 @@ def test_absurd_ratings_do_not_stop_training(spark):
 def test_a_setup_needs_a_positive_rank_and_regularisation(rank, reg):
     with pytest.raises(ValueError, match="positive"):
         ops.Setup(rank, reg)
+
+
+def test_a_task_hands_on_its_ratings_while_it_reads_them(monkeypatch):
+    monkeypatch.setattr(als, "BUNDLE_RATINGS", 100)
+    rows = [{"integers": [user % 3, user, 7, 0, 1], "reals": [4.0, 0.0]} for user in range(1050)]
+    batches, users = pa.Table.from_pylist(rows).to_batches(70), []
+    unread = iter(batches)
+    for bundles in als._bundle_entries(unread):
+        users += [user for entries in als._block_entries([bundles]) for user in entries["user_id"]]
+        assert 70 * (len(batches) - length_hint(unread)) - len(users) < 70
+    assert sorted(users) == list(range(1050))
