@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from reelrank.defaults import SUPPORT_THRESHOLD
 from reelrank.kernels.graphs import falling_movies, lowest_connected
 from reelrank.operators.joins import join_lookup
-from reelrank.operators.ratings import PAIR, distinct_users, filter_users, movie_ids, partition_by_user, rating_pairs
+from reelrank.operators.partitioning import task_count
+from reelrank.operators.ratings import PAIR, TASK_ROWS, distinct_users, movie_ids, partition_by_user, rating_pairs
 from reelrank.sources.scratch import cached, fresh_folder, materialize, scratch_scope
 
 MIN_CORE_MOVIES = 10
@@ -45,7 +46,10 @@ def support_core(
                 movies = materialize(movies.join(doomed, "movie_id", "left_anti"))
             alive = _of_active_users(join_lookup(pairs, movies, "movie_id", "left_semi"), min_movies)
         users, movies = materialize(distinct_users(alive), user_folder), materialize(movie_ids(support), movie_folder)
-    in_core = join_lookup(filter_users(ratings, users), movies, "movie_id", "left_semi", skewed_like=ratings)
+    # A join that cannot broadcast the core sorts the ratings, so its tasks must grow in number with them.
+    in_core, tasks = ratings, task_count(spark, ratings.count(), *TASK_ROWS)
+    for members, key in ((users, "user_id"), (movies, "movie_id")):
+        in_core = join_lookup(in_core, members, key, "left_semi", skewed_like=ratings, tasks=tasks)
     return in_core.select(*ratings.columns)
 
 

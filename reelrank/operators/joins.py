@@ -41,23 +41,29 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many rows to a lookup that has few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     A lookup within the broadcast threshold is joined in place. Otherwise both sides are shuffled:
     the rows of each hot value of the first key are dealt out to several tasks, and its lookup rows
     are copied to all of them. ``skewed_like`` is a cheaper relation with the same hot values as
-    ``rows``, to sample in its place.
+    ``rows``, to sample in its place. ``tasks`` share the shuffle where the session would give it fewer.
     """
+
+    def spread(side: DataFrame, *by: str) -> DataFrame:
+        too_few = tasks is not None and tasks > int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return side.repartition(tasks, *by) if too_few else side
+
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = find_hot_keys(rows if skewed_like is None else skewed_like, keys[0])
     if not hot:
-        return rows.join(lookup, keys, how)
+        return spread(rows, *keys).join(lookup, keys, how)
     n_slices = min(pieces(max(hot.values()), SLICE_ROWS), MAX_SLICES)
     slices = F.when(F.col(keys[0]).isin(list(hot)), n_slices).otherwise(1)
     # The input partition picks the slice: it separates even identical rows, and a retry repeats it.
     dealt = rows.withColumn("_slice", F.spark_partition_id() % slices)
     copied = lookup.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return spread(dealt, *keys, "_slice").join(copied, [*keys, "_slice"], how).drop("_slice")

@@ -198,3 +198,11 @@ def test_training_solves_the_movies_without_sorting_their_equations(spark, monke
         trainer.fit(1)
     (iteration,) = plans
     assert "Exchange" in iteration and "Sort" not in iteration
+
+
+@pytest.mark.parametrize("user", ["id DIV 20", "if(id % 21 = 0, -1, id DIV 20)"])
+def test_a_core_too_large_to_broadcast_is_joined_in_small_tasks(spark, unaided, configure, user):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    ratings = spark.range(2 * ROWS).selectExpr(f"{user} AS user_id", "id % 50 AS movie_id", "5D AS rating")
+    sizes = [row["count"] for row in ops.support_core(ratings).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2 * ROWS and max(sizes) <= 1_000_000
