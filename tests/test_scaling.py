@@ -206,3 +206,19 @@ def test_a_core_too_large_to_broadcast_is_joined_in_small_tasks(spark, unaided,
     ratings = spark.range(2 * ROWS).selectExpr(f"{user} AS user_id", "id % 50 AS movie_id", "5D AS rating")
     sizes = [row["count"] for row in ops.support_core(ratings).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2 * ROWS and max(sizes) <= 1_000_000
+
+
+@pytest.mark.parametrize("method", ["hash", "random"])
+def test_a_sweep_neither_gathers_nor_sorts_an_input_split(spark, monkeypatch, plan, method):
+    ratings = spark.range(500).selectExpr("id DIV 9 AS user_id", "id % 50 AS movie_id", "id % 5 AS rating")
+    plans, persist = [], type(ratings).persist
+
+    def recording_persist(rows: DataFrame) -> DataFrame:
+        plans.append(plan(rows).partition("\n\n")[0])
+        return persist(rows)
+
+    monkeypatch.setattr(type(ratings), "persist", recording_persist)
+    ops.sweep_ranks(ratings, [2], iterations=1, method=method, keep_model=False)
+    (blocks,) = plans
+    _, exchange, before_it = blocks.partition("Exchange")
+    assert exchange and not re.search("ObjectHashAggregate|Sort", before_it)
