@@ -128,14 +128,18 @@ class Regression:
                 solved = end
         return vectors[:, :, 0]
 
-    def equations(self, fixed: np.ndarray) -> np.ndarray:
-        """Return this block's share of each id's equations, given the other side's vectors."""
+    def add_equations(self, equations: np.ndarray, slots: np.ndarray, fixed: np.ndarray) -> None:
+        """Add this block's share, given the other side's vectors, to each id's slot in ``equations``; -1 is none."""
         rank = fixed.shape[1]
-        products = np.empty((len(self.counts), rank, rank + 1))
-        for first, end, stack in self._stacks(fixed):
-            np.matmul(stack[:, :, :rank].mT, stack, out=products[first:end])
         upper = np.flatnonzero(np.triu(np.ones((rank, rank + 1))))
-        return np.column_stack([products.reshape(len(products), -1).take(upper, axis=1), self.counts])
+        products, added = np.empty((min(len(slots), SYSTEMS_PER_STEP + ENTRIES_PER_STEP), rank, rank + 1)), 0
+        for first, end, stack in self._stacks(fixed):
+            np.matmul(stack[:, :, :rank].mT, stack, out=products[first - added : end - added])
+            if end - added >= SYSTEMS_PER_STEP or end == len(slots):
+                kept = np.flatnonzero(slots[added:end] >= 0)
+                sums = products.reshape(len(products), -1)[kept].take(upper, axis=1)
+                equations[slots[added + kept]] += np.column_stack([sums, self.counts[added + kept]])
+                added = end
 
     def entries(self, fixed: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the entries of the ``wanted`` ids unsummed: each one's id, and its row for :func:`add_entries`."""

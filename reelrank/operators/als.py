@@ -419,14 +419,13 @@ def _movie_shares(
 
     for by_user, by_movie in filter(all, blocks):
         slot = slots[by_movie.ids]
-        is_common = slot >= 0
         for parts in {fit.parts for fit in fits}:
             users, movies = Regression(by_user, parts), Regression(by_movie, parts)
             for fit, total, own in zip(fits, totals, held, strict=True):
                 if fit.parts == parts:
                     vectors = users.fit(fit.previous, fit.reg)
-                    total[slot[is_common]] += movies.equations(vectors)[is_common]
-                    own.append(movies.entries(vectors, ~is_common))
+                    movies.add_equations(total, slot, vectors)
+                    own.append(movies.entries(vectors, slot < 0))
         if sum(entries.size for own in held for _, entries in own) > HELD_NUMBERS:
             yield from held_entries()
     yield from held_entries()

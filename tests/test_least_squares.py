@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from reelrank.kernels import least_squares
+from reelrank.operators import als
 
 
 def random_equations(n_ids: int, rank: int) -> np.ndarray:
@@ -74,3 +75,14 @@ def test_fitting_many_users_takes_little_memory_beyond_their_vectors():
     ratings = (rows % 7 / 2).reshape(-1, 5)[by_user.ids]
     expected = np.linalg.solve(movies.T @ movies + 0.05 * np.eye(4), movies.T @ ratings.T).T
     np.testing.assert_allclose(users.fit(movies, 0.01), expected, atol=1e-10)
+
+
+def refit_peak(n_movies: int, n_common: int, rank: int, n_fits: int = 1) -> int:
+    """The bytes that a task takes to send its shares of a block with one rating of each movie."""
+    rows, previous = np.arange(n_movies), np.random.default_rng(0).random((n_movies, rank))
+    block, fits = block_of(rows // 50, rows, rows % 7 / 2), [als.BlockFit((0,), 0.01, previous)] * n_fits
+    return peak_bytes(lambda: sum(map(len, als._movie_shares(rows[:n_common], 3, fits, [block]))))
+
+
+def test_a_block_never_holds_the_equations_of_all_its_movies():
+    assert refit_peak(100_000, n_common=100, rank=12) < 100_000 * least_squares.equation_width(12) * 8
