@@ -55,6 +55,7 @@ BUNDLE_RATINGS = 250_000
 BLOCK_RATINGS = 500_000
 
 # Python is sent about one block at a time, so its memory does not depend on how many ratings a task has.
+# It sends its shares back in batches of the same size.
 BATCH_BYTES = 4 << 20
 
 # The fewest ratings, times the models fitted to them, that are worth a task of their own.
@@ -414,7 +415,7 @@ def _movie_shares(
     def held_entries() -> Iterator[pa.RecordBatch]:
         for index, own in enumerate(held):
             if own:
-                yield _shares(index, n_stripes, *map(np.concatenate, zip(*own, strict=True)), summed=False)
+                yield from _shares(index, n_stripes, *map(np.concatenate, zip(*own, strict=True)), summed=False)
                 own.clear()
 
     for by_user, by_movie in filter(all, blocks):
@@ -430,25 +431,28 @@ def _movie_shares(
             yield from held_entries()
     yield from held_entries()
     for index, total in enumerate(totals):
-        rated = total[:, -1] > 0
-        yield _shares(index, n_stripes, common[rated], total[rated], summed=True)
+        yield from _shares(index, n_stripes, common, total, summed=True)
 
 
-def _shares(index: int, n_stripes: int, movies: np.ndarray, numbers: np.ndarray, summed: bool) -> pa.RecordBatch:
-    """Deal one fit's rows of ``numbers`` to the stripes of their ``movies``."""
+def _shares(
+    index: int, n_stripes: int, movies: np.ndarray, numbers: np.ndarray, summed: bool
+) -> Iterator[pa.RecordBatch]:
+    """Deal one fit's rated rows of ``numbers`` to the stripes of their ``movies``, copying a batch at a time."""
     place, stripe = np.divmod(movies.astype(np.int32), np.int32(n_stripes))
-    order = np.argsort(stripe, kind="stable")
-    stripes, firsts = np.unique(stripe[order], return_index=True)
-    dealt = np.split(order, firsts)[1:]
-    return pa.record_batch(
-        {
-            "fit": np.full_like(stripes, index),
-            "stripe": stripes,
-            "summed": np.full(len(stripes), summed),
-            "places": pa.array([place[rows].tobytes() for rows in dealt], pa.binary()),
-            "numbers": pa.array([numbers[rows].tobytes() for rows in dealt], pa.binary()),
-        }
-    )
+    rated, width = np.flatnonzero(numbers[:, -1] > 0), numbers.shape[1]
+    order, step = rated[np.argsort(stripe[rated], kind="stable")], pieces(BATCH_BYTES, width * numbers.itemsize)
+    for start in range(0, len(order), step):
+        rows = order[start : start + step]
+        stripes, firsts = np.unique(stripe[rows], return_index=True)
+        yield pa.record_batch(
+            {
+                "fit": np.full_like(stripes, index),
+                "stripe": stripes,
+                "summed": np.full(len(stripes), summed),
+                "places": to_binary_column(place[rows], firsts),
+                "numbers": to_binary_column(numbers[rows].ravel(), firsts * width),
+            }
+        )
 
 
 def _solve_stripes(

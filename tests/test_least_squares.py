@@ -86,3 +86,25 @@ def refit_peak(n_movies: int, n_common: int, rank: int, n_fits: int = 1) -> int:
 
 def test_a_block_never_holds_the_equations_of_all_its_movies():
     assert refit_peak(100_000, n_common=100, rank=12) < 100_000 * least_squares.equation_width(12) * 8
+
+
+def test_a_task_sends_its_sums_without_copying_them_whole():
+    assert refit_peak(100_000, n_common=100_000, rank=12) < 1.5 * 100_000 * least_squares.equation_width(12) * 8
+
+
+@pytest.mark.parametrize("n_common", [0, 4000, 9001])
+def test_shares_sent_in_many_batches_give_every_movie_its_vector(monkeypatch, n_common):
+    monkeypatch.setattr(als, "BATCH_BYTES", 10_000)
+    rows, random = np.arange(20_000), np.random.default_rng(0)
+    users, movies, ratings, previous = rows // 7, rows % 9000, rows % 11 / 2, random.random((9001, 3))
+    by_user, by_movie = block_of(users, movies, ratings)
+    vectors = least_squares.Regression(by_user, (0,)).fit(previous, 0.01)[np.argsort(by_user.ids)]
+    equations = np.zeros((9001, least_squares.equation_width(3)))
+    least_squares.add_entries(equations, movies, np.column_stack([vectors[users], ratings, np.ones(len(rows))]))
+
+    common, fits = random.permutation(9001)[:n_common], [als.BlockFit((0,), 0.01, previous)]
+    found, shares = np.full_like(previous, np.nan), als._movie_shares(common, 4, fits, [(by_user, by_movie)])
+    for batch in als._solve_stripes([(3, 0.01)], 9001, 4, shares):
+        (row,) = batch.to_pylist()
+        found[row["stripe"] :: 4] = np.frombuffer(row["vectors"]).reshape(-1, 3)
+    np.testing.assert_allclose(found, least_squares.solve(equations, 3, 0.01), atol=1e-9)
