@@ -427,8 +427,8 @@ def _movie_shares(
                     vectors = users.fit(fit.previous, fit.reg)
                     movies.add_equations(total, slot, vectors)
                     own.append(movies.entries(vectors, slot < 0))
-        if sum(entries.size for own in held for _, entries in own) > HELD_NUMBERS:
-            yield from held_entries()
+                    if sum(entries.size for waiting in held for _, entries in waiting) > HELD_NUMBERS:
+                        yield from held_entries()
     yield from held_entries()
     for index, total in enumerate(totals):
         yield from _shares(index, n_stripes, common, total, summed=True)

@@ -108,3 +108,9 @@ def test_shares_sent_in_many_batches_give_every_movie_its_vector(monkeypatch, n_
         (row,) = batch.to_pylist()
         found[row["stripe"] :: 4] = np.frombuffer(row["vectors"]).reshape(-1, 3)
     np.testing.assert_allclose(found, least_squares.solve(equations, 3, 0.01), atol=1e-9)
+
+
+def test_more_models_in_a_pass_hold_back_no_more_entries(monkeypatch):
+    monkeypatch.setattr(als, "HELD_NUMBERS", 100_000)
+    few, many = (refit_peak(50_000, n_common=0, rank=4, n_fits=n_fits) for n_fits in (2, 24))
+    assert many < 1.2 * few
