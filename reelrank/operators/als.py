@@ -372,15 +372,18 @@ def _bundle_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _block_entries(bundles: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     """Join bundles, which come in the order of their blocks, into each block's columns of entries."""
     rows = (row for batch in bundles for row in zip(*batch.to_pydict().values(), strict=True))
-    for _, own in groupby(rows, itemgetter(0)):
-        joined = bytearray(), bytearray()
-        for _, merged, records in own:
-            joined[merged].extend(records)
-        single, repeated = np.frombuffer(joined[False], SINGLE_RECORD), np.frombuffer(joined[True], MERGED_RECORD)
-        entries = {name: np.concatenate([single[name], repeated[name]]) for name in SINGLE_RECORD.names}
-        for name, value in (("n_ratings", 1), ("scatter", 0)):
-            entries[name] = np.pad(repeated[name], (len(single), 0), constant_values=value)
-        yield entries
+    return (_joined_entries(own) for _, own in groupby(rows, itemgetter(0)))
+
+
+def _joined_entries(bundles: Iterable[tuple[int, bool, bytes]]) -> dict[str, np.ndarray]:
+    joined = bytearray(), bytearray()
+    for _, merged, records in bundles:
+        joined[merged].extend(records)
+    single, repeated = np.frombuffer(joined[False], SINGLE_RECORD), np.frombuffer(joined[True], MERGED_RECORD)
+    entries = {name: np.concatenate([single[name], repeated[name]]) for name in SINGLE_RECORD.names}
+    for name, value in (("n_ratings", 1), ("scatter", 0)):
+        entries[name] = np.pad(repeated[name], (len(single), 0), constant_values=value)
+    return entries
 
 
 def _pack_blocks(
@@ -389,10 +392,12 @@ def _pack_blocks(
     """Make each layout of each block one binary value, which Spark caches and hands back without converting it."""
     for entries in _block_entries(bundles):
         is_learned = np.isin(entries["part"], learned_parts)
-        learned, held_out = (
-            lay_out({name: values[rows] for name, values in entries.items()}, movie_ids) if rows.any() else ((), ())
-            for rows in (is_learned, ~is_learned)
-        )
+        # Each column is given up as soon as it is divided, so that the block's entries are held only once.
+        learned, held_out = {}, {}
+        while entries:
+            name, values = entries.popitem()
+            learned[name], held_out[name] = values[is_learned], values[~is_learned]
+        learned, held_out = (lay_out(own, movie_ids) if len(own["part"]) else ((), ()) for own in (learned, held_out))
         yield pa.record_batch([[pickle.dumps(tuple(side), 5)] for side in (*learned, held_out[0])], names=LAYOUTS)
 
 

@@ -4,6 +4,7 @@ import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.kernels import least_squares
@@ -114,3 +115,19 @@ def test_more_models_in_a_pass_hold_back_no_more_entries(monkeypatch):
     monkeypatch.setattr(als, "HELD_NUMBERS", 100_000)
     few, many = (refit_peak(50_000, n_common=0, rank=4, n_fits=n_fits) for n_fits in (2, 24))
     assert many < 1.2 * few
+
+
+def packing_peak(n_ratings: int) -> int:
+    """The bytes that a task takes to pack three blocks of so many ratings each."""
+    rows, records = np.arange(n_ratings), np.zeros(n_ratings, als.SINGLE_RECORD)
+    records["user_id"], records["movie_id"], records["mean"] = rows // 10, rows % 500, rows % 7 / 2
+    bundles = [
+        pa.record_batch({"block": [block], "merged": [False], "records": [some.tobytes()]})
+        for block in range(3)
+        for some in np.split(records, 10)
+    ]
+    return peak_bytes(lambda: sum(map(len, als._pack_blocks(np.arange(500), [0], bundles))))
+
+
+def test_packing_a_block_takes_under_a_hundred_and_twenty_bytes_a_rating():
+    assert packing_peak(500_000) < 120 * 500_000
