@@ -173,19 +173,21 @@ def part_errors(
     side: Side, vectors: np.ndarray, known: np.ndarray, fixed: np.ndarray, fixed_known: np.ndarray
 ) -> np.ndarray:
     """Return a row for each part: its ratings, how many have both vectors known, and the squared error of those."""
-    owner = np.repeat(np.arange(len(side.ids)), side.sizes)
-    fixed, fixed_known = fixed[side.partners], fixed_known[side.partners]
-    miss = side.mean.astype(np.float64)
-    for start in range(0, len(miss), ENTRIES_PER_STEP):
+    owners = np.repeat(np.arange(len(side.ids), dtype=np.int32), side.sizes)
+    sums = np.zeros((int(side.part.max()) + 1, 3))
+    for start in range(0, len(owners), ENTRIES_PER_STEP):
         here = slice(start, start + ENTRIES_PER_STEP)
-        miss[here] -= np.einsum("ij,ij->i", vectors.take(owner[here], axis=0), fixed.take(side.other[here], axis=0))
-    weight = np.ones(len(miss))
-    weight[side.merged] = side.n_ratings
-    squared = weight * miss * miss
-    squared[side.merged] += side.scatter
-    scored = known[owner] & fixed_known[side.other]
-    sums = [np.bincount(side.part, values) for values in (weight, weight * scored, np.where(scored, squared, 0))]
-    return np.column_stack(sums)
+        merged = slice(*np.searchsorted(side.merged, (start, here.stop)))
+        owner, partner, repeats = owners[here], side.partners[side.other[here]], side.merged[merged] - start
+        miss = side.mean[here] - np.einsum("ij,ij->i", vectors.take(owner, axis=0), fixed.take(partner, axis=0))
+        weight = np.ones(len(miss))
+        weight[repeats] = side.n_ratings[merged]
+        squared = weight * miss * miss
+        squared[repeats] += side.scatter[merged]
+        scored = known[owner] & fixed_known[partner]
+        for column, values in enumerate((weight, weight * scored, np.where(scored, squared, 0))):
+            sums[:, column] += np.bincount(side.part[here], values, len(sums))
+    return sums
 
 
 def _ridge(gram: np.ndarray, target: np.ndarray, reg: float, counts: np.ndarray) -> np.ndarray:

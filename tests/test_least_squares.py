@@ -131,3 +131,18 @@ def packing_peak(n_ratings: int) -> int:
 
 def test_packing_a_block_takes_under_a_hundred_and_twenty_bytes_a_rating():
     assert packing_peak(500_000) < 120 * 500_000
+
+
+def test_measuring_errors_takes_little_memory_beyond_the_block():
+    rows, random = np.arange(500_000), np.random.default_rng(0)
+    users, movies, means, parts, counts = rows // 10, rows % 100_000, rows % 7 / 2, rows % 3, 1 + 2 * (rows % 97 == 0)
+    entries = dict(user_id=users, movie_id=movies, mean=means, part=parts, n_ratings=counts, scatter=counts - 1.0)
+    by_user, _ = least_squares.lay_out(entries, np.arange(100_000))
+    vectors, fixed = random.random((50_000, 4)), random.random((100_000, 4))
+    arguments = by_user, vectors[by_user.ids], by_user.ids % 5 > 0, fixed, np.arange(100_000) % 4 > 0
+    assert peak_bytes(lambda: least_squares.part_errors(*arguments)) < 8 * len(rows)
+
+    scored, miss = (users % 5 > 0) & (movies % 4 > 0), means - (vectors[users] * fixed[movies]).sum(axis=1)
+    columns = counts, counts * scored, (counts * miss**2 + entries["scatter"]) * scored
+    expected = np.column_stack([np.bincount(parts, values) for values in columns])
+    np.testing.assert_allclose(least_squares.part_errors(*arguments), expected, rtol=1e-10)
